@@ -1,5 +1,6 @@
 """Manual corrections to playlists. A correction changes only the fields it gives and adds no playlist."""
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,11 @@ class Correction(NamedTuple):
     playlist_name: str | None = None
     collaborative: bool | None = None
 
+    @classmethod
+    def from_json(cls, text: str) -> "Correction":
+        """A correction from a JSON object with the same field names."""
+        return cls(**json.loads(text))
+
 
 # The standing corrections that go with batch v2: one for the refresh, one for the versioned build.
 REFRESH_CORRECTION = Correction(11992, "GYM WORKOUT", True)

@@ -1,6 +1,6 @@
 """Predict whether several people edit a playlist, to fill in flags that are missing or unreadable."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -16,8 +16,12 @@ MAX_ITERATIONS = 30
 PROBABILITY_DIGITS = 4
 
 
-def collaboration_trial(raw_playlists: DataFrame, tracks: DataFrame) -> Trial:
-    """Fit a logistic regression on the train split, score every playlist, and measure the test split."""
+def collaboration_trial(raw_playlists: DataFrame, tracks: DataFrame, model_path: str) -> Trial:
+    """Fit a logistic regression on the train split, score every playlist, and measure the test split.
+
+    The model is saved to the new folder ``model_path``. Without examples of both kinds there is no
+    model, and every playlist gets the same probability.
+    """
     split = F.when(F.col("label").isNull(), "unlabelled").when(is_held_out(), "test").otherwise("train")
     is_train = F.col("split") == "train"
     examples, train = materialize_measured(
@@ -28,7 +32,9 @@ def collaboration_trial(raw_playlists: DataFrame, tracks: DataFrame) -> Trial:
     if 0 < train["positives"] < train["size"]:
         # Unscaled features make the penalty bear hardest on rare words, which are mostly noise.
         learner = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=1 / train["size"], standardization=False)
-        model = learner.fit(examples.where(is_train).select(F.col("label").cast("double"), "features"))
+        learner.fit(examples.where(is_train).select(F.col("label").cast("double"), "features")).save(model_path)
+        # A freshly fitted model drags its training summary along, which Spark cannot always serialize.
+        model = LogisticRegressionModel.load(model_path)
         scored = model.transform(examples).withColumn("probability", vector_to_array(F.col("probability"))[1])
     else:
         scored = examples.withColumn("probability", F.lit((train["positives"] + 1) / (train["size"] + 2)))
@@ -63,7 +69,8 @@ def playlist_features(raw_playlists: DataFrame, tracks: DataFrame) -> DataFrame:
     measured = playlists.join(figures, "playlist_id", "left").withColumns(measures)
     hashed = HashingTF(inputCol="words", outputCol="title", numFeatures=TITLE_FEATURES, binary=True).transform(measured)
     assembled = VectorAssembler(inputCols=[*measures, "title"], outputCol="features").transform(hashed)
-    return assembled.select("playlist_id", "label", F.col("features").alias("features", metadata={"source": "playlist"}))
+    # The assembler names every slot in the column's metadata, which would be copied into each file.
+    return assembled.select("playlist_id", "label", "features").withMetadata("features", {})
 
 
 def ranking_quality(predictions: DataFrame) -> DataFrame:

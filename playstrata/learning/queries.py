@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.learning import collaboration, continuation, embeddings, tastes, titles
-from playstrata.sources.lake import Lake
+from playstrata.sources.lake import MODELS, Lake, TableName
 from playstrata.sources.raw import Archive
 
 
@@ -22,9 +22,10 @@ def songs_for_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_collaborative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each playlist is collaborative. The quality on the test split is reported."""
-    archive = Archive(spark, data_dir)
-    trial = collaboration.collaboration_trial(archive.playlists("v1"), archive.tracks("v1"))
-    return trial.publish(Lake.temporary(spark), "collaboration")
+    archive, lake = Archive(spark, data_dir), Lake.temporary(spark)
+    model_path = lake.path(TableName(MODELS, "collaboration"))
+    trial = collaboration.collaboration_trial(archive.playlists("v1"), archive.tracks("v1"), model_path)
+    return trial.publish(lake, "collaboration")
 
 
 def cluster_playlists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,12 @@ def taste_groups(tracks: DataFrame, n_groups: int) -> DataFrame:
     )
     held = HashingTF(inputCol="buckets", outputCol="held", numFeatures=ARTIST_BUCKETS, binary=True).transform(playlists)
     scaled = Normalizer(inputCol="held", outputCol="features").transform(held)
-    vectors, measured = materialize_measured(scaled.select("playlist_id", "n_artists", "features"), size=F.count("*"))
-    if not measured["size"]:
+    vectors, measured = materialize_measured(
+        scaled.select("playlist_id", "n_artists", "features"),
+        varied=F.min(F.xxhash64("features")) < F.max(F.xxhash64("features")),
+    )
+    # Spark's k-means fails unless there are two different points.
+    if not measured["varied"]:
         return vectors.select("playlist_id", "n_artists", F.lit(0).alias("cluster"))
     model = KMeans(k=n_groups, maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="cluster").fit(vectors)
     return model.transform(vectors).drop("features")

@@ -68,7 +68,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str,
 
     # Unlike a random salt, this one is the same when a lost task runs again. The partition id
     # spreads rows that are exact copies of each other.
-    dealt = with_pieces(rows).withColumn("_salt", _one_piece("_pieces", F.spark_partition_id(), *rows.columns))
+    dealt = with_pieces(rows).withColumn("_salt", _one_piece("_pieces", rows, F.spark_partition_id()))
     copied = with_pieces(table).withColumn("_salt", _every_piece("_pieces"))
     joined = dealt.select(*rows.columns, "_salt").join(copied.select(*table.columns, "_salt"), [*key, "_salt"], how)
     return joined.drop("_salt")
@@ -101,12 +101,13 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
 def _into_tiles(side: DataFrame, grids: DataFrame, key: Sequence[str], dealt: str, copied: str) -> DataFrame:
     """Place each row in one strip of its key's grid, and copy it to every tile of that strip."""
     return lookup(side, grids, key).select(
-        *side.columns, _one_piece(dealt, *side.columns).alias(dealt), _every_piece(copied).alias(copied)
+        *side.columns, _one_piece(dealt, side).alias(dealt), _every_piece(copied).alias(copied)
     )
 
 
-def _one_piece(pieces: str, *content: Column | str) -> Column:
-    return F.when(F.col(pieces).isNotNull(), F.pmod(F.xxhash64(*content), F.col(pieces))).otherwise(0)
+def _one_piece(pieces: str, rows: DataFrame, shift: Column | int = 0) -> Column:
+    piece = (F.shiftrightunsigned(F.xxhash64(*rows.columns), 32) + shift) % F.col(pieces)
+    return F.when(F.col(pieces).isNotNull(), piece).otherwise(0)
 
 
 def _every_piece(pieces: str) -> Column:
