@@ -11,27 +11,21 @@ from playstrata.operators.communities import communities
 from playstrata.operators.joins import lookup
 from playstrata.operators.overlap import closest_partners
 from playstrata.operators.pagerank import pagerank
-from playstrata.operators.ranking import top_per_group
-from playstrata.operators.sequences import successions
+from playstrata.operators.successions import Successions, commonest_successors, successions
 from playstrata.scratch import materialize
 
 
 def followers(tracks: DataFrame, limit: int) -> DataFrame:
     """For each song, the ``limit`` songs that come right after it in the most playlists."""
-    placed = materialize(silver.distinct_facts(tracks, "position", "track_uri"))
-    links = (
-        successions(placed, "playlist_id", "position", "track_uri")
-        .groupBy(F.col("src").alias("track_uri"), F.col("dst").alias("next_track_uri"))
-        .agg(F.count_distinct("playlist_id").alias("n_playlists"))
-    )
-    ranked = top_per_group(links, ["track_uri"], [F.desc("n_playlists"), "next_track_uri"], limit)
-    return ranked.select("track_uri", "rank", "next_track_uri", "n_playlists")
+    ranked = commonest_successors(playlist_steps(tracks, "track_uri"), limit)
+    return ranked.select("src", "rank", "dst", "count").toDF("track_uri", "rank", "next_track_uri", "n_playlists")
 
 
 def artist_partners(tracks: DataFrame, limit: int) -> DataFrame:
     """For each artist, the ``limit`` artists whose playlists overlap most with theirs, in two or more."""
     members = materialize(silver.distinct_facts(tracks, "artist_uri"))
-    return closest_partners(members, "playlist_id", "artist_uri", limit).withColumnRenamed("partner", "related_artist_uri")
+    partners = closest_partners(members, "playlist_id", "artist_uri", limit)
+    return partners.withColumnRenamed("partner", "related_artist_uri")
 
 
 def song_rules(tracks: DataFrame, min_playlists: int, one_in: int, min_confidence: float) -> DataFrame:
@@ -49,32 +43,53 @@ def song_rules(tracks: DataFrame, min_playlists: int, one_in: int, min_confidenc
 
 def artist_flow(tracks: DataFrame) -> DataFrame:
     """Each artist's PageRank, where a link counts how often one artist comes right after another."""
-    artists, steps = _artist_steps(tracks)
-    return pagerank(artists, _weighted(steps)).withColumnRenamed("node", "artist_uri")
+    steps = playlist_steps(tracks, "artist_uri")
+    edges = materialize(_counted(steps.pairs))
+    return pagerank(_placed_artists(tracks), edges, steps.bundles).withColumnRenamed("node", "artist_uri")
 
 
 def artist_scenes(tracks: DataFrame) -> DataFrame:
     """Artists split into communities that tend to stand next to each other, each named by its least URI."""
-    artists, steps = _artist_steps(tracks)
-    links = _weighted(steps.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst")))
+    steps = playlist_steps(tracks, "artist_uri")
+    links = materialize(_counted(_both_ways(steps.pairs)))
+    weights = _placed_artists(tracks).withColumn("weight", F.lit(0)).union(links.select("src", "weight"))
+    if steps.bundles is not None:
+        bundled = steps.bundles.select("bundle", "node", (F.col("steps_out") + F.col("steps_in")).alias("weight"))
+        weights = weights.union(bundled.drop("bundle"))
+        links = materialize(links.unionByName(_both_ways(_stars(bundled))))
+
     members = communities(links)
     scenes = members.groupBy("community").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    linked = lookup(members, scenes, "community").join(degrees, "node")
-    return artists.join(linked, "node", "left").select(
+    artists = weights.groupBy("node").agg(F.sum("weight").alias("link_weight"))
+    return artists.join(lookup(members, scenes, "community"), "node", "left").select(
         F.col("node").alias("artist_uri"),
-        F.zeroifnull("degree").alias("link_weight"),
+        "link_weight",
         F.coalesce("least", "node").alias("community_uri"),
         F.coalesce("size", F.lit(1)).alias("community_size"),
     )
 
 
-def _artist_steps(tracks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All placed artists as ``node``, and one row for each step from an artist to the next."""
-    placed = materialize(silver.distinct_facts(tracks, "position", "artist_uri"))
-    artists = placed.select(F.col("artist_uri").alias("node")).distinct()
-    return artists, successions(placed, "playlist_id", "position", "artist_uri")
+def playlist_steps(tracks: DataFrame, item: str) -> Successions:
+    """The steps from one position of a playlist to the next, between values of the entry column ``item``."""
+    return successions(silver.facts(tracks, "position", item), "playlist_id", "position", item)
+
+
+def _placed_artists(tracks: DataFrame) -> DataFrame:
+    return silver.facts(tracks, "position", "artist_uri").select(F.col("artist_uri").alias("node"))
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("src", "dst").agg(F.count("*").alias("weight"))
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    others = links.drop("src", "dst").columns
+    return links.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst"), *others)
 
 
-def _weighted(steps: DataFrame) -> DataFrame:
-    return materialize(steps.groupBy("src", "dst").agg(F.count("*").alias("weight")))
+def _stars(bundled: DataFrame) -> DataFrame:
+    """Links that pull each bundle together with its total weight, from every member to the least one."""
+    linked = bundled.where(F.col("weight") > 0)
+    hubs = linked.groupBy("bundle").agg(F.min("node").alias("dst"))
+    spokes = lookup(linked, hubs, "bundle", "inner").where(F.col("node") != F.col("dst"))
+    return spokes.select(F.col("node").alias("src"), "dst", (F.col("weight") / 2).alias("weight"))

@@ -78,7 +78,8 @@ def album_coverage(tracks: DataFrame) -> DataFrame:
 
 def artist_rank_moves(stored_tracks: DataFrame, incoming_tracks: DataFrame) -> DataFrame:
     """Each artist's playlists and rank by playlists, before and after a batch is upserted."""
-    aligned = AlignedBatches([silver.placed_entries(stored_tracks), silver.placed_entries(incoming_tracks)], silver.ENTRY_KEY)
+    batches = [silver.placed_entries(tracks) for tracks in (stored_tracks, incoming_tracks)]
+    aligned = AlignedBatches(batches, silver.ENTRY_KEY)
     artists = F.array(aligned.state(1)["artist_uri"], aligned.state(2)["artist_uri"])
     is_after = F.col("state") == 1
     counts = materialize(
@@ -89,7 +90,8 @@ def artist_rank_moves(stored_tracks: DataFrame, incoming_tracks: DataFrame) -> D
         .groupBy("artist_uri")
         .agg(F.count_if("before").alias("playlists_before"), F.count_if("after").alias("playlists_after"))
     )
-    ranked = with_count_rank(with_count_rank(counts, "playlists_before", "rank_before"), "playlists_after", "rank_after")
+    ranked_before = with_count_rank(counts, "playlists_before", "rank_before")
+    ranked = with_count_rank(ranked_before, "playlists_after", "rank_after")
     return ranked.withColumn("places_gained", F.col("rank_before") - F.col("rank_after"))
 
 
@@ -110,7 +112,9 @@ def song_identities(tracks: DataFrame) -> DataFrame:
     groups = linked.groupBy("component").agg(F.min("track_uri").alias("least"), F.count("*").alias("size"))
     every_song = songs.select("track_uri").distinct().join(lookup(linked, groups, "component"), "track_uri", "left")
     return every_song.select(
-        "track_uri", F.coalesce("least", "track_uri").alias("group_uri"), F.coalesce("size", F.lit(1)).alias("group_size")
+        "track_uri",
+        F.coalesce("least", "track_uri").alias("group_uri"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from playstrata.functions.text import normal_title
 from playstrata.functions.values import all_present
 from playstrata.layers import silver
-from playstrata.operators.joins import lookup, tiled_join
+from playstrata.operators.joins import lookup
+from playstrata.operators.overlap import union_sizes
 from playstrata.operators.ranking import with_count_rank
 from playstrata.operators.sequences import sequence_fingerprints
 from playstrata.operators.similar_sets import similar_pairs
@@ -44,11 +45,10 @@ def title_ranking(raw_playlists: DataFrame, tracks: DataFrame) -> DataFrame:
     named = silver.playlists_as_delivered(raw_playlists).where(F.col("playlist_id").isNotNull())
     titles = named.select("playlist_id", normal_title(F.col("playlist_name")).alias("title"))
     titles = materialize(titles.where(F.col("title") != "").distinct())
-    songs = materialize(silver.distinct_facts(tracks, "track_uri"))
-
     uses = with_count_rank(titles.groupBy("title").agg(F.count("*").alias("n_playlists")), "n_playlists", "rank")
-    variety = tiled_join(titles, songs, "playlist_id").groupBy("title").agg(F.count_distinct("track_uri").alias("n_songs"))
-    return uses.join(variety, "title", "left").select("title", "n_playlists", F.zeroifnull("n_songs").alias("n_songs"), "rank")
+    variety = union_sizes(titles, silver.facts(tracks, "track_uri"), "title", "playlist_id", "track_uri")
+    n_songs = F.zeroifnull("n_items").alias("n_songs")
+    return uses.join(variety, "title", "left").select("title", "n_playlists", n_songs, "rank")
 
 
 def playlist_flags(raw_playlists: DataFrame) -> DataFrame:

@@ -129,7 +129,8 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs, albums and artists that hold at least 0.5% of all entries."""
-    heavy = estimates.heavy_values(union_by_name(Archive(spark, data_dir).track_batches()), URI_COLUMNS, min_share=0.005)
+    tracks = union_by_name(Archive(spark, data_dir).track_batches())
+    heavy = estimates.heavy_values(tracks, URI_COLUMNS, min_share=0.005)
     return heavy.withColumnsRenamed({"value": "uri", "count": "est_rows"})
 
 

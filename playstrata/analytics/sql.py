@@ -1,4 +1,4 @@
-"""What the exact reports return, stated independently in DuckDB SQL for the tests."""
+"""What the reports return, stated independently in DuckDB SQL for the tests."""
 
 from playstrata.layers.sql import entries_after, flag, numbered
 
@@ -131,7 +131,8 @@ pairs AS (SELECT a.artist_uri, b.artist_uri AS related_artist_uri, count(*) AS n
                  count(*) / (a.n + b.n - count(*)) AS similarity
           FROM facts a JOIN facts b ON a.pid = b.pid AND a.artist_uri <> b.artist_uri
           GROUP BY a.artist_uri, b.artist_uri, a.n, b.n HAVING count(*) >= 2)
-SELECT artist_uri, row_number() OVER (PARTITION BY artist_uri ORDER BY similarity DESC, related_artist_uri)::INT AS rank,
+SELECT artist_uri,
+       row_number() OVER (PARTITION BY artist_uri ORDER BY similarity DESC, related_artist_uri)::INT AS rank,
        related_artist_uri, n_shared, similarity
 FROM pairs QUALIFY rank <= 10
 """
@@ -158,3 +159,33 @@ SELECT column_name, uri, count(*) AS est_rows, (sum(count(*)) OVER (PARTITION BY
 FROM (UNPIVOT {numbered("tracks")} ON track_uri, album_uri, artist_uri INTO NAME column_name VALUE uri)
 GROUP BY column_name, uri QUALIFY est_rows * 200 >= n_total
 """
+
+# What the estimates and the graph jobs are measured against.
+
+TRUE_REACH = f"""
+SELECT artist_uri, upto, count(DISTINCT pid), count(*)
+FROM {numbered("tracks")} JOIN (VALUES (1), (2), (3)) t(upto) ON batch <= upto
+WHERE pid IS NOT NULL AND artist_uri IS NOT NULL GROUP BY ALL
+"""
+
+SORTED_DURATIONS = """
+SELECT artist_uri, list_sort(list(duration_ms)) FROM tracks_v1
+WHERE artist_uri IS NOT NULL AND duration_ms > 0 GROUP BY artist_uri
+"""
+
+ALL_SIMILAR_PAIRS = """
+WITH songs AS (SELECT *, count(*) OVER (PARTITION BY pid) AS n
+               FROM (SELECT DISTINCT pid, track_uri FROM tracks_v1 WHERE track_uri IS NOT NULL) QUALIFY n >= 5)
+SELECT a.pid, b.pid, count(*), count(*) / (a.n + b.n - count(*)) AS similarity
+FROM songs a JOIN songs b ON a.track_uri = b.track_uri AND a.pid < b.pid
+GROUP BY a.pid, b.pid, a.n, b.n HAVING similarity >= 0.7
+"""
+
+_ARTIST_PLACES = "(SELECT DISTINCT pid, pos, artist_uri FROM tracks_v1 WHERE COLUMNS('pid|pos|artist_uri') IS NOT NULL)"
+
+PLACED_ARTISTS = f"SELECT DISTINCT artist_uri FROM {_ARTIST_PLACES}"
+
+ARTIST_STEPS = f"""
+SELECT a.artist_uri, b.artist_uri, count(*) FROM {_ARTIST_PLACES} a JOIN {_ARTIST_PLACES} b
+ON a.pid = b.pid AND a.pos::HUGEINT + 1 = b.pos AND a.artist_uri <> b.artist_uri GROUP BY ALL
+"""

@@ -43,7 +43,8 @@ def explode_field_kinds(rows: DataFrame, source: str) -> DataFrame:
     tagged = F.regexp_replace(source, _STRING, '"s$1"')
     objects = _with_object(rows, tagged, MapType(StringType(), StringType()), source)
     kept = [name for name in rows.columns if name != source]
-    fields = objects.select(*kept, F.map_keys(source).alias("_names"), F.posexplode(source).alias("_at", "_name", "_value"))
+    field = F.posexplode(source).alias("_at", "_name", "_value")
+    fields = objects.select(*kept, F.map_keys(source).alias("_names"), field)
     later_names = F.slice("_names", F.col("_at") + 2, F.size("_names"))
     value = F.col("_value")
     kind = (

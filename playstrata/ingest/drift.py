@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.functions.json_objects import explode_field_kinds
+from playstrata.sizing import spread
 
 # One bit per kind of JSON value, so that the kinds seen in a field combine as a bitwise OR. A double
 # includes the bit of a bigint, because a mix of the two is a double.
@@ -12,10 +13,12 @@ _KIND_BITS = {"bigint": 0b1, "double": 0b11, "boolean": 0b100, "array": 0b1000,
 
 def file_schemas(lines: DataFrame, feed: str) -> DataFrame:
     """One row per file and top-level field, typed from all its values. Mixed kinds make a string."""
-    fields = explode_field_kinds(lines.select("file_name", "raw_line"), "raw_line")
+    fields = explode_field_kinds(spread(lines, "line_id").select("file_name", "raw_line"), "raw_line")
     bits = F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in _KIND_BITS.items()))
     seen = fields.groupBy("file_name", "field_name").agg(
-        F.bit_or(bits).alias("kinds"), F.count("*").alias("n_present"), F.count_if(F.col("kind").isNull()).alias("n_null")
+        F.bit_or(bits).alias("kinds"),
+        F.count("*").alias("n_present"),
+        F.count_if(F.col("kind").isNull()).alias("n_null"),
     )
     single_kind = [F.when(F.col("kinds") == value, kind) for kind, value in _KIND_BITS.items()]
     inferred_type = F.coalesce(*single_kind, F.lit("string")).alias("inferred_type")

@@ -15,6 +15,7 @@ from playstrata.concurrency import run_together
 from playstrata.functions.json_objects import with_field_texts
 from playstrata.functions.values import all_present, to_flag, to_integer, to_whole_number
 from playstrata.scratch import materialize
+from playstrata.sizing import spread
 from playstrata.sources.lake import BRONZE, QUARANTINE, Lake, TableName
 
 _KEY_FIELDS = {schemas.TRACKS: ["pid", "pos"], schemas.PLAYLISTS: ["pid"]}
@@ -35,7 +36,7 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Every line with the feed's fields typed. Rejected lines have a ``reason`` and keep their text."""
     fields = schemas.FEED_SCHEMAS[feed].names
     key = _KEY_FIELDS[feed]
-    typed = with_field_texts(lines, "raw_line", fields, "texts").select("*", *_typed_fields(fields))
+    typed = with_field_texts(spread(lines, "line_id"), "raw_line", fields, "texts").select("*", *_typed_fields(fields))
     reason = (
         F.when(all_present(key), None)
         .when(F.coalesce("raw_line", F.lit("")).rlike(r"\A[ \t\r\n]*\z"), "blank")

@@ -24,7 +24,8 @@ def ingest_playlist_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every line of both feeds that cannot be loaded, with the reason."""
     archive = Archive(spark, data_dir)
-    rejected = [lines.rejected_lines(lines.parse_lines(archive.lines(feed), feed), feed) for feed in FEED_SCHEMAS]
+    parsed = {feed: lines.parse_lines(archive.lines(feed), feed) for feed in FEED_SCHEMAS}
+    rejected = [lines.rejected_lines(rows, feed) for feed, rows in parsed.items()]
     return Lake.temporary(spark).replace(TableName(QUARANTINE, "lines"), union_by_name(rejected))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playstrata.functions.values import all_present
 from playstrata.layers.silver import ENTRY_KEY
-from playstrata.operators.joins import lookup, lookup_all
+from playstrata.operators.joins import lookup, star_join
 from playstrata.schemas import URI_COLUMNS
 
 FIGURES = ["number_of_tracks", "number_of_artists", "number_of_albums", "total_duration"]
@@ -54,10 +54,10 @@ def track_listing(entries: DataFrame, songs: DataFrame, albums: DataFrame, artis
         "album_uri": names(albums, "album_uri", "album_name"),
         "track_uri": names(songs, "track_uri", "song_name"),
     }
-    return lookup_all(listed, name_tables).select(*LISTING_COLUMNS)
+    return star_join(listed, name_tables).select(*LISTING_COLUMNS)
 
 
 def wide_track_listing(wide_entries: DataFrame, songs: DataFrame) -> DataFrame:
     """Every entry that has a song, with that song's name and its own album and artist names."""
     listed = wide_entries.select(*ENTRY_KEY, "track_uri", "album_name", "artist_name").where(all_present(["track_uri"]))
-    return lookup(listed, names(songs, "track_uri", "song_name"), "track_uri").select(*LISTING_COLUMNS)
+    return star_join(listed, {"track_uri": names(songs, "track_uri", "song_name")}).select(*LISTING_COLUMNS)

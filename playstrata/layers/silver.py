@@ -69,10 +69,15 @@ def placed_entries(tracks: DataFrame, *extra_columns: str) -> DataFrame:
     return entries(tracks, *extra_columns).where(all_present(ENTRY_KEY))
 
 
-def distinct_facts(tracks: DataFrame, *columns: str) -> DataFrame:
-    """The different combinations of ``playlist_id`` and the named entry columns in which none is null."""
+def facts(tracks: DataFrame, *columns: str) -> DataFrame:
+    """``playlist_id`` and the named entry columns, of the raw entries in which none of them is null."""
     named = ["playlist_id", *columns]
-    return entries(tracks).select(*named).where(all_present(named)).distinct()
+    return entries(tracks).select(*named).where(all_present(named))
+
+
+def distinct_facts(tracks: DataFrame, *columns: str) -> DataFrame:
+    """The different rows of ``facts``."""
+    return facts(tracks, *columns).distinct()
 
 
 def current_entries(track_batches: Sequence[DataFrame]) -> DataFrame:
@@ -84,6 +89,11 @@ def _duration() -> Column:
     return F.col("duration_ms").try_cast("bigint").alias("duration")
 
 
+def _replace_songs(batches: Sequence[DataFrame], key: Sequence[str], provenance: bool = False) -> DataFrame:
+    """Most song rows are repeats, which are cheaper to drop by hashing than to sort for their maximum."""
+    return replace_rows([batch.distinct() for batch in batches], key, provenance)
+
+
 def _replace_playlists(batches: Sequence[DataFrame], key: Sequence[str], provenance: bool = False) -> DataFrame:
     return replace_rows([with_boolean_flag(batch) for batch in batches], key, provenance)
 
@@ -99,7 +109,7 @@ class SilverTable:
     merge: Callable[..., DataFrame]
 
 
-SONGS = SilverTable(lake.SONGS, schemas.TRACKS, songs, ["track_uri"], replace_rows)
+SONGS = SilverTable(lake.SONGS, schemas.TRACKS, songs, ["track_uri"], _replace_songs)
 ALBUMS = SilverTable(lake.ALBUMS, schemas.TRACKS, albums, ["album_uri"], replace_rows)
 ARTISTS = SilverTable(lake.ARTISTS, schemas.TRACKS, artists, ["artist_uri"], replace_rows)
 PLAYLISTS = SilverTable(lake.PLAYLISTS, schemas.PLAYLISTS, playlists_as_delivered, PLAYLIST_KEY, _replace_playlists)

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from playstrata.layers import changes, silver
 from playstrata.layers.corrections import Correction, correct_from_table
-from playstrata.operators.merge import PROVENANCE, patch_rows
+from playstrata.operators.joins import split_by_keys
+from playstrata.operators.merge import PROVENANCE, patch_rows, union_by_name
 from playstrata.scratch import materialize
 from playstrata.sources.lake import ENTRIES, PLAYLISTS, Lake
 from playstrata.sources.raw import RawFolder
 from playstrata.sources.tables import VersionedTable
 
+SMALL_BATCH_RATIO = 5
+
 
 def upsert(
     lake: Lake,
@@ -26,19 +29,30 @@ def upsert(
     The batch's name and key counts are committed with the data, and a batch that the table already
     has is skipped. ``amend`` changes the merged rows within the same commit. The new version has
     the columns that ``table`` defines; derived ones that another job added would go stale.
+
+    Where the table has ``SMALL_BATCH_RATIO`` times the batch's rows, only the stored rows near the
+    batch's keys are shuffled. The others are copied straight from file to file.
     """
     stored = lake.versioned(table.name)
     base = stored.latest()
     if batch in base.batches:
         return stored.read(base)
 
+    rows_read = raw_rows.count()
     incoming = table.conform(raw_rows)
-    sides = [stored.read(base).select(*incoming.columns), incoming] if base.segments else [incoming]
-    merged = table.merge(sides, table.key, provenance=True)
+    if not base.segments:
+        earlier, untouched = [], []
+    elif base.metrics.get("rows_after", 0) > SMALL_BATCH_RATIO * rows_read:
+        # Only upserts record their rows, and they leave one per key, so the rest of the table is final.
+        touched, rest = split_by_keys(stored.read(base).select(*incoming.columns), incoming, table.key[:1])
+        earlier, untouched = [touched], [rest]
+    else:
+        earlier, untouched = [stored.read(base).select(*incoming.columns)], []
+    merged = union_by_name([table.merge([*earlier, incoming], table.key, provenance=True), *untouched])
     if amend:
         merged = amend(merged)
 
-    is_new, in_batch = (F.col(column) == len(sides) for column in PROVENANCE)
+    is_new, in_batch = (F.col(column) > len(earlier) for column in PROVENANCE)
     counts = Observation()
     rows = merged.observe(
         counts,
@@ -47,7 +61,7 @@ def upsert(
         F.count("*").alias("rows_after"),
     ).drop(*PROVENANCE)
     segment = stored.stage(rows)
-    metrics = {"batch": batch, "rows_read": raw_rows.count(), **counts.get}
+    metrics = {"batch": batch, "rows_read": rows_read, **counts.get}
     version = base.successor(rows.schema, [segment], batches=[*base.batches, batch], metrics=metrics)
     return stored.read(stored.commit(version))
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from playstrata.concurrency import run_together
 from playstrata.layers import silver
 from playstrata.learning.trials import Trial, hit_report
-from playstrata.operators.joins import lookup, lookup_all
+from playstrata.operators.joins import lookup
 from playstrata.operators.merge import union_by_name
 from playstrata.operators.ranking import top_per_group, with_row_number
-from playstrata.operators.sequences import successions
+from playstrata.operators.successions import successions
 from playstrata.scratch import materialize
 
 MIN_SONGS_TO_HIDE_ONE = 5
@@ -27,17 +27,18 @@ FAVOURITE_ARTISTS = 8
 ARTIST_WEIGHT = 0.5
 PRIOR_COUNT = 5
 
-_PLAYLIST_SONG = ["playlist_id", "track_uri"]
+# Within the model, a ``song`` is the song's place in the chart by playlists, from 1.
+_PLAYLIST_SONG = ["playlist_id", "song"]
 
 
 def continuation_trial(tracks: DataFrame, limit: int) -> Trial:
     """Hide each playlist's last song, recommend from the rest, and compare with plain popularity."""
-    plays = silver.placed_entries(tracks).where(F.col("track_uri").isNotNull())
-    endings = plays.groupBy(*_PLAYLIST_SONG).agg(F.max("position").alias("position")).groupBy("playlist_id").agg(
-        F.count("*").alias("n_songs"), F.max(F.struct("position", "track_uri"))["track_uri"].alias("track_uri")
-    )
+    plays = silver.placed_entries(tracks).where(F.col("track_uri").isNotNull()).drop("album_uri", "duration")
+    songs = plays.groupBy("playlist_id", "track_uri").agg(F.max("position").alias("position"))
+    last_song = F.max(F.struct("position", "track_uri"))["track_uri"].alias("track_uri")
+    endings = songs.groupBy("playlist_id").agg(F.count("*").alias("n_songs"), last_song)
     hidden = materialize(endings.where(F.col("n_songs") >= MIN_SONGS_TO_HIDE_ONE).drop("n_songs"))
-    known = lookup(plays.select(*_PLAYLIST_SONG, "position", "artist_uri"), hidden, _PLAYLIST_SONG, "anti")
+    known = lookup(plays, hidden, ["playlist_id", "track_uri"], "anti")
 
     recommended, popular = recommend(known, hidden.select("playlist_id"), limit)
     return Trial(recommended, hit_report(hidden, model=recommended, baseline=popular))
@@ -45,69 +46,76 @@ def continuation_trial(tracks: DataFrame, limit: int) -> Trial:
 
 def recommend(plays: DataFrame, playlists: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """The model's ``limit`` new songs for each of ``playlists``, and the most popular songs new to it."""
-    plays = materialize(plays.groupBy(*_PLAYLIST_SONG, "position").agg(F.max("artist_uri").alias("artist_uri")))
-    owned = materialize(plays.select(*_PLAYLIST_SONG).distinct())
+    popularity = materialize(plays.groupBy("track_uri").agg(F.count_distinct("playlist_id").alias("count")))
+    chart = materialize(with_row_number(popularity, [], [F.desc("count"), "track_uri"], "song").drop("count"))
+    artist = F.when(F.col("artist_uri").isNotNull(), F.xxhash64("artist_uri"))
+    numbered = lookup(plays, chart, "track_uri", "inner").groupBy(*_PLAYLIST_SONG, "position")
+    plays = materialize(numbered.agg(F.max(artist).alias("artist")))
+
     *guesses, popular = run_together(
         plays.sparkSession,
         partial(_sequels, plays),
         partial(_favourites, plays),
-        partial(_popular_new_songs, owned, playlists, limit),
-    )
-    fillers = popular.select(*_PLAYLIST_SONG, F.lit(0.0).alias("score"), F.col("rank").alias("popularity"))
-    scores = (
-        union_by_name([*guesses, fillers])
-        .groupBy(*_PLAYLIST_SONG)
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.min("popularity").alias("popularity"))
-        .join(owned, _PLAYLIST_SONG, "anti")
+        partial(_popular_new_songs, plays, playlists, limit),
     )
-    best = top_per_group(scores, ["playlist_id"], [F.desc("score"), F.asc_nulls_last("popularity"), "track_uri"], limit)
-    return materialize(best.join(playlists, "playlist_id", "semi").select("playlist_id", "rank", "track_uri", "score")), popular
+    best = _best_new_songs(union_by_name([*guesses, popular.drop("rank")]), plays, playlists, limit)
+
+    def named(songs: DataFrame) -> DataFrame:
+        return lookup(songs, chart, "song", "inner").select("playlist_id", "rank", "track_uri", "score")
+
+    return named(best), named(popular)
 
 
 def _sequels(plays: DataFrame) -> DataFrame:
-    """Score the songs that elsewhere follow each playlist's latest songs."""
-    steps = successions(plays, "playlist_id", "position", "track_uri").select("src", "dst")
-    recent = top_per_group(plays, ["playlist_id"], [F.desc("position"), F.desc("track_uri")], RECENT_SONGS)
-    return _score(recent.select("playlist_id", "track_uri", F.pow(RECENCY_DECAY, F.col("rank") - 1)), steps)
+    """Score the songs that elsewhere follow each playlist's latest songs.
+
+    A position that a crowd of songs claims says nothing about their order, so bundles teach nothing.
+    """
+    steps = successions(plays, "playlist_id", "position", "song").pairs.select("src", "dst")
+    recent = top_per_group(plays, ["playlist_id"], [F.desc("position"), "song"], RECENT_SONGS)
+    return _score(recent.select(*_PLAYLIST_SONG, F.pow(RECENCY_DECAY, F.col("rank") - 1)), steps)
 
 
 def _favourites(plays: DataFrame) -> DataFrame:
     """Score the best-known songs of each playlist's most frequent artists."""
-    credited = plays.where(F.col("artist_uri").isNotNull())
-    counts = credited.groupBy("playlist_id", "artist_uri").count()
-    leading = top_per_group(counts, ["playlist_id"], [F.desc("count"), "artist_uri"], FAVOURITE_ARTISTS)
+    credited = plays.where(F.col("artist").isNotNull())
+    counts = credited.groupBy("playlist_id", "artist").count()
+    leading = top_per_group(counts, ["playlist_id"], [F.desc("count"), "artist"], FAVOURITE_ARTISTS)
     share = F.col("count") / F.sum("count").over(Window.partitionBy("playlist_id"))
-    return _score(leading.select("playlist_id", "artist_uri", share * ARTIST_WEIGHT), credited.select("artist_uri", "track_uri"))
+    return _score(leading.select("playlist_id", "artist", share * ARTIST_WEIGHT), credited.select("artist", "song"))
 
 
 def _score(cues: DataFrame, observations: DataFrame) -> DataFrame:
     """Learn each song's chance given a cue from (cue, song) rows, and apply it to (playlist, cue, weight)."""
-    counts = observations.toDF("cue", "track_uri").groupBy("cue", "track_uri").count()
-    likeliest = top_per_group(counts, ["cue"], [F.desc("count"), "track_uri"], REMEMBERED_SONGS)
-    model = materialize(
-        likeliest.groupBy("cue").agg(
-            F.collect_list(F.struct("track_uri", "count")).alias("songs"), (F.sum("count") + PRIOR_COUNT).alias("total")
-        )
-    )
+    counts = observations.toDF("cue", "song").groupBy("cue", "song").count()
+    likeliest = top_per_group(counts, ["cue"], [F.desc("count"), "song"], REMEMBERED_SONGS)
+    total = (F.sum("count") + PRIOR_COUNT).alias("total")
+    model = materialize(likeliest.groupBy("cue").agg(F.collect_list(F.struct("song", "count")).alias("songs"), total))
     matched = lookup(cues.toDF("playlist_id", "cue", "weight"), model, "cue", "inner")
     score = (F.col("weight") * F.col("count") / F.col("total")).alias("score")
     return matched.select("*", F.inline("songs")).select(*_PLAYLIST_SONG, score)
 
 
-def _popular_new_songs(owned: DataFrame, playlists: DataFrame, limit: int) -> DataFrame:
-    """For each playlist, exactly the ``limit`` songs in the most playlists that it lacks.
+def _popular_new_songs(plays: DataFrame, playlists: DataFrame, limit: int) -> DataFrame:
+    """For each playlist, exactly the ``limit`` highest places of the chart that it lacks, scored 0.
 
-    A playlist of n songs finds them within the first n + limit places of the chart, each at most
-    ``limit`` places after the start or after a song of its own. Only those places are tried.
+    A playlist of n entries finds them within the first n + limit places, each at most ``limit``
+    places after the start or after a song of its own. Only those places are tried.
     """
-    popularity = materialize(owned.groupBy("track_uri").count())
-    chart = materialize(with_row_number(popularity, [], [F.desc("count"), "track_uri"], "place").drop("count"))
-    sizes = owned.groupBy("playlist_id").count()
-    sized = lookup_all(owned, {"track_uri": chart, "playlist_id": sizes}, "inner")
-    taken = materialize(sized.where(F.col("place") <= F.col("count") + limit).select("playlist_id", "place"))
-
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + limit)).alias("place")
-    tried = taken.unionByName(playlists.withColumn("place", F.lit(0))).select("playlist_id", following).distinct()
-    free = top_per_group(tried.join(taken, ["playlist_id", "place"], "anti"), ["playlist_id"], ["place"], limit)
-    wanted = free.join(playlists, "playlist_id", "semi")
-    return materialize(lookup(wanted, chart, "place", "inner").select("playlist_id", "rank", "track_uri"))
+    sized = lookup(plays.select(*_PLAYLIST_SONG), plays.groupBy("playlist_id").count(), "playlist_id", "inner")
+    taken = materialize(sized.where(F.col("song") <= F.col("count") + limit).drop("count").distinct())
+    following = F.explode(F.sequence(F.col("song") + 1, F.col("song") + limit)).alias("song")
+    tried = taken.unionByName(playlists.withColumn("song", F.lit(0))).select("playlist_id", following)
+    return _best_new_songs(tried.withColumn("score", F.lit(0.0)), taken, playlists, limit)
+
+
+def _best_new_songs(candidates: DataFrame, owned: DataFrame, playlists: DataFrame, limit: int) -> DataFrame:
+    """Each playlist's ``limit`` candidates of highest total ``score`` that it does not own, ties by popularity."""
+    totals = (
+        union_by_name([candidates, owned.select(*_PLAYLIST_SONG, F.lit(True).alias("is_owned"))])
+        .groupBy(*_PLAYLIST_SONG)
+        .agg(F.round(F.sum("score"), 12).alias("score"), F.count("is_owned").alias("times_owned"))
+    )
+    new_songs = totals.where(F.col("times_owned") == 0).drop("times_owned")
+    best = top_per_group(new_songs, ["playlist_id"], [F.desc("score"), "song"], limit)
+    return materialize(best.join(playlists, "playlist_id", "semi"))

@@ -35,7 +35,7 @@ def is_held_out() -> Column:
 def hit_report(truth: DataFrame, **suggestions: DataFrame) -> DataFrame:
     """For each named method: the playlists it served, and how many of its songs are in ``truth``."""
     key = ["playlist_id", "track_uri"]
-    suggested = union_by_name(rows.select(F.lit(method).alias("method"), *key, "rank") for method, rows in suggestions.items())
+    suggested = union_by_name(rows.withColumn("method", F.lit(method)) for method, rows in suggestions.items())
     n_playlists, hits = F.count_if(F.col("rank") == 1), F.count("hit")
     return (
         suggested.join(truth.select(*key, F.lit(True).alias("hit")), key, "left")

@@ -21,9 +21,9 @@ def association_rules(members: DataFrame, basket: str, item: str, min_count: int
     """
     counts = members.groupBy(item).count()
     items = materialize(counts.where(F.col("count") >= min_count).withColumn("id", F.monotonically_increasing_id()))
-    baskets = _frequent_baskets(members, items.drop("count"), basket, item)
+    baskets = materialize(_frequent_baskets(members, items.drop("count"), basket, item))
 
-    heads = _extend(baskets, "a").repartition(shuffle_partitions(members.sparkSession), basket, "a")
+    heads = _extend(baskets, "a").repartition(shuffle_partitions(members.sparkSession), "a", "rest")
     pairs = materialize(_frequent(_extend(heads, "b"), ["a", "b"], min_count))
     triples = materialize(_frequent(_triple_occurrences(heads, pairs), ["a", "b", "c"], min_count))
 
@@ -44,12 +44,14 @@ def association_rules(members: DataFrame, basket: str, item: str, min_count: int
 
 
 def _frequent_baskets(members: DataFrame, items: DataFrame, basket: str, item: str) -> DataFrame:
-    """Each basket's frequent items as sorted ids.
+    """The different sets of frequent items that baskets hold, as sorted ids, with their number of ``copies``.
 
     With a support of one basket in k, at most k times the mean basket size are frequent, which
     bounds these lists however large the data or a single basket grows.
     """
-    return lookup(members, items, item, "inner").groupBy(basket).agg(F.sort_array(F.collect_list("id")).alias("rest"))
+    frequent = lookup(members, items, item, "inner")
+    lists = frequent.groupBy(basket).agg(F.sort_array(F.collect_list("id")).alias("rest"))
+    return lists.where(F.size("rest") > 1).groupBy("rest").agg(F.count("*").alias("copies"))
 
 
 def _extend(prefixes: DataFrame, name: str) -> DataFrame:
@@ -59,7 +61,7 @@ def _extend(prefixes: DataFrame, name: str) -> DataFrame:
 
 
 def _frequent(occurrences: DataFrame, ids: list[str], min_count: int) -> DataFrame:
-    return occurrences.groupBy(*ids).count().where(F.col("count") >= min_count)
+    return occurrences.groupBy(*ids).agg(F.sum("copies").alias("count")).where(F.col("count") >= min_count)
 
 
 def _triple_occurrences(heads: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def _triple_occurrences(heads: DataFrame, pairs: DataFrame) -> DataFrame:
     def keep_frequent(rows: DataFrame, *pair: str) -> DataFrame:
         return lookup(rows, pairs.select("a", "b").toDF(*pair), pair, "semi")
 
-    candidates = _extend(keep_frequent(_extend(heads, "b"), "a", "b"), "c").select("a", "b", "c")
+    candidates = _extend(keep_frequent(_extend(heads, "b"), "a", "b"), "c").drop("rest")
     return keep_frequent(keep_frequent(candidates, "b", "c"), "a", "c")
 
 

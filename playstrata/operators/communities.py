@@ -2,11 +2,11 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.operators.components import follow_merges
-from playstrata.operators.joins import hot_keys, lookup, salted_join
+from playstrata.operators.joins import RepeatedLookup, lookup, lookup_all
 from playstrata.scratch import materialize, materialize_measured
 
 SWEEPS_PER_LEVEL = 6
@@ -27,73 +27,71 @@ def communities(links: DataFrame) -> DataFrame:
     """
     merges = []
     for level in itertools.count():
-        hot = hot_keys(links, ["src"])
-        members, settled = _best_split(links, hot, level)
+        members, settled = _best_split(links, level)
         if not settled or not merges:
             merges.append(members.toDF("node", "component"))
         if settled:
             return follow_merges(merges).toDF("node", "community")
-        between = _with_ends(links, members, hot).groupBy(F.col("own.community").alias("src"), F.col("other.community").alias("dst"))
-        links = materialize(between.agg(F.sum("weight").alias("weight")))
+        ends = {end: members.toDF(end, f"{end}_community") for end in ("src", "dst")}
+        between = lookup_all(links, ends, "inner").groupBy("src_community", "dst_community").agg(F.sum("weight"))
+        links = materialize(between.toDF("src", "dst", "weight"))
 
 
-def _best_split(links: DataFrame, hot: DataFrame | None, level: int) -> tuple[DataFrame, bool]:
+def _best_split(links: DataFrame, level: int) -> tuple[DataFrame, bool]:
     """The best (node, community) seen in one level's sweeps, and whether there was nothing to gain."""
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("degree"))
-    alone = degrees.withColumns({"community": F.col("node"), "volume": F.col("degree")})
-    state, measured = materialize_measured(alone, total=F.sum("degree"))
-    total = measured["total"]
+    degrees, measured = materialize_measured(degrees, total=F.sum("degree"))
+    state, total = degrees.withColumn("community", F.col("node")), measured["total"]
     if not total:
         return state.select("node", "community"), True
 
+    # A weightless link to itself tells each node its own community along with those of its neighbours.
+    looped = links.select("src", "dst", "weight").union(degrees.select("node", "node", F.lit(0)))
+    heard = lookup(looped.withColumnRenamed("dst", "node"), degrees, "node", "inner")
     splits = []
-    for sweep in range(SWEEPS_PER_LEVEL):
-        options, measured = materialize_measured(
-            _options(_with_ends(links, state, hot), total), modularity=F.sum("modularity"), gain=F.sum("gain")
-        )
-        splits.append((measured["modularity"], options.select("node", "community")))
-        if measured["gain"] < MIN_GAIN or sweep == SWEEPS_PER_LEVEL - 1:
-            break
-        state = materialize(_move(options, seed=level * SWEEPS_PER_LEVEL + sweep))
+    with RepeatedLookup(heard, "src", like=looped) as neighbours:
+        for sweep in range(SWEEPS_PER_LEVEL):
+            volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+            told = lookup(state.select(F.col("node").alias("src"), "community"), volumes, "community", "inner")
+            options, measured = materialize_measured(
+                _options(neighbours.join(told), total), modularity=F.sum("modularity"), gain=F.sum("gain")
+            )
+            splits.append((measured["modularity"], options.select("node", "home.community")))
+            if measured["gain"] < MIN_GAIN:
+                break
+            state = options.select("node", "degree", _next_community(seed=level * SWEEPS_PER_LEVEL + sweep))
     return max(splits, key=lambda split: split[0])[1], len(splits) == 1
 
 
-def _with_ends(links: DataFrame, nodes: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Attach the row of ``src`` as the struct ``own`` and that of ``dst`` as ``other``."""
-    packed = nodes.select("node", F.struct(*nodes.drop("node").columns))
-    with_own = salted_join(links, packed.toDF("src", "own"), ["src"], "inner", hot)
-    return salted_join(with_own, packed.toDF("dst", "other"), ["dst"], "inner", hot)
-
-
 def _options(links: DataFrame, total: float) -> DataFrame:
-    """Each node's part of the present ``modularity``, its best ``target`` and the ``gain`` of moving there."""
-    is_loop = F.col("src") == F.col("dst")
-    ties = links.groupBy("src", "own", "other.community", "other.volume").agg(
-        F.sum("weight").alias("weight"), F.sum(F.when(~is_loop, F.col("weight")).otherwise(0)).alias("tie")
+    """Each node's ``home``, its part of the ``modularity``, its best ``target`` and the ``gain`` of moving there.
+
+    ``links`` lead to a ``node`` of some ``degree`` from a ``src`` in a ``community`` of some ``volume``.
+    """
+    is_loop = F.col("src") == F.col("node")
+    ties = links.groupBy("node", "degree", "community", "volume").agg(
+        F.bool_or(is_loop).alias("is_home"),
+        F.sum("weight").alias("weight"),
+        F.sum(F.when(~is_loop, F.col("weight")).otherwise(0)).alias("tie"),
     )
-    degree, own_volume = F.col("own.degree"), F.col("own.volume")
-    at_home = F.col("community") == F.col("own.community")
-    pull = (F.col("tie") - degree * F.col("volume") / total).alias("pull")
-    nodes = ties.groupBy("src", "own").agg(
-        F.sum(F.when(at_home, F.col("weight")).otherwise(0)).alias("inside"),
-        F.sum(F.when(at_home, F.col("tie")).otherwise(0)).alias("home_tie"),
-        F.max(F.when(~at_home, F.struct(pull, F.xxhash64("community"), "community", "volume"))).alias("target"),
+    degree, is_home = F.col("degree"), F.col("is_home")
+    others_volume = F.col("volume") - F.when(is_home, degree).otherwise(0)
+    pull = (F.col("tie") - degree * others_volume / total).alias("pull")
+    option = F.struct(pull, F.xxhash64("community").alias("draw"), "community", "volume", "weight")
+    nodes = ties.groupBy("node", "degree").agg(
+        F.max(F.when(is_home, option)).alias("home"), F.max(F.when(~is_home, option)).alias("target")
     )
-    home_pull = F.col("home_tie") - degree * (own_volume - degree) / total
-    return nodes.select(
-        F.col("src").alias("node"),
-        "own.*",
-        "target",
-        ((F.col("inside") - degree * own_volume / total) / total).alias("modularity"),
-        F.greatest(2 * (F.col("target.pull") - home_pull) / total, F.lit(0.0)).alias("gain"),
+    return nodes.withColumns(
+        {
+            "modularity": (F.col("home.weight") - degree * F.col("home.volume") / total) / total,
+            "gain": F.greatest(2 * (F.col("target.pull") - F.col("home.pull")) / total, F.lit(0.0)),
+        }
     )
 
 
-def _move(options: DataFrame, seed: int) -> DataFrame:
-    """The next state: a repeatable pseudo-random part of the nodes that can gain has moved."""
-    target_size = F.struct("target.volume", F.xxhash64("target.community"))
-    to_larger = target_size > F.struct("volume", F.xxhash64("community"))
+def _next_community(seed: int) -> Column:
+    """The target for a repeatable pseudo-random part of the nodes that can gain, and home for the rest."""
+    to_larger = F.struct("target.volume", "target.draw") > F.struct("home.volume", "home.draw")
     percent = F.when(to_larger, PERCENT_MOVING_TO_LARGER).otherwise(PERCENT_MOVING_TO_SMALLER)
     moves = (F.col("gain") > 0) & (F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < percent)
-    moved = options.select("node", "degree", F.when(moves, F.col("target.community")).otherwise(F.col("community")).alias("community"))
-    return lookup(moved, moved.groupBy("community").agg(F.sum("degree").alias("volume")), "community", "inner")
+    return F.when(moves, F.col("target.community")).otherwise(F.col("home.community")).alias("community")

@@ -1,17 +1,21 @@
 """Joins that stay spread over the cluster when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstrata.scratch import materialize
+from playstrata.concurrency import run_together
+from playstrata.scratch import materialize, materialize_if_any
 from playstrata.session import shuffle_partitions
+from playstrata.sizing import fits_broadcast, with_known_size
 from playstrata.sources.inline import inline_table
 
 PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 10_000
 TILE_ROWS = 1_000
+KEY_FILTER_WORDS = 1 << 20
 
 
 def lookup(
@@ -37,23 +41,40 @@ def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "lef
     return joined
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Left-join ``facts`` to dimensions of one row per key, each given under the name of its key column.
+
+    The facts are shuffled once at most. Dimensions that prove small are broadcast. The others are
+    first put side by side on the distinct combinations of their keys, which are far fewer than facts.
+    """
+    sized = run_together(facts.sparkSession, *(partial(with_known_size, table) for table in dimensions.values()))
+    tables = dict(zip(dimensions, sized))
+    large = {column: table for column, table in tables.items() if not fits_broadcast(table)}
+    if len(large) < 2:
+        return lookup_all(facts, tables)
+
+    # Joining on a struct lets a null in one key leave the other keys matched.
+    keyed = facts.withColumn("_keys", F.struct(*large))
+    combinations = materialize(keyed.groupBy("_keys").count())
+    combined = lookup_all(combinations.select("_keys", "_keys.*"), large).drop(*large)
+    joined = salted_join(keyed, combined, ["_keys"], "left", hot_keys(combinations, ["_keys"], weight="count"))
+    return lookup_all(joined.drop("_keys"), {column: tables[column] for column in tables if column not in large})
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, key: Sequence[str], weight: str | None = None) -> DataFrame | None:
     """The hashes of the keys that would overfill a shuffle partition, and the pieces each needs.
 
     A hot key holds more than a quarter of an average partition, so there are fewer than four per
-    shuffle partition whatever the size of the data. None means that no key is hot.
+    shuffle partition whatever the size of the data. None means that no key is hot. ``weight`` names
+    a column that tells how many rows each row stands for.
     """
     spark = rows.sparkSession
-    counts = rows.groupBy(F.xxhash64(*key).alias("_key_hash")).count()
-    total = counts.agg(F.sum("count")).scalar()
+    if weight is None and fits_broadcast(rows):
+        return None
+    counts = rows.groupBy(_key_hash(rows, key).alias("_key_hash")).agg(F.sum(weight or F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).scalar()
     piece_rows = F.greatest(total / (PIECES_PER_PARTITION * shuffle_partitions(spark)), F.lit(MIN_PIECE_ROWS))
-    hot = counts.select("_key_hash", F.ceil(F.col("count") / piece_rows).alias("_pieces")).where(F.col("_pieces") > 1)
+    hot = counts.select("_key_hash", F.ceil(F.col("_rows") / piece_rows).alias("_pieces")).where(F.col("_pieces") > 1)
     found = hot.collect()
     return inline_table(spark, found, hot.schema) if found else None
 
@@ -62,16 +83,35 @@ def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str,
     """Join with the rows of each ``hot`` key dealt into pieces, and its table rows copied to each piece."""
     if hot is None:
         return rows.join(table, list(key), how)
+    return _dealt(rows, key, hot).join(_copied(table, rows, key, hot), [*key, "_salt"], how).drop("_salt")
+
+
+class RepeatedLookup:
+    """Inner joins of the same ``rows`` to one table after another, as a loop needs them.
+
+    Within the ``with`` block the rows are cached, salted and sorted by key, so each join shuffles
+    only its table. A lost executor's share is recomputed. ``like`` is as in ``lookup``.
+    """
+
+    def __init__(self, rows: DataFrame, on: str, like: DataFrame | None = None):
+        self._on = [on]
+        self._hot = hot_keys(rows if like is None else like, self._on)
+        self._key = self._on if self._hot is None else [on, "_salt"]
+        dealt = rows if self._hot is None else _dealt(rows, self._on, self._hot)
+        partitioned = dealt.repartition(shuffle_partitions(rows.sparkSession), *self._key)
+        self._rows = partitioned.sortWithinPartitions(self._key)
+
+    def __enter__(self) -> "RepeatedLookup":
+        self._rows.persist()
+        return self
 
-    def with_pieces(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(*key)).join(F.broadcast(hot), "_key_hash", "left")
+    def __exit__(self, *_) -> None:
+        self._rows.unpersist()
 
-    # Unlike a random salt, this one is the same when a lost task runs again. The partition id
-    # spreads rows that are exact copies of each other.
-    dealt = with_pieces(rows).withColumn("_salt", _one_piece("_pieces", rows, F.spark_partition_id()))
-    copied = with_pieces(table).withColumn("_salt", _every_piece("_pieces"))
-    joined = dealt.select(*rows.columns, "_salt").join(copied.select(*table.columns, "_salt"), [*key, "_salt"], how)
-    return joined.drop("_salt")
+    def join(self, table: DataFrame) -> DataFrame:
+        """The rows joined to a table of one row per key."""
+        copied = table if self._hot is None else _copied(table, self._rows, self._on, self._hot)
+        return self._rows.join(copied.hint("merge"), self._key).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -86,9 +126,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
         F.ceil(F.count_if("_left") / TILE_ROWS).alias("_rows"),
         F.ceil(F.count_if(~F.col("_left")) / TILE_ROWS).alias("_columns"),
     )
-    crowded = grids.where(F.col("_rows") * F.col("_columns") > 1)
-    if not crowded.isEmpty():
-        crowded = materialize(crowded)
+    crowded = materialize_if_any(grids.where(F.col("_rows") * F.col("_columns") > 1))
+    if crowded is not None:
         left = _into_tiles(left, crowded, key, dealt="_rows", copied="_columns")
         right = _into_tiles(right, crowded, key, dealt="_columns", copied="_rows")
         key = [*key, "_rows", "_columns"]
@@ -98,6 +137,47 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return joined.drop("_rows", "_columns")
 
 
+def split_by_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, unshuffled, into those whose key may occur in ``other`` and those whose key does not.
+
+    The keys of ``other`` are hashed into a bitmap of at most ``KEY_FILTER_WORDS`` 64-bit words, which
+    is all that is broadcast. More keys only let more rows into the first part. Null is a key too.
+    """
+    slot = F.pmod(_key_hash(rows, key), F.lit(64 * KEY_FILTER_WORDS))
+    word = F.shiftright(slot, 6).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+    bitmap = other.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return probed.where(is_set).select(*rows.columns), probed.where(~is_set).select(*rows.columns)
+
+
+def _dealt(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Place each row of a hot key in one of the key's pieces.
+
+    Unlike a random salt, this one is the same when a lost task runs again. The partition id in it
+    spreads rows that are exact copies of each other.
+    """
+    salt = _one_piece("_pieces", rows, F.spark_partition_id())
+    return _with_pieces(rows, _key_hash(rows, key), hot).select(*rows.columns, salt.alias("_salt"))
+
+
+def _copied(table: DataFrame, rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Repeat each table row of a key that is hot in ``rows`` for every one of the key's pieces."""
+    salt = _every_piece("_pieces")
+    return _with_pieces(table, _key_hash(rows, key), hot).select(*table.columns, salt.alias("_salt"))
+
+
+def _with_pieces(side: DataFrame, key_hash: Column, hot: DataFrame) -> DataFrame:
+    return side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+
+
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A hash of the key in the types that ``rows`` gives it, since an int and an equal bigint hash apart."""
+    fields = rows.schema.toNullable()
+    return F.xxhash64(*(F.col(name).try_cast(fields[name].dataType) for name in key))
+
+
 def _into_tiles(side: DataFrame, grids: DataFrame, key: Sequence[str], dealt: str, copied: str) -> DataFrame:
     """Place each row in one strip of its key's grid, and copy it to every tile of that strip."""
     return lookup(side, grids, key).select(

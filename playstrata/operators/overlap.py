@@ -1,4 +1,4 @@
-"""Exact overlap between items that share groups."""
+"""Exact overlaps and unions of groups, which a group that dwarfs the others does not make quadratic."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,8 @@ from playstrata.operators.joins import lookup, tiled_join
 from playstrata.operators.ranking import top_per_group
 from playstrata.scratch import materialize
 
+MAX_LABELS = 16
+
 
 def closest_partners(members: DataFrame, group: str, item: str, limit: int) -> DataFrame:
     """For each item, the ``limit`` items most similar by Jaccard among those sharing two groups or more.
@@ -48,3 +50,26 @@ def closest_partners(members: DataFrame, group: str, item: str, limit: int) -> D
     )
     ranked = top_per_group(scored, [item], [F.desc("similarity"), "partner"], limit)
     return ranked.select(item, "rank", "partner", "n_shared", "similarity")
+
+
+def union_sizes(labels: DataFrame, members: DataFrame, label: str, group: str, item: str) -> DataFrame:
+    """For each label, the number of different items in its groups as ``n_items``; no row if there are none.
+
+    ``labels`` is a stored table of distinct (group, label), and ``members`` has (group, item). Neither
+    holds nulls. Items are simply copied to the labels of their group unless some group has more than
+    ``MAX_LABELS``. Then each label's largest group is only counted, not listed, and its other groups
+    add the items that the largest lacks.
+    """
+    if labels.groupBy(group).count().where(F.col("count") > MAX_LABELS).isEmpty():
+        return lookup(members, labels, group, "inner").groupBy(label).agg(F.count_distinct(item).alias("n_items"))
+
+    members = materialize(members.distinct())
+    sized = lookup(labels, members.groupBy(group).count(), group, "inner")
+    largest = sized.groupBy(label).agg(F.max(F.struct("count", group)).alias("largest"))
+    anchors = materialize(largest.select(label, "largest.*").toDF(label, "size", "anchor"))
+
+    others = materialize(lookup(labels, anchors, label, "inner").where(F.col(group) != F.col("anchor")))
+    offered = tiled_join(others, members, group).select(label, "anchor", item).distinct()
+    added = offered.join(members.select(F.col(group).alias("anchor"), item), ["anchor", item], "anti")
+    n_items = (F.col("size") + F.zeroifnull("count")).alias("n_items")
+    return anchors.join(added.groupBy(label).count(), label, "left").select(label, n_items)

@@ -1,48 +1,93 @@
 """Weighted PageRank by power iteration."""
 
+import math
+from collections.abc import Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstrata.operators.joins import hot_keys, salted_join
-from playstrata.scratch import materialize, materialize_measured
+from playstrata.operators.joins import RepeatedLookup
+from playstrata.operators.merge import union_by_name
+from playstrata.scratch import materialize_measured
 
-STEPS_PER_CHECK = 8
+STEPS_PER_CHECK = 4
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def pagerank(
+    nodes: DataFrame, edges: DataFrame, bundles: DataFrame | None = None, damping: float = 0.85, tolerance: float = 1e-7
+) -> DataFrame:
     """Each ``node`` with its ``score``: the long-run share of time that a random walker spends there.
 
-    ``edges`` is a stored table of (``src``, ``dst``, ``weight``). The walker follows an edge with the
-    chance ``damping``, and otherwise, or at a node without edges, jumps to any node. Iteration ends
-    when the errors of all scores provably add up to less than ``tolerance``.
+    ``nodes`` may repeat. ``edges`` is a stored table of (``src``, ``dst``, ``weight``), and ``bundles``,
+    as in ``Successions``, add a weight of 1 for each of their steps. The walker follows an edge with
+    the chance ``damping``, and otherwise, or at a node without edges, jumps to any node. Iteration
+    ends when the errors of all scores provably add up to less than ``tolerance``.
 
     The mass that jumps only scales the solution. It is therefore measured once per check, and the
-    steps between two checks run as a single plan.
+    steps between two checks run as a single plan that shuffles scores but no edges.
     """
-    hot = hot_keys(edges, ["src"])
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    chance = (damping * F.col("weight") / F.col("total")).alias("chance")
-    moves = materialize(salted_join(edges, totals, ["src"], "inner", hot).select("src", "dst", chance))
-
-    def step(scores: DataFrame, jumps: DataFrame) -> DataFrame:
-        walked = salted_join(moves, scores.select(F.col("node").alias("src"), "score"), ["src"], "inner", hot)
-        arrivals = jumps.union(walked.select("dst", F.col("chance") * F.col("score")))
-        return arrivals.groupBy("node").agg(F.sum("score").alias("score"))
-
-    jump_chance = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("jump_chance")
-    start = nodes.join(totals.toDF("node", "total"), "node", "left").select("node", jump_chance, F.lit(1.0).alias("score"))
-    masses = {"jump": F.avg(F.col("score") * F.col("jump_chance")), "total": F.sum("score")}
-    state, measured = materialize_measured(start, **masses)
-
-    error_bound = 2.0 if measured["total"] else 0.0
-    while error_bound > tolerance:
-        jumps, earlier = state.select("node", F.lit(measured["jump"]).alias("score")), state
-        for _ in range(STEPS_PER_CHECK - 1):
-            earlier = step(earlier, jumps)
-        compared = step(earlier, jumps).join(earlier.toDF("node", "earlier"), "node")
-        change = F.sum(F.abs(F.col("score") - F.col("earlier")))
-        state, measured = materialize_measured(
-            compared.join(state.select("node", "jump_chance"), "node"), **masses, change=change
-        )
-        error_bound = 2 * damping / (1 - damping) * measured["change"] / measured["total"]
-    return state.select("node", (F.col("score") / F.lit(measured["total"])).alias("score"))
+    jump_chance = F.when(F.col("rate") > 0, 1 - damping).otherwise(1.0)
+    masses = {"jump": F.avg(F.col("score") * jump_chance), "total": F.sum("score")}
+    state, measured = materialize_measured(_start(nodes, edges, bundles, damping), **masses)
+    if not measured["total"]:
+        return state.select("node", "score")
+
+    decay = damping**STEPS_PER_CHECK
+    error_bound, extrapolated = math.inf, False
+    with ExitStack() as cached:
+        legs = [cached.enter_context(RepeatedLookup(leg, "src")) for leg in _legs(edges, bundles)]
+        while True:
+            jumps = state.withColumns({"checked": F.col("score"), "score": F.lit(measured["jump"])})
+            for _ in range(STEPS_PER_CHECK):
+                state = _step(state, jumps, legs)
+            change = F.sum(F.abs(F.col("score") - F.col("checked")))
+            state, measured = materialize_measured(state, **masses, change=change)
+
+            last_bound, error_bound = error_bound, 2 * decay / (1 - decay) * measured["change"] / measured["total"]
+            if error_bound <= tolerance:
+                return state.select("node", (F.col("score") / measured["total"]).alias("score"))
+            if not extrapolated and error_bound > 0.95 * decay * last_bound:
+                # The error left sits in closed loops and fades at a known rate (Haveliwala et al., 2003).
+                state = state.withColumn("score", (F.col("score") - decay * F.col("checked")) / (1 - decay))
+                extrapolated = True
+
+
+def _start(nodes: DataFrame, edges: DataFrame, bundles: DataFrame | None, damping: float) -> DataFrame:
+    """Equal scores, and each node's ``rate``: the share of its score that it sends per unit of weight."""
+    exits = nodes.select("node", F.lit(0).alias("weight")).union(edges.select("src", "weight"))
+    if bundles is not None:
+        exits = exits.union(bundles.select("node", "steps_out"))
+    rate = F.zeroifnull(F.try_divide(F.lit(damping), F.sum("weight")))
+    return exits.groupBy("node").agg(rate.alias("rate")).withColumn("score", F.lit(1.0))
+
+
+def _legs(edges: DataFrame, bundles: DataFrame | None) -> list[DataFrame]:
+    """The tables of (``src``, ``dst``, ``weight``) that one step passes through in turn.
+
+    With bundles, a step has a stop halfway. There each bundle pools what its sources send, to hand
+    the pool to every target. That would include steps from a node to itself, which edges of negative
+    weight take back. Plain edges stop at their own target.
+    """
+    if bundles is None:
+        return [edges]
+
+    sources = bundles.where("is_source").select(F.col("node").alias("src"), "bundle", "is_target")
+    targets = bundles.where("is_target").select("bundle", F.col("node").alias("dst"))
+    direct = edges.select("src", "dst", "weight").union(sources.where("is_target").select("src", "src", F.lit(-1)))
+    direct = direct.withColumn("node", F.col("dst"))
+
+    stop = F.struct("node", "bundle")
+    first = union_by_name([direct, sources.withColumn("weight", F.lit(1))]).select("src", stop, "weight")
+    second = union_by_name([direct.select("node", "dst").distinct(), targets]).select(stop, "dst", F.lit(1))
+    return [leg.toDF("src", "dst", "weight") for leg in (first, second)]
+
+
+def _step(state: DataFrame, jumps: DataFrame, legs: Sequence[RepeatedLookup]) -> DataFrame:
+    sent = state.select("node", F.col("score") * F.col("rate"))
+    for leg in legs:
+        carried = (F.col("weight") * F.col("score")).alias("score")
+        arrived = leg.join(sent.toDF("src", "score")).select(F.col("dst").alias("node"), carried)
+        sent = arrived.groupBy("node").agg(F.sum("score"))
+    kept = [F.max(name).alias(name) for name in ("rate", "checked")]
+    return union_by_name([jumps, arrived]).groupBy("node").agg(F.sum("score").alias("score"), *kept)

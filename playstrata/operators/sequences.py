@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstrata.operators.joins import tiled_join
 from playstrata.operators.ranking import BLOCK, range_blocks, with_row_number
 
 
@@ -26,17 +25,6 @@ def missing_runs(rows: DataFrame, group: str, position: str) -> DataFrame:
     return gaps.select(group, (F.col("_before") + 1).alias("gap_start"), (F.col("_after") - 1).alias("gap_end"))
 
 
-def successions(rows: DataFrame, group: str, position: str, item: str, reach: int = 1) -> DataFrame:
-    """One row (group, ``src``, ``dst``) for each ``dst`` from 1 to ``reach`` positions after a different ``src``.
-
-    ``rows`` should be a stored table of distinct rows. All items at a contested position count.
-    """
-    ahead = F.array(*(F.try_add(position, F.lit(distance)) for distance in range(1, reach + 1)))
-    earlier = rows.select(group, F.explode(ahead).alias(position), F.col(item).alias("src"))
-    later = rows.select(group, position, F.col(item).alias("dst"))
-    return tiled_join(earlier, later, [group, position]).where(F.col("src") != F.col("dst")).drop(position)
-
-
 def sequence_fingerprints(rows: DataFrame, group: str, position: str, item: str) -> DataFrame:
     """One row per group with the ``length`` and a 128-bit ``fingerprint`` of its items in order.
 

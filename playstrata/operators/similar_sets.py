@@ -71,5 +71,8 @@ def _expand_copies(links: DataFrame, copies: DataFrame) -> DataFrame:
     half = materialize(tiled_join(links, copies.toDF("a", "a_copy"), "a"))
     pairs = tiled_join(half, copies.toDF("b", "b_copy"), "b")
     return pairs.where((F.col("a") != F.col("b")) | (F.col("a_copy") < F.col("b_copy"))).select(
-        F.least("a_copy", "b_copy").alias("first"), F.greatest("a_copy", "b_copy").alias("second"), "n_shared", "similarity"
+        F.least("a_copy", "b_copy").alias("first"),
+        F.greatest("a_copy", "b_copy").alias("second"),
+        "n_shared",
+        "similarity",
     )

@@ -61,8 +61,9 @@ def compare_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary of v1 as Parquet and as JSON, and compare what each gives back and how fast."""
     archive = Archive(spark, data_dir)
     playlists = silver.playlists_as_delivered(archive.playlists("v1"))
+    summary = gold.playlist_summary(silver.entries(archive.tracks("v1")), playlists)
     with temporary_folder(spark, "formats") as folder:
-        return inspection.compare_formats(gold.playlist_summary(silver.entries(archive.tracks("v1")), playlists), folder)
+        return inspection.compare_formats(summary, folder)
 
 
 def _built_lake(archive: Archive) -> Lake:

@@ -15,7 +15,7 @@ from playstrata.layers.corrections import correct_from_table
 from playstrata.layers.updates import upsert
 from playstrata.plans.build import build_gold
 from playstrata.sources.inline import inline_table
-from playstrata.sources.lake import Lake
+from playstrata.sources.lake import PLAYLISTS, Lake
 from playstrata.sources.raw import RawFolder
 
 _LOAD_COUNTS = ("rows_read", "keys_inserted", "keys_matched", "rows_after")
@@ -53,7 +53,7 @@ def upsert_batch(raw: RawFolder, lake: Lake, batch: str, corrections: DataFrame
     behind = [table for table in silver.TABLES if batch not in lake.versioned(table.name).latest().batches]
     if not behind:
         return
-    amendments = {} if corrections is None else {silver.PLAYLISTS.name: partial(correct_from_table, changes=corrections)}
+    amendments = {} if corrections is None else {PLAYLISTS: partial(correct_from_table, changes=corrections)}
     with raw.parsed_batch(batch) as feeds:
         run_together(
             lake.spark,

@@ -7,6 +7,8 @@ SELECT figures.*, name AS playlist_name, description, collaborative
 FROM {layers.figures(layers.entry_rows(1))} figures JOIN playlists_v1 ON pid = playlist_id
 """
 
+SUMMARY_TOTALS = f"SELECT count(*), count(description), sum(total_duration) FROM ({BUILT_SUMMARY})"
+
 BUILT_LISTING = """
 SELECT pid AS playlist_id, pos AS position,
        max(track_name) OVER (PARTITION BY track_uri) AS song_name,

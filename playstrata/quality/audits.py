@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playstrata.functions.values import all_present
 from playstrata.layers import silver
-from playstrata.operators.joins import lookup_all
+from playstrata.operators.joins import star_join
 from playstrata.operators.merge import AlignedBatches, number_batches, union_by_name
 from playstrata.schemas import URI_COLUMNS
 
@@ -79,12 +79,12 @@ def join_fanout(tracks: DataFrame) -> DataFrame:
 
     The sizes are exact, but come from multiplying counts per key instead of running the joins.
     """
-    tables = {"track_uri": silver.songs(tracks), "album_uri": silver.albums(tracks), "artist_uri": silver.artists(tracks)}
-    matches = {key: table.groupBy(key).agg(F.count("*").alias(f"{key}_rows")) for key, table in tables.items()}
+    tables = {"track_uri": silver.songs, "album_uri": silver.albums, "artist_uri": silver.artists}
+    matches = {key: table(tracks).groupBy(key).agg(F.count("*").alias(f"{key}_rows")) for key, table in tables.items()}
     entries = silver.entries(tracks).select("playlist_id", *URI_COLUMNS).where(F.col("playlist_id").isNotNull())
     songs, albums, artists = (F.zeroifnull(f"{key}_rows") for key in tables)
     return (
-        lookup_all(entries, matches)
+        star_join(entries, matches)
         .groupBy("playlist_id")
         .agg(
             F.count("*").alias("n_entries"),

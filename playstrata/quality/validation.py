@@ -72,7 +72,8 @@ def repair_entries(entries: DataFrame) -> DataFrame:
         .groupingSets([["track_uri", name] for name in _REPAIRABLE], "track_uri", *_REPAIRABLE)
         .agg(F.sum("count").alias("votes"))
     )
-    winners = [F.max(F.when(F.col(name).isNotNull(), F.struct("votes", name)))[name].alias(name) for name in _REPAIRABLE]
+    ballots = {name: F.when(F.col(name).isNotNull(), F.struct("votes", name)) for name in _REPAIRABLE}
+    winners = [F.max(ballot)[name].alias(name) for name, ballot in ballots.items()]
     usual = votes.groupBy("track_uri").agg(F.struct(*winners).alias("usual"))
 
     filled = {name: F.coalesce(name, f"usual.{name}").alias(name) for name in _REPAIRABLE}

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from playstrata.sources.filesystem import resolve
 
@@ -73,6 +74,12 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return stored, observation.get
 
 
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """Materialize ``rows``, or give None if there are none."""
+    stored, measured = materialize_measured(rows, size=F.count("*"))
+    return stored if measured["size"] else None
+
+
 def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder}/data"
     rows.write.parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playstrata import schemas
 from playstrata.layers import gold, silver
 from playstrata.layers.silver import ENTRY_KEY
-from playstrata.operators.joins import lookup
+from playstrata.operators.joins import split_by_keys
 from playstrata.operators.merge import drop_stamps, newest_stamped, replace_rows, stamp_values
 from playstrata.sources.lake import Lake
 from playstrata.streaming.job import StreamJob
@@ -28,7 +28,7 @@ class EntryUpserts(StreamJob):
 
     def __init__(self, lake: Lake, tracks: DataFrame):
         super().__init__(lake)
-        self.entries = self.table("entries", partial(newest_stamped, key=ENTRY_KEY))
+        self.entries = self.table("entries", partial(newest_stamped, key=ENTRY_KEY), ENTRY_KEY)
         before_any_edit = {name: F.lit(None).cast(self.schema[name].dataType) for name in _EDIT_ORDER}
         exported = silver.current_entries([tracks]).withColumns(before_any_edit)
         self.entries.seed(stamp_values(exported, ENTRY_KEY, _EDIT_ORDER))
@@ -55,9 +55,9 @@ class PlaylistFigures(EntryUpserts):
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         super().apply(rows, epoch)
-        edited = rows.select("playlist_id").distinct()
-        entries = self.entries.read(partial(lookup, table=edited, on="playlist_id", how="semi"))
-        self.figures.add(_figures_as_of(entries, epoch), epoch)
+        # The filter passes whole playlists, and to recompute a few that were not edited does no harm.
+        edited, _ = split_by_keys(self.entries.read(), rows, silver.PLAYLIST_KEY)
+        self.figures.add(_figures_as_of(edited, epoch), epoch)
 
     def result(self) -> DataFrame:
         return self.figures.read().drop("epoch")

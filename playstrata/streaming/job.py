@@ -2,6 +2,7 @@
 
 import abc
 import itertools
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -37,9 +38,9 @@ class StreamJob(abc.ABC):
         self.spark = lake.spark
         self.folder = lake.path(TableName(LIVE, self.name))
 
-    def table(self, name: str, fold: Fold = unchanged) -> StreamTable:
+    def table(self, name: str, fold: Fold = unchanged, key: Sequence[str] = ()) -> StreamTable:
         """One of the job's own tables."""
-        return StreamTable(VersionedTable(self.spark, f"{self.folder}/{name}"), fold)
+        return StreamTable(VersionedTable(self.spark, f"{self.folder}/{name}"), fold, key)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state across micro-batches."""

@@ -63,6 +63,7 @@ WITH paused AS (
     FROM {_EDITS} WHERE pid IS NOT NULL AND modified_at IS NOT NULL)
 SELECT pid AS playlist_id, min(modified_at) AS session_start, max(modified_at) AS session_end,
        count(*) AS n_updates, count(DISTINCT pos) AS n_positions
-FROM (SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY pid ORDER BY modified_at) AS sitting FROM paused)
+FROM (SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY pid ORDER BY modified_at) AS sitting
+      FROM paused)
 GROUP BY pid, sitting
 """

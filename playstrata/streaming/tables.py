@@ -4,8 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from playstrata.operators.joins import split_by_keys
 from playstrata.sources.filesystem import total_bytes
-from playstrata.sources.tables import VersionedTable
+from playstrata.sources.tables import Version, VersionedTable
 
 MAX_SEGMENTS = 8
 
@@ -26,18 +27,20 @@ class StreamTable:
 
     A micro-batch is committed as one more segment instead of rewriting the table. For an upsert,
     ``fold`` reduces rows to one per key, and must give the same result however the rows are split
-    and refolded. It runs on each micro-batch, on reading, and when segments are compacted.
+    and refolded. It runs on each micro-batch, on reading, and when segments are compacted. For a
+    table seeded with many rows, name the ``key``: reading then shuffles only the keys that changed.
     """
 
-    def __init__(self, table: VersionedTable, fold: Fold = unchanged):
+    def __init__(self, table: VersionedTable, fold: Fold = unchanged, key: Sequence[str] = ()):
         self.table = table
         self.fold = fold
+        self.key = key
 
     def seed(self, rows: DataFrame) -> None:
-        """Commit the starting rows, unless the table exists."""
+        """Commit the starting rows, which must need no folding, unless the table exists."""
         base = self.table.latest()
         if not base.segments:
-            self.table.replace(self.fold(rows), base)
+            self.table.replace(rows, base)
 
     def add(self, rows: DataFrame, epoch: int) -> None:
         """Commit the rows of micro-batch ``epoch``, unless a run that then failed already did."""
@@ -49,20 +52,30 @@ class StreamTable:
             rows.write.format("noop").mode("append").save()
             return
         folded = self.fold(rows)
-        version = self.table.commit(base.successor(folded.schema, [*base.segments, self.table.stage(folded)], epoch=epoch))
-        if len(version.segments) > MAX_SEGMENTS:
+        segments = [*base.segments, self.table.stage(folded)]
+        self.table.commit(base.successor(folded.schema, segments, epoch=epoch))
+        if len(segments) > MAX_SEGMENTS:
             self._compact()
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] = unchanged) -> DataFrame:
-        """The current rows. ``restrict`` may select whole keys before the work of folding them is done."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         version = self.table.latest()
-        rows = restrict(self.table.read(version))
-        return self.fold(rows) if len(version.segments) > 1 else rows
+        return self._folded(version, version.segments)
+
+    def _folded(self, version: Version, segments: Sequence[str]) -> DataFrame:
+        if len(segments) <= 1:
+            return self.table.read(version, segments)
+        if not self.key:
+            return self.fold(self.table.read(version, segments))
+        changes = self.table.read(version, segments[1:])
+        touched, untouched = split_by_keys(self.table.read(version, segments[:1]), changes, self.key)
+        return self.fold(touched.unionByName(changes)).unionByName(untouched)
 
     def _compact(self) -> None:
         base = self.table.latest()
-        kept = settled_segments([total_bytes(self.table.spark, self.table.segment_path(name)) for name in base.segments])
-        merged = self.fold(self.table.read(base, base.segments[kept:]))
+        sizes = [total_bytes(self.table.spark, self.table.segment_path(name)) for name in base.segments]
+        kept = settled_segments(sizes)
+        merged = self._folded(base, base.segments[kept:])
         self.table.commit(base.successor(merged.schema, [*base.segments[:kept], self.table.stage(merged)]))
 
 

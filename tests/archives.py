@@ -73,7 +73,8 @@ def odd_tables(seed=1):
 
     def random_playlist():
         pid = rng.choice([*PIDS, *range(98, 110)])
-        return {"pid": pid, "name": rng.choice(NAMES), "description": rng.choice(NAMES), "collaborative": rng.choice(FLAGS)}
+        texts = {"name": rng.choice(NAMES), "description": rng.choice(NAMES)}
+        return {"pid": pid, **texts, "collaborative": rng.choice(FLAGS)}
 
     def random_edit(update_id):
         modified_at = MIDNIGHT + timedelta(minutes=30 * rng.randrange(-4, 26), seconds=rng.choice([0, 0, 0, 1]))

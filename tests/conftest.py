@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from playstrata.operators import joins
+from playstrata import sizing
+from playstrata.layers import updates
+from playstrata.operators import joins, overlap, successions
 from playstrata.session import default_settings, start_session
 from playstrata.sources.lake import Lake
 from tests.archives import odd_tables, write_archive
@@ -14,6 +16,8 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The tests are short and mostly planning, which the quick compiler tier serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
@@ -47,7 +51,11 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Make small inputs take the paths meant for large ones: no broadcasts, salted keys, tiles and blocks."""
+    """Make small inputs take the paths meant for large ones: no broadcasts, salted keys, tiles and bundles."""
+    monkeypatch.setattr(sizing, "MIN_SPREAD_BYTES", 0)
+    monkeypatch.setattr(updates, "SMALL_BATCH_RATIO", 0)
+    monkeypatch.setattr(successions, "MAX_CONTENDERS", 2)
+    monkeypatch.setattr(overlap, "MAX_LABELS", 1)
     monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 2)
     monkeypatch.setattr(joins, "TILE_ROWS", 3)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -6,27 +6,14 @@ import random
 import pytest
 
 from playstrata.analytics import estimates, queries
+from playstrata.analytics.sql import ALL_SIMILAR_PAIRS, SORTED_DURATIONS, TRUE_REACH
 from playstrata.layers import silver
-from playstrata.layers.sql import entry_rows, figures, numbered
+from playstrata.layers.sql import entry_rows, figures
 from playstrata.sources.raw import Archive
 from playstrata.sources.tables import VersionedTable
 from tests.archives import entry, write_archive
 from tests.comparison import bag, sql_rows
 
-EXACT_REACH = f"""
-SELECT artist_uri, upto, count(DISTINCT pid), count(*)
-FROM {numbered("tracks")} JOIN (VALUES (1), (2), (3)) t(upto) ON batch <= upto
-WHERE pid IS NOT NULL AND artist_uri IS NOT NULL GROUP BY ALL
-"""
-
-EXACT_SIMILAR_PAIRS = """
-WITH songs AS (SELECT *, count(*) OVER (PARTITION BY pid) AS n
-               FROM (SELECT DISTINCT pid, track_uri FROM tracks_v1 WHERE track_uri IS NOT NULL) QUALIFY n >= 5)
-SELECT a.pid, b.pid, count(*), count(*) / (a.n + b.n - count(*)) AS similarity
-FROM songs a JOIN songs b ON a.track_uri = b.track_uri AND a.pid < b.pid
-GROUP BY a.pid, b.pid, a.n, b.n HAVING similarity >= 0.7
-"""
-
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
@@ -69,7 +56,8 @@ def test_repeated_and_reordered_rows_change_no_estimated_figure(spark, crowded_d
 
 
 def test_estimated_reach(spark, data_dir):
-    found, exact = sorted(queries.approx_artist_reach(spark, data_dir).collect()), sorted(sql_rows(data_dir, EXACT_REACH))
+    found = sorted(queries.approx_artist_reach(spark, data_dir).collect())
+    exact = sorted(sql_rows(data_dir, TRUE_REACH))
     assert [(*row[:2], row[3]) for row in found] == [(*row[:2], row[3]) for row in exact]
     assert all(is_close(row.reach, truth[2], 0.05, 2) for row, truth in zip(found, exact))
 
@@ -82,8 +70,7 @@ def test_reach_takes_no_batch_twice(spark, odd_dir, tmp_path):
 
 
 def test_estimated_quantiles(spark, data_dir):
-    sql = "SELECT artist_uri, list_sort(list(duration_ms)) FROM tracks_v1 WHERE duration_ms > 0 GROUP BY ALL"
-    exact = {artist: durations for artist, durations in sql_rows(data_dir, sql) if artist is not None}
+    exact = dict(sql_rows(data_dir, SORTED_DURATIONS))
     rows = queries.approx_duration_quantiles(spark, data_dir).collect()
     assert sorted(row.artist_uri for row in rows) == sorted(exact)
     for artist, n_entries, least, greatest, *quantiles in rows:
@@ -96,11 +83,11 @@ def test_estimated_quantiles(spark, data_dir):
 
 
 def test_similar_pairs_are_exact_and_nearly_complete(spark, data_dir):
-    found, exact = bag(queries.similar_playlists(spark, data_dir)), set(sql_rows(data_dir, EXACT_SIMILAR_PAIRS))
+    found, exact = bag(queries.similar_playlists(spark, data_dir)), set(sql_rows(data_dir, ALL_SIMILAR_PAIRS))
     assert found.total() == len(found)
     assert {pair for pair in exact if pair[3] == 1} <= set(found) <= exact
     assert len(found) >= int(0.95 * len(exact))
 
 
 def test_similar_pairs_with_large_scale_plans(spark, odd_dir, as_if_large):
-    assert bag(queries.similar_playlists(spark, odd_dir)) == dict.fromkeys(sql_rows(odd_dir, EXACT_SIMILAR_PAIRS), 1)
+    assert bag(queries.similar_playlists(spark, odd_dir)) == dict.fromkeys(sql_rows(odd_dir, ALL_SIMILAR_PAIRS), 1)

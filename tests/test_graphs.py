@@ -6,21 +6,16 @@ import numpy as np
 import pytest
 
 from playstrata.analytics import queries
-from playstrata.operators.communities import communities
+from playstrata.analytics.sql import ARTIST_STEPS, PLACED_ARTISTS
+from playstrata.operators.communities import MIN_GAIN, communities
 from playstrata.operators.components import connected_components
 from playstrata.sources.inline import inline_table
 from tests.archives import entry, write_archive
 from tests.comparison import sql_rows
 
-PLACED = "(SELECT DISTINCT pid, pos, artist_uri FROM tracks_v1 WHERE COLUMNS('pid|pos|artist_uri') IS NOT NULL)"
-STEPS = f"""
-SELECT a.artist_uri, b.artist_uri, count(*) FROM {PLACED} a JOIN {PLACED} b
-ON a.pid = b.pid AND a.pos::HUGEINT + 1 = b.pos AND a.artist_uri <> b.artist_uri GROUP BY ALL
-"""
-
 
 def artists_of(data_dir):
-    return [artist for (artist,) in sql_rows(data_dir, f"SELECT DISTINCT artist_uri FROM {PLACED}")]
+    return [artist for (artist,) in sql_rows(data_dir, PLACED_ARTISTS)]
 
 
 def groups_of(labels):
@@ -43,16 +38,17 @@ def modularity(edges, labels):
 def assert_is_stationary(scores, data_dir):
     artists = artists_of(data_dir)
     weights = np.zeros((len(artists), len(artists)))
-    for source, target, weight in sql_rows(data_dir, STEPS):
+    for source, target, weight in sql_rows(data_dir, ARTIST_STEPS):
         weights[artists.index(target), artists.index(source)] = weight
-    solution = np.linalg.solve(np.eye(len(artists)) - 0.85 * weights / np.maximum(weights.sum(0), 1), np.ones(len(artists)))
+    moves = 0.85 * weights / np.maximum(weights.sum(0), 1)
+    solution = np.linalg.solve(np.eye(len(artists)) - moves, np.ones(len(artists)))
     found = dict(scores.collect())
     assert set(found) == set(artists)
     assert np.abs([found[artist] for artist in artists] - solution / solution.sum()).sum() < 1e-7
 
 
 def assert_are_scenes(scenes, data_dir):
-    rows, edges = scenes.collect(), sql_rows(data_dir, STEPS)
+    rows, edges = scenes.collect(), sql_rows(data_dir, ARTIST_STEPS)
     labels = {row.artist_uri: row.community_uri for row in rows}
     described = {artist: (group[0], len(group)) for group in groups_of(labels) for artist in group}
     assert sorted(row.artist_uri for row in rows) == sorted(artists_of(data_dir))
@@ -92,6 +88,13 @@ def test_scenes_with_hot_artists_and_odd_rows(spark, odd_dir, as_if_large):
     assert assert_are_scenes(queries.artist_communities(spark, odd_dir), odd_dir) > 0
 
 
+def test_artists_that_crowd_the_same_positions_form_a_scene(spark, tmp_path):
+    tracks = [entry(pid, number % 2, "song", f"{pid}-{number}") for pid in range(3) for number in range(60)]
+    data_dir = write_archive(tmp_path, tracks_v1=[*tracks, *[entry(9, pos, "song", "loner") for pos in (0, 1)] * 20])
+    best_possible = 2 / 3
+    assert assert_are_scenes(queries.artist_communities(spark, data_dir), data_dir) > best_possible - MIN_GAIN
+
+
 @pytest.mark.parametrize(
     ("edges", "least"),
     [([(0, 1, 1), (2, 3, 1)], 0.5), ([(node, (node + 1) % 40, 1) for node in range(40)], 0.6)],

@@ -45,7 +45,8 @@ def damaged_lines():
     for _ in range(3000):
         at = rng.randrange(len(whole) + 1)
         typos.add(whole[:at] + rng.choice(["", *"{}[]\"\\,:.'e0-+ \t\n/x"]) + whole[at + rng.randrange(3) :])
-    extras = {'{"pid":NaN}', "{'pid':1}", '{"pid":01.5}', "{} {}", "{}]}", '{},{"_seal":0}]}', "\ufeff{}", '{"error":1}'}
+    extras = {'{"pid":NaN}', "{'pid':1}", '{"pid":01.5}', "{} {}", "{}]}", "\ufeff{}"}
+    extras |= {'{},{"_seal":0}]}', '{"error":1}'}
     return sorted(cuts | typos | extras)
 
 

@@ -122,7 +122,7 @@ def test_the_footprint_of_a_build_has_all_seven_tables(spark, request, data):
 @pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
 def test_both_export_formats_give_back_the_summary(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    [totals] = sql_rows(data_dir, f"SELECT count(*), count(description), sum(total_duration) FROM ({sql.BUILT_SUMMARY})")
+    [totals] = sql_rows(data_dir, sql.SUMMARY_TOTALS)
     report = queries.compare_export_formats(spark, data_dir)
     assert set(bag(report.drop("load_seconds"))) == {("json", *totals), ("parquet", *totals)}
 

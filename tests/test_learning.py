@@ -98,7 +98,8 @@ def test_title_suggestions_ignore_case_spacing_and_held_out_songs(spark, odd_dir
     shouted = F.when(held_out, F.concat(F.lit(" "), F.upper("name"))).otherwise(F.col("name"))
     renamed_song = F.when(held_out, F.concat("track_uri", F.lit("?"))).otherwise(F.col("track_uri"))
     plain = titles.title_trial(playlists, tracks, limit=10)
-    altered = titles.title_trial(playlists.withColumn("name", shouted), tracks.withColumn("track_uri", renamed_song), 10)
+    playlists, tracks = playlists.withColumn("name", shouted), tracks.withColumn("track_uri", renamed_song)
+    altered = titles.title_trial(playlists, tracks, limit=10)
     assert bag(altered.predictions) == bag(plain.predictions)
 
 
@@ -113,7 +114,8 @@ def test_collaboration_is_scored_for_every_playlist_and_ranks_the_test_split(arc
     assert sorted(row[:3] for row in rows) == sorted(expected)
     assert all(0 <= row.probability <= 1 for row in rows)
 
-    trues, falses = ([row.probability for row in rows if (row.split, row.label) == ("test", label)] for label in (True, False))
+    tested = [row for row in rows if row.split == "test"]
+    trues, falses = ([row.probability for row in tested if row.label == label] for label in (True, False))
     if len(trues) + len(falses) >= 100:
         auc = (np.sign(np.subtract.outer(trues, falses)).mean() + 1) / 2
         assert auc > 0.8
@@ -151,7 +153,7 @@ def test_song_vectors_tell_neighbours_in_unseen_playlists_from_strangers(spark,
                     WHERE a.pos + 1 = b.pos AND a.pid % 5 = 0 AND a.track_uri <> b.track_uri ORDER BY ALL"""
     pairs = [pair for pair in sql_rows(sample_dir, neighbours) if set(pair) <= vectors.keys()]
     strangers = random.Random(1).sample([later for _, later in pairs], len(pairs))
-    wins = [vectors[song] @ (vectors[later] - vectors[stranger]) > 0 for (song, later), stranger in zip(pairs, strangers)]
+    wins = [vectors[song] @ (vectors[later] - vectors[other]) > 0 for (song, later), other in zip(pairs, strangers)]
     assert np.mean(wins) > 0.7
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playstrata.operators import joins, ranking, sequences
+from playstrata import sizing
+from playstrata.operators import joins, overlap, ranking, sequences
 from playstrata.sources.inline import inline_table
 from tests.comparison import bag
 
@@ -27,7 +28,8 @@ def largest_partition_share(frame):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, rows, how):
-    table = inline_table(spark, [(0, "hot"), (0, "twice"), (3, "cold"), (None, "none"), (500, "unused")], "key long, v string")
+    values = [(0, "hot"), (0, "twice"), (3, "cold"), (None, "none"), (500, "unused")]
+    table = inline_table(spark, values, "key int, v string")
     assert bag(joins.lookup(rows, table, "key", how)) == bag(rows.join(table, "key", how))
 
 
@@ -44,6 +46,53 @@ def test_a_lookup_spreads_a_hot_key(spark, columns):
     assert largest_partition_share(joins.lookup(hot, table, "key", "inner")) < 0.35
 
 
+def test_a_repeated_lookup_equals_a_plain_join_and_spreads_a_hot_key(spark, rows):
+    with joins.RepeatedLookup(rows, "key") as repeated:
+        for size in (3, 100):
+            table = spark.range(size).selectExpr("id as key", "-id as v")
+            assert bag(repeated.join(table)) == bag(rows.join(table, "key"))
+        assert largest_partition_share(repeated.join(table)) < 0.35
+
+
+def test_a_star_join_equals_chained_left_joins_and_spreads_a_hot_combination(spark, rows):
+    facts = rows.withColumns({"second": F.col("key") % 5, "third": F.least(F.col("id") % 50, F.lit(1)).cast("int")})
+    dimensions = {
+        name: spark.range(size).select(F.col("id").alias(name), (-F.col("id")).alias(f"{name}_value"))
+        for name, size in [("key", 60), ("second", 4), ("third", 2)]
+    }
+    chained = facts
+    for name, table in dimensions.items():
+        chained = chained.join(table, name, "left")
+    starred = joins.star_join(facts, dimensions)
+    assert bag(starred.select(*chained.columns)) == bag(chained)
+    assert largest_partition_share(starred) < 0.35
+
+
+@pytest.mark.parametrize("words", [1, joins.KEY_FILTER_WORDS])
+def test_a_split_by_keys_loses_no_row_and_misses_no_match(spark, rows, monkeypatch, words):
+    monkeypatch.setattr(joins, "KEY_FILTER_WORDS", words)
+    wanted = {None, *range(1, 40)}
+    near, far = joins.split_by_keys(rows, inline_table(spark, [(key,) for key in wanted], "key int"), ["key"])
+    assert bag(near) + bag(far) == bag(rows)
+    assert not {key for key, _ in bag(far)} & wanted
+    assert words == 1 or {key for key, _ in bag(near)} == wanted
+
+
+def test_union_sizes_count_a_huge_group_once_for_all_its_labels(spark):
+    huge = spark.range(50_000).select(F.lit(0).cast("long").alias("g"), "id")
+    extra_labels = inline_table(spark, [(1, 0), (2, 0), (2, -1), (3, -2)], "g long, label long")
+    extra_items = inline_table(spark, [(1, 5), (1, -5), (1, -5), (2, -5), (2, -6)], "g long, item long")
+    sizes = overlap.union_sizes(extra_labels.union(huge), extra_items.union(huge), "label", "g", "item")
+    assert dict(sizes.collect()) == {**dict.fromkeys(range(50_000), 50_000), 0: 50_002, -1: 2}
+
+
+def test_only_inputs_of_few_row_groups_are_spread(spark, monkeypatch):
+    rows = spark.range(1000, numPartitions=1)
+    assert sizing.spread(rows, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "ROW_GROUP_BYTES", 1)
+    assert sizing.spread(rows, "id") is rows
+
+
 def test_a_tiled_join_equals_a_plain_join_and_spreads_a_crowded_key(rows):
     left, right = rows.where("id < 120"), rows.where("id between 60 and 200").toDF("key", "other")
     tiled = joins.tiled_join(left, right, "key")

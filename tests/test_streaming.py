@@ -24,9 +24,9 @@ JOBS = [
 
 
 @pytest.mark.parametrize(("job_type", "feeds", "expected"), JOBS, ids=[job.name for job, *_ in JOBS])
-def test_order_repeats_and_failures_do_not_matter(spark, odd_dir, lake, tmp_path, monkeypatch, job_type, feeds, expected):
+def test_order_repeats_and_failures_do_not_matter(odd_dir, lake, tmp_path, monkeypatch, job_type, feeds, expected):
     monkeypatch.setattr(tables, "MAX_SEGMENTS", 2)
-    archive, inbox = Archive(spark, odd_dir), str(tmp_path / "inbox")
+    archive, inbox = Archive(lake.spark, odd_dir), str(tmp_path / "inbox")
 
     def new_job():
         return job_type(lake, *(archive.read(feed, "v1") for feed in feeds))
@@ -59,7 +59,8 @@ def test_order_repeats_and_failures_do_not_matter(spark, odd_dir, lake, tmp_path
 
 def test_a_late_edit_joins_two_sessions_and_a_pause_of_thirty_minutes_ends_none(spark, tmp_path):
     minutes = [0, 60, 91, 200, 200, 30]
-    data_dir = write_archive(tmp_path, track_updates=[edit(at, minute, 1, at % 2, "song") for at, minute in enumerate(minutes)])
+    edits = [edit(at, minute, 1, at % 2, "song") for at, minute in enumerate(minutes)]
+    data_dir = write_archive(tmp_path, track_updates=edits)
     sessions = queries.stream_edit_sessions(spark, data_dir).orderBy("session_start").collect()
     found = [((row.session_end - row.session_start).seconds // 60, row.n_updates, row.n_positions) for row in sessions]
     assert found == [(60, 3, 2), (0, 1, 1), (0, 2, 2)]
@@ -67,11 +68,14 @@ def test_a_late_edit_joins_two_sessions_and_a_pause_of_thirty_minutes_ends_none(
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    return tables.StreamTable(VersionedTable(spark, str(tmp_path)), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    return tables.StreamTable(VersionedTable(spark, str(tmp_path)), add_up, key=["id"])
 
 
 def ones(spark, keys):
-    return spark.range(keys).withColumn("n", F.lit(1))
+    return spark.range(keys).withColumn("n", F.lit(1).cast("bigint"))
 
 
 def test_compaction_bounds_the_segments_and_leaves_a_large_base_alone(spark, totals, monkeypatch):
