@@ -118,9 +118,13 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Split a Parquet table of raw lines into typed rows and a quarantine."""
+    """Split JSON-lines files into typed rows and a quarantine; with --batch, also refresh the lake from them."""
     lake, feed = _lake(spark, arguments), arguments.feed
-    lines.load_lines(FolderTable(spark, arguments.lines).read(schemas.RAW_LINES), feed, lake)
+    delivered = lines.read_files(spark, arguments.files)
+    if arguments.batch:
+        refresh.refresh_from_lines({feed: delivered}, lake, arguments.batch)
+    else:
+        lines.load_lines(delivered, feed, lake)
     return inspection.row_counts(lake, [lines.accepted_table(feed), lines.rejected_table(feed)])
 
 
@@ -144,6 +148,11 @@ def _footprint(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return inspection.footprint(_lake(spark, arguments)).orderBy("layer", "table_name")
 
 
+def _stale(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """List the data folders that only old versions or failed writes use."""
+    return inspection.stale_segments(_lake(spark, arguments), keep_versions=arguments.keep).orderBy("folder")
+
+
 def _compare_formats(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Export the gold summary as Parquet and JSON, check that they agree, and time loading each."""
     return inspection.compare_formats(_lake(spark, arguments).read(SUMMARY), arguments.output)
@@ -204,7 +213,8 @@ def _parser() -> argparse.ArgumentParser:
 
     options = lake_command("ingest", _ingest)
     options.add_argument("--feed", required=True, choices=schemas.FEED_SCHEMAS)
-    options.add_argument("--lines", required=True)
+    options.add_argument("--files", required=True, help="a file, folder or glob pattern; paths sort oldest first")
+    options.add_argument("--batch", help="a name for this delivery, under which silver records it")
 
     options = batch_command("stream", _stream, required=False)
     options.add_argument("job", choices=_STREAM_JOBS)
@@ -213,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
 
     lake_command("preview", _preview)
     lake_command("footprint", _footprint)
+    lake_command("stale", _stale).add_argument("--keep", type=int, default=1, help="versions to keep per table")
     lake_command("compare-formats", _compare_formats).add_argument("--output", required=True)
 
     options = command("query", _query)

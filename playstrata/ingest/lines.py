@@ -7,13 +7,15 @@ or a ``bad_key``. A fault in any other field makes that field null.
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstrata import schemas
 from playstrata.concurrency import run_together
 from playstrata.functions.json_objects import with_field_texts
 from playstrata.functions.values import all_present, to_flag, to_integer, to_whole_number
+from playstrata.operators.merge import newest_values
+from playstrata.operators.ranking import with_row_number
 from playstrata.scratch import materialize
 from playstrata.sizing import spread
 from playstrata.sources.lake import BRONZE, QUARANTINE, Lake, TableName
@@ -32,6 +34,19 @@ def rejected_table(feed: str) -> TableName:
     return TableName(QUARANTINE, feed)
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The text files at ``path`` as a table of raw lines, numbered in the order of file paths and of lines."""
+    text = spark.read.text(path).select(
+        "_metadata.file_path",
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("raw_line"),
+    )
+    numbered = with_row_number(text, [], ["file_path", "file_block_start", "read_order"], "line_id")
+    return numbered.select(*schemas.RAW_LINES.names)
+
+
 def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     """Every line with the feed's fields typed. Rejected lines have a ``reason`` and keep their text."""
     fields = schemas.FEED_SCHEMAS[feed].names
@@ -59,6 +74,11 @@ def rejected_lines(parsed: DataFrame, feed: str) -> DataFrame:
     return rejected.select(F.lit(feed).alias("feed"), "line_id", "file_name", "reason", "raw_line")
 
 
+def newest_per_key(accepted: DataFrame, feed: str) -> DataFrame:
+    """Typed rows as a raw batch of one row per key, each field holding its non-null value of the latest line."""
+    return newest_values(accepted.drop("file_name"), _KEY_FIELDS[feed], ["line_id"])
+
+
 def load_lines(lines: DataFrame, feed: str, lake: Lake) -> DataFrame:
     """Parse lines once, replace the feed's typed table and its quarantine, and return the typed rows."""
     parsed = materialize(parse_lines(lines, feed))

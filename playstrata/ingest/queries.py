@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.ingest import drift, lines
-from playstrata.layers import silver
+from playstrata.layers import silver, updates
 from playstrata.operators.merge import union_by_name
 from playstrata.schemas import FEED_SCHEMAS, PLAYLISTS, TRACKS
 from playstrata.sources.lake import QUARANTINE, Lake, TableName
@@ -21,6 +21,14 @@ def ingest_playlist_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.drop("file_name").withColumnsRenamed(silver.PLAYLIST_COLUMN_NAMES)
 
 
+def upsert_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entry table after all batches and then the usable track lines, later lines winning."""
+    archive, lake = Archive(spark, data_dir), Lake.temporary(spark)
+    updates.refold_entries(archive, lake, Archive.BATCHES)
+    accepted = lines.load_lines(archive.lines(TRACKS), TRACKS, lake)
+    return updates.upsert(lake, silver.ENTRIES, lines.newest_per_key(accepted, TRACKS), "lines")
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every line of both feeds that cannot be loaded, with the reason."""
     archive = Archive(spark, data_dir)

@@ -1,6 +1,6 @@
 """What the line loaders return, stated independently in DuckDB SQL for the tests."""
 
-from playstrata.layers.sql import flag
+from playstrata.layers.sql import entries_after, flag, newest, overlaid_entries
 
 
 def _integer(field: str) -> str:
@@ -34,6 +34,13 @@ SELECT line_id, pid AS playlist_id, doc ->> 'name' AS playlist_name, doc ->> 'de
 FROM {JUDGED_LINES} WHERE feed = 'playlists' AND reason IS NULL
 """
 
+_NEWEST_LINE_VALUES = f"""(
+    SELECT pid AS playlist_id, pos AS position,
+           {", ".join(newest(name, "line_id") for name in ("track_uri", "artist_uri", "album_uri", "duration"))}
+    FROM (SELECT *, duration_ms AS duration FROM ({TYPED_TRACK_LINES})) GROUP BY pid, pos)"""
+
+ENTRIES_AFTER_LINES = f"SELECT * FROM {overlaid_entries(entries_after(3), _NEWEST_LINE_VALUES)}"
+
 REJECTED_LINES = f"SELECT feed, line_id, file_name, reason, raw_line FROM {JUDGED_LINES} WHERE reason IS NOT NULL"
 
 FILE_SCHEMAS = f"""

@@ -48,8 +48,17 @@ def entries_after(batch: int) -> str:
     incoming = f"(FROM {entry_per_key(batch)} WHERE playlist_id IS NOT NULL AND position IS NOT NULL)"
     if batch == 1:
         return incoming
-    values = ["track_uri", "artist_uri", "album_uri", "duration"]
-    return _overlay(entries_after(batch - 1), incoming, "playlist_id, position", values)
+    return overlaid_entries(entries_after(batch - 1), incoming)
+
+
+def overlaid_entries(stored: str, incoming: str) -> str:
+    """A subquery of the stored entries, overridden field by field by incoming ones."""
+    return _overlay(stored, incoming, "playlist_id, position", ["track_uri", "artist_uri", "album_uri", "duration"])
+
+
+def newest(column: str, order: str) -> str:
+    """SQL that aggregates a column to its last non-null value."""
+    return f"last({column} ORDER BY {order}) FILTER ({column} IS NOT NULL) AS {column}"
 
 
 def playlists_after(stored: str | None, batch: int) -> str:

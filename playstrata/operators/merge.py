@@ -129,15 +129,20 @@ def drop_stamps(stamped: DataFrame, key: Sequence[str]) -> DataFrame:
     return stamped.select(*key, *(F.col(name)["value"].alias(name) for name in value_columns(stamped, key)))
 
 
+def newest_values(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key, each column holding its last non-null value by the ``order`` columns."""
+    return drop_stamps(newest_stamped(stamp_values(rows, key, order), key), key)
+
+
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Update ``rows`` from a change table, in which null means "leave as it is". No row is added or lost.
 
     Of several changes to one field, the last by ``order`` wins.
     """
-    newest = newest_stamped(stamp_values(changes, key, order), key)
+    newest = newest_values(changes, key, order)
     columns = value_columns(newest, key)
     joined = lookup(rows, newest.select(*key, F.struct(*columns).alias("_change")), key)
-    changed = joined.withColumns({name: F.coalesce(F.col("_change")[name]["value"], name) for name in columns})
+    changed = joined.withColumns({name: F.coalesce(F.col("_change")[name], name) for name in columns})
     return changed.select(*rows.columns)
 
 

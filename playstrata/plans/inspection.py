@@ -1,5 +1,6 @@
 """Look at what a lake stores: sample rows, row counts, sizes, and the cost of each file format."""
 
+import itertools
 import time
 from collections.abc import Sequence
 from functools import partial
@@ -40,10 +41,7 @@ def row_counts(lake: Lake, tables: Sequence[TableName] = BUILT_TABLES) -> DataFr
 
 def footprint(lake: Lake, tables: Sequence[TableName] = BUILT_TABLES) -> DataFrame:
     """Each table's current rows, and the data files and bytes of all its versions. No file is opened to size it."""
-    listings = [
-        lake.spark.read.load(lake.path(table), "binaryFile", recursiveFileLookup=True).select(*_labels(table), "length")
-        for table in tables
-    ]
+    listings = [_files(lake, table) for table in tables]
     return (
         union_by_name([row_counts(lake, tables), *listings])
         .groupBy("layer", "table_name")
@@ -56,6 +54,22 @@ def footprint(lake: Lake, tables: Sequence[TableName] = BUILT_TABLES) -> DataFra
     )
 
 
+def stale_segments(lake: Lake, tables: Sequence[TableName] = BUILT_TABLES, keep_versions: int = 1) -> DataFrame:
+    """The data folders of versioned tables that their newest ``keep_versions`` versions do not use.
+
+    They were replaced, or left by a failed write. Nothing is removed here: a long read may still use
+    one, and a folder with a recent ``written_at`` may be about to be committed.
+    """
+    stale = []
+    for table in tables:
+        versions = itertools.islice(lake.versioned(table).history(), keep_versions)
+        in_use = [segment for version in versions for segment in version.segments]
+        files = _files(lake, table).withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
+        stale.append(files.where(~F.substring_index("folder", "/", -1).isin(in_use)))
+    folders = union_by_name(stale).groupBy("layer", "table_name", "folder")
+    return folders.agg(F.sum("length").alias("n_bytes"), F.max("modificationTime").alias("written_at"))
+
+
 def compare_formats(summary: DataFrame, folder: str, formats: Sequence[str] = ("parquet", "json")) -> DataFrame:
     """Store the gold summary under ``<folder>/<format>``, load each copy, and report its totals and load time.
 
@@ -82,6 +96,11 @@ def compare_formats(summary: DataFrame, folder: str, formats: Sequence[str] = ("
     return inline_table(summary.sparkSession, report, schema)
 
 
+def _files(lake: Lake, table: TableName) -> DataFrame:
+    files = lake.spark.read.load(lake.path(table), "binaryFile", recursiveFileLookup=True)
+    return files.select(*_labels(table), "path", "length", "modificationTime")
+
+
 def _checksum(columns: Sequence[str]) -> Column:
     return F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
 

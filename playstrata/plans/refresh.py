@@ -4,18 +4,19 @@ Each silver table records the batches it has absorbed. After a failure at any po
 job again: tables that were committed are skipped and the others catch up.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from playstrata.concurrency import run_together
+from playstrata.ingest import lines
 from playstrata.layers import silver
 from playstrata.layers.corrections import correct_from_table
 from playstrata.layers.updates import upsert
 from playstrata.plans.build import build_gold
 from playstrata.sources.inline import inline_table
-from playstrata.sources.lake import PLAYLISTS, Lake
+from playstrata.sources.lake import ENTRIES, PLAYLISTS, Lake
 from playstrata.sources.raw import RawFolder
 
 _LOAD_COUNTS = ("rows_read", "keys_inserted", "keys_matched", "rows_after")
@@ -27,6 +28,23 @@ def refresh(raw: RawFolder, lake: Lake, batch: str, corrections: DataFrame | Non
     build_gold(lake)
 
 
+def refresh_from_lines(deliveries: Mapping[str, DataFrame], lake: Lake, batch: str) -> None:
+    """Load unchecked raw lines, given by feed, upsert the usable ones as ``batch`` and rebuild gold.
+
+    The rest is quarantined. Where several lines set one playlist or position, later ones win.
+    """
+    accepted = {feed: lines.load_lines(rows, feed, lake) for feed, rows in deliveries.items()}
+
+    def absorb(table: silver.SilverTable) -> None:
+        rows = accepted[table.feed]
+        if table.name in (ENTRIES, PLAYLISTS):
+            rows = lines.newest_per_key(rows, table.feed)
+        upsert(lake, table, rows, batch)
+
+    run_together(lake.spark, *(partial(absorb, table) for table in silver.TABLES if table.feed in accepted))
+    build_gold(lake)
+
+
 def backfill(raw: RawFolder, lake: Lake, batches: Sequence[str]) -> DataFrame:
     """Upsert batches into silver in the order given, and report what each added to each table.
 

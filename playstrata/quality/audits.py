@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstrata.functions.times import MICROS_PER_MINUTE, micros_between
 from playstrata.functions.values import all_present
 from playstrata.layers import silver
 from playstrata.operators.joins import star_join
@@ -124,3 +125,19 @@ def reverted_songs(track_batches: Sequence[DataFrame]) -> DataFrame:
     return steps.where(is_revert).select(
         *silver.ENTRY_KEY, (F.col("step") + 1).alias("batch"), "track_uri", replaced.alias("replaced_track_uri")
     )
+
+
+def edit_delays(updates: DataFrame) -> DataFrame:
+    """How late edits are logged, and so what share of them a watermark would have to drop.
+
+    One row per ``max_delay_minutes``, a power of two, for the edits later than half of it; 1 takes all
+    the punctual ones. ``share_later`` is the share of edits that are later still.
+    """
+    edits = updates.where(all_present(["modified_at"])).select("update_id", "modified_at", "logged_at").distinct()
+    minutes = F.ceil(micros_between("modified_at", "logged_at") / MICROS_PER_MINUTE)
+    binary_digits = F.length(F.bin(minutes - 1))
+    bound = F.when(minutes > 1, F.pow(2, binary_digits)).otherwise(1).cast("bigint").alias("max_delay_minutes")
+    histogram = edits.groupBy(bound).agg(F.count("*").alias("n_updates"))
+    # There are fewer than 64 powers of two to sort.
+    later = F.sum("n_updates").over(Window.orderBy(F.desc("max_delay_minutes"))) - F.col("n_updates")
+    return histogram.withColumn("share_later", later / F.sum("n_updates").over(Window.partitionBy()))

@@ -61,3 +61,8 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def reverted_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions where a later batch put back a song that had been replaced, as a stale export would."""
     return audits.reverted_songs(Archive(spark, data_dir).track_batches())
+
+
+def edit_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late edits reach the log, to tell what a watermark of any length would cost a stream."""
+    return audits.edit_delays(Archive(spark, data_dir).track_updates())

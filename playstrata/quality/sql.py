@@ -111,3 +111,16 @@ JOIN {entries_after(2)} s2 USING (playlist_id, position)
 JOIN {entries_after(3)} s3 USING (playlist_id, position)
 WHERE s3.track_uri = s1.track_uri AND s3.track_uri <> s2.track_uri
 """
+
+EDIT_DELAYS = """
+WITH edits AS (
+    SELECT DISTINCT update_id, epoch_us(logged_at) - epoch_us(modified_at) AS delay
+    FROM track_updates WHERE modified_at IS NOT NULL),
+bounded AS (
+    SELECT min(1::BIGINT << power) AS max_delay_minutes
+    FROM edits JOIN range(37) t(power) ON delay <= (60000000::BIGINT << power) GROUP BY update_id)
+SELECT max_delay_minutes, count(*) AS n_updates,
+       (SELECT count(*) FROM bounded later WHERE later.max_delay_minutes > bounded.max_delay_minutes)
+           / (SELECT count(*) FROM edits) AS share_later
+FROM bounded GROUP BY max_delay_minutes
+"""

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.scratch import new_folder
-from playstrata.sources.tables import FolderTable, VersionedTable, is_plain, is_versioned, read_stored
+from playstrata.sources.tables import FolderTable, VersionedTable, is_delta, is_plain, is_versioned, read_stored
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -65,8 +65,8 @@ class Lake:
     def versioned(self, table: TableName) -> VersionedTable:
         """A table that is to be changed in place."""
         path = self.path(table)
-        if table.layer in self.plain_layers or is_plain(self.spark, path):
-            raise ValueError(f"{path} is a plain folder and cannot be changed atomically")
+        if table.layer in self.plain_layers or is_plain(self.spark, path) or is_delta(self.spark, path):
+            raise ValueError(f"{path} is not a versioned table and cannot be changed atomically")
         return VersionedTable(self.spark, path)
 
     def replace(self, table: TableName, rows: DataFrame, batches: Collection[str] = ()) -> DataFrame:
@@ -74,6 +74,6 @@ class Lake:
         if table.layer not in self.plain_layers:
             return self.versioned(table).replace(rows, batches=list(batches))
         path = self.path(table)
-        if is_versioned(self.spark, path):
-            raise ValueError(f"{path} is a versioned table and would lose its history")
+        if is_versioned(self.spark, path) or is_delta(self.spark, path):
+            raise ValueError(f"{path} is not a plain folder and would lose its history")
         return FolderTable(self.spark, path).replace(rows)

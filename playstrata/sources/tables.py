@@ -132,7 +132,13 @@ def is_plain(spark: SparkSession, path: str) -> bool:
     return any(filesystem.names_descending(spark, f"{path}/*.parquet"))
 
 
+def is_delta(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is a Delta table, whose files also hold rows that were since replaced."""
+    return filesystem.exists(spark, f"{path}/_delta_log")
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the Parquet table in a folder, whether it is versioned or plain."""
-    table = VersionedTable(spark, path) if is_versioned(spark, path) else FolderTable(spark, path)
-    return table.read()
+    """The current rows of the table in a folder: versioned, plain Parquet, or Delta if its connector is installed."""
+    if is_versioned(spark, path):
+        return VersionedTable(spark, path).read()
+    return FolderTable(spark, path, "delta" if is_delta(spark, path) else "parquet").read()

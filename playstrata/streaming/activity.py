@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstrata import schemas
+from playstrata.functions.times import MICROS_PER_MINUTE, micros_between, slot_start
 from playstrata.functions.values import all_present
 from playstrata.layers import gold, silver
 from playstrata.operators.joins import lookup, lookup_all
@@ -11,8 +12,6 @@ from playstrata.scratch import stored_briefly
 from playstrata.sources.lake import Lake
 from playstrata.streaming.job import StreamJob
 
-MICROS_PER_MINUTE = 60_000_000
-
 
 class ActivityFeed(StreamJob):
     """Appends each edit once, with the names of its playlist and song from the raw exports."""
@@ -93,7 +92,7 @@ class ArtistActivity(StreamJob):
         return windows.agg(F.sum("n_updates").alias("n_updates"), F.sum("n_late").alias("n_late"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        delay = F.unix_micros("logged_at") - F.unix_micros("modified_at")
+        delay = micros_between("modified_at", "logged_at")
         is_late = (delay > self.LATE_AFTER_MINUTES * MICROS_PER_MINUTE).cast("int").alias("n_late")
         edits = _once(stream.where(all_present(["artist_uri", "modified_at"])), "artist_uri", "modified_at", is_late)
         window_start = F.window("modified_at", self.WINDOW, self.SLIDE)["start"].alias("window_start")
@@ -131,7 +130,7 @@ class EditSessions(StreamJob):
         return _once(
             stream.where(all_present(["pid", "modified_at"])),
             F.col("pid").alias("playlist_id"),
-            (F.unix_micros("modified_at") - F.pmod(F.unix_micros("modified_at"), self.PAUSE_MICROS)).alias("slot"),
+            slot_start("modified_at", self.PAUSE_MICROS).alias("slot"),
             "pos",
             F.col("modified_at").alias("session_start"),
             F.col("modified_at").alias("session_end"),
@@ -144,7 +143,7 @@ class EditSessions(StreamJob):
     def result(self) -> DataFrame:
         edits = self.slots.table.read()
         in_time = Window.partitionBy("playlist_id").orderBy("slot")
-        pause = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_time))
+        pause = micros_between(F.lag("session_end").over(in_time), "session_start")
         sessions = (
             edits.groupBy("playlist_id", "slot")
             .agg(*_span())

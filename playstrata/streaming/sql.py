@@ -1,15 +1,10 @@
 """What the streaming jobs hold once their log is consumed, stated in DuckDB SQL for the tests."""
 
 from playstrata.ingest.sql import JUDGED_LINES, TYPED_PLAYLIST_LINES
-from playstrata.layers.sql import entries_after, figures
+from playstrata.layers.sql import entries_after, figures, newest
 
 _EDITS = "(SELECT DISTINCT * FROM track_updates)"
 
-
-def _newest(column: str, order: str) -> str:
-    return f"last({column} ORDER BY {order}) FILTER ({column} IS NOT NULL) AS {column}"
-
-
 LINES_PER_FILE = f"""
 SELECT file_name, count(*) - count(reason) AS n_accepted, count(reason) AS n_rejected,
        count(DISTINCT pid) FILTER (reason IS NULL) AS n_playlists
@@ -17,7 +12,7 @@ FROM {JUDGED_LINES} WHERE feed = 'tracks' GROUP BY file_name
 """
 
 NEWEST_PLAYLISTS = f"""
-SELECT playlist_id, {", ".join(_newest(name, "line_id") for name in ("playlist_name", "description", "collaborative"))}
+SELECT playlist_id, {", ".join(newest(name, "line_id") for name in ("playlist_name", "description", "collaborative"))}
 FROM ({TYPED_PLAYLIST_LINES}) GROUP BY playlist_id
 """
 
@@ -25,7 +20,7 @@ _EDIT_ORDER = "is_edit, modified_at NULLS FIRST, update_id"
 
 EDITED_ENTRIES = f"""
 SELECT playlist_id, position,
-       {", ".join(_newest(name, _EDIT_ORDER) for name in ("track_uri", "artist_uri", "album_uri", "duration"))}
+       {", ".join(newest(name, _EDIT_ORDER) for name in ("track_uri", "artist_uri", "album_uri", "duration"))}
 FROM (SELECT *, false AS is_edit, NULL AS modified_at, NULL AS update_id FROM {entries_after(1)}
       UNION ALL
       SELECT pid, pos, track_uri, artist_uri, album_uri, duration_ms, true, modified_at, update_id

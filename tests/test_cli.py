@@ -6,10 +6,11 @@ import pytest
 
 from playstrata import cli
 from playstrata.analytics import sql as analytics_sql
+from playstrata.ingest.lines import rejected_table
 from playstrata.plans import sql
-from playstrata.sources.lake import BUILT_TABLES, PLAYLISTS, SUMMARY
-from tests.archives import odd_tables
-from tests.comparison import assert_matches_sql
+from playstrata.sources.lake import BUILT_TABLES, LISTING, PLAYLISTS, SUMMARY
+from tests.archives import entry, odd_tables
+from tests.comparison import assert_matches_sql, bag
 
 
 @pytest.fixture
@@ -53,9 +54,32 @@ def test_backfill_and_correct(run, lake, odd_dir):
     assert lake.versioned(SUMMARY).latest().number == 2
 
 
-def test_validate_and_ingest(run, delivery, odd_dir):
+def test_validate(run, delivery):
     assert "conflicting_key" in run("validate", "--input", delivery, "--batch", "v1")
-    assert "quarantine" in run("ingest", "--feed", "tracks", "--lines", f"{odd_dir}/track_lines.parquet")
+
+
+def test_ingest_alone_and_as_a_refresh(run, lake, tmp_path):
+    raw, files = tmp_path / "raw", tmp_path / "files"
+    # Made-up lines; the one that is cut off is so on purpose.
+    contents = {
+        raw / "tracks_v1.json": [json.dumps(entry(1, 0, "old"))],
+        raw / "playlists_v1.json": ['{"pid": 1, "name": "Mix"}'],
+        files / "monday.json": [json.dumps(entry(1, 0, "zebra")), '{"pid": 1, "po', json.dumps(entry(1, 1, "new"))],
+        files / "tuesday.json": [json.dumps(entry(1, 0, "ant")), '{"pid": "1", "pos": 1, "duration_ms": 7.9}'],
+    }
+    for path, lines in contents.items():
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("\n".join(lines))
+
+    run("build", "--input", str(raw), "--batch", "v1")
+    run("ingest", "--feed", "tracks", "--files", str(files))
+    assert bag(lake.read(LISTING).select("song_name")) == {("Old",): 1}
+    assert bag(lake.read(rejected_table("tracks")).select("file_name", "line_id")) == {("monday.json", 2): 1}
+
+    run("ingest", "--feed", "tracks", "--files", str(files), "--batch", "week1")
+    assert bag(lake.read(LISTING).select("position", "song_name")) == {(0, "Ant"): 1, (1, "New"): 1}
+    assert lake.read(SUMMARY).first().total_duration == 1007
+    assert run("stale").count("/segments/") == len(BUILT_TABLES) - 1
 
 
 def test_stream(spark, run, delivery, odd_dir, tmp_path):

@@ -1,5 +1,6 @@
 """Whole-lake jobs: repeating them, restarting them, and inspecting what they stored."""
 
+import dataclasses
 import json
 from pathlib import Path
 
@@ -111,6 +112,37 @@ def test_the_footprint_counts_current_rows_and_the_files_of_all_versions(spark,
     assert bag(inspection.footprint(lake, [tables.SONGS])) == {expected: 1}
 
 
+def test_stale_segments_are_those_of_old_versions_and_failed_writes(spark, lake):
+    table = lake.versioned(tables.SONGS)
+    for size in (1, 2, 3):
+        table.replace(spark.range(size))
+    abandoned = table.stage(spark.range(4))
+    [oldest] = list(table.history())[-1].segments
+    stale = inspection.stale_segments(lake, [tables.SONGS], keep_versions=2).collect()
+    assert {Path(row.folder).name for row in stale} == {oldest, abandoned}
+    assert all(row.n_bytes > 0 for row in stale)
+
+
+def test_a_small_batch_shuffles_only_the_stored_rows_near_it(spark, lake):
+    def raw_entries(playlists, song):
+        columns = ["id div 10 as pid", "id % 10 as pos", f"'{song}' as track_uri", "1L as duration_ms"]
+        return spark.range(10 * playlists).selectExpr(*columns, "'a' as artist_uri", "'b' as album_uri")
+
+    merged_rows = []
+
+    def counting_merge(batches, key, provenance):
+        merged_rows.append([batch.count() for batch in batches])
+        return silver.ENTRIES.merge(batches, key, provenance)
+
+    table = dataclasses.replace(silver.ENTRIES, merge=counting_merge)
+    updates.upsert(lake, table, raw_entries(100, "old"), "large")
+    stored = updates.upsert(lake, table, raw_entries(2, "new"), "small")
+    assert merged_rows == [[1000], [20, 20]]
+    assert bag(stored.select("track_uri")) == {("old",): 980, ("new",): 20}
+    counts = {"rows_read": 20, "keys_inserted": 0, "keys_matched": 20, "rows_after": 1000}
+    assert lake.versioned(tables.ENTRIES).latest().metrics == {"batch": "small", **counts}
+
+
 @pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
 def test_the_footprint_of_a_build_has_all_seven_tables(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -95,6 +96,18 @@ def test_a_table_keeps_its_kind(spark, tmp_path):
         assert ids(Lake(spark, root).read(SONGS)) == [0, 1]
 
 
+@pytest.mark.parametrize("plain_layers", [[], [SILVER]])
+def test_a_delta_table_is_neither_read_as_plain_files_nor_overwritten(spark, tmp_path, plain_layers):
+    lake = Lake(spark, str(tmp_path), plain_layers)
+    spark.range(2).write.parquet(lake.path(SONGS))
+    # A made-up Delta table: its log is empty, so no connector can read it either.
+    Path(lake.path(SONGS), "_delta_log").mkdir()
+    with pytest.raises((PySparkException, Py4JJavaError), match="(?i)delta"):
+        lake.read(SONGS).collect()
+    with pytest.raises(ValueError):
+        lake.replace(SONGS, spark.range(1))
+
+
 def test_raw_json_is_read_with_a_declared_or_an_inferred_schema(spark, tmp_path):
     # Made-up lines, the last one cut off on purpose.
     lines = [json.dumps({"pid": 1, "name": "A", "collaborative": True, "followers": 3}), '{"pid": 2, "na']
