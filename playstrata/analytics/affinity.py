@@ -30,7 +30,7 @@ def artist_partners(tracks: DataFrame, limit: int) -> DataFrame:
 
 def song_rules(tracks: DataFrame, min_playlists: int, one_in: int, min_confidence: float) -> DataFrame:
     """Rules from one or two songs to another, true in ``min_playlists`` and in one of ``one_in`` playlists."""
-    members = materialize(silver.distinct_facts(tracks, "track_uri"))
+    members = silver.facts(tracks, "track_uri")
     n_playlists = members.select("playlist_id").distinct().count()
     min_count = max(min_playlists, math.ceil(n_playlists / one_in))
     return association_rules(members, "playlist_id", "track_uri", min_count, min_confidence).select(

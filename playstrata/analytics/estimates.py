@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstrata.functions.values import all_present
+from playstrata.scratch import materialize
 from playstrata.sources.tables import VersionedTable
 
 DISTINCT_COUNT_ERROR = 0.035
@@ -77,14 +78,11 @@ def heavy_values(rows: DataFrame, columns: list[str], min_share: float) -> DataF
     A first pass keeps ``2 / min_share`` counters per column, which is sure to retain every heavy
     value. A second counts only those candidates, so the figures are exact.
     """
-    candidates = rows.freqItems(columns, min_share / 2).first()
-    cells = [
-        F.when(
-            F.col(name).isNotNull(),
-            F.struct(F.lit(name).alias("column_name"), F.when(F.col(name).isin(values), F.col(name)).alias("value")),
-        )
-        for name, values in zip(columns, candidates)
-    ]
-    counts = rows.select(F.inline(F.array(*cells))).groupBy("column_name", "value").count()
+    cell = ["column_name", "value"]
+    lists = rows.freqItems(columns, min_share / 2).toDF(*columns).unpivot([], columns, *cell)
+    candidates = lists.withColumn("value", F.explode("value")).withColumn("candidate", F.col("value"))
+    cells = rows.unpivot([], columns, *cell).where(F.col("value").isNotNull())
+    marked = cells.join(F.broadcast(materialize(candidates)), cell, "left")
+    counts = marked.groupBy("column_name", F.col("candidate").alias("value")).count()
     totalled = counts.withColumn("n_total", F.sum("count").over(Window.partitionBy("column_name")))
     return totalled.where(F.col("value").isNotNull() & (F.col("count") / F.col("n_total") >= min_share))

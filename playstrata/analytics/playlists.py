@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from playstrata.functions.text import normal_title
 from playstrata.functions.values import all_present
 from playstrata.layers import silver
-from playstrata.operators.joins import lookup
 from playstrata.operators.overlap import union_sizes
 from playstrata.operators.ranking import with_count_rank
-from playstrata.operators.sequences import sequence_fingerprints
+from playstrata.operators.sequences import equal_sequences
 from playstrata.operators.similar_sets import similar_pairs
 from playstrata.scratch import materialize
 
@@ -73,18 +72,11 @@ def length_distribution(raw_playlists: DataFrame, tracks: DataFrame) -> DataFram
 
 def exact_copies(tracks: DataFrame) -> DataFrame:
     """Playlists that hold the same songs in the same order as another, with their group."""
-    facts = materialize(silver.distinct_facts(tracks, "position", "track_uri"))
-    sequences = sequence_fingerprints(facts, "playlist_id", "position", "track_uri")
-    sequences = materialize(sequences.withColumnRenamed("length", "n_entries"))
-    groups = sequences.groupBy("n_entries", "fingerprint").agg(
-        F.min("playlist_id").alias("first_playlist_id"), F.count("*").alias("group_size")
-    )
-    copies = lookup(sequences, groups.where(F.col("group_size") > 1), ["n_entries", "fingerprint"], "inner")
-    return copies.select("playlist_id", "first_playlist_id", "group_size", "n_entries")
+    copies = equal_sequences(silver.facts(tracks, "position", "track_uri"), "playlist_id", "position", "track_uri")
+    return copies.toDF("playlist_id", "first_playlist_id", "group_size", "n_entries")
 
 
 def near_copies(tracks: DataFrame, threshold: float, min_songs: int) -> DataFrame:
     """Pairs of playlists whose song sets have at least the ``threshold`` Jaccard similarity."""
-    songs = materialize(silver.distinct_facts(tracks, "track_uri"))
-    pairs = similar_pairs(songs, "playlist_id", "track_uri", threshold, min_songs)
+    pairs = similar_pairs(silver.facts(tracks, "track_uri"), "playlist_id", "track_uri", threshold, min_songs)
     return pairs.withColumnsRenamed({"first": "playlist_id", "second": "other_playlist_id"})

@@ -16,12 +16,15 @@ from playstrata.session import shuffle_partitions
 def association_rules(members: DataFrame, basket: str, item: str, min_count: int, min_confidence: float) -> DataFrame:
     """Rules "baskets with ``first`` (and ``second``) also hold ``then``", true in ``min_count`` baskets or more.
 
-    ``members`` is a stored table of distinct, non-null (basket, item). Each rule has its ``count``,
-    its ``confidence`` and ``then_count``, the number of baskets that hold its conclusion.
+    ``members`` has non-null (basket, item), which may repeat. Each rule has its ``count``, its
+    ``confidence`` and ``then_count``, the number of baskets that hold its conclusion.
     """
-    counts = members.groupBy(item).count()
-    items = materialize(counts.where(F.col("count") >= min_count).withColumn("id", F.monotonically_increasing_id()))
-    baskets = materialize(_frequent_baskets(members, items.drop("count"), basket, item))
+    # An item has at least as many rows as baskets, and counting rows needs no shuffle of them.
+    common = members.groupBy(item).count().where(F.col("count") >= min_count)
+    common = materialize(common.select(item, F.monotonically_increasing_id().alias("id")))
+    baskets = materialize(_common_baskets(members, common, basket, item))
+    held = baskets.select(F.explode("rest").alias("id"), "copies")
+    items = materialize(_frequent(held, ["id"], min_count).join(common, "id"))
 
     heads = _extend(baskets, "a").repartition(shuffle_partitions(members.sparkSession), "a", "rest")
     pairs = materialize(_frequent(_extend(heads, "b"), ["a", "b"], min_count))
@@ -43,15 +46,14 @@ def association_rules(members: DataFrame, basket: str, item: str, min_count: int
     )
 
 
-def _frequent_baskets(members: DataFrame, items: DataFrame, basket: str, item: str) -> DataFrame:
-    """The different sets of frequent items that baskets hold, as sorted ids, with their number of ``copies``.
+def _common_baskets(members: DataFrame, common: DataFrame, basket: str, item: str) -> DataFrame:
+    """The different sets of ``common`` items that baskets hold, as sorted ids, with their number of ``copies``.
 
-    With a support of one basket in k, at most k times the mean basket size are frequent, which
+    With a support of one basket in k, at most k times the mean rows of a basket are common, which
     bounds these lists however large the data or a single basket grows.
     """
-    frequent = lookup(members, items, item, "inner")
-    lists = frequent.groupBy(basket).agg(F.sort_array(F.collect_list("id")).alias("rest"))
-    return lists.where(F.size("rest") > 1).groupBy("rest").agg(F.count("*").alias("copies"))
+    lists = lookup(members, common, item, "inner").groupBy(basket).agg(F.sort_array(F.collect_set("id")).alias("rest"))
+    return lists.groupBy("rest").agg(F.count("*").alias("copies"))
 
 
 def _extend(prefixes: DataFrame, name: str) -> DataFrame:

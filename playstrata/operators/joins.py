@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.concurrency import run_together
+from playstrata.functions.bits import WORD_SIZE, bit_of, word_of
 from playstrata.scratch import materialize, materialize_if_any
 from playstrata.session import shuffle_partitions
 from playstrata.sizing import fits_broadcast, with_known_size
@@ -41,6 +42,12 @@ def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "lef
     return joined
 
 
+def sharing_a_key(rows: DataFrame, on: str) -> DataFrame:
+    """The rows of a stored table whose key occurs in another row too."""
+    repeated = with_known_size(rows.groupBy(on).count().where(F.col("count") > 1).select(on))
+    return lookup(rows, repeated, on, "semi").select(*rows.columns)
+
+
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join ``facts`` to dimensions of one row per key, each given under the name of its key column.
 
@@ -143,9 +150,8 @@ def split_by_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> tupl
     The keys of ``other`` are hashed into a bitmap of at most ``KEY_FILTER_WORDS`` 64-bit words, which
     is all that is broadcast. More keys only let more rows into the first part. Null is a key too.
     """
-    slot = F.pmod(_key_hash(rows, key), F.lit(64 * KEY_FILTER_WORDS))
-    word = F.shiftright(slot, 6).alias("_word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+    slot = F.pmod(_key_hash(rows, key), WORD_SIZE * KEY_FILTER_WORDS)
+    word, bit = word_of(slot).alias("_word"), bit_of(slot)
     bitmap = other.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
     probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
     is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0

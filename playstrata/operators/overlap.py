@@ -1,13 +1,15 @@
-"""Exact overlaps and unions of groups, which a group that dwarfs the others does not make quadratic."""
+"""Exact overlaps and unions of groups, which groups that dwarf the others do not make quadratic."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstrata.operators.joins import lookup, tiled_join
-from playstrata.operators.ranking import top_per_group
-from playstrata.scratch import materialize
+from playstrata.functions.bits import set_fingerprint
+from playstrata.operators.joins import lookup, lookup_all, tiled_join
+from playstrata.operators.ranking import top_per_group, with_ordered_id
+from playstrata.scratch import materialize, materialize_if_any
 
 MAX_LABELS = 16
+MAX_LISTED_ITEMS = 2048
 
 
 def closest_partners(members: DataFrame, group: str, item: str, limit: int) -> DataFrame:
@@ -16,40 +18,32 @@ def closest_partners(members: DataFrame, group: str, item: str, limit: int) -> D
     ``members`` is a stored table of distinct, non-null (group, item). The result has the columns
     item, ``rank``, ``partner``, ``n_shared`` and ``similarity``; ties go to the least partner.
 
-    This is a prefix-filtered join. Two items that share two groups meet in one that is the largest
-    of neither, so each item sits out its largest group, and a group that dwarfs the others yields no
-    pairs at all. The one meeting that may be missed that way is restored by a lookup.
+    Meetings are counted directly in groups of at most ``MAX_LISTED_ITEMS``, and only once for equal
+    groups. The items of larger groups are never paired up, yet those groups count in full.
     """
-    sized = lookup(members, members.groupBy(group).count(), group, "inner")
-    items = sized.groupBy(item).agg(F.count("*").alias("n"), F.max(F.struct("count", group)).alias("largest"))
-    items = materialize(items.where(F.col("n") >= 2).withColumn("id", F.monotonically_increasing_id()))
-    prefixes = materialize(
-        lookup(members, items, item, "inner").where(F.col(group) != F.col("largest")[group]).select(group, "id")
-    )
+    members = members.select(group, item).toDF("group", "item")
+    counted = members.groupBy("item").agg(F.count("*").alias("n"))
+    items = with_ordered_id(counted.where(F.col("n") >= 2), ["item"], "id")
+    numbered = lookup(members, items, "item", "inner").drop("item")
+    sizes = members.groupBy("group").count()
+    giants = materialize_if_any(sizes.where(F.col("count") > MAX_LISTED_ITEMS))
+    if giants is None:
+        pairs = _meetings(numbered)
+    else:
+        numbered = materialize(numbered)
+        in_giants = lookup(numbered, giants, "group", "semi")
+        pairs = _with_giant_groups(_meetings(lookup(numbered, giants, "group", "anti")), in_giants, limit)
 
-    meetings = tiled_join(prefixes.toDF(group, "a_id"), prefixes.toDF(group, "b_id"), group)
-    pairs = materialize(meetings.where(F.col("a_id") < F.col("b_id")).groupBy("a_id", "b_id").count())
-    described = pairs
-    for side in ("a", "b"):
-        details = items.select(F.col("id").alias(f"{side}_id"), F.struct(item, "n", "largest").alias(side))
-        described = lookup(described, details, f"{side}_id", "inner", like=pairs)
-
-    # Only the smaller of the two largest groups can hold both items, and it is known to hold one.
-    in_doubt = F.when(F.col("a.largest") < F.col("b.largest"), F.col("b")[item]).otherwise(F.col("a")[item])
-    probes = described.withColumns({group: F.least("a.largest", "b.largest")[group], item: in_doubt})
-    checked = probes.join(members.withColumn("restored", F.lit(1)), [group, item], "left")
-
-    n_shared = F.col("count") + F.zeroifnull("restored")
-    both_ways = [
-        F.struct(F.col(one)[item].alias(item), F.col(other)[item].alias("partner")) for one, other in ("ab", "ba")
-    ]
-    scored = checked.where(n_shared >= 2).select(
-        F.inline(F.array(*both_ways)),
-        n_shared.alias("n_shared"),
-        (n_shared / (F.col("a.n") + F.col("b.n") - n_shared)).alias("similarity"),
+    n_shared = F.col("n_shared")
+    scored = pairs.where(n_shared >= 2).select(
+        F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"),
+        n_shared,
+        (n_shared / (F.col("n_sum") - n_shared)).alias("similarity"),
     )
-    ranked = top_per_group(scored, [item], [F.desc("similarity"), "partner"], limit)
-    return ranked.select(item, "rank", "partner", "n_shared", "similarity")
+    ranked = materialize(top_per_group(scored, ["a"], [F.desc("similarity"), "b"], limit))
+    names = {side: items.select("id", "item").toDF(side, name) for side, name in [("a", "item"), ("b", "partner")]}
+    named = lookup_all(ranked, names, "inner")
+    return named.select(F.col("item").alias(item), "rank", "partner", "n_shared", "similarity")
 
 
 def union_sizes(labels: DataFrame, members: DataFrame, label: str, group: str, item: str) -> DataFrame:
@@ -73,3 +67,41 @@ def union_sizes(labels: DataFrame, members: DataFrame, label: str, group: str, i
     added = offered.join(members.select(F.col(group).alias("anchor"), item), ["anchor", item], "anti")
     n_items = (F.col("size") + F.zeroifnull("count")).alias("n_items")
     return anchors.join(added.groupBy(label).count(), label, "left").select(label, n_items)
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """For ids ``a`` below ``b``: the groups they share, and ``n_sum``, the sum of their ``n``."""
+    lists = members.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("items"))
+    heads = lists.groupBy("items").count().select("*", F.posexplode("items").alias("at", "head"))
+    met = heads.select("count", "head", F.inline(F.slice("items", F.col("at") + 2, F.size("items"))))
+    pairs = met.select("head.id", "id", F.col("head.n") + F.col("n"), "count").toDF("a", "b", "n_sum", "n_shared")
+    return _totalled(pairs)
+
+
+def _totalled(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b", "n_sum").agg(F.sum("n_shared").alias("n_shared"))
+
+
+def _with_giant_groups(meetings: DataFrame, members: DataFrame, limit: int) -> DataFrame:
+    """Add the giant groups of ``members`` to the ``meetings`` elsewhere, for every pair that can rank.
+
+    Items are of one kind if they are in the same giant groups, and only kinds are compared. Among
+    partners that share nothing else with an item and equally many giant groups, the rarer is the
+    more similar, so just the rarest few can be among its first ``limit``.
+    """
+    kinds = materialize(members.groupBy("id", "n").agg(set_fingerprint("group").alias("kind")))
+    homes = materialize(lookup(members, kinds.drop("n"), "id", "inner").select("group", "kind").distinct())
+    together = tiled_join(homes.toDF("group", "a_kind"), homes.toDF("group", "b_kind"), "group")
+    overlaps = materialize(together.groupBy("a_kind", "b_kind").agg(F.count("*").alias("n_giants")))
+
+    def rarest(partners: DataFrame, *among: str) -> DataFrame:
+        # One more than the limit, because the item itself may be among them.
+        return materialize(top_per_group(partners, among, ["b_n", "b"], limit + 1).drop("rank"))
+
+    sides = {side: kinds.toDF(side, f"{side}_n", f"{side}_kind") for side in "ab"}
+    offered = lookup(overlaps.where(F.col("n_giants") >= 2), rarest(sides["b"], "b_kind"), "b_kind", "inner")
+    strangers = tiled_join(sides["a"], rarest(offered, "a_kind", "n_giants"), "a_kind").where(F.col("a") != F.col("b"))
+    unmet = strangers.select(F.least("a", "b"), F.greatest("a", "b"), F.col("a_n") + F.col("b_n"), F.lit(0))
+
+    pairs = lookup(lookup_all(materialize(_totalled(meetings.union(unmet))), sides), overlaps, ["a_kind", "b_kind"])
+    return pairs.select("a", "b", "n_sum", (F.col("n_shared") + F.zeroifnull("n_giants")).alias("n_shared"))

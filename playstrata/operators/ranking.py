@@ -37,6 +37,11 @@ def with_count_rank(rows: DataFrame, count: str, target: str) -> DataFrame:
     return rows.join(F.broadcast(ranks), count, "left").select(*rows.columns, target)
 
 
+def with_ordered_id(rows: DataFrame, order: Sequence[Column | str], target: str) -> DataFrame:
+    """Store the rows with ``target``: a number that rises with ``order``, though with gaps."""
+    return materialize(rows.orderBy(*order).withColumn(target, F.monotonically_increasing_id()))
+
+
 def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the sorted rows into blocks of similar size, numbered upwards in the column ``BLOCK``.
 

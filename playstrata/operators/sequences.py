@@ -3,26 +3,40 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstrata.functions.bits import WORD_SIZE, bit_of, set_bits, set_fingerprint, word_of
+from playstrata.operators.joins import lookup, sharing_a_key
 from playstrata.operators.ranking import BLOCK, range_blocks, with_row_number
+from playstrata.scratch import materialize
 
 
 def missing_runs(rows: DataFrame, group: str, position: str) -> DataFrame:
     """Each maximal run (``gap_start``, ``gap_end``) that a group lacks between 0 and its highest position.
 
-    Gaps are found inside each block of the sorted rows, and then between the ends of the blocks.
+    The runs that are present are sorted into blocks. Gaps are found inside each block, and then
+    between the ends of the blocks.
     """
-    blocks = range_blocks(rows.where(F.col(position) >= 0).select(group, position).distinct(), [group, position])
-    inside = blocks.select(
-        group,
-        F.lag(position).over(Window.partitionBy(group, BLOCK).orderBy(position)).alias("_before"),
-        F.col(position).alias("_after"),
-    )
-    ends = blocks.groupBy(group, BLOCK).agg(F.min(position).alias("_after"), F.max(position).alias("_last"))
-    between = ends.select(
-        group, F.lag("_last", default=-1).over(Window.partitionBy(group).orderBy(BLOCK)).alias("_before"), "_after"
-    )
-    gaps = inside.union(between).where(F.col("_before") < F.col("_after") - 1)
-    return gaps.select(group, (F.col("_before") + 1).alias("gap_start"), (F.col("_after") - 1).alias("gap_end"))
+    blocks = range_blocks(_present_runs(rows.where(F.col(position) >= 0), group, position), [group, "_first"])
+    in_block = Window.partitionBy(group, BLOCK).orderBy("_first")
+    inside = blocks.select(group, F.lag("_last").over(in_block).alias("_before"), "_first")
+    ends = blocks.groupBy(group, BLOCK).agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    between = ends.select(group, F.lag("_last", default=-1).over(Window.partitionBy(group).orderBy(BLOCK)), "_first")
+    gaps = inside.union(between).where(F.col("_before") < F.col("_first") - 1)
+    return gaps.select(group, (F.col("_before") + 1).alias("gap_start"), (F.col("_first") - 1).alias("gap_end"))
+
+
+def equal_sequences(rows: DataFrame, group: str, position: str, item: str) -> DataFrame:
+    """The groups that hold the same items in the same order as another. Repeated rows count once.
+
+    Each comes with the ``first`` of its equals, their ``count`` and the sequence's ``length``. Equal
+    sequences have the same extreme hashes, so only groups that share those are sorted at all.
+    """
+    extremes = [extreme(F.xxhash64(item, F.lit(seed))) for extreme in (F.min, F.max) for seed in range(2)]
+    outlines = materialize(rows.groupBy(group).agg(F.xxhash64(*extremes).alias("outline")))
+    alike = materialize(sharing_a_key(outlines, "outline").select(group))
+    sequences = materialize(sequence_fingerprints(lookup(rows, alike, group, "semi").distinct(), group, position, item))
+    equals = sequences.groupBy("length", "fingerprint").agg(F.min(group).alias("first"), F.count("*").alias("count"))
+    copies = lookup(sequences, equals.where(F.col("count") > 1), ["length", "fingerprint"], "inner")
+    return copies.select(group, "first", "count", "length")
 
 
 def sequence_fingerprints(rows: DataFrame, group: str, position: str, item: str) -> DataFrame:
@@ -32,5 +46,14 @@ def sequence_fingerprints(rows: DataFrame, group: str, position: str, item: str)
     no sequence is ever collected. Items at one position are ordered by value.
     """
     placed = with_row_number(rows, [group], [position, item], "_place")
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "_place", item)).alias(half) for half in ("high", "low")]
-    return placed.groupBy(group).agg(F.count("*").alias("length"), F.struct(*halves).alias("fingerprint"))
+    return placed.groupBy(group).agg(F.count("*").alias("length"), set_fingerprint("_place", item).alias("fingerprint"))
+
+
+def _present_runs(rows: DataFrame, group: str, position: str) -> DataFrame:
+    """Runs of consecutive positions, read off a bitmap so that one row is shuffled for up to 64."""
+    words = rows.groupBy(group, word_of(position).alias("_word")).agg(F.bit_or(bit_of(position)).alias("_bits"))
+    bits, start = F.col("_bits"), F.col("_word") * WORD_SIZE
+    firsts = set_bits(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
+    lasts = set_bits(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))))
+    runs = words.select(group, "_word", F.inline(F.arrays_zip(firsts, lasts)).alias("_first", "_last"))
+    return runs.select(group, *((start + F.col(end)).alias(end) for end in ("_first", "_last")))

@@ -5,29 +5,36 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstrata.operators.joins import lookup, tiled_join
+from playstrata.functions.bits import set_fingerprint
+from playstrata.operators.joins import lookup, sharing_a_key, tiled_join
 from playstrata.scratch import materialize
 
 HASHES_PER_BAND = 4
 MISS_CHANCE = 0.002
 
 
-def similar_pairs(members: DataFrame, group: str, item: str, threshold: float, min_size: int) -> DataFrame:
+def similar_pairs(rows: DataFrame, group: str, item: str, threshold: float, min_size: int) -> DataFrame:
     """Pairs of groups (``first`` below ``second``) with exact ``n_shared`` and ``similarity``.
 
-    ``members`` is a stored table of distinct, non-null (group, item). A pair right at the threshold
-    is missed with a chance of ``MISS_CHANCE``, a more similar one far less often, and equal sets
-    never. Equal sets are compared as one and only paired up in the result.
+    ``rows`` has non-null (group, item), which may repeat. A pair right at the threshold is missed
+    with a chance of ``MISS_CHANCE``, a more similar one far less often, and equal sets never. Only
+    the items of groups that share a bucket are shuffled. Equal sets are compared as one and only
+    paired up in the result.
     """
-    bands = _bands_for(threshold)
-    sets = materialize(_sketches(members, group, item, bands).where(F.col("size") >= min_size))
+    rows = rows.select(group, item).toDF("id", "item")
+    buckets = materialize(_buckets(rows, _bands_for(threshold), min_size))
+    shared = materialize(sharing_a_key(buckets, "bucket"))
+    members = materialize(lookup(rows, shared.select("id").distinct(), "id", "semi").distinct())
+
+    sets = members.groupBy("id").agg(F.count("*").alias("size"), set_fingerprint("item").alias("fingerprint"))
+    sets = sets.where(F.col("size") >= min_size)
     originals = sets.groupBy("fingerprint").agg(F.min("id").alias("original"))
-    sets = materialize(lookup(sets, originals, "fingerprint", "inner"))
-    distinct_sets = sets.where(F.col("id") == F.col("original"))
+    sets = materialize(lookup(sets, originals, "fingerprint", "inner").drop("fingerprint"))
+    is_original = F.col("id") == F.col("original")
 
-    candidates = materialize(_candidates(distinct_sets, threshold))
-    verified = _with_overlap(candidates, members.select(group, item)).where(F.col("similarity") >= threshold)
-    copied = sets.where(F.col("id") != F.col("original")).select("original", "size").distinct()
+    candidates = materialize(_candidates(shared.join(sets.where(is_original), "id"), threshold))
+    verified = _with_overlap(candidates, members).where(F.col("similarity") >= threshold)
+    copied = sets.where(~is_original).select("original", "size").distinct()
     links = materialize(verified.union(copied.select("original", "original", "size", F.lit(1.0))))
     return _expand_copies(links, sets.select("original", "id"))
 
@@ -37,21 +44,18 @@ def _bands_for(threshold: float) -> int:
     return math.ceil(math.log(MISS_CHANCE, band_miss)) if band_miss else 1
 
 
-def _sketches(members: DataFrame, group: str, item: str, bands: int) -> DataFrame:
-    """Each set's size, 128-bit fingerprint and band hashes. All are mergeable, so no set is collected."""
+def _buckets(rows: DataFrame, bands: int, min_size: int) -> DataFrame:
+    """The ``bucket`` of each set in every band. Minima merge and ignore repeats, so no set is collected."""
     minima = [F.min(F.xxhash64("_hash", F.lit(seed))) for seed in range(bands * HASHES_PER_BAND)]
-    buckets = [F.xxhash64(*minima[band::bands]) for band in range(bands)]
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), item)).alias(half) for half in ("high", "low")]
-    return (
-        members.withColumn("_hash", F.xxhash64(item))
-        .groupBy(F.col(group).alias("id"))
-        .agg(F.count("*").alias("size"), F.struct(*halves).alias("fingerprint"), F.array(*buckets).alias("buckets"))
-    )
+    buckets = F.array(*(F.xxhash64(*minima[band::bands]) for band in range(bands)))
+    sketches = rows.withColumn("_hash", F.xxhash64("item")).groupBy("id").agg(F.count("*"), buckets)
+    large_enough = sketches.toDF("id", "rows", "buckets").where(F.col("rows") >= min_size)
+    return large_enough.select("id", F.explode("buckets").alias("bucket"))
 
 
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs that share a bucket and whose sizes allow the threshold."""
-    banded = sets.select("id", "size", F.explode("buckets"))
+    banded = sets.select("id", "size", "bucket")
     met = tiled_join(banded.toDF("a", "a_size", "bucket"), banded.toDF("b", "b_size", "bucket"), "bucket")
     comparable = F.least("a_size", "b_size") / F.greatest("a_size", "b_size") >= threshold
     return met.where((F.col("a") < F.col("b")) & comparable).drop("bucket").distinct()

@@ -9,13 +9,15 @@ from pyspark.sql.types import StructType
 from playstrata import schemas
 from playstrata.concurrency import run_together
 from playstrata.functions.values import all_present
-from playstrata.operators.joins import lookup
+from playstrata.operators.joins import lookup, split_by_keys
+from playstrata.operators.merge import union_by_name
 from playstrata.scratch import materialize
 from playstrata.sources.lake import BRONZE, QUARANTINE, Lake, TableName
 
 CLEAN_TRACKS = TableName(BRONZE, "clean_tracks")
 FAULTY_TRACKS = TableName(QUARANTINE, "faulty_tracks")
 
+_RAW_KEY = ["pid", "pos"]
 _REPAIRABLE = ["artist_uri", "album_uri", "duration"]
 
 
@@ -32,19 +34,23 @@ def require_schema(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def judge_tracks(tracks: DataFrame) -> DataFrame:
-    """Each distinct raw row with its number of ``copies`` and the ``reason`` it is faulty, null if clean."""
-    rows = materialize(tracks.groupBy(*tracks.columns).agg(F.count("*").alias("copies")))
-    has_key = all_present(["pid", "pos"]) & (F.col("pos") >= 0)
-    variants = rows.where(has_key).groupBy("pid", "pos").agg(F.count("*").alias("variants"))
-    contested = materialize(variants.where(F.col("variants") > 1))
+    """Each distinct raw row with its number of ``copies`` and the ``reason`` it is faulty, null if clean.
+
+    Keys are counted first, so a row that is alone under its key is judged without being shuffled.
+    """
+    keys = tracks.groupBy(*_RAW_KEY).count()
+    accompanied, alone = split_by_keys(tracks, materialize(keys.where(F.col("count") > 1)), _RAW_KEY)
+    variants = materialize(accompanied.groupBy(*tracks.columns).agg(F.count("*").alias("copies")))
+    contested = variants.groupBy(*_RAW_KEY).agg((F.count("*") > 1).alias("is_contested")).where("is_contested")
+    rows = union_by_name([lookup(variants, contested, _RAW_KEY), alone.withColumn("copies", F.lit(1))])
     reason = (
-        F.when(~has_key, "bad_key")
-        .when(F.col("variants").isNotNull(), "conflicting_key")
+        F.when(~all_present(_RAW_KEY) | (F.col("pos") < 0), "bad_key")
+        .when(F.col("is_contested"), "conflicting_key")
         .when(~all_present(schemas.URI_COLUMNS), "missing_uri")
         .when(F.zeroifnull("duration_ms") <= 0, "bad_duration")
         .when(F.col("copies") > 1, "repeated")
     )
-    return lookup(rows, contested, ["pid", "pos"]).select(*rows.columns, reason.alias("reason"))
+    return rows.select(*tracks.columns, "copies", reason.alias("reason"))
 
 
 def validate_tracks(tracks: DataFrame, lake: Lake) -> DataFrame:

@@ -3,12 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from playstrata import sizing
-from playstrata.layers import updates
-from playstrata.operators import joins, overlap, successions
-from playstrata.session import default_settings, start_session
+from playstrata.session import start_session
 from playstrata.sources.lake import Lake
 from tests.archives import odd_tables, write_archive
+from tests.large_scale import large_scale_plans
 
 
 @pytest.fixture(scope="session")
@@ -50,14 +48,6 @@ def lake(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small inputs take the paths meant for large ones: no broadcasts, salted keys, tiles and bundles."""
-    monkeypatch.setattr(sizing, "MIN_SPREAD_BYTES", 0)
-    monkeypatch.setattr(updates, "SMALL_BATCH_RATIO", 0)
-    monkeypatch.setattr(successions, "MAX_CONTENDERS", 2)
-    monkeypatch.setattr(overlap, "MAX_LABELS", 1)
-    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 2)
-    monkeypatch.setattr(joins, "TILE_ROWS", 3)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with default_settings(spark, settings):
+def as_if_large(spark):
+    with large_scale_plans(spark):
         yield
