@@ -16,7 +16,7 @@ from playstrata.layers import queries as layer_queries
 from playstrata.layers import updates
 from playstrata.layers.corrections import Correction, change_table
 from playstrata.learning import queries as learning_queries
-from playstrata.plans import build, inspection, refresh
+from playstrata.plans import build, inspection, refresh, rollback, serving
 from playstrata.plans import queries as plan_queries
 from playstrata.quality import queries as quality_queries
 from playstrata.quality import validation
@@ -100,15 +100,21 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Upsert several batches in order, skipping those already applied, and rebuild gold."""
     lake = _lake(spark, arguments)
     report = refresh.backfill(_raw(spark, arguments), lake, arguments.batches)
-    build.build_gold(lake)
+    serving.build_gold(lake)
     return report
 
 
 def _correct(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Apply a Parquet table of change rows to the playlists and rebuild gold."""
+    """Apply a Parquet table of change rows to the playlists and rebuild the summary."""
     lake = _lake(spark, arguments)
     updates.correct_playlists(lake, FolderTable(spark, arguments.changes).read(schemas.CORRECTIONS))
-    build.build_gold(lake)
+    serving.build_gold(lake)
+
+
+def _roll_back(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Return silver and gold to their state just before a batch."""
+    rollback.roll_back(_lake(spark, arguments), arguments.batch)
+    return _history(spark, arguments)
 
 
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -134,7 +140,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if feeds and not (arguments.input and arguments.batch):
         raise SystemExit(f"The job {arguments.job} starts from an export: give --input and --batch.")
     job = job_type(_lake(spark, arguments), *(_raw(spark, arguments).read(feed, arguments.batch) for feed in feeds))
-    job.start(arguments.inbox, arguments.interval).awaitTermination()
+    job.start(arguments.inbox, arguments.interval, arguments.max_bytes).awaitTermination()
     return job.result()
 
 
@@ -148,6 +154,11 @@ def _footprint(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return inspection.footprint(_lake(spark, arguments)).orderBy("layer", "table_name")
 
 
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Show the newest commits of every silver and gold table."""
+    return inspection.history(_lake(spark, arguments))
+
+
 def _stale(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """List the data folders that only old versions or failed writes use."""
     return inspection.stale_segments(_lake(spark, arguments), keep_versions=arguments.keep).orderBy("folder")
@@ -168,7 +179,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | No
 
 
 def _raw(spark: SparkSession, arguments: argparse.Namespace) -> RawFolder:
-    return RawFolder(spark, arguments.input, arguments.format)
+    return RawFolder(spark, arguments.input, arguments.format, arguments.infer_schema)
 
 
 def _lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
@@ -194,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
         options = lake_command(name, run)
         options.add_argument("--input", required=required, help="folder of tracks_<batch> and playlists_<batch> files")
         options.add_argument("--format", default="json", help="format and extension of those files")
+        options.add_argument("--infer-schema", action="store_true", help="convert drifted types, in an extra pass")
         if many:
             options.add_argument("--batches", required=required, nargs="+", help="batch names, oldest first")
         else:
@@ -209,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     batch_command("refresh", _refresh).add_argument("--correction", action="append", **correction)
     batch_command("backfill", _backfill, many=True)
     lake_command("correct", _correct).add_argument("--changes", required=True)
+    lake_command("roll-back", _roll_back).add_argument("--batch", required=True, help="the first batch to undo")
     batch_command("validate", _validate)
 
     options = lake_command("ingest", _ingest)
@@ -220,9 +233,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=_STREAM_JOBS)
     options.add_argument("--inbox", required=True)
     options.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')
+    options.add_argument("--max-bytes", type=int, help="cut a backlog into micro-batches of about this size")
 
     lake_command("preview", _preview)
     lake_command("footprint", _footprint)
+    lake_command("history", _history)
     lake_command("stale", _stale).add_argument("--keep", type=int, default=1, help="versions to keep per table")
     lake_command("compare-formats", _compare_formats).add_argument("--output", required=True)
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstrata.functions.values import all_present
-from playstrata.layers import gold
+from playstrata.layers import gold, silver
 from playstrata.layers.corrections import Correction, correct_one
 from playstrata.layers.silver import ENTRY_KEY, PLAYLIST_KEY
 from playstrata.operators.joins import lookup
-from playstrata.operators.merge import AlignedBatches, patch_identified_rows, patch_rows
+from playstrata.operators.merge import AlignedBatches, patch_identified_rows, patch_rows, union_by_name
 
 
 def fold_playlists(batches: Sequence[DataFrame], corrections: Mapping[int, Correction] | None = None) -> DataFrame:
@@ -60,6 +60,18 @@ def entry_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def renames(stored_tracks: DataFrame, incoming_tracks: DataFrame) -> DataFrame:
+    """Every ``uri`` whose name upserting a raw batch replaces, or erases by sending the URI without one."""
+    found = []
+    for table in (silver.SONGS, silver.ALBUMS, silver.ARTISTS):
+        key, name = gold.NAME_COLUMNS[table.name]
+        stored, incoming = (table.conform(tracks).select(key, name) for tracks in (stored_tracks, incoming_tracks))
+        changed = gold.name_changes(stored, table.merge([stored, incoming], table.key), key, name)
+        named_before = changed.where(F.col("old_name").isNotNull()).withColumnRenamed(key, "uri")
+        found.append(named_before.select(F.lit(table.name.name).alias("table_name"), "*"))
+    return union_by_name(found)
+
+
 def figure_changes(figures: DataFrame, stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The playlists whose stored ``figures`` a batch of entries changes, with their new figures.
 

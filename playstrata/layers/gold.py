@@ -7,10 +7,18 @@ from playstrata.functions.values import all_present
 from playstrata.layers.silver import ENTRY_KEY
 from playstrata.operators.joins import lookup, star_join
 from playstrata.schemas import URI_COLUMNS
+from playstrata.sources import lake
 
 FIGURES = ["number_of_tracks", "number_of_artists", "number_of_albums", "total_duration"]
 LISTING_COLUMNS = [*ENTRY_KEY, "song_name", "album_name", "artist_name"]
 
+# The silver tables that the listing takes names from, each with its key and name column.
+NAME_COLUMNS = {
+    lake.SONGS: ("track_uri", "song_name"),
+    lake.ALBUMS: ("album_uri", "album_name"),
+    lake.ARTISTS: ("artist_uri", "artist_name"),
+}
+
 
 def playlist_figures(entries: DataFrame, count_repeats: bool = False) -> DataFrame:
     """Each playlist's numbers of different songs, artists and albums, and its total duration.
@@ -46,6 +54,12 @@ def names(table: DataFrame, key: str, name: str) -> DataFrame:
     return spellings.groupBy(key).agg(F.max(name).alias(name))
 
 
+def name_changes(before: DataFrame, after: DataFrame, key: str, name: str) -> DataFrame:
+    """The keys that two states of a table list under different names; a null name is one that a state lacks."""
+    old, new = names(before, key, name).toDF(key, "old_name"), names(after, key, name).toDF(key, "new_name")
+    return old.join(new, key, "full").where(~F.col("old_name").eqNullSafe(F.col("new_name")))
+
+
 def track_listing(entries: DataFrame, songs: DataFrame, albums: DataFrame, artists: DataFrame) -> DataFrame:
     """Every entry that has all three URIs, with the names of its song, album and artist."""
     listed = entries.select(*ENTRY_KEY, *URI_COLUMNS).where(all_present(URI_COLUMNS))

@@ -8,7 +8,7 @@ from playstrata.layers import changes, corrections, gold, silver, updates
 from playstrata.operators.merge import patch_rows
 from playstrata.sources import lake
 from playstrata.sources.lake import Lake, TableName
-from playstrata.sources.raw import Archive
+from playstrata.sources.raw import Archive, RawFolder
 
 
 def silver_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,13 @@ def silver_playlist_tracks_wide(spark: SparkSession, data_dir: str) -> DataFrame
         return _store_plain(lake.ENTRIES, silver.wide_entries(delivery.tracks("v2")))
 
 
+def silver_entries_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of v1, loaded from JSON lines whose types are first inferred and then converted."""
+    with Archive(spark, data_dir).redeliver(tracks=["v1"]) as delivery:
+        tracks = RawFolder(spark, delivery.path, infer_schema=True).tracks("v1")
+        return _store_plain(lake.ENTRIES, silver.entries(tracks))
+
+
 def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One whole row per song after v2 is upserted into the stored songs of v1."""
     return _upsert_second_batch(Archive(spark, data_dir), silver.SONGS)
@@ -93,6 +100,11 @@ def track_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.entry_changes(stored, incoming)
 
 
+def catalogue_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs, albums and artists whose listed name v2 changes or erases, in untouched playlists too."""
+    return changes.renames(*Archive(spark, data_dir).track_batches(["v1", "v2"]))
+
+
 def update_summary_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the playlist figures of v1, update them for the playlists in v2, and return what changed."""
     stored, incoming = map(silver.placed_entries, Archive(spark, data_dir).track_batches(["v1", "v2"]))

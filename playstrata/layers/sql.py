@@ -176,6 +176,14 @@ FROM (FROM {entries_after(2)} EXCEPT FROM {entries_after(1)}) a
 LEFT JOIN {entries_after(1)} b ON a.playlist_id = b.playlist_id AND a.position = b.position
 """
 
+RENAMES = "\nUNION ALL\n".join(
+    f"""SELECT '{table}_info' AS table_name, {kind}_uri AS uri,
+               max({kind}_name) FILTER (batch = 1) AS old_name, max({kind}_name) FILTER (batch = 2) AS new_name
+        FROM {numbered("tracks", 2)} WHERE {kind}_uri IS NOT NULL GROUP BY {kind}_uri
+        HAVING max(batch) = 2 AND old_name IS NOT NULL AND old_name IS DISTINCT FROM new_name"""
+    for table, kind in [("song", "track"), ("album", "album"), ("artist", "artist")]
+)
+
 FIGURE_CHANGES = f"""
 WITH earlier AS {figures(entries_after(1))}, later AS {figures(entries_after(2))}
 SELECT playlist_id, playlist_id NOT IN (SELECT playlist_id FROM earlier) AS is_new, * EXCLUDE (playlist_id)

@@ -12,7 +12,7 @@ from playstrata.operators.merge import PROVENANCE, patch_rows, union_by_name
 from playstrata.scratch import materialize
 from playstrata.sources.lake import ENTRIES, PLAYLISTS, Lake
 from playstrata.sources.raw import RawFolder
-from playstrata.sources.tables import VersionedTable
+from playstrata.sources.tables import Version, VersionedTable
 
 SMALL_BATCH_RATIO = 5
 
@@ -42,8 +42,7 @@ def upsert(
     incoming = table.conform(raw_rows)
     if not base.segments:
         earlier, untouched = [], []
-    elif base.metrics.get("rows_after", 0) > SMALL_BATCH_RATIO * rows_read:
-        # Only upserts record their rows, and they leave one per key, so the rest of the table is final.
+    elif is_small_batch(rows_read, base):
         touched, rest = split_by_keys(stored.read(base).select(*incoming.columns), incoming, table.key[:1])
         earlier, untouched = [touched], [rest]
     else:
@@ -66,6 +65,21 @@ def upsert(
     return stored.read(stored.commit(version))
 
 
+def keyed_rows(version: Version) -> int:
+    """A version's rows if it is known to hold one per key, as after an upsert, and otherwise 0."""
+    return version.metrics.get("rows_after", 0)
+
+
+def carried_metrics(version: Version) -> dict:
+    """The metrics of a commit that has the same keys as ``version`` and applies no batch."""
+    return {"rows_after": keyed_rows(version)}
+
+
+def is_small_batch(batch_rows: int, version: Version) -> bool:
+    """Whether it is right, and pays, to leave alone the rows of a version that a batch does not name."""
+    return keyed_rows(version) > SMALL_BATCH_RATIO * batch_rows
+
+
 def refold_entries(raw: RawFolder, lake: Lake, batches: Sequence[str]) -> DataFrame:
     """Rebuild the entry table from any ordered list of batches in one shuffle, and return the stored rows.
 
@@ -91,7 +105,7 @@ def correct_playlists(lake: Lake, corrections: DataFrame) -> DataFrame:
     """Apply a change table to the silver playlists and return the stored rows."""
     table = lake.versioned(PLAYLISTS)
     base = table.latest()
-    return table.replace(correct_from_table(table.read(base), corrections), base)
+    return table.replace(correct_from_table(table.read(base), corrections), base, metrics=carried_metrics(base))
 
 
 def update_figures(table: VersionedTable, stored_entries: DataFrame, incoming_entries: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playstrata.operators.joins import lookup, lookup_all
 from playstrata.operators.merge import union_by_name
 from playstrata.scratch import materialize
-from playstrata.session import shuffle_partitions
+from playstrata.sizing import busy_partitions
 
 
 def association_rules(members: DataFrame, basket: str, item: str, min_count: int, min_confidence: float) -> DataFrame:
@@ -26,7 +26,7 @@ def association_rules(members: DataFrame, basket: str, item: str, min_count: int
     held = baskets.select(F.explode("rest").alias("id"), "copies")
     items = materialize(_frequent(held, ["id"], min_count).join(common, "id"))
 
-    heads = _extend(baskets, "a").repartition(shuffle_partitions(members.sparkSession), "a", "rest")
+    heads = _extend(baskets, "a").repartition(busy_partitions(baskets), "a", "rest")
     pairs = materialize(_frequent(_extend(heads, "b"), ["a", "b"], min_count))
     triples = materialize(_frequent(_triple_occurrences(heads, pairs), ["a", "b", "c"], min_count))
 

@@ -10,7 +10,7 @@ from playstrata.concurrency import run_together
 from playstrata.functions.bits import WORD_SIZE, bit_of, word_of
 from playstrata.scratch import materialize, materialize_if_any
 from playstrata.session import shuffle_partitions
-from playstrata.sizing import fits_broadcast, with_known_size
+from playstrata.sizing import busy_partitions, fits_broadcast, with_known_size
 from playstrata.sources.inline import inline_table
 
 PIECES_PER_PARTITION = 4
@@ -105,7 +105,7 @@ class RepeatedLookup:
         self._hot = hot_keys(rows if like is None else like, self._on)
         self._key = self._on if self._hot is None else [on, "_salt"]
         dealt = rows if self._hot is None else _dealt(rows, self._on, self._hot)
-        partitioned = dealt.repartition(shuffle_partitions(rows.sparkSession), *self._key)
+        partitioned = dealt.repartition(busy_partitions(rows if like is None else like), *self._key)
         self._rows = partitioned.sortWithinPartitions(self._key)
 
     def __enter__(self) -> "RepeatedLookup":
@@ -127,7 +127,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     The matches of a crowded key are cut into tiles of about ``TILE_ROWS`` rows a side, which are
     shuffled separately. Both inputs are read several times and should be stored tables.
     """
-    key = _as_list(on)
+    key, partitions = _as_list(on), busy_partitions(left, right)
     sides = left.select(*key, F.lit(True).alias("_left")).union(right.select(*key, F.lit(False)))
     grids = sides.groupBy(*key).agg(
         F.ceil(F.count_if("_left") / TILE_ROWS).alias("_rows"),
@@ -138,8 +138,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
         left = _into_tiles(left, crowded, key, dealt="_rows", copied="_columns")
         right = _into_tiles(right, crowded, key, dealt="_columns", copied="_rows")
         key = [*key, "_rows", "_columns"]
-    # The output dwarfs the input, so Spark must not merge partitions by their input size.
-    partitions = shuffle_partitions(left.sparkSession)
     joined = left.repartition(partitions, *key).join(right.repartition(partitions, *key).hint("merge"), key)
     return joined.drop("_rows", "_columns")
 

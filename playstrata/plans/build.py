@@ -4,13 +4,12 @@ import dataclasses
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from playstrata.concurrency import run_together
 from playstrata.layers import gold, silver
 from playstrata.layers.changes import fold_playlists
 from playstrata.layers.corrections import Correction
-from playstrata.sources.lake import ALBUMS, ARTISTS, ENTRIES, LISTING, PLAYLISTS, SONGS, SUMMARY, Lake
+from playstrata.plans.serving import build_listing, build_summary
+from playstrata.sources.lake import ENTRIES, LISTING, PLAYLISTS, SONGS, SUMMARY, Lake
 from playstrata.sources.raw import RawFolder
 from playstrata.sources.tables import FolderTable
 
@@ -27,7 +26,7 @@ def full_build(raw: RawFolder, lake: Lake, batch: str) -> None:
     """Write the five silver tables, the two gold tables and a JSON copy of the gold summary."""
     build_silver(raw, lake, batch)
     json_copy = FolderTable(lake.spark, f"{lake.path(SUMMARY)}_json", "json")
-    run_together(lake.spark, partial(_build_listing, lake), lambda: json_copy.replace(_build_summary(lake)))
+    run_together(lake.spark, partial(build_listing, lake), lambda: json_copy.replace(build_summary(lake)))
 
 
 def versioned_build(
@@ -61,16 +60,3 @@ def build_silver(raw: RawFolder, lake: Lake, batch: str, tables: Sequence[silver
     with raw.parsed_batch(batch) as feeds:
         writes = [partial(lake.replace, table.name, table.conform(feeds[table.feed]), [batch]) for table in tables]
         run_together(lake.spark, *writes)
-
-
-def build_gold(lake: Lake) -> None:
-    """Replace both gold tables with what the stored silver tables now give."""
-    run_together(lake.spark, partial(_build_listing, lake), partial(_build_summary, lake))
-
-
-def _build_summary(lake: Lake) -> DataFrame:
-    return lake.replace(SUMMARY, gold.playlist_summary(lake.read(ENTRIES), lake.read(PLAYLISTS)))
-
-
-def _build_listing(lake: Lake) -> DataFrame:
-    return lake.replace(LISTING, gold.track_listing(*map(lake.read, (ENTRIES, SONGS, ALBUMS, ARTISTS))))

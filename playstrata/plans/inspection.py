@@ -1,6 +1,7 @@
 """Look at what a lake stores: sample rows, row counts, sizes, and the cost of each file format."""
 
 import itertools
+import json
 import time
 from collections.abc import Sequence
 from functools import partial
@@ -14,7 +15,7 @@ from playstrata.concurrency import run_together
 from playstrata.operators.merge import union_by_name
 from playstrata.sources.inline import inline_table
 from playstrata.sources.lake import BUILT_TABLES, Lake, TableName
-from playstrata.sources.tables import FolderTable, TableNotFoundError
+from playstrata.sources.tables import FolderTable, TableNotFoundError, VersionedTable
 
 BYTES_PER_MB = 1024 * 1024
 
@@ -54,6 +55,17 @@ def footprint(lake: Lake, tables: Sequence[TableName] = BUILT_TABLES) -> DataFra
     )
 
 
+def history(lake: Lake, tables: Sequence[TableName] = BUILT_TABLES, limit: int = 10) -> DataFrame:
+    """The newest ``limit`` commits of each versioned table, with the last batch it had and what it counted."""
+    commits = [
+        (*table, version.number, next(reversed(version.batches), None), json.dumps(version.metrics))
+        for table in tables
+        for version in itertools.islice(VersionedTable(lake.spark, lake.path(table)).history(), limit)
+    ]
+    schema = "layer string, table_name string, version int, last_batch string, metrics string"
+    return inline_table(lake.spark, commits, schema)
+
+
 def stale_segments(lake: Lake, tables: Sequence[TableName] = BUILT_TABLES, keep_versions: int = 1) -> DataFrame:
     """The data folders of versioned tables that their newest ``keep_versions`` versions do not use.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.layers import corrections, gold, silver
-from playstrata.plans import build, inspection, refresh
+from playstrata.plans import build, inspection, refresh, rollback, serving
 from playstrata.scratch import temporary_folder
 from playstrata.sources.lake import GOLD, LISTING, PLAYLISTS, SILVER, SUMMARY, Lake
 from playstrata.sources.raw import Archive
@@ -29,6 +29,25 @@ def refresh_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed_lake(Archive(spark, data_dir)).read(LISTING)
 
 
+def patch_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert v2, recompute only the summary rows that it touches, and return the whole summary."""
+    return _patched_lake(Archive(spark, data_dir)).read(SUMMARY)
+
+
+def patch_gold_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert v2, relist only the playlists that it edits or renames something in, and return the whole listing."""
+    return _patched_lake(Archive(spark, data_dir)).read(LISTING)
+
+
+def roll_back_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from v1, refresh with v2, take v2 back without rewriting any table, and return the summary."""
+    archive, lake = Archive(spark, data_dir), Lake.temporary(spark)
+    build.full_build(archive, lake, "v1")
+    refresh.refresh(archive, lake, "v2")
+    rollback.roll_back(lake, "v2")
+    return lake.read(SUMMARY)
+
+
 def versioned_build_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build versioned tables from v2, rename one playlist, merge v3, and return the playlist table."""
     return _versioned_lake(Archive(spark, data_dir)).read(PLAYLISTS)
@@ -53,7 +72,7 @@ def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the seven tables of v1 and measure the rows, files and bytes of each."""
     lake = Lake.temporary(spark)
     build.build_silver(Archive(spark, data_dir), lake, "v1")
-    build.build_gold(lake)
+    serving.build_gold(lake)
     return inspection.footprint(lake)
 
 
@@ -82,6 +101,14 @@ def _refreshed_lake(archive: Archive) -> Lake:
     return lake
 
 
+def _patched_lake(archive: Archive) -> Lake:
+    lake = Lake.temporary(archive.spark)
+    refresh.refresh(archive, lake, "v1")
+    refresh.upsert_batch(archive, lake, "v2", corrections.change_table(archive.spark, [corrections.REFRESH_CORRECTION]))
+    serving.patch_gold(lake, "v2", archive.tracks("v2"))
+    return lake
+
+
 def _versioned_lake(archive: Archive) -> Lake:
     lake = Lake.temporary(archive.spark)
     with archive.redeliver(tracks=["v2"], playlists=["v2", "v3"]) as delivery:

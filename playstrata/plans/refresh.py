@@ -13,8 +13,8 @@ from playstrata.concurrency import run_together
 from playstrata.ingest import lines
 from playstrata.layers import silver
 from playstrata.layers.corrections import correct_from_table
-from playstrata.layers.updates import upsert
-from playstrata.plans.build import build_gold
+from playstrata.layers.updates import is_small_batch, upsert
+from playstrata.plans.serving import build_gold, patch_gold
 from playstrata.sources.inline import inline_table
 from playstrata.sources.lake import ENTRIES, PLAYLISTS, Lake
 from playstrata.sources.raw import RawFolder
@@ -23,9 +23,16 @@ _LOAD_COUNTS = ("rows_read", "keys_inserted", "keys_matched", "rows_after")
 
 
 def refresh(raw: RawFolder, lake: Lake, batch: str, corrections: DataFrame | None = None) -> None:
-    """Upsert a batch into the five silver tables, apply its playlist ``corrections`` and rebuild gold."""
+    """Upsert a batch into the five silver tables, apply its playlist ``corrections`` and replace gold.
+
+    Gold is rebuilt, or patched to the same rows if the batch is small beside the stored entries.
+    """
     upsert_batch(raw, lake, batch, corrections)
-    build_gold(lake)
+    entries = lake.versioned(ENTRIES).latest()
+    if entries.metrics.get("batch") == batch and is_small_batch(entries.metrics["rows_read"], entries):
+        patch_gold(lake, batch, raw.tracks(batch))
+    else:
+        build_gold(lake)
 
 
 def refresh_from_lines(deliveries: Mapping[str, DataFrame], lake: Lake, batch: str) -> None:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 from playstrata.scratch import materialize
+from playstrata.session import shuffle_partitions
 
+MIN_PARTITION_BYTES = 1024 * 1024
 MIN_SPREAD_BYTES = 1024 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -34,3 +36,13 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     if rows.isStreaming or not MIN_SPREAD_BYTES < estimated_bytes(rows) < cores * ROW_GROUP_BYTES:
         return rows
     return rows.repartition(cores, key)
+
+
+def busy_partitions(*inputs: DataFrame) -> int:
+    """A fixed number of partitions for work that dwarfs its inputs, which Spark would merge by their size.
+
+    It is the session's number, unless that leaves less than a megabyte each and is more than its cores.
+    """
+    spark = inputs[0].sparkSession
+    filled = sum(map(estimated_bytes, inputs)) // MIN_PARTITION_BYTES
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, filled))

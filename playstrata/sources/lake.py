@@ -1,12 +1,20 @@
 """The catalogue of silver and gold tables that all writers and readers share."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.scratch import new_folder
-from playstrata.sources.tables import FolderTable, VersionedTable, is_delta, is_plain, is_versioned, read_stored
+from playstrata.sources.tables import (
+    FolderTable,
+    VersionedTable,
+    is_delta,
+    is_plain,
+    is_versioned,
+    lineage,
+    read_stored,
+)
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -77,3 +85,18 @@ class Lake:
         if is_versioned(self.spark, path) or is_delta(self.spark, path):
             raise ValueError(f"{path} is not a plain folder and would lose its history")
         return FolderTable(self.spark, path).replace(rows)
+
+    def derive(self, table: TableName, sources: Sequence[TableName], compute: Callable[..., DataFrame]) -> DataFrame:
+        """Store what ``compute`` makes of the rows of ``sources`` as the whole table, and return it as stored.
+
+        Between versioned tables, the work is skipped if the table was last derived from the same data.
+        """
+        if table.layer in self.plain_layers or not all(is_versioned(self.spark, self.path(name)) for name in sources):
+            return self.replace(table, compute(*map(self.read, sources)))
+        target = self.versioned(table)
+        base = target.latest()
+        inputs = {source: source.latest() for source in map(self.versioned, sources)}
+        if base.sources == lineage(inputs.values()):
+            return target.read(base)
+        rows = compute(*(source.read(version) for source, version in inputs.items()))
+        return target.replace(rows, base, sources=lineage(inputs.values()))

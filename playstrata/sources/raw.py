@@ -5,6 +5,8 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType
 
 from playstrata import schemas
 from playstrata.concurrency import run_together
@@ -16,14 +18,16 @@ class RawFolder:
     """A folder of batches, each delivered as ``tracks_<batch>.json`` and ``playlists_<batch>.json``.
 
     Either may be one file or a folder of files, of JSON lines or of another ``file_format``. A line
-    or value that does not fit the declared schema reads as null; deliveries that need a quarantine
-    go through ``playstrata.ingest`` instead.
+    or value that does not fit the declared schema reads as null. With ``infer_schema``, an extra pass
+    finds the types really sent, so that values such as quoted numbers are converted instead.
+    Deliveries that need a quarantine go through ``playstrata.ingest``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "json"):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "json", infer_schema: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_format = file_format
+        self.infer_schema = infer_schema
 
     def file(self, name: str) -> FolderTable:
         """One input by its name without extension. Reading it without a schema infers one."""
@@ -31,7 +35,8 @@ class RawFolder:
 
     def read(self, feed: str, batch: str) -> DataFrame:
         """One feed of one batch, with the feed's declared schema."""
-        return self.file(f"{feed}_{batch}").read(schemas.FEED_SCHEMAS[feed])
+        file, schema = self.file(f"{feed}_{batch}"), schemas.FEED_SCHEMAS[feed]
+        return _converted(file.read(), schema) if self.infer_schema else file.read(schema)
 
     def tracks(self, batch: str) -> DataFrame:
         """A batch's playlist entries."""
@@ -96,3 +101,10 @@ class Archive(RawFolder):
             ]
             run_together(self.spark, *writes)
             yield delivery
+
+
+def _converted(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the declared columns and types. A column that never came, or a value that does not fit, is null."""
+    sent = {field.name: F.col if isinstance(field.dataType, AtomicType) else F.to_json for field in rows.schema}
+    values = [sent[name](name) if name in sent else F.lit(None) for name in schema.names]
+    return rows.select(*(value.try_cast(field.dataType).alias(field.name) for value, field in zip(values, schema)))

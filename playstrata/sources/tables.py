@@ -3,7 +3,7 @@
 import dataclasses
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,7 +14,7 @@ _SEGMENTS = "segments"
 
 
 class TableNotFoundError(LookupError):
-    """A table has no committed version."""
+    """A table was never written, or has no committed version."""
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -48,7 +48,8 @@ class Version:
 
     ``segments`` are the data folders that make up the version. ``batches`` names the batches applied
     so far and ``epoch`` the last streaming micro-batch; both are committed with the data, which is
-    what lets a restarted job skip finished work. ``metrics`` describe this commit alone.
+    what lets a restarted job skip finished work. ``metrics`` describe this commit alone, and so do
+    ``sources``: the segments of the other tables that it was computed from.
     """
 
     number: int = 0
@@ -57,11 +58,17 @@ class Version:
     batches: Sequence[str] = ()
     epoch: int = -1
     metrics: dict = dataclasses.field(default_factory=dict)
+    sources: Sequence[str] = ()
 
     def successor(self, schema: StructType, segments: Sequence[str], **notes) -> "Version":
-        """The version after this one; ``notes`` set its batches, epoch or metrics."""
-        changes = {"number": self.number + 1, "schema": schema.jsonValue(), "segments": segments, "metrics": {}}
-        return dataclasses.replace(self, **{**changes, **notes})
+        """The version after this one; ``notes`` set its batches, epoch, metrics or sources."""
+        following = Version(self.number + 1, schema.jsonValue(), segments, self.batches, self.epoch)
+        return dataclasses.replace(following, **notes)
+
+
+def lineage(versions: Iterable[Version]) -> list[str]:
+    """The ``sources`` of a table computed from these versions of other tables."""
+    return [segment for version in versions for segment in version.segments]
 
 
 class VersionedTable:
@@ -117,6 +124,14 @@ class VersionedTable:
             raise ConcurrentCommitError(f"{self.path} already has a version {version.number}")
         return version
 
+    def restore(self, version: Version, metrics: dict | None = None) -> Version:
+        """Commit an earlier version again as the latest, without copying its data."""
+        return self.commit(dataclasses.replace(version, number=self.latest().number + 1, metrics=metrics or {}))
+
+    def is_intact(self, version: Version) -> bool:
+        """Whether none of a version's segments has been cleared away as stale."""
+        return all(filesystem.exists(self.spark, self.segment_path(segment)) for segment in version.segments)
+
     def segment_path(self, segment: str) -> str:
         """The folder that holds a segment's Parquet files."""
         return f"{self.path}/{_SEGMENTS}/{segment}"
@@ -141,4 +156,6 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table in a folder: versioned, plain Parquet, or Delta if its connector is installed."""
     if is_versioned(spark, path):
         return VersionedTable(spark, path).read()
+    if not filesystem.exists(spark, path):
+        raise TableNotFoundError(f"{path} does not exist")
     return FolderTable(spark, path, "delta" if is_delta(spark, path) else "parquet").read()

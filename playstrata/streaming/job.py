@@ -54,13 +54,15 @@ class StreamJob(abc.ABC):
     def result(self) -> DataFrame:
         """What the job's stored tables say now."""
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
+    def start(self, inbox: str, interval: str | None = None, max_bytes: int | None = None) -> StreamingQuery:
         """Follow the Parquet files that land in ``inbox``.
 
         The query looks for new files every ``interval``, such as "1 minute". Without one it takes
-        what has landed since the last run and ends, which suits a scheduler.
+        what has landed since the last run and ends, which suits a scheduler. With ``max_bytes``, a
+        backlog is committed in micro-batches of about that size, so that a failure costs only one.
         """
-        stream = self.transform(self.spark.readStream.schema(self.schema).parquet(inbox))
+        limits = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+        stream = self.transform(self.spark.readStream.load(inbox, "parquet", self.schema, **limits))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
         with default_settings(self.spark, _STATE_SETTINGS):

@@ -40,6 +40,9 @@ def test_build_refresh_and_inspect(run, lake, delivery, odd_dir, tmp_path):
     assert_matches_sql(lake.read(SUMMARY), odd_dir, sql.REFRESHED_SUMMARY)
     assert run("preview").count("|true ") == 10 * len(BUILT_TABLES)
     assert "load_seconds" in run("compare-formats", "--output", str(tmp_path / "formats"))
+    assert "keys_inserted" in run("history")
+    run("roll-back", "--batch", "v2")
+    assert_matches_sql(lake.read(SUMMARY), odd_dir, sql.BUILT_SUMMARY)
 
 
 def test_versioned_build(run, lake, delivery, odd_dir):

@@ -57,6 +57,14 @@ def test_order_repeats_and_failures_do_not_matter(odd_dir, lake, tmp_path, monke
     assert_matches_sql(new_job().result(), odd_dir, expected)
 
 
+def test_a_backlog_is_cut_into_micro_batches_on_request(odd_dir, lake, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), lines.PlaylistUpserts(lake)
+    Archive(lake.spark, odd_dir).lines(PLAYLISTS).repartition(2).write.parquet(inbox)
+    job.start(inbox, max_bytes=1).awaitTermination()
+    assert job.target.table.latest().epoch == 1
+    assert_matches_sql(job.result(), odd_dir, sql.NEWEST_PLAYLISTS)
+
+
 def test_a_late_edit_joins_two_sessions_and_a_pause_of_thirty_minutes_ends_none(spark, tmp_path):
     minutes = [0, 60, 91, 200, 200, 30]
     edits = [edit(at, minute, 1, at % 2, "song") for at, minute in enumerate(minutes)]

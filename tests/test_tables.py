@@ -117,6 +117,16 @@ def test_raw_json_is_read_with_a_declared_or_an_inferred_schema(spark, tmp_path)
     assert {("followers", "bigint"), ("collaborative", "boolean")} <= set(raw.file("playlists_v1").read().dtypes)
 
 
+def test_inferring_the_schema_converts_drifted_types_that_would_read_as_null(spark, tmp_path):
+    sent = [{"pid": "1", "pos": 0, "duration_ms": 7.9, "track_name": {"en": "A"}}, {"pid": 2, "pos": "x", "bpm": 90}]
+    (tmp_path / "tracks_v1.json").write_text("\n".join(map(json.dumps, sent)))
+    declared, inferred = (RawFolder(spark, str(tmp_path), infer_schema=infer).tracks("v1") for infer in (False, True))
+    assert inferred.dtypes == declared.dtypes
+    assert bag(declared.select("pid")) == {(None,): 1, (2,): 1}
+    converted = inferred.select("pid", "pos", "duration_ms", "track_name", "track_uri")
+    assert bag(converted) == {(1, 0, 7, '{"en":"A"}', None): 1, (2, None, None, None, None): 1}
+
+
 def test_redelivery_is_an_exact_round_trip(spark, odd_dir):
     archive = Archive(spark, odd_dir)
     with archive.redeliver(tracks=["v2"]) as delivery:
