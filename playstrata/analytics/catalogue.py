@@ -50,8 +50,8 @@ def song_chart(track_batches: Sequence[DataFrame], limit: int) -> DataFrame:
 
 def artist_charts(tracks: DataFrame, limit: int) -> DataFrame:
     """Each artist's ``limit`` most playlisted songs, with their share of the artist's playlists."""
-    facts = silver.distinct_facts(tracks, "artist_uri", "track_uri")
-    songs = facts.groupBy("artist_uri", "track_uri").agg(F.count("*").alias("n_playlists"))
+    facts = silver.facts(tracks, "artist_uri", "track_uri")
+    songs = facts.groupBy("artist_uri", "track_uri").agg(F.count_distinct("playlist_id").alias("n_playlists"))
     reach = facts.groupBy("artist_uri").agg(F.count_distinct("playlist_id").alias("reach"))
     charts = top_per_group(songs, ["artist_uri"], [F.desc("n_playlists"), "track_uri"], limit).join(reach, "artist_uri")
     reach_share = (F.col("n_playlists") / F.col("reach")).alias("reach_share")
@@ -60,9 +60,9 @@ def artist_charts(tracks: DataFrame, limit: int) -> DataFrame:
 
 def album_coverage(tracks: DataFrame) -> DataFrame:
     """For each album: its songs, its playlists, and how much of the album those playlists hold."""
-    facts = silver.distinct_facts(tracks, "album_uri", "track_uri")
+    facts = silver.facts(tracks, "album_uri", "track_uri")
     sizes = facts.groupBy("album_uri").agg(F.count_distinct("track_uri").alias("n_songs"))
-    holdings = facts.groupBy("album_uri", "playlist_id").agg(F.count("*").alias("held"))
+    holdings = facts.groupBy("album_uri", "playlist_id").agg(F.count_distinct("track_uri").alias("held"))
     # As a histogram, even an album that is in every playlist brings only a few rows to the join.
     histogram = holdings.groupBy("album_uri", "held").count()
     return (

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,9 +14,9 @@ MAX_CONCURRENT_ACTIONS = 8
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at once and return their results in order.
 
-    They inherit the caller's job group and pool. If one fails, the others still finish before the
-    first error is raised, so nothing keeps writing behind the caller's back.
+    They inherit the caller's job group, pool and scratch scope. If one fails, the others still finish
+    before the first error is raised, so nothing keeps writing behind the caller's back.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -17,8 +17,9 @@ def bit_of(number: Column | str) -> Column:
 
 
 def set_bits(word: Column) -> Column:
-    """The places of a word's set bits, lowest first."""
-    return F.filter(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1)), lambda place: F.getbit(word, place) == 1)
+    """The places of a word's set bits, lowest first. A single bit is found without a loop."""
+    every_bit = F.filter(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1)), lambda place: F.getbit(word, place) == 1)
+    return F.when(F.bit_count(word) == 1, F.array(F.length(F.bin(word)) - 1)).otherwise(every_bit)
 
 
 def set_fingerprint(*columns: Column | str) -> Column:

@@ -10,5 +10,6 @@ def normal_title(name: Column) -> Column:
 
 
 def distinct_words(text: Column) -> Column:
-    """The different lower-case words of a text, in any script. A symbol such as an emoji is a word."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0))
+    """The different words of a text, case folded, in any script. A symbol such as an emoji is a word."""
+    folded = F.lower(F.upper(text))
+    return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0))

@@ -79,7 +79,7 @@ def figure_changes(figures: DataFrame, stored: DataFrame, incoming: DataFrame) -
     ``stored`` entries have absorbed the batch already.
     """
     touched = lookup(stored, incoming.select("playlist_id").distinct(), "playlist_id", "semi")
-    after = gold.playlist_figures(patch_rows([touched, incoming], ENTRY_KEY))
+    after = gold.playlist_figures(patch_rows([touched, incoming], ENTRY_KEY), like=union_by_name([stored, incoming]))
     before = figures.select("playlist_id", F.struct(*gold.FIGURES).alias("before"))
     return (
         after.join(before, "playlist_id", "left")

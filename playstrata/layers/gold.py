@@ -1,10 +1,11 @@
 """The gold layer: a summary per playlist and a readable listing of its entries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.functions.values import all_present
 from playstrata.layers.silver import ENTRY_KEY
+from playstrata.operators.counting import CountDistinct, aggregate_with_distinct_counts
 from playstrata.operators.joins import lookup, star_join
 from playstrata.schemas import URI_COLUMNS
 from playstrata.sources import lake
@@ -20,23 +21,23 @@ NAME_COLUMNS = {
 }
 
 
-def playlist_figures(entries: DataFrame, count_repeats: bool = False) -> DataFrame:
+def playlist_figures(entries: DataFrame, count_repeats: bool = False, like: DataFrame | None = None) -> DataFrame:
     """Each playlist's numbers of different songs, artists and albums, and its total duration.
 
-    With ``count_repeats``, a song counts every time it occurs. Spark shuffles distinct counts by
-    playlist and value first, so a huge playlist is spread over all tasks.
+    With ``count_repeats``, a song counts every time it occurs. If ``entries`` are still to be merged,
+    pass the unmerged rows as ``like``, so that finding the huge playlists does not merge them too.
     """
-    count_tracks = F.count if count_repeats else F.count_distinct
-    return (
-        entries.where(F.col("playlist_id").isNotNull())
-        .groupBy("playlist_id")
-        .agg(
+
+    def figures(count_distinct: CountDistinct) -> list[Column]:
+        count_tracks = F.count if count_repeats else count_distinct
+        return [
             count_tracks("track_uri").alias("number_of_tracks"),
-            F.count_distinct("artist_uri").alias("number_of_artists"),
-            F.count_distinct("album_uri").alias("number_of_albums"),
+            count_distinct("artist_uri").alias("number_of_artists"),
+            count_distinct("album_uri").alias("number_of_albums"),
             F.sum("duration").alias("total_duration"),
-        )
-    )
+        ]
+
+    return aggregate_with_distinct_counts(entries.where(F.col("playlist_id").isNotNull()), "playlist_id", figures, like)
 
 
 def playlist_summary(entries: DataFrame, playlists: DataFrame, count_repeats: bool = False) -> DataFrame:

@@ -109,7 +109,7 @@ def update_summary_incrementally(spark: SparkSession, data_dir: str) -> DataFram
     """Store the playlist figures of v1, update them for the playlists in v2, and return what changed."""
     stored, incoming = map(silver.placed_entries, Archive(spark, data_dir).track_batches(["v1", "v2"]))
     table = Lake.temporary(spark).versioned(lake.FIGURES)
-    table.replace(gold.playlist_figures(patch_rows([stored], silver.ENTRY_KEY)))
+    table.replace(gold.playlist_figures(patch_rows([stored], silver.ENTRY_KEY), like=stored))
     return updates.update_figures(table, stored, incoming)
 
 

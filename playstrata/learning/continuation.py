@@ -34,31 +34,39 @@ _PLAYLIST_SONG = ["playlist_id", "song"]
 def continuation_trial(tracks: DataFrame, limit: int) -> Trial:
     """Hide each playlist's last song, recommend from the rest, and compare with plain popularity."""
     plays = silver.placed_entries(tracks).where(F.col("track_uri").isNotNull()).drop("album_uri", "duration")
-    songs = plays.groupBy("playlist_id", "track_uri").agg(F.max("position").alias("position"))
+    holdings = materialize(song_holdings(plays))
     last_song = F.max(F.struct("position", "track_uri"))["track_uri"].alias("track_uri")
-    endings = songs.groupBy("playlist_id").agg(F.count("*").alias("n_songs"), last_song)
+    endings = holdings.groupBy("playlist_id").agg(F.count("*").alias("n_songs"), last_song)
     hidden = materialize(endings.where(F.col("n_songs") >= MIN_SONGS_TO_HIDE_ONE).drop("n_songs"))
-    known = lookup(plays, hidden, ["playlist_id", "track_uri"], "anti")
+    known = [lookup(rows, hidden, ["playlist_id", "track_uri"], "anti") for rows in (plays, holdings)]
 
-    recommended, popular = recommend(known, hidden.select("playlist_id"), limit)
+    recommended, popular = recommend(*known, hidden.select("playlist_id"), limit)
     return Trial(recommended, hit_report(hidden, model=recommended, baseline=popular))
 
 
-def recommend(plays: DataFrame, playlists: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The model's ``limit`` new songs for each of ``playlists``, and the most popular songs new to it."""
-    popularity = materialize(plays.groupBy("track_uri").agg(F.count_distinct("playlist_id").alias("count")))
-    chart = materialize(with_row_number(popularity, [], [F.desc("count"), "track_uri"], "song").drop("count"))
+def song_holdings(plays: DataFrame) -> DataFrame:
+    """One row per playlist and song, with its last ``position`` there and a number for its ``artist``."""
     artist = F.when(F.col("artist_uri").isNotNull(), F.xxhash64("artist_uri"))
-    numbered = lookup(plays, chart, "track_uri", "inner").groupBy(*_PLAYLIST_SONG, "position")
-    plays = materialize(numbered.agg(F.max(artist).alias("artist")))
+    songs = plays.groupBy("playlist_id", "track_uri")
+    return songs.agg(F.max("position").alias("position"), F.max(artist).alias("artist"))
+
+
+def recommend(plays: DataFrame, holdings: DataFrame, playlists: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The model's ``limit`` new songs for each of ``playlists``, and the most popular songs new to it.
+
+    It learns from the entries ``plays`` and from their ``song_holdings``.
+    """
+    popularity = materialize(holdings.groupBy("track_uri").count())
+    chart = materialize(with_row_number(popularity, [], [F.desc("count"), "track_uri"], "song").drop("count"))
+    held = materialize(lookup(holdings, chart, "track_uri", "inner").drop("track_uri"))
 
     *guesses, popular = run_together(
         plays.sparkSession,
-        partial(_sequels, plays),
-        partial(_favourites, plays),
-        partial(_popular_new_songs, plays, playlists, limit),
+        lambda: _sequels(held, lookup(plays, chart, "track_uri", "inner")),
+        partial(_favourites, held),
+        partial(_popular_new_songs, held, playlists, limit),
     )
-    best = _best_new_songs(union_by_name([*guesses, popular.drop("rank")]), plays, playlists, limit)
+    best = _best_new_songs(union_by_name([*guesses, popular.drop("rank")]), held, playlists, limit)
 
     def named(songs: DataFrame) -> DataFrame:
         return lookup(songs, chart, "song", "inner").select("playlist_id", "rank", "track_uri", "score")
@@ -66,19 +74,19 @@ def recommend(plays: DataFrame, playlists: DataFrame, limit: int) -> tuple[DataF
     return named(best), named(popular)
 
 
-def _sequels(plays: DataFrame) -> DataFrame:
+def _sequels(held: DataFrame, plays: DataFrame) -> DataFrame:
     """Score the songs that elsewhere follow each playlist's latest songs.
 
     A position that a crowd of songs claims says nothing about their order, so bundles teach nothing.
     """
     steps = successions(plays, "playlist_id", "position", "song").pairs.select("src", "dst")
-    recent = top_per_group(plays, ["playlist_id"], [F.desc("position"), "song"], RECENT_SONGS)
+    recent = top_per_group(held, ["playlist_id"], [F.desc("position"), "song"], RECENT_SONGS)
     return _score(recent.select(*_PLAYLIST_SONG, F.pow(RECENCY_DECAY, F.col("rank") - 1)), steps)
 
 
-def _favourites(plays: DataFrame) -> DataFrame:
+def _favourites(held: DataFrame) -> DataFrame:
     """Score the best-known songs of each playlist's most frequent artists."""
-    credited = plays.where(F.col("artist").isNotNull())
+    credited = held.where(F.col("artist").isNotNull())
     counts = credited.groupBy("playlist_id", "artist").count()
     leading = top_per_group(counts, ["playlist_id"], [F.desc("count"), "artist"], FAVOURITE_ARTISTS)
     share = F.col("count") / F.sum("count").over(Window.partitionBy("playlist_id"))
@@ -96,13 +104,13 @@ def _score(cues: DataFrame, observations: DataFrame) -> DataFrame:
     return matched.select("*", F.inline("songs")).select(*_PLAYLIST_SONG, score)
 
 
-def _popular_new_songs(plays: DataFrame, playlists: DataFrame, limit: int) -> DataFrame:
+def _popular_new_songs(held: DataFrame, playlists: DataFrame, limit: int) -> DataFrame:
     """For each playlist, exactly the ``limit`` highest places of the chart that it lacks, scored 0.
 
-    A playlist of n entries finds them within the first n + limit places, each at most ``limit``
+    A playlist of n songs finds them within the first n + limit places, each at most ``limit``
     places after the start or after a song of its own. Only those places are tried.
     """
-    sized = lookup(plays.select(*_PLAYLIST_SONG), plays.groupBy("playlist_id").count(), "playlist_id", "inner")
+    sized = lookup(held.select(*_PLAYLIST_SONG), held.groupBy("playlist_id").count(), "playlist_id", "inner")
     taken = materialize(sized.where(F.col("song") <= F.col("count") + limit).drop("count").distinct())
     following = F.explode(F.sequence(F.col("song") + 1, F.col("song") + limit)).alias("song")
     tried = taken.unionByName(playlists.withColumn("song", F.lit(0))).select("playlist_id", following)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playstrata.functions.text import distinct_words
 from playstrata.layers import gold, silver
 from playstrata.learning.trials import Trial, hit_report, is_held_out
-from playstrata.operators.joins import lookup, lookup_all, tiled_join
+from playstrata.operators.joins import lookup, lookup_all
 from playstrata.operators.ranking import top_per_group
 from playstrata.scratch import materialize, materialize_measured
 
@@ -35,14 +35,14 @@ def title_trial(raw_playlists: DataFrame, tracks: DataFrame, limit: int) -> Tria
 
 def learn_word_songs(playlists: DataFrame, songs: DataFrame, limit: int) -> DataFrame:
     """For each title word, its ``limit`` likeliest songs. No other song can make a title's best ``limit``."""
-    words, measured = materialize_measured(
-        playlists.select("playlist_id", _title_words()), playlists=F.count_if(F.col("word") == _ANY_TITLE)
-    )
-    together = materialize(tiled_join(words, songs, "playlist_id").groupBy("word", "track_uri").count())
+    words, word = _title_words().alias("words"), F.explode("words").alias("word")
+    titles, measured = materialize_measured(playlists.select("playlist_id", words), playlists=F.count("*"))
+    held = lookup(songs, titles, "playlist_id", "inner").select(word, "track_uri")
+    together = materialize(held.groupBy("word", "track_uri").count())
     overall = together.where(F.col("word") == _ANY_TITLE)
     margins = {
         "track_uri": overall.select("track_uri", (F.col("count") / measured["playlists"]).alias("popularity")),
-        "word": words.groupBy("word").agg(F.count("*").alias("titles")),
+        "word": titles.select(word).groupBy("word").agg(F.count("*").alias("titles")),
     }
     chance = (F.col("count") + PRIOR_PLAYLISTS * F.col("popularity")) / (F.col("titles") + PRIOR_PLAYLISTS)
     chances = lookup_all(together, margins, "inner").select("word", "track_uri", chance.alias("chance"))
@@ -51,11 +51,11 @@ def learn_word_songs(playlists: DataFrame, songs: DataFrame, limit: int) -> Data
 
 def suggest(model: DataFrame, playlists: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` likeliest songs for each ``playlist_name``."""
-    matched = lookup(playlists.select("playlist_id", _title_words()), model, "word", "inner")
+    matched = lookup(playlists.select("playlist_id", F.explode(_title_words()).alias("word")), model, "word", "inner")
     chances = matched.groupBy("playlist_id", "track_uri").agg(F.max("chance").alias("chance"))
     best = top_per_group(chances, ["playlist_id"], [F.desc("chance"), "track_uri"], limit)
     return best.select("playlist_id", "rank", "track_uri")
 
 
 def _title_words() -> Column:
-    return F.explode(F.array_append(distinct_words(F.col("playlist_name")), _ANY_TITLE)).alias("word")
+    return F.array_append(distinct_words(F.col("playlist_name")), _ANY_TITLE)

@@ -54,12 +54,12 @@ def pagerank(
 
 
 def _start(nodes: DataFrame, edges: DataFrame, bundles: DataFrame | None, damping: float) -> DataFrame:
-    """Equal scores, and each node's ``rate``: the share of its score that it sends per unit of weight."""
+    """A first ``score`` by outgoing weight, and the ``rate``: the share of it that a node sends per unit of weight."""
     exits = nodes.select("node", F.lit(0).alias("weight")).union(edges.select("src", "weight"))
     if bundles is not None:
         exits = exits.union(bundles.select("node", "steps_out"))
     rate = F.zeroifnull(F.try_divide(F.lit(damping), F.sum("weight")))
-    return exits.groupBy("node").agg(rate.alias("rate")).withColumn("score", F.lit(1.0))
+    return exits.groupBy("node").agg(rate.alias("rate"), (F.sum("weight") + 1.0).alias("score"))
 
 
 def _legs(edges: DataFrame, bundles: DataFrame | None) -> list[DataFrame]:

@@ -46,8 +46,8 @@ def _bands_for(threshold: float) -> int:
 
 def _buckets(rows: DataFrame, bands: int, min_size: int) -> DataFrame:
     """The ``bucket`` of each set in every band. Minima merge and ignore repeats, so no set is collected."""
-    minima = [F.min(F.xxhash64("_hash", F.lit(seed))) for seed in range(bands * HASHES_PER_BAND)]
-    buckets = F.array(*(F.xxhash64(*minima[band::bands]) for band in range(bands)))
+    minima = [f"min(xxhash64(_hash, {seed}))" for seed in range(bands * HASHES_PER_BAND)]
+    buckets = F.array(*(F.expr(f"xxhash64({', '.join(minima[band::bands])})") for band in range(bands)))
     sketches = rows.withColumn("_hash", F.xxhash64("item")).groupBy("id").agg(F.count("*"), buckets)
     large_enough = sketches.toDF("id", "rows", "buckets").where(F.col("rows") >= min_size)
     return large_enough.select("id", F.explode("buckets").alias("bucket"))

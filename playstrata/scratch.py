@@ -1,14 +1,15 @@
 """Intermediate data on shared storage.
 
 Everything here lives under ``spark.checkpoint.dir``, so it outlasts any executor. Each folder has a
-fresh random name, and only those folders are ever removed: when their ``with`` block or the Spark
-application ends.
+fresh random name, and only those folders are ever removed: when the ``with`` block that they were
+made for ends, or else when the Spark application does.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from playstrata.sources.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -46,9 +49,20 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = resolve(spark, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        _remove(spark, folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free whatever is materialized within the block when it ends. Store or collect results before that."""
+    folders: list[str] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            _remove(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,7 +71,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but later steps can still prune columns and plan
     their joins from the true size.
     """
-    return _store(rows, rows.sparkSession, new_folder(rows.sparkSession, "rows"))
+    folder = new_folder(rows.sparkSession, "rows")
+    _scoped_folders.get([]).append(folder)
+    return _store(rows, rows.sparkSession, folder)
 
 
 @contextmanager
@@ -84,3 +100,9 @@ def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder}/data"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = resolve(spark, own_folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)

@@ -5,16 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstrata.scratch import new_folder
-from playstrata.sources.tables import (
-    FolderTable,
-    VersionedTable,
-    is_delta,
-    is_plain,
-    is_versioned,
-    lineage,
-    read_stored,
-)
+from playstrata.scratch import new_folder, scratch_scope
+from playstrata.sources.tables import FolderTable, VersionedTable, is_delta, is_plain, is_versioned, read_stored
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -91,12 +83,8 @@ class Lake:
 
         Between versioned tables, the work is skipped if the table was last derived from the same data.
         """
-        if table.layer in self.plain_layers or not all(is_versioned(self.spark, self.path(name)) for name in sources):
+        are_versioned = all(is_versioned(self.spark, self.path(source)) for source in sources)
+        with scratch_scope(self.spark):
+            if are_versioned and table.layer not in self.plain_layers:
+                return self.versioned(table).derive([self.versioned(source) for source in sources], compute)
             return self.replace(table, compute(*map(self.read, sources)))
-        target = self.versioned(table)
-        base = target.latest()
-        inputs = {source: source.latest() for source in map(self.versioned, sources)}
-        if base.sources == lineage(inputs.values()):
-            return target.read(base)
-        rows = compute(*(source.read(version) for source, version in inputs.items()))
-        return target.replace(rows, base, sources=lineage(inputs.values()))

@@ -3,7 +3,7 @@
 import dataclasses
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -111,6 +111,14 @@ class VersionedTable:
         base = base or self.latest()
         return self.read(self.commit(base.successor(rows.schema, [self.stage(rows)], **notes)))
 
+    def derive(self, sources: Sequence["VersionedTable"], compute: Callable[..., DataFrame]) -> DataFrame:
+        """Replace the table with what ``compute`` makes of ``sources``, unless it was last derived from their data."""
+        base, versions = self.latest(), [source.latest() for source in sources]
+        if base.sources == lineage(versions):
+            return self.read(base)
+        rows = compute(*(source.read(version) for source, version in zip(sources, versions)))
+        return self.replace(rows, base, sources=lineage(versions))
+
     def stage(self, rows: DataFrame) -> str:
         """Write a segment that stays invisible until a commit names it."""
         segment = uuid.uuid4().hex

@@ -51,19 +51,21 @@ class PlaylistFigures(EntryUpserts):
     def __init__(self, lake: Lake, tracks: DataFrame):
         super().__init__(lake, tracks)
         self.figures = self.table("figures", lambda rows: replace_rows([rows], silver.PLAYLIST_KEY))
-        self.figures.seed(_figures_as_of(self.entries.read(), epoch=-1))
+        if not self.figures.exists():
+            self.figures.seed(_figures_as_of(self.entries.read(), epoch=-1))
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         super().apply(rows, epoch)
+        unfolded = self.entries.table.read()
         # The filter passes whole playlists, and to recompute a few that were not edited does no harm.
-        edited, _ = split_by_keys(self.entries.read(), rows, silver.PLAYLIST_KEY)
-        self.figures.add(_figures_as_of(edited, epoch), epoch)
+        edited, _ = split_by_keys(unfolded, rows, silver.PLAYLIST_KEY)
+        self.figures.add(_figures_as_of(self.entries.fold(edited), epoch, like=unfolded), epoch)
 
     def result(self) -> DataFrame:
         return self.figures.read().drop("epoch")
 
 
-def _figures_as_of(stamped_entries: DataFrame, epoch: int) -> DataFrame:
+def _figures_as_of(stamped_entries: DataFrame, epoch: int, like: DataFrame | None = None) -> DataFrame:
     """The epoch comes before the figures, so that a playlist's greatest row is its newest."""
-    figures = gold.playlist_figures(drop_stamps(stamped_entries, ENTRY_KEY))
+    figures = gold.playlist_figures(drop_stamps(stamped_entries, ENTRY_KEY), like=like)
     return figures.select("playlist_id", F.lit(epoch).cast("bigint").alias("epoch"), *gold.FIGURES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from playstrata.scratch import temporary_folder
+from playstrata.scratch import scratch_scope, temporary_folder
 from playstrata.session import default_settings
 from playstrata.sources.lake import LIVE, Lake, TableName
 from playstrata.sources.tables import VersionedTable
@@ -64,7 +64,7 @@ class StreamJob(abc.ABC):
         limits = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
         stream = self.transform(self.spark.readStream.load(inbox, "parquet", self.schema, **limits))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(self._apply_in_scope).trigger(**trigger)
         with default_settings(self.spark, _STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
@@ -80,6 +80,10 @@ class StreamJob(abc.ABC):
                 self.start(inbox).awaitTermination()
         return self.result()
 
+    def _apply_in_scope(self, rows: DataFrame, epoch: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(rows, epoch)
+
 
 def _slices(log: DataFrame, order: str, count: int) -> list[Column]:
     """Conditions that cut a log into ranges of about equal size, which together hold every row."""

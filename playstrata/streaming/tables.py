@@ -36,11 +36,14 @@ class StreamTable:
         self.fold = fold
         self.key = key
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self.table.latest().segments)
+
     def seed(self, rows: DataFrame) -> None:
         """Commit the starting rows, which must need no folding, unless the table exists."""
-        base = self.table.latest()
-        if not base.segments:
-            self.table.replace(rows, base)
+        if not self.exists():
+            self.table.replace(rows, Version())
 
     def add(self, rows: DataFrame, epoch: int) -> None:
         """Commit the rows of micro-batch ``epoch``, unless a run that then failed already did."""

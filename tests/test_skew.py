@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playstrata import sizing
-from playstrata.operators import joins, overlap, ranking, sequences
+from playstrata.operators import counting, joins, overlap, ranking, sequences
 from playstrata.sources.inline import inline_table
 from tests.comparison import bag
 
@@ -78,6 +78,18 @@ def test_a_split_by_keys_loses_no_row_and_misses_no_match(spark, rows, monkeypat
     assert words == 1 or {key for key, _ in bag(near)} == wanted
 
 
+def test_distinct_counts_gather_only_small_groups_into_sets(rows, monkeypatch):
+    monkeypatch.setattr(counting, "MAX_SET_ROWS", 100)
+    values = rows.withColumn("value", F.nullif(F.col("id") % 7, F.lit(0)))
+
+    def aggregates(count_distinct):
+        return [count_distinct("value"), F.lit(count_distinct is F.count_distinct).alias("is_spread")]
+
+    counted = counting.aggregate_with_distinct_counts(values, "key", aggregates)
+    assert bag(counted.drop("is_spread")) == bag(values.groupBy("key").agg(F.count_distinct("value")))
+    assert {row.key for row in counted.where("is_spread").collect()} == {0, None}
+
+
 def test_union_sizes_count_a_huge_group_once_for_all_its_labels(spark):
     huge = spark.range(50_000).select(F.lit(0).cast("long").alias("g"), "id")
     extra_labels = inline_table(spark, [(1, 0), (2, 0), (2, -1), (3, -2)], "g long, label long")

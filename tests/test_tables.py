@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playstrata import scratch
+from playstrata.concurrency import run_together
 from playstrata.sources.inline import inline_table
 from playstrata.sources.lake import SILVER, SONGS, Lake
 from playstrata.sources.raw import Archive, RawFolder
@@ -150,6 +151,15 @@ def test_scratch_data_lies_in_the_checkpoint_folder_and_only_its_own_folder_is_r
     assert ids(kept) == [0, 1, 2]
 
 
+def test_a_scope_frees_what_it_and_its_threads_materialized_and_nothing_else(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        [threaded] = run_together(spark, lambda: scratch.materialize(kept))
+        files = [*threaded.inputFiles(), *scratch.materialize(kept).inputFiles()]
+    assert files and not any(Path(urlparse(name).path).exists() for name in files)
+    assert ids(kept) == [0, 1, 2]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
