@@ -16,7 +16,7 @@ from playstrata.layers import queries as layer_queries
 from playstrata.layers import updates
 from playstrata.layers.corrections import Correction, change_table
 from playstrata.learning import queries as learning_queries
-from playstrata.plans import build, inspection, refresh, rollback, serving
+from playstrata.plans import build, inspection, migration, refresh, rollback, serving
 from playstrata.plans import queries as plan_queries
 from playstrata.quality import queries as quality_queries
 from playstrata.quality import validation
@@ -89,6 +89,12 @@ def _versioned_build(spark: SparkSession, arguments: argparse.Namespace) -> Data
     return _footprint(spark, arguments)
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Copy the silver tables of another lake, plain, Delta or versioned, and build gold."""
+    migration.import_lake(Lake(spark, arguments.source), _lake(spark, arguments), arguments.batches)
+    return _footprint(spark, arguments)
+
+
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Upsert one batch into silver and rebuild gold. Safe to run again after a failure."""
     corrections = change_table(spark, arguments.correction) if arguments.correction else None
@@ -218,6 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     options = batch_command("versioned-build", _versioned_build)
     options.add_argument("--later-playlists", nargs="+", default=[], metavar="BATCH")
     options.add_argument("--correction", **correction)
+    options = lake_command("import", _import)
+    options.add_argument("--source", required=True, help="root folder of the lake to copy")
+    options.add_argument("--batches", nargs="+", default=[], help="the batches that it holds, oldest first")
     batch_command("refresh", _refresh).add_argument("--correction", action="append", **correction)
     batch_command("backfill", _backfill, many=True)
     lake_command("correct", _correct).add_argument("--changes", required=True)

@@ -14,7 +14,7 @@ SEED = 7
 
 
 def taste_groups(tracks: DataFrame, n_groups: int) -> DataFrame:
-    """Each playlist's ``cluster`` by k-means on its set of artists, scaled to unit length.
+    """Each playlist's ``cluster`` by k-means on its set of artists, compared by cosine.
 
     Artists are hashed into a fixed number of buckets before they are gathered, so neither a
     playlist's vector nor the centres grow with the catalogue.
@@ -34,5 +34,6 @@ def taste_groups(tracks: DataFrame, n_groups: int) -> DataFrame:
     # Spark's k-means fails unless there are two different points.
     if not measured["varied"]:
         return vectors.select("playlist_id", "n_artists", F.lit(0).alias("cluster"))
-    model = KMeans(k=n_groups, maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="cluster").fit(vectors)
-    return model.transform(vectors).drop("features")
+    # By Euclidean distance, the vaguest centre would attract every playlist of rare artists.
+    learner = KMeans(k=n_groups, maxIter=MAX_ITERATIONS, seed=SEED, distanceMeasure="cosine", predictionCol="cluster")
+    return learner.fit(vectors).transform(vectors).drop("features")

@@ -9,7 +9,7 @@ from playstrata.operators.joins import split_by_keys
 from playstrata.scratch import materialize_if_any
 from playstrata.sizing import fits_broadcast
 
-MAX_SET_ROWS = 100_000
+MAX_SET_ROWS = 10_000
 
 CountDistinct = Callable[[str], Column]
 

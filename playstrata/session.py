@@ -15,6 +15,9 @@ DEFAULT_SETTINGS = {
     # Above 2000 partitions Spark averages shuffle block sizes, which hides skew from its planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops, backfills and restarted streams repeat their plans. These two let them reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,8 +7,10 @@ import pytest
 from playstrata import cli
 from playstrata.analytics import sql as analytics_sql
 from playstrata.ingest.lines import rejected_table
+from playstrata.layers import silver
 from playstrata.plans import sql
-from playstrata.sources.lake import BUILT_TABLES, LISTING, PLAYLISTS, SUMMARY
+from playstrata.sources.lake import BUILT_TABLES, LISTING, PLAYLISTS, SILVER, SUMMARY, Lake
+from playstrata.sources.raw import Archive
 from tests.archives import entry, odd_tables
 from tests.comparison import assert_matches_sql, bag
 
@@ -57,6 +59,18 @@ def test_backfill_and_correct(run, lake, odd_dir):
     assert lake.versioned(SUMMARY).latest().number == 2
 
 
+def test_import_makes_plain_tables_with_older_column_names_refreshable(spark, run, lake, odd_dir, tmp_path):
+    older, archive = Lake(spark, str(tmp_path / "older"), plain_layers=[SILVER]), Archive(spark, odd_dir)
+    for table in silver.TABLES:
+        rows = table.conform(archive.read(table.feed, "v1"))
+        rows = rows.withColumnsRenamed(dict.fromkeys(["song_name", "album_name", "playlist_name"], "name"))
+        older.replace(table.name, rows.selectExpr(*sorted(rows.columns), "string(null) as track_name"))
+    run("import", "--source", older.root, "--batches", "v1")
+    run("backfill", "--input", odd_dir, "--format", "parquet", "--batches", "v1", "v2")
+    assert_matches_sql(lake.read(LISTING), odd_dir, sql.REFRESHED_LISTING)
+    assert lake.versioned(PLAYLISTS).latest().number == 2
+
+
 def test_validate(run, delivery):
     assert "conflicting_key" in run("validate", "--input", delivery, "--batch", "v1")
 
