@@ -13,6 +13,8 @@ from playstrata.session import shuffle_partitions
 from playstrata.sizing import busy_partitions, fits_broadcast, with_known_size
 from playstrata.sources.inline import inline_table
 
+KEY_BUCKETS = 1 << 16
+MAX_PIECES = KEY_BUCKETS // 4
 PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 10_000
 TILE_ROWS = 1_000
@@ -25,13 +27,16 @@ def lookup(
     """Join ``rows`` to a ``table`` that has at most a few rows per key (inner, left, semi or anti).
 
     A table within the session's broadcast threshold is broadcast. Beyond it, the keys of ``rows``
-    are counted right away and the hot ones salted. If ``rows`` is costly to compute twice, ``like``
-    names a cheaper frame with the same hot keys.
+    are counted right away and the hot ones salted, and a semi or anti join shuffles only the rows
+    that may match. If ``rows`` is costly to compute twice, ``like`` names a cheaper frame with the
+    same hot keys.
     """
     key = _as_list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, how, hot_keys(rows if like is None else like, key))
+    shuffled, unmatched = split_by_keys(rows, table, key) if how in ("semi", "anti") else (rows, None)
+    joined = salted_join(shuffled, table, key, how, hot_keys(shuffled if like is None else like, key))
+    return joined.unionByName(unmatched) if how == "anti" else joined
 
 
 def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
@@ -69,19 +74,20 @@ def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str], weight: str | None = None) -> DataFrame | None:
-    """The hashes of the keys that would overfill a shuffle partition, and the pieces each needs.
+    """The hash buckets of the keys that would overfill a shuffle partition, and the pieces each needs.
 
-    A hot key holds more than a quarter of an average partition, so there are fewer than four per
-    shuffle partition whatever the size of the data. None means that no key is hot. ``weight`` names
-    a column that tells how many rows each row stands for.
+    Rows are counted per bucket, so a task shuffles at most ``KEY_BUCKETS`` counts however many keys
+    it sees. A piece is a quarter of an average partition, and fewer than ``MAX_PIECES`` buckets can
+    need several. None means that no key is hot. ``weight`` names a column that tells how many rows
+    each row stands for.
     """
     spark = rows.sparkSession
     if weight is None and fits_broadcast(rows):
         return None
-    counts = rows.groupBy(_key_hash(rows, key).alias("_key_hash")).agg(F.sum(weight or F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    piece_rows = F.greatest(total / (PIECES_PER_PARTITION * shuffle_partitions(spark)), F.lit(MIN_PIECE_ROWS))
-    hot = counts.select("_key_hash", F.ceil(F.col("_rows") / piece_rows).alias("_pieces")).where(F.col("_pieces") > 1)
+    counts = rows.groupBy(_key_bucket(rows, key)).agg(F.sum(weight or F.lit(1)).alias("_rows"))
+    pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
+    piece_rows = F.greatest(counts.agg(F.sum("_rows")).scalar() / pieces, F.lit(MIN_PIECE_ROWS))
+    hot = counts.select("_bucket", F.ceil(F.col("_rows") / piece_rows).alias("_pieces")).where(F.col("_pieces") > 1)
     found = hot.collect()
     return inline_table(spark, found, hot.schema) if found else None
 
@@ -163,17 +169,21 @@ def _dealt(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
     spreads rows that are exact copies of each other.
     """
     salt = _one_piece("_pieces", rows, F.spark_partition_id())
-    return _with_pieces(rows, _key_hash(rows, key), hot).select(*rows.columns, salt.alias("_salt"))
+    return _with_pieces(rows, _key_bucket(rows, key), hot).select(*rows.columns, salt.alias("_salt"))
 
 
 def _copied(table: DataFrame, rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
     """Repeat each table row of a key that is hot in ``rows`` for every one of the key's pieces."""
     salt = _every_piece("_pieces")
-    return _with_pieces(table, _key_hash(rows, key), hot).select(*table.columns, salt.alias("_salt"))
+    return _with_pieces(table, _key_bucket(rows, key), hot).select(*table.columns, salt.alias("_salt"))
 
 
-def _with_pieces(side: DataFrame, key_hash: Column, hot: DataFrame) -> DataFrame:
-    return side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+def _with_pieces(side: DataFrame, bucket: Column, hot: DataFrame) -> DataFrame:
+    return side.select("*", bucket).join(F.broadcast(hot), "_bucket", "left")
+
+
+def _key_bucket(rows: DataFrame, key: Sequence[str]) -> Column:
+    return F.pmod(_key_hash(rows, key), KEY_BUCKETS).alias("_bucket")
 
 
 def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:

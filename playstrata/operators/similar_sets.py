@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstrata.functions.bits import set_fingerprint
+from playstrata.functions.bits import bit_of, set_fingerprint
 from playstrata.operators.joins import lookup, sharing_a_key, tiled_join
 from playstrata.scratch import materialize
 
@@ -26,8 +26,7 @@ def similar_pairs(rows: DataFrame, group: str, item: str, threshold: float, min_
     shared = materialize(sharing_a_key(buckets, "bucket"))
     members = materialize(lookup(rows, shared.select("id").distinct(), "id", "semi").distinct())
 
-    sets = members.groupBy("id").agg(F.count("*").alias("size"), set_fingerprint("item").alias("fingerprint"))
-    sets = sets.where(F.col("size") >= min_size)
+    sets = _outlines(members).where(F.col("size") >= min_size)
     originals = sets.groupBy("fingerprint").agg(F.min("id").alias("original"))
     sets = materialize(lookup(sets, originals, "fingerprint", "inner").drop("fingerprint"))
     is_original = F.col("id") == F.col("original")
@@ -53,12 +52,26 @@ def _buckets(rows: DataFrame, bands: int, min_size: int) -> DataFrame:
     return large_enough.select("id", F.explode("buckets").alias("bucket"))
 
 
+def _outlines(members: DataFrame) -> DataFrame:
+    """Each set's ``size``, its ``fingerprint``, and a ``parity`` word in which every item flips one bit."""
+    return members.groupBy("id").agg(
+        F.count("*").alias("size"),
+        set_fingerprint("item").alias("fingerprint"),
+        F.bit_xor(bit_of(F.xxhash64("item"))).alias("parity"),
+    )
+
+
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a bucket and whose sizes allow the threshold."""
-    banded = sets.select("id", "size", "bucket")
-    met = tiled_join(banded.toDF("a", "a_size", "bucket"), banded.toDF("b", "b_size", "bucket"), "bucket")
-    comparable = F.least("a_size", "b_size") / F.greatest("a_size", "b_size") >= threshold
-    return met.where((F.col("a") < F.col("b")) & comparable).drop("bucket").distinct()
+    """Pairs that share a bucket and can reach the threshold.
+
+    Two sets differ in at least as many items as their sizes do, and as their parities do in bits.
+    """
+    banded = sets.select("bucket", "id", "size", "parity")
+    met = tiled_join(*(banded.toDF("bucket", side, f"{side}_size", f"{side}_parity") for side in "ab"), "bucket")
+    a_size, b_size = F.col("a_size"), F.col("b_size")
+    unshared = F.greatest(F.abs(a_size - b_size), F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))))
+    at_best = (a_size + b_size - unshared) / (a_size + b_size + unshared)
+    return met.where((F.col("a") < F.col("b")) & (at_best >= threshold)).select("a", a_size, "b", b_size).distinct()
 
 
 def _with_overlap(candidates: DataFrame, members: DataFrame) -> DataFrame:

@@ -25,23 +25,20 @@ class _LineJob(StreamJob):
         self.feed = feed
         self.target, self.quarantine = self.table(feed, fold), self.table("quarantine")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return lines.parse_lines(stream, self.feed)
-
     def prepare(self, accepted: DataFrame) -> DataFrame:
         """Accepted rows as the target stores them."""
         return accepted
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        rows.persist()
+        parsed = lines.parse_lines(rows, self.feed).persist()
         try:
             run_together(
                 self.spark,
-                partial(self.target.add, self.prepare(lines.accepted_rows(rows)), epoch),
-                partial(self.quarantine.add, lines.rejected_lines(rows, self.feed), epoch),
+                partial(self.target.add, self.prepare(lines.accepted_rows(parsed)), epoch),
+                partial(self.quarantine.add, lines.rejected_lines(parsed, self.feed), epoch),
             )
         finally:
-            rows.unpersist()
+            parsed.unpersist()
 
 
 class TrackLineIngest(_LineJob):
