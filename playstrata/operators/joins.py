@@ -48,9 +48,8 @@ def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "lef
 
 
 def sharing_a_key(rows: DataFrame, on: str) -> DataFrame:
-    """The rows of a stored table whose key occurs in another row too."""
-    repeated = with_known_size(rows.groupBy(on).count().where(F.col("count") > 1).select(on))
-    return lookup(rows, repeated, on, "semi").select(*rows.columns)
+    """The rows of a stored table whose key occurs in another row too, with the key's ``count`` of rows."""
+    return lookup(rows, with_known_size(rows.groupBy(on).count().where(F.col("count") > 1)), on, "inner")
 
 
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

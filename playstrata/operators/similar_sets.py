@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from playstrata.functions.bits import bit_of, set_fingerprint
 from playstrata.operators.joins import lookup, sharing_a_key, tiled_join
-from playstrata.scratch import materialize
+from playstrata.operators.ranking import with_row_number
+from playstrata.scratch import materialize, materialize_measured
 
 HASHES_PER_BAND = 4
 MISS_CHANCE = 0.002
+MAX_BUCKET_SETS = 500
 
 
 def similar_pairs(rows: DataFrame, group: str, item: str, threshold: float, min_size: int) -> DataFrame:
@@ -19,19 +21,26 @@ def similar_pairs(rows: DataFrame, group: str, item: str, threshold: float, min_
     ``rows`` has non-null (group, item), which may repeat. A pair right at the threshold is missed
     with a chance of ``MISS_CHANCE``, a more similar one far less often, and equal sets never. Only
     the items of groups that share a bucket are shuffled. Equal sets are compared as one and only
-    paired up in the result.
+    paired up in the result. The sets of a bucket with more than ``MAX_BUCKET_SETS`` are not paired
+    up either: they meet on their rarest items instead, which misses no similar pair among them.
     """
     rows = rows.select(group, item).toDF("id", "item")
     buckets = materialize(_buckets(rows, _bands_for(threshold), min_size))
-    shared = materialize(sharing_a_key(buckets, "bucket"))
+    is_crowded = F.col("count") > MAX_BUCKET_SETS
+    shared, measured = materialize_measured(sharing_a_key(buckets, "bucket"), crowded=F.count_if(is_crowded))
     members = materialize(lookup(rows, shared.select("id").distinct(), "id", "semi").distinct())
 
     sets = _outlines(members).where(F.col("size") >= min_size)
     originals = sets.groupBy("fingerprint").agg(F.min("id").alias("original"))
     sets = materialize(lookup(sets, originals, "fingerprint", "inner").drop("fingerprint"))
     is_original = F.col("id") == F.col("original")
+    distinct_sets = sets.where(is_original)
 
-    candidates = materialize(_candidates(shared.join(sets.where(is_original), "id"), threshold))
+    places = shared.where(~is_crowded).select("id", "bucket", F.lit(True).alias("as_smaller"))
+    if measured["crowded"]:
+        crowd = materialize(distinct_sets.join(shared.where(is_crowded), "id", "semi").select("id", "size"))
+        places = materialize(places.union(_rarest_items(members, crowd, threshold)))
+    candidates = materialize(_candidates(places.join(distinct_sets, "id"), threshold))
     verified = _with_overlap(candidates, members).where(F.col("similarity") >= threshold)
     copied = sets.where(~is_original).select("original", "size").distinct()
     links = materialize(verified.union(copied.select("original", "original", "size", F.lit(1.0))))
@@ -61,17 +70,34 @@ def _outlines(members: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a bucket and can reach the threshold.
+def _rarest_items(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """As buckets, the items that can be the rarest that a set has in common with a similar one.
+
+    This is the prefix filter of Xiao et al. (WWW 2008). ``as_smaller`` marks the still fewer items
+    that can play that part if the other set is at least as large.
+    """
+    held = lookup(members, sets, "id", "inner")
+    counted = materialize(lookup(held, held.groupBy("item").count(), "item", "inner"))
+    ranked = with_row_number(counted, ["id"], ["count", "item"], "rank")
+    size, rest = F.col("size"), F.col("size") - F.col("rank") + 1
+    as_smaller = (rest / (2 * size - rest) >= threshold).alias("as_smaller")
+    return ranked.where(rest / size >= threshold).select("id", F.xxhash64("item").alias("bucket"), as_smaller)
+
+
+def _candidates(places: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a smaller set ``a`` and a larger ``b`` that share a bucket and can reach the threshold.
 
     Two sets differ in at least as many items as their sizes do, and as their parities do in bits.
     """
-    banded = sets.select("bucket", "id", "size", "parity")
-    met = tiled_join(*(banded.toDF("bucket", side, f"{side}_size", f"{side}_parity") for side in "ab"), "bucket")
+    smaller, larger = (
+        rows.select("bucket", "id", "size", "parity").toDF("bucket", side, f"{side}_size", f"{side}_parity")
+        for side, rows in [("a", places.where("as_smaller")), ("b", places)]
+    )
+    met = tiled_join(smaller, larger, "bucket").where(F.struct("a_size", "a") < F.struct("b_size", "b"))
     a_size, b_size = F.col("a_size"), F.col("b_size")
-    unshared = F.greatest(F.abs(a_size - b_size), F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))))
+    unshared = F.greatest(b_size - a_size, F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))))
     at_best = (a_size + b_size - unshared) / (a_size + b_size + unshared)
-    return met.where((F.col("a") < F.col("b")) & (at_best >= threshold)).select("a", a_size, "b", b_size).distinct()
+    return met.where(at_best >= threshold).select("a", a_size, "b", b_size).distinct()
 
 
 def _with_overlap(candidates: DataFrame, members: DataFrame) -> DataFrame:

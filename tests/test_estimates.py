@@ -9,6 +9,7 @@ from playstrata.analytics import estimates, queries
 from playstrata.analytics.sql import ALL_SIMILAR_PAIRS, SORTED_DURATIONS, TRUE_REACH
 from playstrata.layers import silver
 from playstrata.layers.sql import entry_rows, figures
+from playstrata.operators import similar_sets
 from playstrata.sources.raw import Archive
 from playstrata.sources.tables import VersionedTable
 from tests.archives import entry, write_archive
@@ -91,3 +92,15 @@ def test_similar_pairs_are_exact_and_nearly_complete(spark, data_dir):
 
 def test_similar_pairs_with_large_scale_plans(spark, odd_dir, as_if_large):
     assert bag(queries.similar_playlists(spark, odd_dir)) == dict.fromkeys(sql_rows(odd_dir, ALL_SIMILAR_PAIRS), 1)
+
+
+def test_sets_in_crowded_buckets_lose_no_pair(spark, crowded_dir, monkeypatch):
+    monkeypatch.setattr(similar_sets, "MAX_BUCKET_SETS", 1)
+    expected = dict.fromkeys(sql_rows(crowded_dir, ALL_SIMILAR_PAIRS), 1)
+    assert bag(queries.similar_playlists(spark, crowded_dir)) == expected
+
+
+def test_many_sets_with_a_common_core_are_not_paired_up(spark):
+    items = "explode(concat(sequence(-6L, -1L), array(2 * id, if(id = 7, 1, 2 * id + 1)))) as item"
+    pairs = similar_sets.similar_pairs(spark.range(50_000).selectExpr("id", items), "id", "item", 0.7, 5)
+    assert bag(pairs) == {(0, 7, 7, 7 / 9): 1}
