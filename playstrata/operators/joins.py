@@ -110,8 +110,8 @@ class RepeatedLookup:
         self._hot = hot_keys(rows if like is None else like, self._on)
         self._key = self._on if self._hot is None else [on, "_salt"]
         dealt = rows if self._hot is None else _dealt(rows, self._on, self._hot)
-        partitioned = dealt.repartition(busy_partitions(rows if like is None else like), *self._key)
-        self._rows = partitioned.sortWithinPartitions(self._key)
+        self._partitions = busy_partitions(rows if like is None else like)
+        self._rows = dealt.repartition(self._partitions, *self._key).sortWithinPartitions(self._key)
 
     def __enter__(self) -> "RepeatedLookup":
         self._rows.persist()
@@ -123,6 +123,9 @@ class RepeatedLookup:
     def join(self, table: DataFrame) -> DataFrame:
         """The rows joined to a table of one row per key."""
         copied = table if self._hot is None else _copied(table, self._rows, self._on, self._hot)
+        if self._partitions < shuffle_partitions(table.sparkSession):
+            # Of two partitioned sides Spark would shuffle the one with fewer partitions: the cached rows.
+            copied = copied.repartition(self._partitions, *self._key)
         return self._rows.join(copied.hint("merge"), self._key).drop("_salt")
 
 

@@ -2,6 +2,7 @@
 
 import abc
 import itertools
+import threading
 from collections.abc import Sequence
 from typing import ClassVar
 
@@ -11,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playstrata.scratch import scratch_scope, temporary_folder
-from playstrata.session import default_settings
+from playstrata.session import temporary_settings
+from playstrata.sizing import busy_partitions
 from playstrata.sources.lake import LIVE, Lake, TableName
 from playstrata.sources.tables import VersionedTable
 from playstrata.streaming.tables import Fold, StreamTable, unchanged
@@ -24,6 +26,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so jobs take turns at changing them.
+_starting = threading.Lock()
+
 
 class StreamJob(abc.ABC):
     """Keeps tables current from a stream. They and its progress lie in the lake under ``live/<name>``.
@@ -54,19 +59,26 @@ class StreamJob(abc.ABC):
     def result(self) -> DataFrame:
         """What the job's stored tables say now."""
 
-    def start(self, inbox: str, interval: str | None = None, max_bytes: int | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, interval: str | None = None, max_bytes: int | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
         """Follow the Parquet files that land in ``inbox``.
 
         The query looks for new files every ``interval``, such as "1 minute". Without one it takes
         what has landed since the last run and ends, which suits a scheduler. With ``max_bytes``, a
         backlog is committed in micro-batches of about that size, so that a failure costs only one.
+        The first start fixes the ``partitions`` of the job's state, by default the session's number.
         """
         limits = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
         stream = self.transform(self.spark.readStream.load(inbox, "parquet", self.schema, **limits))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self._apply_in_scope).trigger(**trigger)
-        with default_settings(self.spark, _STATE_SETTINGS):
-            return writer.start(checkpointLocation=f"{self.folder}/progress")
+        with _starting:
+            settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+            if partitions:
+                settings["spark.sql.shuffle.partitions"] = str(partitions)
+            with temporary_settings(self.spark, settings):
+                return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def replay(self, log: DataFrame, order: str, deliveries: int = 3) -> DataFrame:
         """Backfill from an archived log, and return the result.
@@ -77,7 +89,7 @@ class StreamJob(abc.ABC):
         with temporary_folder(self.spark, "inbox") as inbox:
             for in_slice in _slices(log, order, deliveries):
                 log.where(in_slice).write.mode("append").parquet(inbox)
-                self.start(inbox).awaitTermination()
+                self.start(inbox, partitions=busy_partitions(log)).awaitTermination()
         return self.result()
 
     def _apply_in_scope(self, rows: DataFrame, epoch: int) -> None:

@@ -8,7 +8,7 @@ import pytest
 from playstrata import schemas
 from playstrata.functions.json_objects import explode_field_kinds, with_field_texts
 from playstrata.ingest import drift, lines
-from playstrata.session import default_settings
+from playstrata.session import temporary_settings
 from playstrata.sources.inline import inline_table
 from tests.comparison import bag
 
@@ -118,7 +118,7 @@ def test_lines_of_files_are_numbered_in_order_across_splits(spark, tmp_path):
     texts = {"a.json": [f"first {number}" for number in range(300)], "b.json": ["", "last"]}
     for name, content in texts.items():
         (tmp_path / name).write_text("\n".join(content))
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         found = sorted(lines.read_files(spark, str(tmp_path)).collect())
     in_order = [(name, text) for name, content in texts.items() for text in content]
     assert found == [(number, *line) for number, line in enumerate(in_order, 1)]

@@ -65,6 +65,17 @@ def test_a_backlog_is_cut_into_micro_batches_on_request(odd_dir, lake, tmp_path)
     assert_matches_sql(job.result(), odd_dir, sql.NEWEST_PLAYLISTS)
 
 
+def test_a_stream_sizes_its_state_without_changing_the_session(spark, odd_dir, lake, tmp_path):
+    inbox, settings = str(tmp_path / "inbox"), spark.conf.getAll
+    Archive(spark, odd_dir).track_updates().write.parquet(inbox)
+    query = activity.ArtistActivity(lake).start(inbox, partitions=2)
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_edit_joins_two_sessions_and_a_pause_of_thirty_minutes_ends_none(spark, tmp_path):
     minutes = [0, 60, 91, 200, 200, 30]
     edits = [edit(at, minute, 1, at % 2, "song") for at, minute in enumerate(minutes)]
