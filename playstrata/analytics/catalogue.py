@@ -9,7 +9,7 @@ from playstrata.functions.values import all_present
 from playstrata.layers import silver
 from playstrata.operators.components import connected_components
 from playstrata.operators.joins import lookup
-from playstrata.operators.merge import AlignedBatches, number_batches
+from playstrata.operators.merge import AlignedBatches, number_batches, without_repeats
 from playstrata.operators.ranking import top_overall, top_per_group, with_count_rank
 from playstrata.scratch import materialize
 
@@ -28,7 +28,7 @@ def artist_presence(track_batches: Sequence[DataFrame]) -> DataFrame:
             F.sum("duration").alias("total_duration"),
         )
     )
-    spellings = number_batches(track_batches).select("artist_uri", "batch", "artist_name").distinct()
+    spellings = without_repeats(number_batches(track_batches).select("artist_uri", "batch", "artist_name"))
     names = spellings.groupBy("artist_uri").agg(_newest("artist_name").alias("artist_name"))
     return names.join(figures, "artist_uri")
 
@@ -43,7 +43,7 @@ def song_chart(track_batches: Sequence[DataFrame], limit: int) -> DataFrame:
     )
     chart = top_overall(figures, [F.desc("n_playlists"), "track_uri"], limit)
     spellings = number_batches(track_batches).select("track_uri", "batch", "track_name")
-    charted = spellings.join(F.broadcast(chart), "track_uri").distinct()
+    charted = without_repeats(spellings.join(F.broadcast(chart), "track_uri"))
     named = charted.groupBy(*chart.columns).agg(_newest("track_name").alias("song_name"))
     return named.select("rank", "track_uri", "song_name", "n_playlists", "n_entries")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playstrata import schemas
 from playstrata.functions.values import all_present, to_flag
-from playstrata.operators.merge import patch_rows, replace_rows
+from playstrata.operators.merge import patch_rows, replace_rows, without_repeats
 from playstrata.sources import lake
 
 PLAYLIST_KEY = ["playlist_id"]
@@ -29,12 +29,12 @@ def songs(tracks: DataFrame) -> DataFrame:
 
 def albums(tracks: DataFrame) -> DataFrame:
     """Each album once per song, artist and spelling."""
-    return tracks.select("album_uri", "album_name", "track_uri", "artist_uri").distinct()
+    return without_repeats(tracks.select("album_uri", "album_name", "track_uri", "artist_uri"))
 
 
 def artists(tracks: DataFrame) -> DataFrame:
     """Each artist once per spelling."""
-    return tracks.select("artist_uri", "artist_name").distinct()
+    return without_repeats(tracks.select("artist_uri", "artist_name"))
 
 
 def playlists_as_delivered(raw_playlists: DataFrame) -> DataFrame:
@@ -90,8 +90,7 @@ def _duration() -> Column:
 
 
 def _replace_songs(batches: Sequence[DataFrame], key: Sequence[str], provenance: bool = False) -> DataFrame:
-    """Most song rows are repeats, which are cheaper to drop by hashing than to sort for their maximum."""
-    return replace_rows([batch.distinct() for batch in batches], key, provenance)
+    return replace_rows([without_repeats(batch) for batch in batches], key, provenance)
 
 
 def _replace_playlists(batches: Sequence[DataFrame], key: Sequence[str], provenance: bool = False) -> DataFrame:

@@ -28,6 +28,14 @@ def number_batches(batches: Iterable[DataFrame], column: str = "batch") -> DataF
     return union_by_name(batch.withColumn(column, F.lit(number)) for number, batch in enumerate(batches, 1))
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """The distinct rows, found by hashing, ahead of a maximum of text that Spark would take by sorting.
+
+    The optimizer drops a plain ``distinct()`` before a maximum, and would then sort every repeat.
+    """
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 0).drop("_copies")
+
+
 def value_columns(rows: DataFrame, key: Sequence[str]) -> list[str]:
     """The columns outside the key, in table order."""
     return [name for name in rows.columns if name not in key]

@@ -35,7 +35,7 @@ def patch_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patch_gold_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert v2, relist only the playlists that it edits or renames something in, and return the whole listing."""
+    """Upsert v2, relist only the playlists it edits and the entries it renames, and return the whole listing."""
     return _patched_lake(Archive(spark, data_dir)).read(LISTING)
 
 

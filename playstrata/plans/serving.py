@@ -10,11 +10,11 @@ from playstrata.layers.updates import keyed_rows
 from playstrata.operators.joins import split_by_keys
 from playstrata.operators.merge import union_by_name
 from playstrata.scratch import materialize
-from playstrata.sources.lake import ALBUMS, ARTISTS, ENTRIES, LISTING, PLAYLISTS, SONGS, SUMMARY, Lake, TableName
+from playstrata.sources.lake import ENTRIES, LISTING, PLAYLISTS, SUMMARY, Lake, TableName
 from playstrata.sources.tables import Version, VersionedTable, lineage
 
 # The silver tables that each gold table is computed from, in the order its function takes them.
-GOLD_SOURCES = {SUMMARY: (ENTRIES, PLAYLISTS), LISTING: (ENTRIES, SONGS, ALBUMS, ARTISTS)}
+GOLD_SOURCES = {SUMMARY: (ENTRIES, PLAYLISTS), LISTING: (ENTRIES, *gold.NAME_COLUMNS)}
 
 
 def build_gold(lake: Lake) -> None:
@@ -35,8 +35,9 @@ def build_listing(lake: Lake) -> DataFrame:
 def patch_gold(lake: Lake, batch: str, tracks: DataFrame) -> None:
     """Give gold the rows of a rebuild after silver absorbed ``batch``, whose raw entries are ``tracks``.
 
-    Only playlists that the batch edits, describes anew or renames something in are recomputed. The
-    other rows are copied without a shuffle. Gold that is not exactly this one upsert behind is rebuilt.
+    Only the playlists that the batch edits or describes anew are recomputed, and the entries whose
+    song, album or artist it renames. The other rows are copied without a shuffle. Gold that is not
+    exactly this one upsert behind is rebuilt.
     """
     before = _silver_before(lake, batch)
     if before is None:
@@ -45,37 +46,45 @@ def patch_gold(lake: Lake, batch: str, tracks: DataFrame) -> None:
     edited = silver.entries(tracks).select("playlist_id")
 
     def summary(entries: DataFrame, playlists: DataFrame) -> DataFrame:
-        redescribed = playlists.subtract(before[PLAYLISTS])
-        patch = _Patch(lake.read(SUMMARY), edited, redescribed)
-        return patch.applied(gold.playlist_summary(patch.inputs(entries), patch.inputs(playlists)))
+        redescribed = playlists.subtract(before[PLAYLISTS]).select("playlist_id")
+        patch = _Patch(edited.union(redescribed).distinct())
+        recomputed = gold.playlist_summary(patch.affected(entries), patch.affected(playlists))
+        return recomputed.unionByName(patch.unaffected(lake.read(SUMMARY)))
 
     def listing(entries: DataFrame, *name_tables: DataFrame) -> DataFrame:
-        renamed = [
+        renamed = union_by_name(
             split_by_keys(entries, gold.name_changes(before[table], rows, key, name), [key])[0]
             for rows, (table, (key, name)) in zip(name_tables, gold.NAME_COLUMNS.items())
-        ]
-        patch = _Patch(lake.read(LISTING), edited, *renamed)
-        return patch.applied(gold.track_listing(patch.inputs(entries), *name_tables))
+        )
+        patch = _Patch(edited.distinct(), renamed.select(*silver.ENTRY_KEY))
+        recomputed = gold.track_listing(patch.affected(entries), *name_tables)
+        return recomputed.unionByName(patch.unaffected(lake.read(LISTING)))
 
     patches = {SUMMARY: summary, LISTING: listing}
     run_together(lake.spark, *(partial(lake.derive, table, GOLD_SOURCES[table], patches[table]) for table in patches))
 
 
 class _Patch:
-    """Replaces the stored rows of the playlists that occur in any ``affected`` frame.
+    """Splits silver and gold rows alike by whether they match any of some frames of key columns.
 
-    A few other playlists may pass the key filter too. They are simply recomputed to what they were.
+    A few other keys may pass the filters too. Their rows are simply recomputed to what they were.
     """
 
-    def __init__(self, stored: DataFrame, *affected: DataFrame):
-        self._stored = stored
-        self._playlists = materialize(union_by_name(rows.select("playlist_id") for rows in affected).distinct())
+    def __init__(self, *keys: DataFrame):
+        self._keys = [materialize(frame) for frame in keys]
 
-    def inputs(self, rows: DataFrame) -> DataFrame:
-        return split_by_keys(rows, self._playlists, silver.PLAYLIST_KEY)[0]
+    def affected(self, rows: DataFrame) -> DataFrame:
+        return materialize(self._split(rows)[0])
 
-    def applied(self, recomputed: DataFrame) -> DataFrame:
-        return recomputed.unionByName(split_by_keys(self._stored, self._playlists, silver.PLAYLIST_KEY)[1])
+    def unaffected(self, rows: DataFrame) -> DataFrame:
+        return self._split(rows)[1]
+
+    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        matches = []
+        for keys in self._keys:
+            matched, rows = split_by_keys(rows, keys, keys.columns)
+            matches.append(matched)
+        return union_by_name(matches), rows
 
 
 def _silver_before(lake: Lake, batch: str) -> dict[TableName, DataFrame] | None:

@@ -6,7 +6,7 @@ from playstrata.scratch import materialize
 from playstrata.session import shuffle_partitions
 
 MIN_PARTITION_BYTES = 1024 * 1024
-MIN_SPREAD_BYTES = 1024 * 1024
+MIN_SPREAD_BYTES = 256 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playstrata.layers import changes, silver
+from playstrata.layers import changes, gold, silver
 from playstrata.layers.corrections import Correction, change_table, correct_from_table, correct_one
 from playstrata.operators import merge
 from playstrata.sources.inline import inline_table
@@ -51,6 +51,12 @@ def test_merging_a_batch_again_changes_nothing(spark, odd_dir, table):
     assert bag(table.merge([once, incoming], table.key)) == bag(once)
 
 
+def test_repeated_names_are_dropped_by_hashing_before_any_sort(spark, odd_dir, capsys):
+    gold.names(Archive(spark, odd_dir).tracks("v1"), "track_uri", "track_name").explain()
+    last_step_first = capsys.readouterr().out
+    assert last_step_first.rindex("Sort") < last_step_first.index("HashAggregate")
+
+
 def test_union_keeps_columns_that_either_side_lacks(spark):
     stored = inline_table(spark, [("old", 1), ("old", 1)], "name string, id int")
     incoming = inline_table(spark, [(1, "new")], "id int, title string")
