@@ -72,7 +72,7 @@ def keyed_rows(version: Version) -> int:
 
 def carried_metrics(version: Version) -> dict:
     """The metrics of a commit that has the same keys as ``version`` and applies no batch."""
-    return {"rows_after": keyed_rows(version)}
+    return {"rows_after": keyed_rows(version)} if keyed_rows(version) else {}
 
 
 def is_small_batch(batch_rows: int, version: Version) -> bool:

@@ -1,5 +1,7 @@
 """Take a bad batch back. Earlier versions are committed again, so no data is read or written."""
 
+import itertools
+
 from playstrata.layers import silver
 from playstrata.layers.updates import carried_metrics
 from playstrata.plans.serving import GOLD_SOURCES, build_gold
@@ -8,16 +10,20 @@ from playstrata.sources.tables import Version, VersionedTable, lineage
 
 
 def roll_back(lake: Lake, batch: str) -> None:
-    """Return silver and gold to their state just before ``batch``, undoing whatever came after it too.
+    """Return each table to its state just before ``batch``, undoing the batches and corrections on top of it too.
 
-    The batch can then be sent again under the same name. Nothing changes unless every silver table
-    can be restored, and after a failure it is safe to run again. Gold is rebuilt only if no stored
+    They can then be sent again under the same names. Nothing changes unless every silver table can
+    be restored, and after a failure it is safe to run again. Gold is rebuilt only if no stored
     version of it fits the restored silver.
     """
     tables = [lake.versioned(table.name) for table in silver.TABLES]
     if not any(batch in version.batches for table in tables for version in table.history()):
         raise ValueError(f"{lake.root} has never had a batch {batch}")
-    targets = [(table, _version_before(table, batch)) for table in tables if batch in table.latest().batches]
+    applied = {table: table.latest().batches for table in tables}
+    undone = {later for batches in applied.values() if batch in batches for later in batches[batches.index(batch) :]}
+    # A batch of one feed is missing from some tables. Those go first, while the others still tell what followed it.
+    tables.sort(key=lambda table: batch in applied[table])
+    targets = [(table, _version_before(table, undone)) for table in tables if undone.intersection(applied[table])]
     for table, version in targets:
         table.restore(version, carried_metrics(version))
     if GOLD not in lake.plain_layers:
@@ -26,12 +32,11 @@ def roll_back(lake: Lake, batch: str) -> None:
     build_gold(lake)
 
 
-def _version_before(table: VersionedTable, batch: str) -> Version:
-    applied = table.latest().batches
-    earlier = applied[: applied.index(batch)]
+def _version_before(table: VersionedTable, undone: set[str]) -> Version:
+    earlier = list(itertools.takewhile(lambda batch: batch not in undone, table.latest().batches))
     version = next((version for version in table.history() if version.batches == earlier), None)
     if version is None or not table.is_intact(version):
-        raise ValueError(f"{table.path} holds no version from before {batch}")
+        raise ValueError(f"{table.path} holds no version from before {sorted(undone)}")
     return version
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from playstrata.layers import gold, silver
 from playstrata.layers.corrections import Correction, change_table
-from playstrata.layers.updates import correct_playlists
+from playstrata.layers.updates import correct_playlists, upsert
 from playstrata.plans import refresh, serving
 from playstrata.plans.rollback import roll_back
 from playstrata.sources.lake import BUILT_TABLES, LISTING, PLAYLISTS, SUMMARY, Lake
@@ -114,6 +114,14 @@ def test_a_roll_back_writes_no_data_survives_a_failure_and_frees_the_batch_name(
     assert_gold_equals_a_rebuild(lake)
 
 
+def test_rolling_back_a_batch_of_one_feed_undoes_later_batches_in_every_table(archive, lake):
+    before = current_segments(lake)
+    upsert(lake, silver.ENTRIES, archive.tracks("v3"), "tracks only")
+    refresh.upsert_batch(archive, lake, "v2")
+    roll_back(lake, "tracks only")
+    assert current_segments(lake) == before
+
+
 @pytest.mark.parametrize(("batch", "message"), [("v9", "never had"), ("v1", "no version from before")])
 def test_a_roll_back_without_an_earlier_state_changes_nothing(lake, batch, message):
     with pytest.raises(ValueError, match=message):
