@@ -1,15 +1,16 @@
 """Intermediate data on shared storage.
 
 Everything here lives under ``spark.checkpoint.dir``, so it outlasts any executor. Each folder has a
-fresh random name, and only those folders are ever removed: when the ``with`` block that they were
-made for ends, or else when the Spark application does.
+fresh random name, and only those folders are ever removed: when they are released, when the ``with``
+block that they were made for ends, or else when the Spark application does.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from playstrata.sources.filesystem import resolve
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -71,9 +73,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but later steps can still prune columns and plan
     their joins from the true size.
     """
-    folder = new_folder(rows.sparkSession, "rows")
-    _scoped_folders.get([]).append(folder)
-    return _store(rows, rows.sparkSession, folder)
+    return _store(rows, rows.sparkSession, _scoped_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free whatever it materialized on the way."""
+    folder = _scoped_folder(spark)
+    with scratch_scope(spark):
+        return _store(build(), spark, folder)
+
+
+def release(*frames: DataFrame) -> None:
+    """Free materialized frames that nothing will read again. Any other frame is left alone."""
+    for frame in frames:
+        if folder := _folder_of.pop(frame, None):
+            _remove(frame.sparkSession, folder)
 
 
 @contextmanager
@@ -96,10 +110,18 @@ def materialize_if_any(rows: DataFrame) -> DataFrame | None:
     return stored if measured["size"] else None
 
 
+def _scoped_folder(spark: SparkSession) -> str:
+    folder = new_folder(spark, "rows")
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
 def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder}/data"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = folder
+    return stored
 
 
 def _remove(spark: SparkSession, own_folder: str) -> None:

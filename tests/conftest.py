@@ -27,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """An archive of about 600 realistic playlists."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
