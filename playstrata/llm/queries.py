@@ -1,6 +1,6 @@
-"""Each corpus operator applied to all of an archive's documents, with one compact result row per document."""
+"""Each corpus operator applied to all of an archive's documents, with the settings meant for production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstrata.llm import stages
@@ -8,15 +8,47 @@ from playstrata.llm.decontamination import flag_contaminated
 from playstrata.llm.hash_index import exact_duplicates
 from playstrata.llm.jaccard import similar_groups
 from playstrata.llm.language_model import score_documents
+from playstrata.llm.license_rules import BASE_RULES, PRIORITIES
+from playstrata.llm.licenses import scan_licenses
 from playstrata.llm.repeats import remove_repeats
+from playstrata.llm.surrogates import replace_entities
 from playstrata.llm.tables import TOXIC_FROM, has_held_out_label, in_fold, read_table
 
+SURROGATE_KEY_SETTING = "spark.playstrata.surrogates.secret"
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold a passage of the benchmark, even with a few words replaced."""
     return flag_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licenses that each document names, and where it names the four commonest in plain words.
+
+    Those four count even where a more exact signature suppresses them. ``score`` rises with the best priority.
+    """
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    scanned = scan_licenses(_documents(spark, data_dir)).withColumns(
+        {
+            "base": F.filter("detections", lambda detection: detection["rule"] < len(BASE_RULES)),
+            "standing": F.filter("detections", lambda detection: ~detection["suppressed"]),
+        }
+    )
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        joined(F.col("base.label")).alias("base_labels"),
+        joined(F.concat("base.label", "standing.label")).alias("labels"),
+        (F.zeroifnull(F.array_max("standing.priority")) / max(PRIORITIES)).alias("score"),
+    )
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each document repeats 50 bytes or more of an earlier one, and digest what is left."""
     return remove_repeats(_documents(spark, data_dir)).select(
@@ -49,6 +81,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", has_held_out_label().alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def anonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every document with surrogates for its personal data.
+
+    The key is the session's ``SURROGATE_KEY_SETTING``. Without one a fixed key is used, which is fit only for trials.
+    """
+    rewritten = replace_entities(_documents(spark, data_dir), spark.conf.get(SURROGATE_KEY_SETTING, "trial"))
+    kinds = F.array_join(F.sort_array(F.array_distinct("kinds")), ",")
+    return rewritten.select("doc_id", "text", F.size("kinds").cast("long").alias("n_replaced"), kinds.alias("kinds"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, for each document, the copy of its text that stays."""
     return exact_duplicates(_documents(spark, data_dir))
