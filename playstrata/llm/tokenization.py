@@ -1,7 +1,8 @@
 """Documents as pieces of token ids."""
 
 import itertools
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -18,11 +19,18 @@ from playstrata.llm.words import slices
 
 VOCABULARY_BYTES = 48 << 20
 WORDS_PER_CALL = 200
-# A digit is always a token of its own, and this one, a superscript, is rare enough to mark where words end.
-_SEPARATOR = "\N{SUPERSCRIPT THREE}"
+
+# Plain words are Latin letters and then perhaps punctuation. Their case and punctuation can often be split off.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = '.,:;!?")'
+# A rare sign whose token marks where one word ends and the next begins.
+_SEPARATOR = "~"
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
+# The token ids of several texts end to end, and the number that each text has.
+_Encoded = tuple[np.ndarray, np.ndarray]
+
 
 def tokenize(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
     """Each document's token ids and then ``end_id``, cut into pieces of ``max_tokens`` only if they are more.
@@ -42,16 +50,19 @@ def _pieces(
     tokenizer = Tokenizer.from_str(definition.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = _encode_by_word if getattr(tokenizer.model, "end_of_word_suffix", None) else _encode_whole
+    if getattr(tokenizer.model, "end_of_word_suffix", None):
+        encode = partial(_encode_by_word, _WordEncoder(tokenizer))
+    else:
+        encode = partial(_encode_whole, tokenizer)
     for batch in slices(batches, VOCABULARY_BYTES):
-        for doc_ids, ids, counts in encode(tokenizer, batch):
+        for part, (ids, counts) in zip(slices([batch]), encode(batch)):
             ended = np.insert(ids, bounds(counts)[1:], end_id).astype("<u4")
             doc, piece = expand(counts // max_tokens + 1)
             lengths = np.minimum(counts[doc] + 1 - piece * max_tokens, max_tokens)
             buffers = [None, pa.py_buffer(bounds(4 * lengths).astype(np.int32)), pa.py_buffer(ended)]
             yield pa.record_batch(
                 {
-                    "doc_id": doc_ids.take(doc),
+                    "doc_id": part["doc_id"].take(doc),
                     "piece": piece.astype(np.int32),
                     "start": piece * max_tokens,
                     "length": lengths,
@@ -60,39 +71,64 @@ def _pieces(
             )
 
 
-def _encode_whole(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Runs of documents, with their ids end to end and the number that each has."""
-    for part in slices([batch]):
-        yield part["doc_id"], *_encode_each(tokenizer, part["text"].to_pylist())
+def _encode_whole(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[_Encoded]:
+    """Encode the ``slices`` of a batch in turn."""
+    return (_encode_each(tokenizer, part["text"].to_pylist()) for part in slices([batch]))
 
 
-def _encode_by_word(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def _encode_by_word(encode_words: Callable[[pa.Array], _Encoded], batch: pa.RecordBatch) -> Iterator[_Encoded]:
     """The same for a tokenizer that marks word ends and drops white space: each different word is encoded once."""
     split = pc.ascii_split_whitespace(batch["text"])
     word_edges, encoded = np.array(split.offsets), split.flatten().dictionary_encode()
     del split
-    calls = range(0, len(encoded.dictionary), WORDS_PER_CALL)
-    parts = [_encode_words(tokenizer, encoded.dictionary.slice(start, WORDS_PER_CALL).to_pylist()) for start in calls]
-    ids, sizes = map(np.concatenate, zip(*parts))
+    ids, sizes = encode_words(encoded.dictionary)
     starts, all_words = bounds(sizes), encoded.indices.to_numpy()
     for part in slices([batch]):
         edges, word_edges = word_edges[: len(part) + 1], word_edges[len(part) :]
         words = all_words[edges[0] : edges[-1]]
         word, place = expand(sizes[words])
-        yield part["doc_id"], ids[starts[words][word] + place], np.diff(np.searchsorted(word, edges - edges[0]))
+        yield ids[starts[words][word] + place], np.diff(np.searchsorted(word, edges - edges[0]))
+
+
+class _WordEncoder:
+    """Encodes many single words, in far fewer calls than one each."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._encode = partial(_encode_each, tokenizer)
+        self._mark, _ = self._encode([_SEPARATOR])
+        probes = [f"{letter}{letter}{mark}" for letter in _LETTERS for mark in ("", _PUNCTUATION, *_PUNCTUATION)]
+        written, simplified = (self._encode([" ".join(some)])[0] for some in (probes, _simplified(probes).to_pylist()))
+        self._may_simplify = np.array_equal(written, simplified)
 
+    def __call__(self, words: pa.Array) -> _Encoded:
+        if not self._may_simplify:
+            return self._in_calls(words)
+        return _joined(_encode_by_word(self._in_calls, pa.record_batch({"text": _simplified(words)})))
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``_encode_each``, but in one call, unless the separator's token turns up inside a word."""
-    mark, _ = _encode_each(tokenizer, [_SEPARATOR])
-    ids, _ = _encode_each(tokenizer, [f" {_SEPARATOR} ".join([*words, ""])])
-    ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
-    if len(ends) != len(words):
-        return _encode_each(tokenizer, words)
-    return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+    def _in_calls(self, words: pa.Array) -> _Encoded:
+        starts = range(0, len(words), WORDS_PER_CALL)
+        return _joined(self._in_one_call(words.slice(start, WORDS_PER_CALL).to_pylist()) for start in starts)
 
+    def _in_one_call(self, words: list[str]) -> _Encoded:
+        """Falls back on a call for each word if the separator's token also turns up inside one."""
+        ids, _ = self._encode([f" {_SEPARATOR} ".join([*words, ""])])
+        ends = np.flatnonzero(ids == self._mark[0]) if len(self._mark) == 1 else []
+        if len(ends) != len(words):
+            return self._encode(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+
+def _simplified(words: pa.Array | list[str]) -> pa.Array:
+    """Plain words in lower case with a space before their punctuation, and other words as they are."""
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_PUNCTUATION}]*$")
+    return pc.if_else(is_plain, pc.replace_substring_regex(pc.utf8_lower(words), f"[{_PUNCTUATION}]+$", r" \0"), words)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> _Encoded:
     """One text per call, which keeps the tokenizer on the task's own core."""
     encoded = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
     return np.fromiter(itertools.chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+
+
+def _joined(parts: Iterable[_Encoded]) -> _Encoded:
+    return tuple(map(np.concatenate, zip(*parts)))

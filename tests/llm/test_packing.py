@@ -74,7 +74,7 @@ def test_a_plan_for_trillions_of_items_stays_small():
 def test_sequences_hold_exactly_the_tokens_of_the_documents(spark, vocabulary):
     rng, path = random.Random(14), os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
     texts = [prose(rng, rng.randrange(120)) for _ in range(50)]
-    texts += ["x\N{SUPERSCRIPT THREE} it's <|endoftext|> é ́a ΟΔΟΣ a b\x1cc", "a " * 127, "a " * 128]
+    texts += ["x~ ÀB?) Ÿ. J\u030c it's <|endoftext|> é ́a ΟΔΟΣ a b\x1cc", "a " * 127, "a " * 128]
     rows = [*enumerate(texts), *ODD_ROWS]
     placed = assign_sequences(tokenize(corpus(spark, rows), path, 128, end_id=1), 128)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in build_sequences(placed).collect()}
