@@ -23,7 +23,7 @@ from playstrata.llm.arrays import bounds, distinct, mix
 from playstrata.llm.corpus import bulk_settings, documents
 from playstrata.llm.parcels import PARCELS, Mail, Topic, deliver, open_each
 from playstrata.llm.words import gram_hashes, plain_words, slices
-from playstrata.scratch import materialize, materialize_measured, scratch_scope
+from playstrata.scratch import materialize, materialize_measured, release, scratch_scope
 
 # The words of each kind of feature, as offsets: single words, bigrams, and bigrams that skip one or two words.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
@@ -42,7 +42,8 @@ class Ftrl:
     """The learning rate ``alpha / (beta + root of squared gradients)``, the penalties, and the bounds of a fit.
 
     At most ``max_examples`` labels are used, chosen by a hash of their id. Of the coordinates that occur in
-    ``min_examples`` toxic texts, the ``max_coordinates`` commonest are admitted.
+    ``min_examples`` toxic texts per shard, the ``max_coordinates`` commonest are admitted. Since shards are
+    averaged, a rarer one would hardly ever get past the L1 threshold.
     """
 
     alpha: float = 2.0
@@ -95,11 +96,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> Tox
         )
         if not total["toxic"]:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.log(total["texts"] + 2))
-        admitted = _admit(examples.where("toxic"), ftrl)
         shard_count = total["size"] // SHARD_BYTES + 1
+        admitted = _admit(examples.where("toxic"), ftrl.min_examples * shard_count, ftrl.max_coordinates)
         dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), shard_count)).groupBy("shard")
         shared = spark.sparkContext.broadcast(admitted)
         shards = materialize(dealt.applyInArrow(lambda shard: _encode(shared.value, shard), PARCELS))
+        release(examples)
 
         state = np.zeros((len(admitted) + 1, 2))
         for _ in range(ftrl.epochs):
@@ -118,7 +120,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return documents(docs).join(F.broadcast(sample), "doc_id")
 
 
-def _admit(toxic: DataFrame, ftrl: Ftrl) -> np.ndarray:
+def _admit(toxic: DataFrame, min_texts: int, limit: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, COUNTING_BYTES):
             doc, coordinate = _features(batch["text"])
@@ -127,8 +129,8 @@ def _admit(toxic: DataFrame, ftrl: Ftrl) -> np.ndarray:
 
     counted = toxic.mapInArrow(count, "coordinate long, texts long")
     totals = counted.repartition("coordinate").groupBy("coordinate").agg(F.sum("texts").alias("texts"))
-    commonest = totals.where(F.col("texts") >= ftrl.min_examples).orderBy(F.desc("texts"), "coordinate")
-    return np.sort(commonest.limit(ftrl.max_coordinates).toArrow()["coordinate"].to_numpy())
+    commonest = totals.where(F.col("texts") >= min_texts).orderBy(F.desc("texts"), "coordinate")
+    return np.sort(commonest.limit(limit).toArrow()["coordinate"].to_numpy())
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
