@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playstrata.llm.corpus import documents, stepwise
 from playstrata.llm.entities import SECRET_PREFIX, entity_pattern, kind_of, value_of, written_like
 from playstrata.llm.names import LATIN, SCRIPTS, Script
-from playstrata.operators.joins import lookup
+from playstrata.operators.joins import lookup, split_by_keys
 from playstrata.scratch import materialize, materialize_measured
 
 # After every so many collisions a surrogate grows, so that even a format whose values are all taken ends the search.
@@ -29,14 +29,16 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
     Names keep their script and gender, numbers their punctuation and the validity of their check digits,
     and addresses and secrets the class of each character. Given names are permuted among the known ones, so
-    they alone can turn into a value that the corpus has too. A text without mentions is unchanged. ``key``
+    they alone can turn into a value that the corpus has too. A text without mentions is unchanged, and as a rule never shuffled. ``key``
     is a literal of the query plan, so keep plans and event logs as private as the input. Odd rows are treated
     as ``playstrata.llm.corpus`` describes.
     """
     if not key:
         raise ValueError("Surrogates need a secret key.")
     docs = documents(docs)
-    joined = docs.join(_replacements(docs, key), "doc_id", "left")
+    replacements = _replacements(docs, key)
+    suspect, clean = split_by_keys(docs, replacements, ["doc_id"])
+    joined = suspect.join(replacements, "doc_id", "left").unionByName(clean, allowMissingColumns=True)
     pieces = F.zip_with(F.split("text", F.col("pattern")), "written", lambda gap, new: F.concat_ws("", gap, new))
     rewritten = F.coalesce(F.array_join(pieces, ""), "text")
     return joined.select("doc_id", rewritten.alias("text"), F.coalesce("kinds", F.array()).alias("kinds"))
