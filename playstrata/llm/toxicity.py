@@ -76,7 +76,7 @@ class ToxicityModel:
         A text without words gets that of the bias alone. Odd rows are treated as ``playstrata.llm.corpus``
         describes.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        model = docs.sparkSession.sparkContext.broadcast((self.coordinates, self.weights, self.bias))
         return documents(docs).mapInArrow(partial(_score, model), "doc_id long, score double")
 
 
@@ -196,10 +196,11 @@ def _average(shard_count: int, outcomes: Mail) -> pa.Table:
 
 
 def _score(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = _Known(model.value.coordinates)
+    coordinates, weights, bias = model.value
+    known = _Known(coordinates)
     for batch in slices(batches):
         doc, index = known.find(batch["text"])
-        logits = np.bincount(doc, model.value.weights[index], len(batch)) + model.value.bias
+        logits = np.bincount(doc, weights[index], len(batch)) + bias
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": _logistic(logits)})
 
 

@@ -1,15 +1,12 @@
-import inspect
 import random
 
 import pytest
 
 import corpus_pipeline
-from playstrata.llm import queries
+from playstrata.llm.__main__ import QUERIES
 from playstrata.sources.inline import inline_table
 from tests.llm.corpora import ODD_ROWS, corpus, edited, prose, texts_of
 
-QUERIES = [one for name, one in inspect.getmembers(queries) if inspect.getmodule(one) is queries and name[0] != "_"]
-
 
 def archive(spark, folder, rows=(), labels=(), items=()):
     corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
@@ -28,7 +25,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_other_rows_whole(spark, tm
     page, item = prose(rng, 300), prose(rng, 20)
     # "grelk" is a made-up insult.
     rows = [(doc_id, prose(rng, 20) + " grelk" * (doc_id % 3 == 0)) for doc_id in range(300)]
-    rows += [(400, page.replace("w", "W")), (401, page), (402, edited(rng, page, 2)), (403, f"so {item} there"), *ODD_ROWS]
+    rows += [(400, page.replace("w", "W")), (401, page), (402, edited(rng, page, 2))]
+    rows += [(403, f"so {item} there"), *ODD_ROWS]
     data_dir = archive(spark, tmp_path, rows, [(doc_id, int(doc_id % 3 == 0)) for doc_id in range(250)], [(1, item)])
     docs, remaining = spark.read.parquet(f"{data_dir}/documents.parquet"), texts_of(rows)
     originals = set(docs.collect())
@@ -40,10 +38,11 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_other_rows_whole(spark, tm
         assert kept.columns == docs.columns and set(kept.collect()) <= originals
         assert sorted((row.doc_id, row.text or "") for row in kept.collect()) == sorted(remaining.items())
         docs = kept
-    assert {piece.doc_id for piece in corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).collect()} == remaining.keys()
+    _, pack = corpus_pipeline.STAGES[-1]
+    assert {piece.doc_id for piece in pack(spark, docs, data_dir).collect()} == remaining.keys()
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_no_documents_give_no_rows(spark, empty_archive, query):
     result = query(spark, empty_archive)
     assert result.columns[0] == "doc_id" and result.collect() == []

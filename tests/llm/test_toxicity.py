@@ -1,5 +1,9 @@
 import math
+import os
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -55,3 +59,11 @@ def test_the_query_ranks_held_out_sample_documents_well(spark, sample_dir):
     toxic, score, predicted = np.array(judged).T
     assert np.mean(score[toxic == 1][:, None] > score[toxic == 0]) > 0.85
     assert np.mean(predicted == toxic) > np.mean(toxic == 0)
+
+
+def test_the_command_line_works_although_executors_cannot_import_the_library(sample_dir, sample_texts, tmp_path):
+    root = str(Path(toxicity.__file__).parents[2])
+    program = f"import sys; sys.path.append({root!r}); from playstrata.llm.__main__ import main; main()"
+    command = [sys.executable, "-c", program, "toxicity_scores", "--archive", sample_dir, "--output", "scores"]
+    subprocess.run(command, cwd=tmp_path, env={**os.environ, "PYTHONPATH": ""}, check=True, timeout=600)
+    assert pq.read_table(tmp_path / "scores").num_rows == len(sample_texts)
