@@ -11,6 +11,11 @@ SECRET_PREFIX = "AKIA|AIza|gh[opsu]_|xox[abp]-|[sp]k[-_](?:live_|test_)?"
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_FIELD = r"""(?i:token|secret|password|passwd|api_key|apikey)["']? ?[=:] ?["']?"""
+_SECRETS = (
+    r"(?=[a-fA-F]{0,31}+\d)[\da-fA-F]{32,256}+",
+    rf"(?:{SECRET_PREFIX})[\w-]{{16,256}}+",
+    rf"(?=[\w+/-]{{12}})(?<={_SECRET_FIELD})[\w+/-]{{12,256}}+",
+)
 _CAPITALISED = r"\p{Lu}(?:\p{Ll}{0,2}+'?\p{Lu})?\p{Ll}{1,30}+"
 
 # In the order in which they are tried. Each matches the value alone, and no repetition is unbounded.
@@ -21,7 +26,7 @@ _PATTERNS = {
     "ssn": r"\d{3}-\d\d-\d{4}",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
-    "secret": rf"[\da-f]{{32,256}}+|(?:{SECRET_PREFIX})[\w-]{{16,256}}+|(?=[\w+/-]{{12}})(?<={_SECRET_FIELD})[\w+/-]{{12,256}}+",
+    "secret": "|".join(_SECRETS),
 }
 _FULL_NAME = (
     rf"(?=\p{{Lu}}){_START}(?:(?:{'|'.join(HONORIFICS)})\.?|{'|'.join(GIVEN_NAMES)})"
@@ -37,7 +42,8 @@ def entity_pattern(text: Column) -> Column:
     """
     full_names = F.array_join(F.array_distinct(F.regexp_extract_all(text, F.lit(_FULL_NAME), 0)), " ")
     names = F.array_except(F.regexp_extract_all(full_names, F.lit(_CAPITALISED), 0), F.lit(HONORIFICS))
-    return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit("|".join(_PATTERNS.values())), names), F.lit(f"){_END}"))
+    alternatives = F.concat_ws("|", F.lit("|".join(_PATTERNS.values())), names)
+    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
 
 
 def kind_of(mention: Column) -> Column:
@@ -65,7 +71,8 @@ def written_like(mention: Column, kind: Column, value: Column, surrogate: Column
         return F.when(is_replaced, F.substr(surrogate, F.length(value) - rest + 1, F.lit(1))).otherwise(own)
 
     poured = F.array_join(F.transform(F.sequence(F.lit(1), F.length(mention)), character), "")
-    number = F.when(kind.isin("phone", "iban", "ssn", "card"), F.concat(poured, F.substr(surrogate, F.length(value) + 1)))
+    surplus = F.substr(surrogate, F.length(value) + 1)
+    number = F.when(kind.isin("phone", "iban", "ssn", "card"), F.concat(poured, surplus))
     return number.when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate)).otherwise(surrogate)
 
 

@@ -29,9 +29,9 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
     Names keep their script and gender, numbers their punctuation and the validity of their check digits,
     and addresses and secrets the class of each character. Given names are permuted among the known ones, so
-    they alone can turn into a value that the corpus has too. A text without mentions is unchanged, and as a rule never shuffled. ``key``
-    is a literal of the query plan, so keep plans and event logs as private as the input. Odd rows are treated
-    as ``playstrata.llm.corpus`` describes.
+    they alone can turn into a value that the corpus has too. A text without mentions is unchanged, and as a
+    rule never shuffled. ``key`` is a literal of the query plan, so keep plans and event logs as private as
+    the input. Odd rows are treated as ``playstrata.llm.corpus`` describes.
     """
     if not key:
         raise ValueError("Surrogates need a secret key.")
@@ -46,9 +46,10 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
 @stepwise
 def _replacements(docs: DataFrame, key: str) -> DataFrame:
-    """For each document with mentions: the ``pattern`` that finds them, their ``kinds`` and what is ``written`` there."""
+    """Per document with mentions: the ``pattern`` that finds them, their ``kinds`` and what is ``written``."""
     searched = docs.withColumn("pattern", entity_pattern(F.col("text")))
-    found = searched.select("*", F.posexplode(F.regexp_extract_all("text", F.col("pattern"), 0)).alias("number", "mention"))
+    matches = F.regexp_extract_all("text", F.col("pattern"), 0)
+    found = searched.select("*", F.posexplode(matches).alias("number", "mention"))
     pattern_once = F.when(F.col("number") == 0, F.col("pattern")).alias("pattern")
     typed = found.select("doc_id", "number", "mention", pattern_once, kind_of(F.col("mention")).alias("kind"))
     mentions = materialize(typed.withColumn("value", value_of(F.col("mention"), F.col("kind"))))
@@ -67,7 +68,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     for draw in itertools.count():
         inner = F.sha2(F.concat_ws("\0", F.lit(key), "kind", "value", F.lit(str(draw))), 256)
         seeded = pending.withColumn("seed", F.sha2(F.concat(F.lit(key), inner), 256))
-        proposed = materialize(seeded.select("kind", "value", _proposal(key, draw // DRAWS_PER_LENGTH).alias("surrogate")))
+        proposed = materialize(seeded.withColumn("surrogate", _proposal(key, draw // DRAWS_PER_LENGTH)).drop("seed"))
         claims = proposed.unionByName(reduce(DataFrame.union, taken), allowMissingColumns=True)
         winner = F.when(F.count("value") == F.count("*"), F.min("value")).alias("winner")
         judged = proposed.join(claims.groupBy("kind", "surrogate").agg(winner), ["kind", "surrogate"])

@@ -45,7 +45,8 @@ def test_each_kind_keeps_its_format_and_other_text_stays(spark):
 
 def test_names_keep_gender_script_and_coreference(spark):
     texts = ["Maria Quillfeather met John Quillfeather . Ms. Quillfeather , or Maria", "Ольга Зубрилова и Иван Хвостов"]
-    latin, cyrillic, greek, plain = rewritten(spark, [*texts, "Ελένη Ψαροπούλου", "The Rose Garden, version 1.2.3"])
+    harmless = f"The Rose Garden, version 1.2.3, {'a' * 40}"
+    latin, cyrillic, greek, plain = rewritten(spark, [*texts, "Ελένη Ψαροπούλου", harmless])
     maria, surname, _, john, *rest = latin.split()
     assert maria in set(LATIN.female) - {"Maria"} and john in set(LATIN.male) - {"John"}
     assert rest == [surname, ".", "Ms.", surname, ",", "or", maria] and surname != "Quillfeather"
@@ -53,7 +54,7 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert re.fullmatch(f"({female}) [А-Я][а-я]+ова и ({male}) [А-Я][а-я]+ов", cyrillic)
     assert re.fullmatch(f"({'|'.join(GREEK.female)}) [Α-Ω][α-ω]+οπούλου", greek)
     assert not set(texts[1].split()) & set(cyrillic.split()) - {"и"}
-    assert plain == "The Rose Garden, version 1.2.3"
+    assert plain == harmless
 
 
 def test_one_entity_gets_one_surrogate_in_every_format_and_document(spark, as_if_large):
