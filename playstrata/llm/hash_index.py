@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from playstrata.llm.arrays import as_lists, bounds
 from playstrata.llm.corpus import bulk_settings, documents
 from playstrata.llm.words import slices
-from playstrata.scratch import materialize, materialize_measured, materialize_result, temporary_folder
+from playstrata.scratch import materialize_measured, materialize_result, temporary_folder
 from playstrata.sources.filesystem import names_descending, publish_text, read_text
 from playstrata.sources.inline import inline_table
 

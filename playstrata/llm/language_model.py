@@ -127,10 +127,10 @@ def score_documents(docs: DataFrame, learn_from: Column | None = None, model: Pi
     """
     learned = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     blocks, text_bytes = store_blocks(documents(docs, learned.alias("learned")), _encode)
-    counted = open_each(partial(_count_cells, bucket_count(text_bytes / BYTES_PER_CELL)), blocks)
-    cell_totals = materialize(deliver(_total_cells, counted))
+    cell_buckets = bucket_count(docs.sparkSession, text_bytes / BYTES_PER_CELL)
+    cell_totals = materialize(deliver(_total_cells, open_each(partial(_count_cells, cell_buckets), blocks)))
 
-    buckets = bucket_count(text_bytes / BYTES_PER_BLOCK_WORD)
+    buckets = bucket_count(docs.sparkSession, text_bytes / BYTES_PER_BLOCK_WORD)
     opened = materialize(deliver(partial(_open_restaurants, model, buckets), blocks, cell_totals))
     words = deliver(_total_words, _WORD_COUNTS.of(opened), schema=f"{PARCELS}, types long, tokens long")
     vocabulary, size = materialize_measured(words, types=_total("types"), tokens=_total("tokens"))

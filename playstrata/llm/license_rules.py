@@ -121,9 +121,15 @@ _WORDINGS = {
         "<opensource> org licenses? mit",
         f"<spdx> {_LICENSE} identifier mit",
     ],
-    "gpl": ["<gnu> org (?:licenses|copyleft) gpl", "is a free <copyleft> license for software and other kinds of works"],
+    "gpl": [
+        "<gnu> org (?:licenses|copyleft) gpl",
+        "is a free <copyleft> license for software and other kinds of works",
+    ],
     "lgpl": ["<gnu> org (?:licenses|copyleft) (?:lgpl|lesser)"],
-    "agpl": ["<gnu> org licenses agpl", "ensure <cooperation> with the community in the case of network server software"],
+    "agpl": [
+        "<gnu> org licenses agpl",
+        "ensure <cooperation> with the community in the case of network server software",
+    ],
     "gfdl": ["<gnu> org (?:licenses|copyleft) fdl", "with no <invariant> sections (?:with )?no front cover texts"],
     "apache": ["licensed to the <apache> software foundation", "the <asf> licenses this file to you"],
     "mpl": ["if a copy of the <mpl> was not distributed with this file", "<mozilla> org mpl"],
@@ -133,12 +139,24 @@ _WORDINGS = {
         "<redistributions> in binary form must reproduce the above copyright notice",
     ],
     "isc": ["distribute this software for any purpose with or without fee is <hereby> granted provided"],
-    "zlib": ["the origin of this software must not be <misrepresented>", "altered source versions must be <plainly> marked"],
-    "boost": ["<boost> org license 1 0", "any person or organization <obtaining> a copy of the software and accompanying"],
+    "zlib": [
+        "the origin of this software must not be <misrepresented>",
+        "altered source versions must be <plainly> marked",
+    ],
+    "boost": [
+        "<boost> org license 1 0",
+        "any person or organization <obtaining> a copy of the software and accompanying",
+    ],
     "unlicense": ["free and <unencumbered> software released into the public domain", "<unlicense> org"],
     "cc-by": ["<creativecommons> org licenses by"],
-    "cc0": ["<creativecommons> org publicdomain zero", "has <waived> all copyright and related or neighbou?ring rights"],
-    "public-domain": ["<creativecommons> org publicdomain mark", "the author <disclaims> copyright to this source code"],
+    "cc0": [
+        "<creativecommons> org publicdomain zero",
+        "has <waived> all copyright and related or neighbou?ring rights",
+    ],
+    "public-domain": [
+        "<creativecommons> org publicdomain mark",
+        "the author <disclaims> copyright to this source code",
+    ],
     "odbl": ["<opendatacommons> org licenses odbl"],
     "odc-by": ["<opendatacommons> org licenses by"],
     "ofl": ["scripts <sil> org ofl", "with reserved <font> names?"],

@@ -7,6 +7,9 @@ order of the questions, and so needs no keys.
 
 Documents are stored once in *blocks* of a few megabytes. A block sends each of its keys once, so even
 a key that every document holds weighs on its bucket with only one record per block.
+
+Blocks and buckets are sized for the memory that ``TASK_MEMORY_SETTING`` gives a Python worker. Parcels
+shrink as the corpus grows, and grow with the square of that setting, so raise it beyond a terabyte.
 """
 
 import io
@@ -18,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstrata.llm.arrays import bounds, records, runs
@@ -26,6 +29,8 @@ from playstrata.llm.words import slices
 from playstrata.scratch import materialize, materialize_measured
 
 PARCELS = "topic string, address long, sender long, payload binary"
+TASK_MEMORY_SETTING = "spark.playstrata.corpus.taskMegabytes"
+DEFAULT_TASK_MEGABYTES = 350
 BLOCK_BYTES = 12 << 20
 BUCKET_RECORDS = 1_500_000
 MAX_COUNT = np.iinfo(np.uint16).max
@@ -121,9 +126,9 @@ def with_figures(parcels: pa.Table, **figures: int) -> pa.Table:
     return parcels
 
 
-def bucket_count(expected_records: float, capacity: int | None = None) -> int:
-    """How many buckets keep each within ``capacity`` records, or else within ``BUCKET_RECORDS``."""
-    return int(expected_records // (capacity or BUCKET_RECORDS)) + 1
+def bucket_count(spark: SparkSession, expected_records: float, capacity: int | None = None) -> int:
+    """How many buckets are needed, if the default memory holds ``capacity`` records, or else ``BUCKET_RECORDS``."""
+    return int(expected_records // _for_session(spark, capacity or BUCKET_RECORDS)) + 1
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -136,7 +141,7 @@ def store_blocks(docs: DataFrame, encode: Callable[[pa.RecordBatch], Sequence[np
 
     A block holds its rising ``doc_id`` values and then the arrays of ``encode``. Its address is its first id.
     """
-    block_bytes = BLOCK_BYTES
+    block_bytes = _for_session(docs.sparkSession, BLOCK_BYTES)
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, block_bytes):
@@ -159,7 +164,7 @@ def count_everywhere(
     travel to its bucket, so a total is the same for all who ask and never too low, but in rare cases too
     high. It stops at ``MAX_COUNT``.
     """
-    buckets = bucket_count(expected_keys)
+    buckets = bucket_count(blocks.sparkSession, expected_keys)
 
     def ask(block: Mail) -> pa.Table:
         keys, counts = count_block(block)
@@ -172,3 +177,8 @@ def count_everywhere(
         return bucket.reply(_BLOCK_COUNTS, COUNTS, np.minimum(np.bincount(slot, asked["count"]), MAX_COUNT)[slot])
 
     return materialize(deliver(answer, open_each(ask, blocks)))
+
+
+def _for_session(spark: SparkSession, default_size: int) -> int:
+    megabytes = int(spark.conf.get(TASK_MEMORY_SETTING, str(DEFAULT_TASK_MEGABYTES)))
+    return max(default_size * megabytes // DEFAULT_TASK_MEGABYTES, 1)

@@ -80,9 +80,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     triggers = 2 * text_bytes / (shape.trigger - shape.rolling + 1)
     counts = count_everywhere(blocks, lambda block: _Parse(block, shape).documents_per_trigger(), triggers)
 
-    shared = partial(
-        _SharedContexts, shape=shape, buckets=bucket_count(triggers, BUCKET_CONTEXTS), hot=HOT_TRIGGER_DOCUMENTS
-    )
+    buckets = bucket_count(docs.sparkSession, triggers, BUCKET_CONTEXTS)
+    shared = partial(_SharedContexts, shape=shape, buckets=buckets, hot=HOT_TRIGGER_DOCUMENTS)
     contexts = deliver(lambda block: shared(block).ask(), blocks, counts)
     reaches = materialize(deliver(partial(_sort_bucket, shape), contexts))
     return deliver(lambda block: shared(block).cut(block.read(_REACH)), blocks, counts, reaches, schema=_RESULT)

@@ -83,12 +83,14 @@ def _latest_before(records: DataFrame) -> DataFrame:
     A page can hold much of a crawl, so it is never sorted in one task. Its records are merged per instant,
     searched within each day, and what a day lacks comes from a second window with one row per day.
     """
-    response = F.when(F.col("source").isNotNull(), F.struct("warc_date", "record_id", "source", "payload_digest", "headers"))
+    described = F.struct("warc_date", "record_id", "source", "payload_digest", "headers")
+    response = F.when(F.col("source").isNotNull(), described)
     instants = records.groupBy("url", "warc_date").agg(F.max(response).alias("response"))
     instants = materialize(instants.withColumn("day", F.to_date("warc_date")))
 
     def latest_earlier(group: list[str], order: str) -> Column:
-        return F.max("response").over(Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+        earlier = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("response").over(earlier)
 
     days = instants.groupBy("url", "day").agg(F.max("response").alias("response"))
     carried = days.select("url", "day", latest_earlier(["url"], "day").alias("carried"))

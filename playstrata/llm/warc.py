@@ -14,6 +14,7 @@ RECORDS_PER_BATCH = 64
 
 _BLANK_LINE = "\r\n\r\n"
 _URL = r"^(?i:https?)://(?:[^/?#@]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
+_TRACKING_PARAMETER = r"(?<![^&])(?:utm_\w+|fbclid|gclid)=[^&]*"
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +73,7 @@ def canonical_url(url: Column | str) -> Column:
     """
     host, path, query = (F.regexp_extract(F.trim(url), _URL, part) for part in (1, 2, 3))
     host = F.nullif(F.regexp_replace(F.lower(host), r"^www\.|\.?(?::(?:80|443)?)?$", ""), F.lit(""))
-    parameters = F.array_remove(F.split(F.regexp_replace(query, r"(?<![^&])(?:utm_\w+|fbclid|gclid)=[^&]*", ""), "&"), "")
+    parameters = F.array_remove(F.split(F.regexp_replace(query, _TRACKING_PARAMETER, ""), "&"), "")
     ordered = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.concat(host, F.concat_ws("?", F.regexp_replace(path, "^$", "/"), ordered))
 
@@ -85,7 +86,8 @@ def _split_file(name: str, content: pa.Buffer) -> Iterator[bytes]:
         for first_line in filter(bytes.strip, stream):
             head = b"".join([first_line, *itertools.takewhile(bytes.strip, stream), b"\r\n"])
             length = re.search(rb"(?im)^content-length:\s*(\d+)", head)
-            if not head.startswith(b"WARC/") or not length or len(block := stream.read(int(length[1]))) < int(length[1]):
+            block = stream.read(int(length[1])) if length else b""
+            if not head.startswith(b"WARC/") or not length or len(block) < int(length[1]):
                 raise ValueError(f"{name} holds a broken record")
             yield head + block
     except (EOFError, gzip.BadGzipFile) as error:

@@ -32,7 +32,7 @@ def corpus(spark, rows, partitions=3):
 
 def texts_of(rows):
     """The text that stands for each id."""
-    return {doc_id: text for text, doc_id in sorted((text or "", doc_id) for doc_id, text in rows if doc_id is not None)}
+    return dict(sorted((doc_id, text or "") for doc_id, text in rows if doc_id is not None))
 
 
 def by_id(frame, *columns):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playstrata.llm import parcels, queries, seating
 from playstrata.llm.arrays import mix
 from playstrata.llm.language_model import PitmanYor, score_documents
+from playstrata.session import temporary_settings
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, spaced_words, texts_of
 
 QUICK = PitmanYor(burn_in=1, samples=2)
@@ -76,9 +77,9 @@ def test_counts_and_the_baseline_are_exact_and_no_score_depends_on_the_layout(sp
     found = by_id(whole, ~F.col("learned"), "n_tokens", "n_known", "train_tokens", "unigram_score")
     assert found == unigram_baseline(texts_of(rows), lambda doc_id: doc_id % 3 == 0)
 
-    monkeypatch.setattr(parcels, "BLOCK_BYTES", 1000)
-    monkeypatch.setattr(parcels, "BUCKET_RECORDS", 2000)
-    scattered = score_documents(corpus(spark, rows, partitions=4), F.col("doc_id") % 3 != 0, QUICK)
+    monkeypatch.setattr(parcels, "BLOCK_BYTES", 1000 * parcels.DEFAULT_TASK_MEGABYTES)
+    with temporary_settings(spark, {parcels.TASK_MEMORY_SETTING: "1"}):
+        scattered = score_documents(corpus(spark, rows, partitions=4), F.col("doc_id") % 3 != 0, QUICK)
     assert by_id(scattered, "score") == pytest.approx(by_id(whole, "score"), rel=1e-12)
 
 

@@ -68,7 +68,8 @@ def test_validators_decide_the_outcome(spark):
         ([], [], ["WARC-Refers-To: full"], "resolved"),
         ([monday], ['ETag: "a"'], [], "unverified"),
     ]
-    records = [None, b"", b"\xff junk", record("no url", "", "02T00", 304), record("no date", "http://b.example", "", 304)]
+    records = [None, b"", b"\xff junk"]
+    records += [record("no url", "", "02T00", 304), record("no date", "http://b.example", "", 304)]
     records += [record("cut", "http://c.example", "01T00", 200, fields=["WARC-Truncated: length"])]
     records += [record("after cut", "http://c.example", "02T00", 304)]
     for number, (stored, update, fields, _) in enumerate(cases):
@@ -87,7 +88,8 @@ def test_a_file_gives_back_the_payload_with_merged_headers(spark, tmp_path, comp
     body = b"\xff\x00\r\n\r\nWARC/1.1\r\n" * 100_000
     stored = ["Content-Length: 7", "Link: <a>", "link: <b>", "X-Hop: old", "Server: one,\r\n two", 'ETag: "é"']
     update = ["Content-Length: 0", "LINK: <c>", "Link: <d>", "Connection: close, X-Hop", "X-Hop: new", 'ETag: "é"']
-    records = [record(1, "http://a.example", "01T00", 200, stored, body), record(2, "http://A.example/", "01T01", 304, update)]
+    records = [record(1, "http://a.example", "01T00", 200, stored, body)]
+    records += [record(2, "http://A.example/", "01T01", 304, update)]
     (tmp_path / "crawl.warc").write_bytes(b"".join(compress(one + b"\r\n\r\n") for one in records))
     (found,) = resolve_revisits(parse_records(read_warc(spark, str(tmp_path)))).collect()
     merged = ["Content-Length: 7", "X-Hop: old", "Server: one, two", "LINK: <c>", "Link: <d>", 'ETag: "é"']
