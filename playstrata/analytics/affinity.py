@@ -54,11 +54,9 @@ def artist_scenes(tracks: DataFrame) -> DataFrame:
     links = materialize(_counted(_both_ways(steps.pairs)))
     weights = _placed_artists(tracks).withColumn("weight", F.lit(0)).union(links.select("src", "weight"))
     if steps.bundles is not None:
-        bundled = steps.bundles.select("bundle", "node", (F.col("steps_out") + F.col("steps_in")).alias("weight"))
-        weights = weights.union(bundled.drop("bundle"))
-        links = materialize(links.unionByName(_both_ways(_stars(bundled))))
+        weights = weights.union(steps.bundles.select("node", F.col("steps_out") + F.col("steps_in")))
 
-    members = communities(links)
+    members = communities(links, steps.bundles)
     scenes = members.groupBy("community").agg(F.min("node").alias("least"), F.count("*").alias("size"))
     artists = weights.groupBy("node").agg(F.sum("weight").alias("link_weight"))
     return artists.join(lookup(members, scenes, "community"), "node", "left").select(
@@ -82,14 +80,5 @@ def _counted(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    others = links.drop("src", "dst").columns
-    return links.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst"), *others)
-
-
-def _stars(bundled: DataFrame) -> DataFrame:
-    """Links that pull each bundle together with its total weight, from every member to the least one."""
-    linked = bundled.where(F.col("weight") > 0)
-    hubs = linked.groupBy("bundle").agg(F.min("node").alias("dst"))
-    spokes = lookup(linked, hubs, "bundle", "inner").where(F.col("node") != F.col("dst"))
-    return spokes.select(F.col("node").alias("src"), "dst", (F.col("weight") / 2).alias("weight"))
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst"))

@@ -1,18 +1,18 @@
 """Predict whether several people edit a playlist, to fill in flags that are missing or unreadable."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstrata.functions.text import distinct_words
 from playstrata.layers import gold, silver
+from playstrata.learning.fitting import MAX_ITERATIONS, report_convergence, with_term_vector
 from playstrata.learning.trials import Trial, is_held_out
 from playstrata.scratch import materialize, materialize_measured
 
-TITLE_FEATURES = 1 << 14
-MAX_ITERATIONS = 30
+TOLERANCE = 1e-4
 PROBABILITY_DIGITS = 4
 
 
@@ -32,7 +32,10 @@ def collaboration_trial(raw_playlists: DataFrame, tracks: DataFrame, model_path:
     if 0 < train["positives"] < train["size"]:
         # Unscaled features make the penalty bear hardest on rare words, which are mostly noise.
         learner = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=1 / train["size"], standardization=False)
-        learner.fit(examples.where(is_train).select(F.col("label").cast("double"), "features")).save(model_path)
+        training = examples.where(is_train).select(F.col("label").cast("double"), "features")
+        fitted = learner.setTol(TOLERANCE).fit(training)
+        report_convergence("The logistic regression", fitted.summary.totalIterations)
+        fitted.save(model_path)
         # A freshly fitted model drags its training summary along, which Spark cannot always serialize.
         model = LogisticRegressionModel.load(model_path)
         scored = model.transform(examples).withColumn("probability", vector_to_array(F.col("probability"))[1])
@@ -43,14 +46,19 @@ def collaboration_trial(raw_playlists: DataFrame, tracks: DataFrame, model_path:
 
 
 def playlist_features(raw_playlists: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Each playlist's ``label`` and ``features``: its title words, description, length and variety."""
+    """Each playlist's ``label`` and ``features``: the words of its names and descriptions, its content and variety."""
+
+    def words(column: str) -> Column:
+        return distinct_words(F.array_join(F.collect_set(column), " "))
+
     playlists = (
         silver.playlists(raw_playlists)
         .where(F.col("playlist_id").isNotNull())
         .groupBy("playlist_id")
         .agg(
             F.bool_or("collaborative").alias("label"),
-            distinct_words(F.coalesce(F.max("playlist_name"), F.lit(""))).alias("words"),
+            words("playlist_name").alias("title_words"),
+            words("description").alias("description_words"),
             F.max(F.length("description")).alias("description_length"),
         )
     )
@@ -66,9 +74,17 @@ def playlist_features(raw_playlists: DataFrame, tracks: DataFrame) -> DataFrame:
         "artist_variety": artists - entries,
         "album_variety": albums - entries,
     }
-    measured = playlists.join(figures, "playlist_id", "left").withColumns(measures)
-    hashed = HashingTF(inputCol="words", outputCol="title", numFeatures=TITLE_FEATURES, binary=True).transform(measured)
-    assembled = VectorAssembler(inputCols=[*measures, "title"], outputCol="features").transform(hashed)
+    uris = [F.collect_set(f"{kind}_uri").alias(f"{kind}s") for kind in ("track", "artist")]
+    content = silver.entries(tracks).groupBy("playlist_id").agg(*uris)
+    joined = playlists.join(figures, "playlist_id", "left").join(content, "playlist_id", "left")
+    no_content = {name: F.coalesce(name, F.array()) for name in content.columns[1:]}
+    examples = materialize(joined.withColumns({**measures, **no_content}))
+    # A few words can tell much, whereas the many songs and artists of a playlist weigh as one each.
+    terms = ["title_words", "description_words", *no_content]
+    for name in terms:
+        examples = with_term_vector(examples, name, f"{name}_vector", unit_length=name in no_content)
+    inputs = [*measures, *(f"{name}_vector" for name in terms)]
+    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
     # The assembler names every slot in the column's metadata, which would be copied into each file.
     return assembled.select("playlist_id", "label", "features").withMetadata("features", {})
 

@@ -1,35 +1,39 @@
 """Recommend more songs for a playlist.
 
-The model mixes two guesses at the next song: what follows the playlist's latest songs elsewhere, and
-the best-known songs of the artists it favours. It remembers a fixed number of songs per song and per
-artist, so scoring is linear in the data. Popular songs fill whatever places it leaves open.
+Every song of a playlist is a cue for the songs that follow it elsewhere, the more so the later it
+stands, and every artist is a cue for their songs. A song scores what its strongest cue gives it, or
+else a little for its popularity. Each cue's songs are tried from the likeliest down, for exactly as
+long as one could still be among the playlist's best.
 """
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.concurrency import run_together
 from playstrata.layers import silver
 from playstrata.learning.trials import Trial, hit_report
-from playstrata.operators.joins import lookup
+from playstrata.operators.joins import lookup, lookup_all
 from playstrata.operators.merge import union_by_name
 from playstrata.operators.ranking import top_per_group, with_row_number
-from playstrata.operators.successions import successions
-from playstrata.scratch import materialize
+from playstrata.operators.successions import Successions, commonest_successors, successions
+from playstrata.scratch import materialize, materialize_if_any, materialize_measured, release
 
 MIN_SONGS_TO_HIDE_ONE = 5
-REMEMBERED_SONGS = 15
-RECENT_SONGS = 4
-RECENCY_DECAY = 0.4
-FAVOURITE_ARTISTS = 8
-ARTIST_WEIGHT = 0.5
+RECENCY_POWER = 1.5
+ARTIST_WEIGHT = 0.25
+POPULARITY_WEIGHT = 0.05
 PRIOR_COUNT = 5
+DEEPENING = 16
 
 # Within the model, a ``song`` is the song's place in the chart by playlists, from 1.
 _PLAYLIST_SONG = ["playlist_id", "song"]
 
+# Gives (cue, song, count, rank) for the commonest songs of some cues, down to a rank.
+_Likeliest = Callable[[DataFrame, int], DataFrame]
+
 
 def continuation_trial(tracks: DataFrame, limit: int) -> Trial:
     """Hide each playlist's last song, recommend from the rest, and compare with plain popularity."""
@@ -56,17 +60,20 @@ def recommend(plays: DataFrame, holdings: DataFrame, playlists: DataFrame, limit
 
     It learns from the entries ``plays`` and from their ``song_holdings``.
     """
-    popularity = materialize(holdings.groupBy("track_uri").count())
-    chart = materialize(with_row_number(popularity, [], [F.desc("count"), "track_uri"], "song").drop("count"))
+    popularity, total = materialize_measured(holdings.groupBy("track_uri").count(), holdings=F.sum("count"))
+    ranked = materialize(with_row_number(popularity, [], [F.desc("count"), "track_uri"], "song"))
+    chart = ranked.drop("count")
+    fame = ranked.select("song", (POPULARITY_WEIGHT * F.col("count") / F.lit(total["holdings"] or 1)).alias("score"))
     held = materialize(lookup(holdings, chart, "track_uri", "inner").drop("track_uri"))
 
-    *guesses, popular = run_together(
+    popular = materialize(lookup(_popular_new_songs(held, playlists, limit).drop("score"), fame, "song", "inner"))
+    search = partial(_search, best=popular, held=held, playlists=playlists, limit=limit)
+    guesses = run_together(
         plays.sparkSession,
-        lambda: _sequels(held, lookup(plays, chart, "track_uri", "inner")),
-        partial(_favourites, held),
-        partial(_popular_new_songs, held, playlists, limit),
+        lambda: search(*_sequels(held, lookup(plays, chart, "track_uri", "inner"))),
+        lambda: search(*_favourites(held)),
     )
-    best = _best_new_songs(union_by_name([*guesses, popular.drop("rank")]), held, playlists, limit)
+    best = _best_new_songs(union_by_name(guesses), held.limit(0), playlists, limit)
 
     def named(songs: DataFrame) -> DataFrame:
         return lookup(songs, chart, "song", "inner").select("playlist_id", "rank", "track_uri", "score")
@@ -74,34 +81,62 @@ def recommend(plays: DataFrame, holdings: DataFrame, playlists: DataFrame, limit
     return named(best), named(popular)
 
 
-def _sequels(held: DataFrame, plays: DataFrame) -> DataFrame:
-    """Score the songs that elsewhere follow each playlist's latest songs.
-
-    A position that a crowd of songs claims says nothing about their order, so bundles teach nothing.
-    """
-    steps = successions(plays, "playlist_id", "position", "song").pairs.select("src", "dst")
-    recent = top_per_group(held, ["playlist_id"], [F.desc("position"), "song"], RECENT_SONGS)
-    return _score(recent.select(*_PLAYLIST_SONG, F.pow(RECENCY_DECAY, F.col("rank") - 1)), steps)
+def _sequels(held: DataFrame, plays: DataFrame) -> tuple[DataFrame, _Likeliest]:
+    """Each playlist's songs as cues for those that follow them."""
+    steps = successions(plays, "playlist_id", "position", "song")
+    steps = Successions(materialize(steps.pairs), steps.bundles)
+    outcomes = steps.pairs.select("src", F.lit(1))
+    if steps.bundles is not None:
+        outcomes = outcomes.union(steps.bundles.select("node", "steps_out"))
+    ends = held.groupBy("playlist_id").agg(F.max("position").cast("double").alias("end"))
+    recency = F.pow(F.col("end") - F.col("position") + 1, -RECENCY_POWER).cast("decimal(20,18)")
+    cues = _weighted(lookup(held, ends, "playlist_id", "inner").select(*_PLAYLIST_SONG, recency), outcomes, 1.0)
+    return cues, lambda wanted, depth: commonest_successors(steps.leaving(wanted), depth)
 
 
-def _favourites(held: DataFrame) -> DataFrame:
-    """Score the best-known songs of each playlist's most frequent artists."""
+def _favourites(held: DataFrame) -> tuple[DataFrame, _Likeliest]:
+    """Each playlist's artists as cues for their songs."""
     credited = held.where(F.col("artist").isNotNull())
-    counts = credited.groupBy("playlist_id", "artist").count()
-    leading = top_per_group(counts, ["playlist_id"], [F.desc("count"), "artist"], FAVOURITE_ARTISTS)
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("playlist_id"))
-    return _score(leading.select("playlist_id", "artist", share * ARTIST_WEIGHT), credited.select("artist", "song"))
+    counts = materialize(credited.groupBy("artist", "song").count())
+
+    def likeliest(wanted: DataFrame, depth: int) -> DataFrame:
+        songs = lookup(counts, wanted.toDF("artist"), "artist", "semi")
+        return top_per_group(songs, ["artist"], [F.desc("count"), "song"], depth)
+
+    return _weighted(credited.groupBy("playlist_id", "artist").count(), counts.drop("song"), ARTIST_WEIGHT), likeliest
 
 
-def _score(cues: DataFrame, observations: DataFrame) -> DataFrame:
-    """Learn each song's chance given a cue from (cue, song) rows, and apply it to (playlist, cue, weight)."""
-    counts = observations.toDF("cue", "song").groupBy("cue", "song").count()
-    likeliest = top_per_group(counts, ["cue"], [F.desc("count"), "song"], REMEMBERED_SONGS)
-    total = (F.sum("count") + PRIOR_COUNT).alias("total")
-    model = materialize(likeliest.groupBy("cue").agg(F.collect_list(F.struct("song", "count")).alias("songs"), total))
-    matched = lookup(cues.toDF("playlist_id", "cue", "weight"), model, "cue", "inner")
-    score = (F.col("weight") * F.col("count") / F.col("total")).alias("score")
-    return matched.select("*", F.inline("songs")).select(*_PLAYLIST_SONG, score)
+def _weighted(cues: DataFrame, outcomes: DataFrame, scale: float) -> DataFrame:
+    """What one observation of a song is worth for each (playlist, cue, strength), given (cue, observations)."""
+    cues = materialize(cues.toDF("playlist_id", "cue", "strength"))
+    totals = {
+        "playlist_id": cues.groupBy("playlist_id").agg(F.sum("strength").cast("double").alias("strengths")),
+        "cue": outcomes.toDF("cue", "count").groupBy("cue").agg(F.sum("count").alias("observations")),
+    }
+    weight = scale * F.col("strength") / F.col("strengths") / (F.col("observations") + PRIOR_COUNT)
+    return materialize(lookup_all(cues, totals, "inner").select("playlist_id", "cue", weight.alias("weight")))
+
+
+def _search(
+    cues: DataFrame | None, likeliest: _Likeliest, best: DataFrame, held: DataFrame, playlists: DataFrame, limit: int
+) -> DataFrame:
+    """Improve each playlist's ``best`` songs by its cues, with the same result as trying all songs of all cues.
+
+    A cue is followed deeper only while the last song tried scored as much as the playlist's last place.
+    """
+    depth = limit + 1
+    while cues is not None:
+        songs = likeliest(materialize(cues.select("cue").distinct()), depth).toDF("cue", "song", "count", "rank")
+        tried = lookup(cues, materialize(songs), "cue", "inner").withColumn("score", F.col("weight") * F.col("count"))
+        candidates = union_by_name(rows.select(*_PLAYLIST_SONG, "score") for rows in (best, tried))
+        best = _best_new_songs(candidates, held, playlists, limit)
+        last_place = F.when(F.count("*") == limit, F.min("score")).otherwise(0).alias("last_place")
+        last_places = best.groupBy("playlist_id").agg(last_place)
+        deepest = lookup(tried.where(F.col("rank") == depth), last_places, "playlist_id")
+        followed, cues = cues, materialize_if_any(deepest.where("score >= last_place").select(cues.columns))
+        release(followed)
+        depth *= DEEPENING
+    return best
 
 
 def _popular_new_songs(held: DataFrame, playlists: DataFrame, limit: int) -> DataFrame:
@@ -118,11 +153,11 @@ def _popular_new_songs(held: DataFrame, playlists: DataFrame, limit: int) -> Dat
 
 
 def _best_new_songs(candidates: DataFrame, owned: DataFrame, playlists: DataFrame, limit: int) -> DataFrame:
-    """Each playlist's ``limit`` candidates of highest total ``score`` that it does not own, ties by popularity."""
+    """Each playlist's ``limit`` candidates of highest ``score`` that it does not own, ties by popularity."""
     totals = (
         union_by_name([candidates, owned.select(*_PLAYLIST_SONG, F.lit(True).alias("is_owned"))])
         .groupBy(*_PLAYLIST_SONG)
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.count("is_owned").alias("times_owned"))
+        .agg(F.max("score").alias("score"), F.count("is_owned").alias("times_owned"))
     )
     new_songs = totals.where(F.col("times_owned") == 0).drop("times_owned")
     best = top_per_group(new_songs, ["playlist_id"], [F.desc("score"), "song"], limit)

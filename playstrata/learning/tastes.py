@@ -1,34 +1,22 @@
 """Group playlists by the artists they hold."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.layers import silver
-from playstrata.scratch import materialize_measured
+from playstrata.learning.fitting import MAX_ITERATIONS, report_convergence, with_term_vector
+from playstrata.scratch import materialize, materialize_measured
 
-ARTIST_BUCKETS = 1 << 14
-MAX_ITERATIONS = 12
 SEED = 7
 
 
 def taste_groups(tracks: DataFrame, n_groups: int) -> DataFrame:
-    """Each playlist's ``cluster`` by k-means on its set of artists, compared by cosine.
-
-    Artists are hashed into a fixed number of buckets before they are gathered, so neither a
-    playlist's vector nor the centres grow with the catalogue.
-    """
-    bucket = F.pmod(F.xxhash64("artist_uri"), F.lit(ARTIST_BUCKETS))
-    playlists = (
-        silver.distinct_facts(tracks, "artist_uri")
-        .groupBy("playlist_id")
-        .agg(F.count("*").alias("n_artists"), F.collect_set(bucket).alias("buckets"))
-    )
-    held = HashingTF(inputCol="buckets", outputCol="held", numFeatures=ARTIST_BUCKETS, binary=True).transform(playlists)
-    scaled = Normalizer(inputCol="held", outputCol="features").transform(held)
+    """Each playlist's ``cluster`` by k-means on its set of artists, compared by cosine."""
+    held = silver.distinct_facts(tracks, "artist_uri").groupBy("playlist_id")
+    playlists = held.agg(F.count("*").alias("n_artists"), F.collect_list("artist_uri").alias("artists"))
     vectors, measured = materialize_measured(
-        scaled.select("playlist_id", "n_artists", "features"),
+        with_term_vector(materialize(playlists), "artists", "features").drop("artists"),
         varied=F.min(F.xxhash64("features")) < F.max(F.xxhash64("features")),
     )
     # Spark's k-means fails unless there are two different points.
@@ -36,4 +24,6 @@ def taste_groups(tracks: DataFrame, n_groups: int) -> DataFrame:
         return vectors.select("playlist_id", "n_artists", F.lit(0).alias("cluster"))
     # By Euclidean distance, the vaguest centre would attract every playlist of rare artists.
     learner = KMeans(k=n_groups, maxIter=MAX_ITERATIONS, seed=SEED, distanceMeasure="cosine", predictionCol="cluster")
-    return learner.fit(vectors).transform(vectors).drop("features")
+    model = learner.fit(vectors)
+    report_convergence("k-means", model.summary.numIter)
+    return model.transform(vectors).drop("features")

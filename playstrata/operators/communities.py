@@ -7,60 +7,129 @@ from pyspark.sql import functions as F
 
 from playstrata.operators.components import follow_merges
 from playstrata.operators.joins import RepeatedLookup, lookup, lookup_all
-from playstrata.scratch import materialize, materialize_measured
+from playstrata.operators.merge import union_by_name
+from playstrata.scratch import materialize, materialize_measured, materialize_result, release
 
-SWEEPS_PER_LEVEL = 6
+# Sweeps have converged when they gain less than this share of the weight inside communities.
 MIN_GAIN = 0.01
+FRUITLESS_SWEEPS = 2
+FRUITLESS_FIRST_SWEEPS = 8
 
 # If all nodes moved at once, neighbours would keep trading places. These are the percentages that
 # do move in a sweep, by whether their target is larger or smaller than their own community.
 PERCENT_MOVING_TO_LARGER = 90
 PERCENT_MOVING_TO_SMALLER = 30
 
+_HEARD = ["src", "node", "weight", "degree", "community", "volume"]
 
-def communities(links: DataFrame) -> DataFrame:
+
+def communities(links: DataFrame, bundles: DataFrame | None = None) -> DataFrame:
     """Each linked ``node``, and a node that stands for its ``community``.
 
     ``links`` is a stored table that has every undirected link (``src``, ``dst``, ``weight``) in both
-    directions. Nodes move to the neighbouring community that raises modularity most; the communities
-    then become the nodes of the next level, until all moves together promise less than ``MIN_GAIN``.
+    directions. ``bundles``, as in ``Successions``, add a weight of 1 for each of their steps, without
+    being listed. Nodes move to the neighbouring community that raises modularity most; the communities
+    then become the nodes of the next level, until a level brings no gain.
     """
+    if bundles is not None:
+        linked = bundles.where(F.col("steps_out") + F.col("steps_in") > 0)
+        sides = [F.col(f"is_{side}").cast("double").alias(f"{side}s") for side in ("source", "target")]
+        bundles = linked.select("bundle", "node", *sides)
+        # A bundle is taken as all its sources times all its targets, so steps from a node to itself are taken back.
+        links = materialize(links.union(bundles.select("node", "node", -_within_node())))
     merges = []
     for level in itertools.count():
-        members, settled = _best_split(links, level)
+        members, settled = _best_split(links, bundles, level)
         if not settled or not merges:
             merges.append(members.toDF("node", "component"))
         if settled:
             return follow_merges(merges).toDF("node", "community")
         ends = {end: members.toDF(end, f"{end}_community") for end in ("src", "dst")}
         between = lookup_all(links, ends, "inner").groupBy("src_community", "dst_community").agg(F.sum("weight"))
-        links = materialize(between.toDF("src", "dst", "weight"))
+        superseded, links = (links, bundles) if level else (), materialize(between.toDF("src", "dst", "weight"))
+        if bundles is not None:
+            merged = _totalled(lookup(bundles, members, "node", "inner"), "bundle", "community")
+            bundles = materialize(merged.withColumnRenamed("community", "node"))
+        release(*(frame for frame in superseded if frame is not None))
 
 
-def _best_split(links: DataFrame, level: int) -> tuple[DataFrame, bool]:
+def _best_split(links: DataFrame, bundles: DataFrame | None, level: int) -> tuple[DataFrame, bool]:
     """The best (node, community) seen in one level's sweeps, and whether there was nothing to gain."""
-    degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("degree"))
+    weights = links.select(F.col("src").alias("node"), "weight")
+    if bundles is not None:
+        sizes = _totalled(bundles, "bundle").toDF("bundle", "all_sources", "all_targets")
+        weights = weights.union(lookup(bundles, sizes, "bundle", "inner").select("node", _tie("all")))
+    degrees = weights.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
     degrees, measured = materialize_measured(degrees, total=F.sum("degree"))
     state, total = degrees.withColumn("community", F.col("node")), measured["total"]
     if not total:
         return state.select("node", "community"), True
 
+    def weigh_options() -> DataFrame:
+        volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+        told = lookup(state, volumes, "community", "inner")
+        heard = neighbours.join(told.select(F.col("node").alias("src"), "community", "volume")).select(_HEARD)
+        return _options(heard if bundles is None else heard.union(_heard_in_bundles(bundles, told, total)), total)
+
     # A weightless link to itself tells each node its own community along with those of its neighbours.
     looped = links.select("src", "dst", "weight").union(degrees.select("node", "node", F.lit(0)))
-    heard = lookup(looped.withColumnRenamed("dst", "node"), degrees, "node", "inner")
-    splits = []
-    with RepeatedLookup(heard, "src", like=looped) as neighbours:
-        for sweep in range(SWEEPS_PER_LEVEL):
-            volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-            told = lookup(state.select(F.col("node").alias("src"), "community"), volumes, "community", "inner")
-            options, measured = materialize_measured(
-                _options(neighbours.join(told), total), modularity=F.sum("modularity"), gain=F.sum("gain")
-            )
-            splits.append((measured["modularity"], options.select("node", "home.community")))
-            if measured["gain"] < MIN_GAIN:
-                break
-            state = options.select("node", "degree", _next_community(seed=level * SWEEPS_PER_LEVEL + sweep))
-    return max(splits, key=lambda split: split[0])[1], len(splits) == 1
+    sums = [F.sum("modularity"), F.sum("gain"), MIN_GAIN * F.sum("home.weight") / total]
+    best, best_modularity, last_gain, earlier = None, -1.0, 0, []
+    listening = lookup(looped.withColumnRenamed("dst", "node"), degrees, "node", "inner")
+    with RepeatedLookup(listening, "src", like=looped) as neighbours:
+        for sweep in itertools.count():
+            options = materialize_result(links.sparkSession, weigh_options)
+            modularity, promised, worthwhile = options.agg(*sums).first()
+            if modularity > best_modularity + worthwhile:
+                last_gain = sweep
+            if modularity > best_modularity:
+                best, best_modularity = options, modularity
+            release(*(frame for frame in earlier if frame is not best))
+            patience = FRUITLESS_SWEEPS if last_gain else FRUITLESS_FIRST_SWEEPS
+            if promised <= worthwhile or sweep - last_gain >= patience:
+                return best.select("node", "home.community"), not last_gain
+            state, earlier = options.select("node", "degree", _next_community(level, sweep)), [best, options]
+
+
+def _heard_in_bundles(bundles: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
+    """What ties each member of a bundle to itself, to its own community, and to the one that draws its side most.
+
+    The weights come from the bundle's sources and targets per community. That is exact for the node's
+    own community, and so for modularity, and gives one row per member where links would give one per pair.
+    """
+    members = materialize(lookup(bundles, nodes, "node", "inner"))
+    parts = _totalled(members, "bundle", "community", "volume")
+    parts = materialize(parts.toDF("bundle", "community", "volume", "their_sources", "their_targets"))
+    at_home = lookup(members, parts.drop("volume"), ["bundle", "community"], "inner")
+
+    def most_attractive(side: str, other_side: str) -> Column:
+        pull = F.col(f"their_{other_side}") - F.col(f"{side}_degree") * F.col("volume") / total
+        return F.max(F.struct(pull.alias("pull"), *parts.columns[1:])).dropFields("pull")
+
+    degrees = [F.min(F.try_divide("degree", side)).alias(f"{side}_degree") for side in ("sources", "targets")]
+    judged = lookup(parts, members.groupBy("bundle").agg(*degrees), "bundle", "inner").groupBy("bundle")
+    both = F.array_distinct(F.array(most_attractive("sources", "targets"), most_attractive("targets", "sources")))
+    leaders = materialize(judged.agg(both.alias("both")).select("bundle", F.inline("both")))
+    abroad = lookup(members.drop("volume").withColumnRenamed("community", "home"), leaders, "bundle", "inner")
+
+    ties = [
+        members.withColumns({"src": F.col("node"), "weight": _within_node()}),
+        at_home.withColumn("weight", _tie("their") - _within_node()),
+        abroad.where(F.col("community") != F.col("home")).withColumn("weight", _tie("their")),
+    ]
+    return union_by_name(ties).select(_HEARD)
+
+
+def _totalled(bundles: DataFrame, *key: str) -> DataFrame:
+    return bundles.groupBy(*key).agg(*(F.sum(side).alias(side) for side in ("sources", "targets")))
+
+
+def _tie(others: str) -> Column:
+    return F.col("sources") * F.col(f"{others}_targets") + F.col("targets") * F.col(f"{others}_sources")
+
+
+def _within_node() -> Column:
+    return 2 * F.col("sources") * F.col("targets")
 
 
 def _options(links: DataFrame, total: float) -> DataFrame:
@@ -68,7 +137,7 @@ def _options(links: DataFrame, total: float) -> DataFrame:
 
     ``links`` lead to a ``node`` of some ``degree`` from a ``src`` in a ``community`` of some ``volume``.
     """
-    is_loop = F.col("src") == F.col("node")
+    is_loop = F.col("src").eqNullSafe(F.col("node"))
     ties = links.groupBy("node", "degree", "community", "volume").agg(
         F.bool_or(is_loop).alias("is_home"),
         F.sum("weight").alias("weight"),
@@ -89,9 +158,9 @@ def _options(links: DataFrame, total: float) -> DataFrame:
     )
 
 
-def _next_community(seed: int) -> Column:
+def _next_community(level: int, sweep: int) -> Column:
     """The target for a repeatable pseudo-random part of the nodes that can gain, and home for the rest."""
     to_larger = F.struct("target.volume", "target.draw") > F.struct("home.volume", "home.draw")
     percent = F.when(to_larger, PERCENT_MOVING_TO_LARGER).otherwise(PERCENT_MOVING_TO_SMALLER)
-    moves = (F.col("gain") > 0) & (F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < percent)
+    moves = (F.col("gain") > 0) & (F.pmod(F.xxhash64(F.lit(level), F.lit(sweep), "node"), F.lit(100)) < percent)
     return F.when(moves, F.col("target.community")).otherwise(F.col("home.community")).alias("community")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.operators.joins import lookup, lookup_all
-from playstrata.scratch import materialize, materialize_measured
+from playstrata.scratch import materialize, materialize_measured, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = {end: merges[-1].toDF(end, f"new_{end}") for end in ("src", "dst")}
         crossing = lookup_all(edges, ends, "inner").where(F.col("new_src") != F.col("new_dst"))
         contracted = crossing.select(F.least("new_src", "new_dst"), F.greatest("new_src", "new_dst")).toDF("src", "dst")
-        edges, size = materialize_measured(contracted.distinct(), edges=F.count("*"))
+        superseded, (edges, size) = edges, materialize_measured(contracted.distinct(), edges=F.count("*"))
+        release(superseded)
         if not size["edges"]:
             return follow_merges(merges)
 

@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 
 from playstrata.operators.joins import RepeatedLookup
 from playstrata.operators.merge import union_by_name
-from playstrata.scratch import materialize_measured
+from playstrata.scratch import materialize_measured, release
 
 STEPS_PER_CHECK = 4
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, bundles: DataFrame | None = None, damping: float = 0.85, tolerance: float = 1e-7
+    nodes: DataFrame, edges: DataFrame, bundles: DataFrame | None = None, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
     """Each ``node`` with its ``score``: the long-run share of time that a random walker spends there.
 
     ``nodes`` may repeat. ``edges`` is a stored table of (``src``, ``dst``, ``weight``), and ``bundles``,
     as in ``Successions``, add a weight of 1 for each of their steps. The walker follows an edge with
     the chance ``damping``, and otherwise, or at a node without edges, jumps to any node. Iteration
-    ends when the errors of all scores provably add up to less than ``tolerance``.
+    ends when the relative error of every score is provably within ``tolerance``: no score is further
+    from its limit than the greatest change of a check, measured in jumps, and normalising doubles that.
 
     The mass that jumps only scales the solution. It is therefore measured once per check, and the
     steps between two checks run as a single plan that shuffles scores but no edges.
@@ -34,17 +35,19 @@ def pagerank(
         return state.select("node", "score")
 
     decay = damping**STEPS_PER_CHECK
-    error_bound, extrapolated = math.inf, False
+    error_bound, extrapolated, superseded = math.inf, False, state
     with ExitStack() as cached:
         legs = [cached.enter_context(RepeatedLookup(leg, "src")) for leg in _legs(edges, bundles)]
         while True:
             jumps = state.withColumns({"checked": F.col("score"), "score": F.lit(measured["jump"])})
             for _ in range(STEPS_PER_CHECK):
                 state = _step(state, jumps, legs)
-            change = F.sum(F.abs(F.col("score") - F.col("checked")))
+            change = F.max(F.abs(F.col("score") - F.col("checked"))) / measured["jump"]
             state, measured = materialize_measured(state, **masses, change=change)
+            release(superseded)
+            superseded = state
 
-            last_bound, error_bound = error_bound, 2 * decay / (1 - decay) * measured["change"] / measured["total"]
+            last_bound, error_bound = error_bound, 2 * measured["change"]
             if error_bound <= tolerance:
                 return state.select("node", (F.col("score") / measured["total"]).alias("score"))
             if not extrapolated and error_bound > 0.95 * decay * last_bound:

@@ -7,6 +7,7 @@ import pytest
 
 from playstrata.analytics import queries
 from playstrata.analytics.sql import ARTIST_STEPS, PLACED_ARTISTS
+from playstrata.operators import successions
 from playstrata.operators.communities import MIN_GAIN, communities
 from playstrata.operators.components import connected_components
 from playstrata.sources.inline import inline_table
@@ -45,6 +46,7 @@ def assert_is_stationary(scores, data_dir):
     found = dict(scores.collect())
     assert set(found) == set(artists)
     assert np.abs([found[artist] for artist in artists] - solution / solution.sum()).sum() < 1e-7
+    assert [found[artist] for artist in artists] == pytest.approx(solution / solution.sum(), rel=1e-6)
 
 
 def assert_are_scenes(scenes, data_dir):
@@ -95,6 +97,19 @@ def test_artists_that_crowd_the_same_positions_form_a_scene(spark, tmp_path):
     assert assert_are_scenes(queries.artist_communities(spark, data_dir), data_dir) > best_possible - MIN_GAIN
 
 
+@pytest.mark.parametrize("side", [15, 16, 300])
+def test_crowds_that_share_an_artist_stay_apart_whatever_their_size(spark, tmp_path, side):
+    tracks = [entry(pid, own % 2, "song", f"b{pid}-{own}") for pid in range(6) for own in range(2 * side)]
+    data_dir = write_archive(tmp_path, tracks_v1=[*tracks, *(entry(pid, 0, "song", "A") for pid in range(6))])
+    labels = dict(queries.artist_communities(spark, data_dir).select("artist_uri", "community_uri").collect())
+    assert modularity(sql_rows(data_dir, ARTIST_STEPS), labels) > 0.75
+
+
+def test_scenes_are_as_good_when_every_position_is_a_bundle(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(successions, "MAX_CONTENDERS", 0)
+    assert assert_are_scenes(queries.artist_communities(spark, sample_dir), sample_dir) > 0.4
+
+
 @pytest.mark.parametrize(
     ("edges", "least"),
     [([(0, 1, 1), (2, 3, 1)], 0.5), ([(node, (node + 1) % 40, 1) for node in range(40)], 0.6)],

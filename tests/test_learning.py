@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playstrata.layers.sql import flag
 from playstrata.learning import collaboration, continuation, embeddings, queries, titles
+from playstrata.operators import successions
 from playstrata.sources.raw import Archive
 from tests.archives import entry, write_archive
 from tests.comparison import bag, sql_rows
@@ -75,6 +76,29 @@ def test_continuations_are_new_songs_and_beat_popularity(archive):
     assert len(hidden) < 500 or model > 1.5 * baseline
 
 
+def repeated(tracks, times):
+    return tracks.withColumn("copy", F.explode(F.array_repeat(F.lit(0), times))).drop("copy")
+
+
+def test_continuations_depend_neither_on_repeats_nor_on_bundles_nor_on_the_search_depth(spark, odd_dir, monkeypatch):
+    tracks = Archive(spark, odd_dir).tracks("v1")
+    expected = bag(continuation.continuation_trial(tracks, limit=2).predictions)
+    assert bag(continuation.continuation_trial(repeated(tracks, 17), limit=2).predictions) == expected
+    assert bag(continuation.continuation_trial(tracks, limit=100).predictions.where("rank <= 2")) == expected
+    monkeypatch.setattr(successions, "MAX_CONTENDERS", 1)
+    assert bag(continuation.continuation_trial(tracks, limit=2).predictions) == expected
+
+
+def test_models_learn_from_songs_at_crowded_positions(spark, tmp_path):
+    crowds = [entry(pid, pos, f"{pid}-{pos}-{own}", None) for pid in range(4) for pos in (0, 1) for own in range(40)]
+    listener = [entry(9, pos, song, None) for pos, song in enumerate(["a", "b", "c", "3-0-0", "hidden"])]
+    data_dir = write_archive(tmp_path, tracks_v1=[*crowds, *listener])
+    assert all(song.startswith("3-1-") for song in ranked_songs(queries.continue_playlists(spark, data_dir))[9])
+    vectors = {row.track_uri: np.array(row.vector) for row in queries.song_vectors(spark, data_dir).collect()}
+    near, far = ([vectors[f"1-0-{own}"] @ vectors[f"{pid}-1-{own}"] for own in range(40)] for pid in (1, 2))
+    assert np.mean(near) > np.mean(far) + 0.1
+
+
 def test_title_suggestions_are_known_songs_and_beat_popularity(archive):
     songs = sets_by_playlist(archive.path, "track_uri", "pid IN (SELECT pid FROM playlists_v1 WHERE name IS NOT NULL)")
     held_out = [pid for pid in songs if pid % 5 == 0]
@@ -122,6 +146,19 @@ def test_collaboration_is_scored_for_every_playlist_and_ranks_the_test_split(arc
         assert trial.report.first().auc == pytest.approx(auc, abs=0.001)
 
 
+@pytest.mark.parametrize("clue", ["description", "name", "artist_uri", "track_uri"])
+def test_any_one_kind_of_content_can_reveal_collaboration(spark, tmp_path, clue):
+    playlists, tracks = [], []
+    for pid in range(200):
+        telling = {clue: "alone" if pid % 2 else "among"}
+        usual = {"pid": pid, "name": "zeal", "description": "about", "collaborative": str(pid % 2 == 0)}
+        playlists += [usual, {**usual, **telling}]
+        tracks.append({**entry(pid, 0, "song"), **telling})
+    archive = Archive(spark, write_archive(tmp_path, playlists_v1=playlists, tracks_v1=tracks))
+    trial = collaboration.collaboration_trial(archive.playlists("v1"), archive.tracks("v1"), str(tmp_path / "model"))
+    assert trial.report.first().auc == 1
+
+
 def test_taste_groups_hold_playlists_that_overlap(spark, archive):
     artists = sets_by_playlist(archive.path, "artist_uri")
     rows = queries.cluster_playlists(spark, archive.path).collect()
@@ -146,8 +183,9 @@ def test_every_placed_song_gets_a_unit_vector(spark, odd_dir):
     assert np.allclose(np.linalg.norm([row.vector for row in rows], axis=1), 1, atol=1e-5)
 
 
-def test_song_vectors_tell_neighbours_in_unseen_playlists_from_strangers(spark, sample_dir):
-    training = Archive(spark, sample_dir).tracks("v1").where("pid % 5 != 0")
+@pytest.mark.parametrize("times", [1, 17])
+def test_song_vectors_tell_neighbours_in_unseen_playlists_from_strangers(spark, sample_dir, times):
+    training = repeated(Archive(spark, sample_dir).tracks("v1").where("pid % 5 != 0"), times)
     vectors = {row.track_uri: np.array(row.vector) for row in embeddings.learn_song_vectors(training, 32).collect()}
     neighbours = """SELECT a.track_uri, b.track_uri FROM tracks_v1 a JOIN tracks_v1 b ON a.pid = b.pid
                     WHERE a.pos + 1 = b.pos AND a.pid % 5 = 0 AND a.track_uri <> b.track_uri ORDER BY ALL"""
