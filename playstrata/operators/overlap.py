@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from playstrata.functions.bits import set_fingerprint
 from playstrata.operators.joins import lookup, lookup_all, tiled_join
 from playstrata.operators.ranking import top_per_group, with_ordered_id
-from playstrata.scratch import materialize, materialize_if_any
+from playstrata.scratch import materialize, materialize_if_any, materialize_measured
+from playstrata.session import shuffle_partitions
 
 MAX_LABELS = 16
 MAX_LISTED_ITEMS = 2048
+HEADS_PER_STRIP = 64
+PAIRS_PER_TASK = 4_000_000
+NEAR_ITEMS = 16
+PRUNE_FROM_PAIRS_PER_ITEM = 256
 
 
 def closest_partners(members: DataFrame, group: str, item: str, limit: int) -> DataFrame:
@@ -28,19 +33,13 @@ def closest_partners(members: DataFrame, group: str, item: str, limit: int) -> D
     sizes = members.groupBy("group").count()
     giants = materialize_if_any(sizes.where(F.col("count") > MAX_LISTED_ITEMS))
     if giants is None:
-        pairs = _meetings(numbered)
+        pairs = _meetings(numbered, limit)
     else:
         numbered = materialize(numbered)
         in_giants = lookup(numbered, giants, "group", "semi")
-        pairs = _with_giant_groups(_meetings(lookup(numbered, giants, "group", "anti")), in_giants, limit)
+        pairs = _with_giant_groups(_meetings(lookup(numbered, giants, "group", "anti"), limit), in_giants, limit)
 
-    n_shared = F.col("n_shared")
-    scored = pairs.where(n_shared >= 2).select(
-        F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"),
-        n_shared,
-        (n_shared / (F.col("n_sum") - n_shared)).alias("similarity"),
-    )
-    ranked = materialize(top_per_group(scored, ["a"], [F.desc("similarity"), "b"], limit))
+    ranked = materialize(_closest(pairs, limit))
     names = {side: items.select("id", "item").toDF(side, name) for side, name in [("a", "item"), ("b", "partner")]}
     named = lookup_all(ranked, names, "inner")
     return named.select(F.col("item").alias(item), "rank", "partner", "n_shared", "similarity")
@@ -69,13 +68,54 @@ def union_sizes(labels: DataFrame, members: DataFrame, label: str, group: str, i
     return anchors.join(added.groupBy(label).count(), label, "left").select(label, n_items)
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """For ids ``a`` below ``b``: the groups they share, and ``n_sum``, the sum of their ``n``."""
-    lists = members.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("items"))
-    heads = lists.groupBy("items").count().select("*", F.posexplode("items").alias("at", "head"))
-    met = heads.select("count", "head", F.inline(F.slice("items", F.col("at") + 2, F.size("items"))))
-    pairs = met.select("head.id", "id", F.col("head.n") + F.col("n"), "count").toDF("a", "b", "n_sum", "n_shared")
-    return _totalled(pairs)
+def _closest(pairs: DataFrame, limit: int) -> DataFrame:
+    n_shared = F.col("n_shared")
+    scored = pairs.where(n_shared >= 2).select(
+        F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"),
+        n_shared,
+        (n_shared / (F.col("n_sum") - n_shared)).alias("similarity"),
+    )
+    return top_per_group(scored, ["a"], [F.desc("similarity"), "b"], limit)
+
+
+def _meetings(members: DataFrame, limit: int) -> DataFrame:
+    """For ids ``a`` below ``b`` that can rank: the groups they share, and ``n_sum``, the sum of their ``n``.
+
+    Where lists are long, a cheap first count among items of similar ``n`` gives each item a ``floor`` that
+    its last partner is sure to reach. A pair is at most as similar as the ratio of its two ``n``, and is
+    left out if that is below both floors.
+    """
+    lists, size = _lists(members.withColumns({"floor": F.lit(0.0), "count": F.lit(1)}))
+    if size["pairs"] > PRUNE_FROM_PAIRS_PER_ITEM * size["items"]:
+        near = _closest(_paired(lists, NEAR_ITEMS, NEAR_ITEMS * size["items"]), limit).where(F.col("rank") == limit)
+        floors = materialize(near.select("a", "similarity").toDF("id", "floor"))
+        listed = lists.select("group", "count", F.inline("items")).drop("floor")
+        lists, _ = _lists(lookup(listed, floors, "id").fillna(0.0, "floor"))
+    return _paired(lists, MAX_LISTED_ITEMS, size["pairs"])
+
+
+def _lists(members: DataFrame) -> tuple[DataFrame, dict]:
+    """The different groups' ``items``, rarest first, with their ``count``; and the items and pairs in all of them."""
+    items = F.sort_array(F.collect_list(F.struct("n", "id", "floor"))).alias("items")
+    groups = members.groupBy("group", "count").agg(items)
+    lists = groups.groupBy("items").agg(F.min("group").alias("group"), F.sum("count").alias("count"))
+    length = F.size("items").cast("long")
+    totals = {"items": F.sum(length), "pairs": F.sum(length * length / 2)}
+    return materialize_measured(lists, **{name: F.zeroifnull(total) for name, total in totals.items()})
+
+
+def _paired(lists: DataFrame, reach: int, expected_pairs: float) -> DataFrame:
+    """Count each item's meetings with the next ``reach`` of its lists, in tasks that are sized by pairs, not bytes."""
+    spark = lists.sparkSession
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    tasks = max(int(expected_pairs // PAIRS_PER_TASK), cores)
+    starts = F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(HEADS_PER_STRIP)))
+    strips = lists.withColumn("start", starts).repartition(tasks, "group", "start")
+    heads = strips.select("*", F.posexplode(F.slice("items", F.col("start"), HEADS_PER_STRIP)).alias("at", "head"))
+    met = heads.select("count", "head", F.inline(F.slice("items", F.col("start") + F.col("at") + 1, reach)))
+    hopeful = met.where(F.col("head.n") / F.col("n") >= F.least("head.floor", "floor"))
+    pairs = hopeful.select(F.least("head.id", "id"), F.greatest("head.id", "id"), F.col("head.n") + F.col("n"), "count")
+    return _totalled(pairs.toDF("a", "b", "n_sum", "n_shared"))
 
 
 def _totalled(pairs: DataFrame) -> DataFrame:

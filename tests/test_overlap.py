@@ -35,6 +35,16 @@ def test_partners_are_exact_whichever_groups_are_giant(spark, monkeypatch, liste
     assert bag(overlap.closest_partners(members, "g", "item", 3)) == Counter(closest_by_brute_force(mixed_groups(), 3))
 
 
+def test_pruning_long_unrelated_groups_loses_no_partner(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "PRUNE_FROM_PAIRS_PER_ITEM", 20)
+    rng = random.Random(2)
+    rows = [(group, item) for group in range(40) for item in range(400) if rng.random() < (1 + item % 20) / 25]
+    members = inline_table(spark, rows, "g long, item long")
+    assert bag(overlap.closest_partners(members, "g", "item", 3)) == Counter(closest_by_brute_force(rows, 3))
+    counted = members.join(members.groupBy("item").count(), "item").toDF("id", "group", "n")
+    assert overlap._meetings(counted, 3).count() < 0.8 * 400 * 399 / 2
+
+
 def test_the_items_of_giant_near_copies_are_not_paired_up(spark):
     members = spark.range(100_000).selectExpr("explode(array(0, 1, 2)) as g", "id").where("id != g")
     partners = overlap.closest_partners(members, "g", "id", 1).where("id > 3")
