@@ -53,6 +53,7 @@ _STREAM_JOBS = {
         (line_streams.PlaylistUpserts, []),
         (entries.EntryUpserts, [schemas.TRACKS]),
         (entries.PlaylistFigures, [schemas.TRACKS]),
+        (entries.ListingEdits, [schemas.TRACKS]),
         (activity.ActivityFeed, [schemas.PLAYLISTS, schemas.TRACKS]),
         (activity.NewSongs, [schemas.TRACKS]),
         (activity.ArtistActivity, []),
@@ -204,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     def lake_command(name: str, run: Callable) -> argparse.ArgumentParser:
         options = command(name, run)
         options.add_argument("--lake", required=True, help="root folder of the tables")
-        options.add_argument("--plain", nargs="+", default=[], choices=[SILVER, GOLD], help="unversioned layers")
+        options.add_argument("--plain", nargs="+", default=[], choices=[SILVER, GOLD], help="layers of plain Parquet")
         return options
 
     def batch_command(name: str, run: Callable, required: bool = True, many: bool = False) -> argparse.ArgumentParser:

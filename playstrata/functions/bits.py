@@ -1,5 +1,7 @@
 """Sets as aggregates of fixed size: bitmaps of 64-bit words for integers, and fingerprints for anything."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,9 @@ def set_bits(word: Column) -> Column:
 def set_fingerprint(*columns: Column | str) -> Column:
     """An aggregate of 128 bits that is equal for equal sets of rows, in any order. No row may repeat."""
     return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in ("high", "low")))
+
+
+def content_name(columns: Sequence[str]) -> Column:
+    """An aggregate that gives the same short text for the same rows, in any order."""
+    total = F.sum(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(20,0)"))
+    return F.lower(F.hex(F.xxhash64(total)))

@@ -1,6 +1,10 @@
-"""Strict reading of text that should hold exactly one JSON object."""
+"""Strict reading of text that should hold exactly one JSON object.
+
+Spark hands values back as bare text and passes numbers through a double, so "12" and 12 would look
+alike and 1e3 would turn into 1000.0. Values are therefore tagged before parsing: every string gets an
+``s`` in front, and every number becomes a string with an ``n`` in front.
+"""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,21 +20,39 @@ _STRICT_OPTIONS = {
 }
 _SEAL = "_seal"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_FRACTIONAL_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 
 
-def with_field_texts(rows: DataFrame, source: str, fields: Sequence[str], target: str) -> DataFrame:
-    """Add ``target``: a struct of the named top-level fields as text, null unless ``source`` is one object.
+def with_fields(rows: DataFrame, source: str, fields: Sequence[str], target: str) -> DataFrame:
+    """Add ``target``: a struct of the named top-level fields, null unless ``source`` is one object.
 
-    A string gives its decoded text, any other value its JSON text, and an absent field or a JSON
-    null gives null. Of a repeated field the last counts.
+    The values are tagged, to be read by ``as_text``, ``as_bare_integer`` or ``as_strings``. An absent field
+    or a JSON null gives null. Of a repeated field the last counts.
     """
-    # Spark passes fractional numbers through a double, which would turn 1e3 into 1000.0 and
-    # 12345678.5 into 1.23456785E7. Quoting them first keeps them as written.
-    names = "|".join([*map(re.escape, fields), r"\w*+(?:\\u\w++)++"])
-    exact = F.regexp_replace(source, rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)({_FRACTIONAL_NUMBER})', '$1"$2"')
-    texts = StructType([StructField(name, StringType()) for name in [*fields, _SEAL]])
-    return _with_object(rows, exact, texts, target)
+    strings = F.regexp_replace(source, _STRING, '"s$1"')
+    tagged = F.regexp_replace(strings, rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,}}\]])', '$1"n$3"')
+    texts = StructType([StructField(name, StringType()) for name in [*(f"s{name}" for name in fields), _SEAL]])
+    named = StructType([StructField(name, StringType()) for name in [*fields, _SEAL]])
+    return _with_object(rows, tagged, texts, target).withColumn(target, F.col(target).cast(named))
+
+
+def as_text(value: Column) -> Column:
+    """A string's decoded text, or any other value's JSON text with its numbers as they were written."""
+    with_numbers = F.regexp_replace(value, rf'\G((?:[^"]++|(?="s){_STRING})*+)"n([^"]*+)"', "$1$3")
+    is_scalar = value.startswith("s") | value.startswith("n")
+    nested = F.regexp_replace(with_numbers, f'"s{_STRING[1:]}', '"$1"')
+    return F.when(is_scalar, F.substr(value, F.lit(2))).otherwise(nested)
+
+
+def as_bare_integer(value: Column) -> Column:
+    """An integer within 64 bits that came without quotes, or else null."""
+    return F.when(value.startswith("n"), to_integer(F.substr(value, F.lit(2))))
+
+
+def as_strings(value: Column) -> Column:
+    """An array that holds only strings, possibly none, or else null."""
+    only_strings = value.rlike(rf'\A\[(?:(?="s){_STRING},?)*+\]\z')
+    return F.when(only_strings, F.from_json(as_text(value), ArrayType(StringType())))
 
 
 def explode_field_kinds(rows: DataFrame, source: str) -> DataFrame:
@@ -39,7 +61,6 @@ def explode_field_kinds(rows: DataFrame, source: str) -> DataFrame:
     The kinds are bigint, double, boolean, array, struct and string, or null for a JSON null. Text
     that is not one object gives no row. Of a repeated field the last counts.
     """
-    # Values come back as bare text, so each string is tagged to tell "12" from 12.
     tagged = F.regexp_replace(source, _STRING, '"s$1"')
     objects = _with_object(rows, tagged, MapType(StringType(), StringType()), source)
     kept = [name for name in rows.columns if name != source]

@@ -4,7 +4,7 @@ A line is rejected only if it cannot be keyed: it is ``blank``, ``malformed``, h
 or a ``bad_key``. A fault in any other field makes that field null.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 from playstrata import schemas
 from playstrata.concurrency import run_together
-from playstrata.functions.json_objects import with_field_texts
+from playstrata.functions.bits import content_name
+from playstrata.functions.json_objects import as_bare_integer, as_strings, as_text, with_fields
 from playstrata.functions.values import all_present, to_flag, to_integer, to_whole_number
 from playstrata.operators.merge import newest_values
 from playstrata.operators.ranking import with_row_number
-from playstrata.scratch import materialize
+from playstrata.scratch import materialize_measured
 from playstrata.sizing import spread
 from playstrata.sources.lake import BRONZE, QUARANTINE, Lake, TableName
 
 _KEY_FIELDS = {schemas.TRACKS: ["pid", "pos"], schemas.PLAYLISTS: ["pid"]}
 _CONVERSIONS = {"pid": to_integer, "pos": to_integer, "duration_ms": to_whole_number, "collaborative": to_flag}
 
+Readers = Mapping[str, Callable[[Column], Column]]
+
+# The fields that newer playlist deliveries add, and how each is read.
+NEW_PLAYLIST_FIELDS: Readers = {"num_followers": as_bare_integer, "tags": as_strings}
+
 
 def accepted_table(feed: str) -> TableName:
     """Where a feed's typed rows are stored."""
@@ -47,11 +53,12 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(*schemas.RAW_LINES.names)
 
 
-def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """Every line with the feed's fields typed. Rejected lines have a ``reason`` and keep their text."""
-    fields = schemas.FEED_SCHEMAS[feed].names
-    key = _KEY_FIELDS[feed]
-    typed = with_field_texts(spread(lines, "line_id"), "raw_line", fields, "texts").select("*", *_typed_fields(fields))
+def parse_lines(lines: DataFrame, feed: str, new_fields: Readers | None = None) -> DataFrame:
+    """Every line with the feed's fields and any new ones typed. Rejected lines have a ``reason`` and their text."""
+    readers = {name: partial(_typed, name) for name in schemas.FEED_SCHEMAS[feed].names} | dict(new_fields or {})
+    fields, key = list(readers), _KEY_FIELDS[feed]
+    values = [read(F.col("texts")[name]).alias(name) for name, read in readers.items()]
+    typed = with_fields(spread(lines, "line_id"), "raw_line", fields, "texts").select("*", *values)
     reason = (
         F.when(all_present(key), None)
         .when(F.coalesce("raw_line", F.lit("")).rlike(r"\A[ \t\r\n]*\z"), "blank")
@@ -79,17 +86,20 @@ def newest_per_key(accepted: DataFrame, feed: str) -> DataFrame:
     return newest_values(accepted.drop("file_name"), _KEY_FIELDS[feed], ["line_id"])
 
 
-def load_lines(lines: DataFrame, feed: str, lake: Lake) -> DataFrame:
-    """Parse lines once, replace the feed's typed table and its quarantine, and return the typed rows."""
-    parsed = materialize(parse_lines(lines, feed))
+def load_lines(lines: DataFrame, feed: str, lake: Lake, new_fields: Readers | None = None) -> DataFrame:
+    """Parse lines once, replace the feed's typed table, add to its quarantine, and return the typed rows.
+
+    The quarantine takes the same rejected lines only once, so a delivery can safely be loaded again.
+    """
+    parsed = parse_lines(lines, feed, new_fields)
+    parsed, delivery = materialize_measured(parsed, name=content_name(["line_id", "file_name", "raw_line"]))
     accepted, _ = run_together(
         lake.spark,
         partial(lake.replace, accepted_table(feed), accepted_rows(parsed)),
-        partial(lake.replace, rejected_table(feed), rejected_lines(parsed, feed)),
+        partial(lake.versioned(rejected_table(feed)).append, rejected_lines(parsed, feed), delivery["name"]),
     )
     return accepted
 
 
-def _typed_fields(fields: Iterable[str]) -> list[Column]:
-    texts = {name: F.col("texts")[name] for name in fields}
-    return [(_CONVERSIONS[name](text) if name in _CONVERSIONS else text).alias(name) for name, text in texts.items()]
+def _typed(name: str, value: Column) -> Column:
+    return _CONVERSIONS[name](as_text(value)) if name in _CONVERSIONS else as_text(value)

@@ -29,6 +29,14 @@ def upsert_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.upsert(lake, silver.ENTRIES, lines.newest_per_key(accepted, TRACKS), "lines")
 
 
+def upsert_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert playlist lines that bring new fields into a table with a column of its own, keeping all of them."""
+    archive, lake = Archive(spark, data_dir), Lake.temporary(spark)
+    lake.replace(silver.PLAYLISTS.name, silver.counted_playlists(archive.playlists("v1")), ["v1"])
+    accepted = lines.load_lines(archive.lines(PLAYLISTS), PLAYLISTS, lake, lines.NEW_PLAYLIST_FIELDS)
+    return updates.upsert(lake, silver.PLAYLIST_FIELDS, lines.newest_per_key(accepted, PLAYLISTS), "lines")
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every line of both feeds that cannot be loaded, with the reason."""
     archive = Archive(spark, data_dir)

@@ -1,6 +1,6 @@
 """What the line loaders return, stated independently in DuckDB SQL for the tests."""
 
-from playstrata.layers.sql import entries_after, flag, newest, overlaid_entries
+from playstrata.layers.sql import entries_after, flag, newest, overlaid_entries, playlist_per_key
 
 
 def _integer(field: str) -> str:
@@ -34,6 +34,22 @@ SELECT line_id, pid AS playlist_id, doc ->> 'name' AS playlist_name, doc ->> 'de
 FROM {JUDGED_LINES} WHERE feed = 'playlists' AND reason IS NULL
 """
 
+_WIDER_COLUMNS = ("playlist_name", "description", "collaborative", "n_export_rows", "num_followers", "tags")
+
+WIDENED_PLAYLISTS = f"""
+WITH stored AS (
+    SELECT *, (SELECT count(*) FROM playlists_v1 WHERE pid = playlist_id) AS n_export_rows
+    FROM {playlist_per_key(1)} WHERE playlist_id IS NOT NULL),
+new_fields AS (
+    SELECT line_id,
+           if(json_type(doc -> 'num_followers') = 'VARCHAR', NULL, {_integer("num_followers")}) AS num_followers,
+           CASE WHEN json_type(doc -> 'tags') = 'ARRAY' AND list_has_all(['VARCHAR'], json_type(doc, '$.tags[*]'))
+                THEN doc ->> '$.tags[*]' END AS tags
+    FROM {JUDGED_LINES} WHERE feed = 'playlists')
+SELECT playlist_id, {", ".join(newest(name, "line_id NULLS FIRST") for name in _WIDER_COLUMNS)}
+FROM (FROM stored UNION ALL BY NAME FROM ({TYPED_PLAYLIST_LINES}) JOIN new_fields USING (line_id)) GROUP BY playlist_id
+"""
+
 _NEWEST_LINE_VALUES = f"""(
     SELECT pid AS playlist_id, pos AS position,
            {", ".join(newest(name, "line_id") for name in ("track_uri", "artist_uri", "album_uri", "duration"))}

@@ -12,6 +12,7 @@ from playstrata.schemas import URI_COLUMNS
 from playstrata.sources import lake
 
 FIGURES = ["number_of_tracks", "number_of_artists", "number_of_albums", "total_duration"]
+DESCRIPTIONS = ["playlist_name", "description", "collaborative"]
 LISTING_COLUMNS = [*ENTRY_KEY, "song_name", "album_name", "artist_name"]
 
 # The silver tables that the listing takes names from, each with its key and name column.
@@ -44,7 +45,7 @@ def playlist_figures(entries: DataFrame, count_repeats: bool = False, like: Data
 def playlist_summary(entries: DataFrame, playlists: DataFrame, count_repeats: bool = False) -> DataFrame:
     """Every playlist row that has entries, with its playlist's figures."""
     summary = lookup(playlists, playlist_figures(entries, count_repeats), "playlist_id", "inner")
-    return summary.select("playlist_id", *FIGURES, "playlist_name", "description", "collaborative")
+    return summary.select("playlist_id", *FIGURES, *DESCRIPTIONS)
 
 
 def names(table: DataFrame, key: str, name: str) -> DataFrame:

@@ -22,25 +22,26 @@ PLAYLIST_COLUMN_NAMES = {"pid": "playlist_id", "name": "playlist_name"}
 ENTRY_COLUMN_NAMES = {"pid": "playlist_id", "pos": "position"}
 
 
-def songs(tracks: DataFrame) -> DataFrame:
+def songs(tracks: DataFrame, *extra_columns: str) -> DataFrame:
     """The song of every raw entry; a song repeats until the table's first upsert."""
-    return tracks.select("track_uri", F.col("track_name").alias("song_name"), _duration(), "album_uri", "artist_uri")
+    name = F.col("track_name").alias("song_name")
+    return tracks.select("track_uri", name, _duration(), "album_uri", "artist_uri", *extra_columns)
 
 
-def albums(tracks: DataFrame) -> DataFrame:
+def albums(tracks: DataFrame, *extra_columns: str) -> DataFrame:
     """Each album once per song, artist and spelling."""
-    return without_repeats(tracks.select("album_uri", "album_name", "track_uri", "artist_uri"))
+    return without_repeats(tracks.select("album_uri", "album_name", "track_uri", "artist_uri", *extra_columns))
 
 
-def artists(tracks: DataFrame) -> DataFrame:
+def artists(tracks: DataFrame, *extra_columns: str) -> DataFrame:
     """Each artist once per spelling."""
-    return without_repeats(tracks.select("artist_uri", "artist_name"))
+    return without_repeats(tracks.select("artist_uri", "artist_name", *extra_columns))
 
 
-def playlists_as_delivered(raw_playlists: DataFrame) -> DataFrame:
+def playlists_as_delivered(raw_playlists: DataFrame, *extra_columns: str) -> DataFrame:
     """Every playlist row under the silver column names, its flag still as it was sent."""
     renamed = raw_playlists.withColumnsRenamed(PLAYLIST_COLUMN_NAMES)
-    return renamed.select("playlist_id", "playlist_name", "description", "collaborative")
+    return renamed.select("playlist_id", "playlist_name", "description", "collaborative", *extra_columns)
 
 
 def with_boolean_flag(playlist_rows: DataFrame) -> DataFrame:
@@ -53,6 +54,13 @@ def playlists(raw_playlists: DataFrame) -> DataFrame:
     return with_boolean_flag(playlists_as_delivered(raw_playlists))
 
 
+def counted_playlists(raw_playlists: DataFrame) -> DataFrame:
+    """The greatest row of each playlist with an id, and ``n_export_rows``: how many rows it was sent in."""
+    rows = playlists(raw_playlists).where(all_present(PLAYLIST_KEY))
+    greatest, sent = F.max(F.struct(*rows.columns)).alias("row"), F.count("*").alias("n_export_rows")
+    return rows.groupBy(PLAYLIST_KEY).agg(greatest, sent).select("row.*", "n_export_rows")
+
+
 def entries(tracks: DataFrame, *extra_columns: str) -> DataFrame:
     """Every raw entry with its URIs and duration, and any further raw columns asked for."""
     renamed = tracks.withColumnsRenamed(ENTRY_COLUMN_NAMES)
@@ -97,13 +105,17 @@ def _replace_playlists(batches: Sequence[DataFrame], key: Sequence[str], provena
     return replace_rows([with_boolean_flag(batch) for batch in batches], key, provenance)
 
 
+def _patch_playlists(batches: Sequence[DataFrame], key: Sequence[str], provenance: bool = False) -> DataFrame:
+    return patch_rows([with_boolean_flag(batch) for batch in batches], key, provenance)
+
+
 @dataclass(frozen=True)
 class SilverTable:
-    """How one silver table is made from its feed and how later batches are merged into it."""
+    """How one silver table is made from its feed, with any further raw columns, and how batches are merged."""
 
     name: lake.TableName
     feed: str
-    conform: Callable[[DataFrame], DataFrame]
+    conform: Callable[..., DataFrame]
     key: Sequence[str]
     merge: Callable[..., DataFrame]
 
@@ -113,5 +125,7 @@ ALBUMS = SilverTable(lake.ALBUMS, schemas.TRACKS, albums, ["album_uri"], replace
 ARTISTS = SilverTable(lake.ARTISTS, schemas.TRACKS, artists, ["artist_uri"], replace_rows)
 PLAYLISTS = SilverTable(lake.PLAYLISTS, schemas.PLAYLISTS, playlists_as_delivered, PLAYLIST_KEY, _replace_playlists)
 ENTRIES = SilverTable(lake.ENTRIES, schemas.TRACKS, entries, ENTRY_KEY, patch_rows)
+# The playlist table for deliveries that send only some of a playlist's fields: a null erases nothing.
+PLAYLIST_FIELDS = SilverTable(lake.PLAYLISTS, schemas.PLAYLISTS, playlists_as_delivered, PLAYLIST_KEY, _patch_playlists)
 
 TABLES = (ENTRIES, SONGS, ALBUMS, ARTISTS, PLAYLISTS)

@@ -1,16 +1,20 @@
 """Atomic updates of single stored tables."""
 
+import dataclasses
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from playstrata.functions.bits import content_name
 from playstrata.layers import changes, silver
 from playstrata.layers.corrections import Correction, correct_from_table
-from playstrata.operators.joins import split_by_keys
-from playstrata.operators.merge import PROVENANCE, patch_rows, union_by_name
+from playstrata.operators.merge import PROVENANCE, merge_edits, patch_rows, without_stamps
+from playstrata.schemas import FEED_SCHEMAS
 from playstrata.scratch import materialize
 from playstrata.sources.lake import ENTRIES, PLAYLISTS, Lake
+from playstrata.sources.ranges import choose_cuts
 from playstrata.sources.raw import RawFolder
 from playstrata.sources.tables import Version, VersionedTable
 
@@ -22,47 +26,70 @@ def upsert(
     table: silver.SilverTable,
     raw_rows: DataFrame,
     batch: str,
-    amend: Callable[[DataFrame], DataFrame] | None = None,
+    amend: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    is_small: bool = False,
 ) -> DataFrame:
     """Merge a raw batch into a silver table, leaving one row per key, and return the stored rows.
 
     The batch's name and key counts are committed with the data, and a batch that the table already
-    has is skipped. ``amend`` changes the merged rows within the same commit. The new version has
-    the columns that ``table`` defines; derived ones that another job added would go stale.
+    has is skipped. ``amend`` changes the merged rows within the same commit. Stored columns that
+    the batch lacks are kept, and columns beyond the feed's own are added.
 
-    Where the table has ``SMALL_BATCH_RATIO`` times the batch's rows, only the stored rows near the
-    batch's keys are shuffled. The others are copied straight from file to file.
+    If the batch ``is_small``, or the table has ``SMALL_BATCH_RATIO`` times its rows, only the stored rows
+    near its keys are merged, and only their ranges rewritten. Otherwise the table is cut into ranges anew.
     """
     stored = lake.versioned(table.name)
     base = stored.latest()
     if batch in base.batches:
-        return stored.read(base)
-
-    rows_read = raw_rows.count()
-    incoming = table.conform(raw_rows)
-    if not base.segments:
-        earlier, untouched = [], []
-    elif is_small_batch(rows_read, base):
-        touched, rest = split_by_keys(stored.read(base).select(*incoming.columns), incoming, table.key[:1])
-        earlier, untouched = [touched], [rest]
+        return without_stamps(stored.read(base))
+
+    rows_read, counts = raw_rows.count(), Observation()
+    added = [name for name in raw_rows.columns if name not in FEED_SCHEMAS[table.feed].names]
+    incoming = _conformed(table, raw_rows, base, added)
+
+    def merge(*earlier: DataFrame) -> DataFrame:
+        merged = table.merge([*(rows.drop(*PROVENANCE) for rows in earlier), incoming], table.key, provenance=True)
+        is_new, in_batch = (F.col(column) > len(earlier) for column in PROVENANCE)
+        inserted, matched = F.count_if(is_new), F.count_if(in_batch & ~is_new)
+        figures = inserted.alias("keys_inserted"), matched.alias("keys_matched"), F.count("*").alias("rows_after")
+        return amend(merged).observe(counts, *figures).drop(*PROVENANCE)
+
+    if is_small and keyed_rows(base) or is_small_batch(rows_read, base):
+        version = stored.rewrite(base, incoming.select(table.key[0]), merge)
+        metrics = {**counts.get, "rows_after": stored.read(version).count()}
     else:
-        earlier, untouched = [stored.read(base).select(*incoming.columns)], []
-    merged = union_by_name([table.merge([*earlier, incoming], table.key, provenance=True), *untouched])
-    if amend:
-        merged = amend(merged)
-
-    is_new, in_batch = (F.col(column) > len(earlier) for column in PROVENANCE)
-    counts = Observation()
-    rows = merged.observe(
-        counts,
-        F.count_if(is_new).alias("keys_inserted"),
-        F.count_if(in_batch & ~is_new).alias("keys_matched"),
-        F.count("*").alias("rows_after"),
-    ).drop(*PROVENANCE)
-    segment = stored.stage(rows)
-    metrics = {"batch": batch, "rows_read": rows_read, **counts.get}
-    version = base.successor(rows.schema, [segment], batches=[*base.batches, batch], metrics=metrics)
-    return stored.read(stored.commit(version))
+        earlier = [stored.read(base)] if base.segments else []
+        version = stored.rebuild(base, merge(*earlier), choose_cuts(*earlier, incoming))
+        metrics = counts.get
+    notes = {"batches": [*base.batches, batch], "metrics": {"batch": batch, "rows_read": rows_read, **metrics}}
+    return without_stamps(stored.read(stored.commit(dataclasses.replace(version, **notes))))
+
+
+def upsert_edits(lake: Lake, table: silver.SilverTable, raw_edits: DataFrame, order: Sequence[str], batch: str) -> None:
+    """Merge edits into a silver table, where each field keeps its last non-null value by the ``order`` columns.
+
+    Edits may come late and repeatedly, since the table remembers which edit set each value.
+    """
+    stored = lake.versioned(table.name)
+    base = stored.latest()
+    if base.metrics.get("batch") == batch:
+        return
+    edits = _conformed(table, raw_edits, base, order)
+    merge = partial(merge_edits, edits=edits, key=table.key, order=order)
+    if keyed_rows(base):
+        version = stored.rewrite(base, edits.select(*table.key), lambda rows: merge([rows]))
+    else:
+        earlier = [stored.read(base)] if base.segments else []
+        keyed = [table.merge([rows], table.key) for rows in earlier]
+        version = stored.rebuild(base, merge(keyed), choose_cuts(*earlier, edits))
+    stored.commit(dataclasses.replace(version, metrics={"batch": batch, "rows_after": stored.read(version).count()}))
+
+
+def _conformed(table: silver.SilverTable, raw_rows: DataFrame, base: Version, extra: Sequence[str]) -> DataFrame:
+    """Raw rows in the table's form, with the ``extra`` columns and any other that the stored table carries."""
+    carried = [field["name"] for field in base.schema.get("fields", [])]
+    wanted = {*extra, *carried} - set(table.conform(raw_rows).columns)
+    return table.conform(raw_rows, *(name for name in raw_rows.columns if name in wanted))
 
 
 def keyed_rows(version: Version) -> int:
@@ -101,11 +128,26 @@ def refold_playlists(
     return lake.versioned(PLAYLISTS).replace(changes.fold_playlists(conformed, by_number), batches=batches)
 
 
-def correct_playlists(lake: Lake, corrections: DataFrame) -> DataFrame:
-    """Apply a change table to the silver playlists and return the stored rows."""
+def correct_playlists(lake: Lake, corrections: DataFrame, batch: str | None = None) -> DataFrame:
+    """Apply a change table to the silver playlists and return the stored rows.
+
+    Corrections that go with a ``batch`` are recorded by their content, and so applied exactly once: also if
+    the table had the batch before, and not again over later changes if the job is repeated.
+    """
     table = lake.versioned(PLAYLISTS)
     base = table.latest()
-    return table.replace(correct_from_table(table.read(base), corrections), base, metrics=carried_metrics(base))
+    notes = {"metrics": carried_metrics(base)}
+    if batch is not None:
+        name = f"{batch}-{corrections.agg(content_name(corrections.columns)).first()[0]}"
+        if name in base.corrections:
+            return without_stamps(table.read(base))
+        notes = {"metrics": {"batch": batch, **carried_metrics(base)}, "corrections": [*base.corrections, name]}
+    correct = partial(correct_from_table, changes=corrections)
+    if base.cuts:
+        version = table.rewrite(base, corrections.select("playlist_id"), correct)
+    else:
+        version = table.rebuild(base, correct(table.read(base)))
+    return without_stamps(table.read(table.commit(dataclasses.replace(version, **notes))))
 
 
 def update_figures(table: VersionedTable, stored_entries: DataFrame, incoming_entries: DataFrame) -> DataFrame:

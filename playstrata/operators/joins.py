@@ -19,6 +19,8 @@ PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 10_000
 TILE_ROWS = 1_000
 KEY_FILTER_WORDS = 1 << 20
+# With more keys than this, the key filter lets over a tenth of unrelated rows through.
+MAX_FILTERED_KEYS = KEY_FILTER_WORDS * WORD_SIZE // 10
 
 
 def lookup(
@@ -151,17 +153,22 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
 
 
 def split_by_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows``, unshuffled, into those whose key may occur in ``other`` and those whose key does not.
+    """Split ``rows``, unshuffled, into those whose key may occur in ``other`` and those whose key does not."""
+    marked = with_key_match(rows, other, key, "_may_match")
+    return marked.where("_may_match").drop("_may_match"), marked.where("not _may_match").drop("_may_match")
+
+
+def with_key_match(rows: DataFrame, other: DataFrame, key: Sequence[str], target: str) -> DataFrame:
+    """Add ``target``, without a shuffle: false only if the row's key does not occur in ``other``.
 
     The keys of ``other`` are hashed into a bitmap of at most ``KEY_FILTER_WORDS`` 64-bit words, which
-    is all that is broadcast. More keys only let more rows into the first part. Null is a key too.
+    is all that is broadcast. More keys only make it true for more rows. Null is a key too.
     """
     slot = F.pmod(_key_hash(rows, key), WORD_SIZE * KEY_FILTER_WORDS)
     word, bit = word_of(slot).alias("_word"), bit_of(slot)
     bitmap = other.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
     probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
-    return probed.where(is_set).select(*rows.columns), probed.where(~is_set).select(*rows.columns)
+    return probed.select(*rows.columns, (F.zeroifnull("_bits").bitwiseAND(bit) != 0).alias(target))
 
 
 def _dealt(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from playstrata.functions.values import all_present
 from playstrata.operators.joins import lookup
 
 PROVENANCE = ("first_batch", "last_batch")
+STAMP_PREFIX = "_set_"
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -44,18 +45,26 @@ def value_columns(rows: DataFrame, key: Sequence[str]) -> list[str]:
 def replace_rows(batches: Sequence[DataFrame], key: Sequence[str], provenance: bool = False) -> DataFrame:
     """One whole row per key: the greatest in the last batch that has the key.
 
-    With ``provenance``, the columns ``first_batch`` and ``last_batch`` tell which batches had the key.
+    A column that this batch lacks comes from the last one that has both the key and the column. With
+    ``provenance``, the columns ``first_batch`` and ``last_batch`` tell which batches had the key.
     """
-    values = value_columns(batches[0], key)
-    newest = (
-        number_batches(batches, "last_batch")
-        .groupBy(*key)
-        .agg(F.min("last_batch").alias("first_batch"), F.max(F.struct("last_batch", *values)).alias("_row"))
-        .select(*key, "first_batch", "_row.*")
-    )
+    senders = _senders(batches, key)
+    row = F.struct("_batch", *senders)
+    rows = {numbers: f"_row{index}" for index, numbers in enumerate(set(senders.values()))}
+    greatest = [F.max(F.when(F.col("_batch").isin(*numbers), row)).alias(name) for numbers, name in rows.items()]
+    origins = [F.min("_batch").alias("first_batch"), F.max("_batch").alias("last_batch")]
+    newest = number_batches(batches, "_batch").groupBy(*key).agg(*origins, *greatest)
+    values = [F.col(rows[numbers])[name].alias(name) for name, numbers in senders.items()]
     return newest.select(*key, *values, *(PROVENANCE if provenance else ()))
 
 
+def _senders(batches: Sequence[DataFrame], key: Sequence[str]) -> dict[str, tuple[int, ...]]:
+    """The value columns of all batches in order, each with the numbers of the batches that have it."""
+    columns = [value_columns(batch, key) for batch in batches]
+    names = [name for some in columns for name in some]
+    return {name: tuple(number for number, some in enumerate(columns, 1) if name in some) for name in names}
+
+
 class AlignedBatches:
     """Any number of batches side by side, for the price of one shuffle.
 
@@ -65,7 +74,7 @@ class AlignedBatches:
 
     def __init__(self, batches: Sequence[DataFrame], key: Sequence[str]):
         self.key = list(key)
-        self.values = value_columns(batches[0], key)
+        self.values = list(_senders(batches, key))
         self.numbers = range(1, len(batches) + 1)
         greatest = [
             F.max(F.when(F.col("_batch") == number, F.struct(*self.values))).alias(f"_row{number}")
@@ -102,11 +111,14 @@ def patch_rows(batches: Sequence[DataFrame], key: Sequence[str], provenance: boo
     """One row per key, in which a later batch overrides only the values it actually gives.
 
     A key holding a null does not identify anything, so its values are not mixed: it keeps the row
-    of its last batch whole. ``provenance`` is as in ``replace_rows``.
+    of its last batch whole. Missing columns and ``provenance`` are as in ``replace_rows``.
     """
     aligned = AlignedBatches(batches, key)
-    last_row = F.coalesce(*(aligned.row(number) for number in reversed(aligned.numbers)))
-    merged = F.when(all_present(key), aligned.state()).otherwise(last_row)
+    last_values = [
+        F.coalesce(*map(aligned.row, reversed(numbers)))[name].alias(name)
+        for name, numbers in _senders(batches, key).items()
+    ]
+    merged = F.when(all_present(key), aligned.state()).otherwise(F.struct(*last_values))
     origins = [aligned.first_batch().alias("first_batch"), aligned.last_batch().alias("last_batch")]
     return aligned.rows.select(*key, *aligned.unpack(merged), *(origins if provenance else ()))
 
@@ -118,28 +130,32 @@ def patch_identified_rows(batches: Sequence[DataFrame], key: Sequence[str]) -> D
     return union_by_name([patched, *(batch.where(~identified) for batch in batches)])
 
 
-def stamp_values(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Pair every non-null value with its row's ``order`` columns, for ``newest_stamped``."""
-    stamped = [
-        F.when(F.col(name).isNotNull(), F.struct(*order, F.col(name).alias("value"))).alias(name)
-        for name in value_columns(rows, [*key, *order])
-    ]
-    return rows.select(*key, *stamped)
+def newest_values(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key, each column holding its last non-null value by the ``order`` columns."""
+    return without_stamps(merge_edits([], rows, key, order))
 
 
-def newest_stamped(stamped: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key with each column's newest value. Results can be combined again, in any order."""
-    return stamped.groupBy(*key).agg(*(F.max(name).alias(name) for name in value_columns(stamped, key)))
+def merge_edits(earlier: Sequence[DataFrame], edits: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like ``newest_values``, but each column gets a stamp: a column with the ``order`` of the edit that set it.
 
+    ``earlier`` results take part by their stamps, so edits can be merged in any order and more than once.
+    A value without a stamp is older than any edit.
+    """
+    stamps = {STAMP_PREFIX + name: F.struct(*order) for name in value_columns(edits, [*key, *order])}
+    rows = union_by_name([*earlier, edits.withColumns(stamps).drop(*order)])
+    names = value_columns(without_stamps(rows), key)
 
-def drop_stamps(stamped: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The plain values of stamped rows."""
-    return stamped.select(*key, *(F.col(name)["value"].alias(name) for name in value_columns(stamped, key)))
+    def newest(name: str) -> Column:
+        stamped = [column for column in (STAMP_PREFIX + name, name) if column in rows.columns]
+        return F.max(F.when(F.col(name).isNotNull(), F.struct(*stamped))).alias(name)
 
+    merged = rows.groupBy(*key).agg(*map(newest, names))
+    return merged.select(*key, *(f"{name}.*" for name in names)).select(rows.columns)
 
-def newest_values(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key, each column holding its last non-null value by the ``order`` columns."""
-    return drop_stamps(newest_stamped(stamp_values(rows, key, order), key), key)
+
+def without_stamps(rows: DataFrame) -> DataFrame:
+    """The rows without the stamps that ``merge_edits`` adds."""
+    return rows.drop(*(name for name in rows.columns if name.startswith(STAMP_PREFIX)))
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

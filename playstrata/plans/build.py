@@ -9,7 +9,7 @@ from playstrata.layers import gold, silver
 from playstrata.layers.changes import fold_playlists
 from playstrata.layers.corrections import Correction
 from playstrata.plans.serving import build_listing, build_summary
-from playstrata.sources.lake import ENTRIES, LISTING, PLAYLISTS, SONGS, SUMMARY, Lake
+from playstrata.sources.lake import ENTRIES, LISTING, PLAYLISTS, SILVER, SONGS, SUMMARY, Lake
 from playstrata.sources.raw import RawFolder
 from playstrata.sources.tables import FolderTable
 
@@ -38,6 +38,8 @@ def versioned_build(
     committed playlists are then corrected and merged with the playlist rows of the batches in
     ``later_playlists``, as one further commit. Gold keeps describing ``batch``.
     """
+    if SILVER in lake.plain_layers:
+        raise ValueError("A versioned build cannot write a plain silver layer")
     playlist_table = lake.versioned(PLAYLISTS)
     build_silver(raw, lake, batch, _WIDE_TABLES)
     built = playlist_table.latest()
@@ -57,6 +59,6 @@ def versioned_build(
 
 def build_silver(raw: RawFolder, lake: Lake, batch: str, tables: Sequence[silver.SilverTable] = silver.TABLES) -> None:
     """Replace the silver tables with the conformed rows of one batch."""
-    with raw.parsed_batch(batch) as feeds:
+    with raw.parsed_batch(batch, lake) as feeds:
         writes = [partial(lake.replace, table.name, table.conform(feeds[table.feed]), [batch]) for table in tables]
         run_together(lake.spark, *writes)

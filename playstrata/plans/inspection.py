@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playstrata.concurrency import run_together
 from playstrata.operators.merge import union_by_name
 from playstrata.sources.inline import inline_table
-from playstrata.sources.lake import BUILT_TABLES, Lake, TableName
+from playstrata.sources.lake import BUILT_TABLES, LISTING, SUMMARY, Lake, TableName
 from playstrata.sources.tables import FolderTable, TableNotFoundError, VersionedTable
 
 BYTES_PER_MB = 1024 * 1024
@@ -40,9 +40,28 @@ def row_counts(lake: Lake, tables: Sequence[TableName] = BUILT_TABLES) -> DataFr
     return union_by_name(lake.read(table).select(*_labels(table), F.count("*").alias("n_rows")) for table in tables)
 
 
+def gold_per_playlist(lake: Lake) -> DataFrame:
+    """Each playlist's ``listing_rows`` and ``summary_rows`` in gold, and its ``duration`` there."""
+    listed = lake.read(LISTING).select("playlist_id", F.lit(True).alias("listed"))
+    rows = union_by_name([listed, lake.read(SUMMARY).select("playlist_id", "total_duration")])
+    return rows.dropna(subset="playlist_id").groupBy("playlist_id").agg(
+        F.count("listed").alias("listing_rows"),
+        (F.count("*") - F.count("listed")).alias("summary_rows"),
+        F.max("total_duration").alias("duration"),
+    )
+
+
+def compare_gold(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two results of ``gold_per_playlist`` side by side. A playlist that one lacks has no rows there."""
+    both = before.alias("before").join(after.alias("after"), "playlist_id", "full")
+    columns = {f"{name}_{side}": f"{side}.{name}" for name in before.columns[1:] for side in ("before", "after")}
+    compared = both.select("playlist_id", *(F.col(column).alias(name) for name, column in columns.items()))
+    return compared.fillna(0, [name for name in columns if "_rows_" in name])
+
+
 def footprint(lake: Lake, tables: Sequence[TableName] = BUILT_TABLES) -> DataFrame:
     """Each table's current rows, and the data files and bytes of all its versions. No file is opened to size it."""
-    listings = [_files(lake, table) for table in tables]
+    listings = [_files(lake, table, lake.path(table)) for table in tables]
     return (
         union_by_name([row_counts(lake, tables), *listings])
         .groupBy("layer", "table_name")
@@ -74,10 +93,10 @@ def stale_segments(lake: Lake, tables: Sequence[TableName] = BUILT_TABLES, keep_
     """
     stale = []
     for table in tables:
-        versions = itertools.islice(lake.versioned(table).history(), keep_versions)
-        in_use = [segment for version in versions for segment in version.segments]
-        files = _files(lake, table).withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
-        stale.append(files.where(~F.substring_index("folder", "/", -1).isin(in_use)))
+        stored = lake.versioned(table)
+        in_use = [name for version in itertools.islice(stored.history(), keep_versions) for name in version.segments]
+        files = _files(lake, table, stored.path).withColumn("folder", F.regexp_replace("path", "/[^/]*$", ""))
+        stale.append(files.where(~F.substring_index("folder", "/segments/", -1).isin(in_use)))
     folders = union_by_name(stale).groupBy("layer", "table_name", "folder")
     return folders.agg(F.sum("length").alias("n_bytes"), F.max("modificationTime").alias("written_at"))
 
@@ -108,8 +127,8 @@ def compare_formats(summary: DataFrame, folder: str, formats: Sequence[str] = ("
     return inline_table(summary.sparkSession, report, schema)
 
 
-def _files(lake: Lake, table: TableName) -> DataFrame:
-    files = lake.spark.read.load(lake.path(table), "binaryFile", recursiveFileLookup=True)
+def _files(lake: Lake, table: TableName, folder: str) -> DataFrame:
+    files = lake.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     return files.select(*_labels(table), "path", "length", "modificationTime")
 
 

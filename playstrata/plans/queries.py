@@ -1,11 +1,13 @@
 """The lake jobs run end to end on an archive, into a temporary lake. Each returns a table as stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playstrata.layers import corrections, gold, silver
-from playstrata.plans import build, inspection, refresh, rollback, serving
-from playstrata.scratch import temporary_folder
-from playstrata.sources.lake import GOLD, LISTING, PLAYLISTS, SILVER, SUMMARY, Lake
+from playstrata.operators.joins import lookup
+from playstrata.plans import build, inspection, refresh, rollback, serving, trimming
+from playstrata.scratch import materialize, temporary_folder
+from playstrata.sources.lake import ENTRIES, FIGURES, GOLD, LISTING, PLAYLISTS, SILVER, SUMMARY, Lake
 from playstrata.sources.raw import Archive
 
 
@@ -29,13 +31,40 @@ def refresh_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed_lake(Archive(spark, data_dir)).read(LISTING)
 
 
+def refresh_with_small_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh v1 with one day's batch, redoing only what it affects, and list the entries with their playlists."""
+    archive, lake = Archive(spark, data_dir), Lake.temporary(spark)
+    for batch in ("v1", "daily"):
+        refresh.refresh(archive, lake, batch)
+    playlists = lake.read(SUMMARY).select("playlist_id", "playlist_name", "total_duration")
+    return lookup(lake.read(LISTING), playlists, "playlist_id")
+
+
+def refresh_plain_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh in place the plain Parquet folders that a full build wrote, and compare gold before and after."""
+    archive, lake = Archive(spark, data_dir), Lake.temporary(spark, plain_layers=[SILVER, GOLD])
+    build.full_build(archive, lake, "v1")
+    before = materialize(inspection.gold_per_playlist(lake))
+    _refresh_with_second_batch(archive, lake)
+    return inspection.compare_gold(before, inspection.gold_per_playlist(lake))
+
+
+def trim_shortened_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all batches, deleting the ends of playlists that come again shorter, and report on those playlists."""
+    lake = Lake.temporary(spark)
+    trimming.load_and_trim(Archive(spark, data_dir), lake, Archive.BATCHES)
+    deleted = lake.read(trimming.DELETED_ENTRIES).groupBy("playlist_id").agg(F.count("*").alias("n_deleted"))
+    remaining = lake.read(ENTRIES).groupBy("playlist_id").agg(F.count("*").alias("n_entries"))
+    return deleted.join(remaining, "playlist_id").join(lake.read(FIGURES), "playlist_id")
+
+
 def patch_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert v2, recompute only the summary rows that it touches, and return the whole summary."""
     return _patched_lake(Archive(spark, data_dir)).read(SUMMARY)
 
 
 def patch_gold_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert v2, relist only the playlists it edits and the entries it renames, and return the whole listing."""
+    """Upsert v2, relist what it edits and renames, or everything if that is much, and return the whole listing."""
     return _patched_lake(Archive(spark, data_dir)).read(LISTING)
 
 
@@ -93,19 +122,24 @@ def _built_lake(archive: Archive) -> Lake:
 
 
 def _refreshed_lake(archive: Archive) -> Lake:
-    lake = Lake.temporary(archive.spark)
-    build.build_silver(archive, lake, "v1")
+    lake = Lake.temporary(archive.spark, plain_layers=[GOLD])
+    build.full_build(archive, lake, "v1")
+    _refresh_with_second_batch(archive, lake)
+    return lake
+
+
+def _refresh_with_second_batch(archive: Archive, lake: Lake) -> None:
     change_rows = corrections.change_table(archive.spark, [corrections.REFRESH_CORRECTION])
     with archive.redeliver(tracks=["v2"], playlists=["v2"]) as delivery:
         refresh.refresh(delivery, lake, "v2", change_rows)
-    return lake
 
 
 def _patched_lake(archive: Archive) -> Lake:
     lake = Lake.temporary(archive.spark)
+    change_rows = corrections.change_table(archive.spark, [corrections.REFRESH_CORRECTION])
     refresh.refresh(archive, lake, "v1")
-    refresh.upsert_batch(archive, lake, "v2", corrections.change_table(archive.spark, [corrections.REFRESH_CORRECTION]))
-    serving.patch_gold(lake, "v2", archive.tracks("v2"))
+    refresh.upsert_batch(archive, lake, "v2", change_rows)
+    refresh.patch_after(archive, lake, "v2", change_rows)
     return lake
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from playstrata.concurrency import run_together
 from playstrata.ingest import lines
 from playstrata.layers import silver
-from playstrata.layers.corrections import correct_from_table
-from playstrata.layers.updates import is_small_batch, upsert
+from playstrata.layers.updates import correct_playlists, is_small_batch, keyed_rows, upsert
 from playstrata.plans.serving import build_gold, patch_gold
+from playstrata.schemas import TRACKS
 from playstrata.sources.inline import inline_table
 from playstrata.sources.lake import ENTRIES, PLAYLISTS, Lake
 from playstrata.sources.raw import RawFolder
@@ -30,9 +30,16 @@ def refresh(raw: RawFolder, lake: Lake, batch: str, corrections: DataFrame | Non
     upsert_batch(raw, lake, batch, corrections)
     entries = lake.versioned(ENTRIES).latest()
     if entries.metrics.get("batch") == batch and is_small_batch(entries.metrics["rows_read"], entries):
-        patch_gold(lake, batch, raw.tracks(batch))
-    else:
-        build_gold(lake)
+        patch_after(raw, lake, batch, corrections)
+    build_gold(lake)
+
+
+def patch_after(raw: RawFolder, lake: Lake, batch: str, corrections: DataFrame | None = None) -> None:
+    """Patch the gold rows that a batch and its corrections affect, once silver has them."""
+    described = silver.playlists_as_delivered(raw.playlists(batch)).select("playlist_id")
+    if corrections is not None:
+        described = described.union(corrections.select("playlist_id"))
+    patch_gold(lake, batch, raw.tracks(batch), described)
 
 
 def refresh_from_lines(deliveries: Mapping[str, DataFrame], lake: Lake, batch: str) -> None:
@@ -63,7 +70,7 @@ def backfill(raw: RawFolder, lake: Lake, batches: Sequence[str]) -> DataFrame:
     report = []
     for table in silver.TABLES:
         oldest_first = reversed(list(lake.versioned(table.name).history()))
-        loads = {version.metrics.get("batch"): version.metrics for version in oldest_first}
+        loads = {one.metrics["batch"]: one.metrics for one in oldest_first if "rows_read" in one.metrics}
         report += [
             (number, table.name.name, *(loads[batch][count] for count in _LOAD_COUNTS))
             for number, batch in enumerate(batches, 1)
@@ -74,13 +81,22 @@ def backfill(raw: RawFolder, lake: Lake, batches: Sequence[str]) -> DataFrame:
 
 
 def upsert_batch(raw: RawFolder, lake: Lake, batch: str, corrections: DataFrame | None = None) -> None:
-    """Upsert a batch into every silver table that lacks it, one atomic commit per table."""
-    behind = [table for table in silver.TABLES if batch not in lake.versioned(table.name).latest().batches]
-    if not behind:
+    """Upsert a batch into every silver table that lacks it, and then apply its corrections. Each commit is atomic."""
+    versions = {table.name: lake.versioned(table.name).latest() for table in silver.TABLES}
+
+    def correct() -> None:
+        if corrections is not None:
+            correct_playlists(lake, corrections, batch)
+
+    if all(batch in version.batches for version in versions.values()):
+        correct()
         return
-    amendments = {} if corrections is None else {PLAYLISTS: partial(correct_from_table, changes=corrections)}
-    with raw.parsed_batch(batch) as feeds:
-        run_together(
-            lake.spark,
-            *(partial(upsert, lake, table, feeds[table.feed], batch, amendments.get(table.name)) for table in behind),
-        )
+    with raw.parsed_batch(batch, lake) as feeds:
+        is_small = keyed_rows(versions[ENTRIES]) > 0 and is_small_batch(feeds[TRACKS].count(), versions[ENTRIES])
+
+        def absorb(table: silver.SilverTable) -> None:
+            upsert(lake, table, feeds[table.feed], batch, is_small=is_small)
+            if table.name == PLAYLISTS:
+                correct()
+
+        run_together(lake.spark, *(partial(absorb, table) for table in silver.TABLES))

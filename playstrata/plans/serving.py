@@ -1,25 +1,32 @@
 """Keep the gold tables in step with silver, by rebuilding them or by patching what a batch touched."""
 
+import dataclasses
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playstrata.concurrency import run_together
 from playstrata.layers import gold, silver
 from playstrata.layers.updates import keyed_rows
-from playstrata.operators.joins import split_by_keys
-from playstrata.operators.merge import union_by_name
-from playstrata.scratch import materialize
-from playstrata.sources.lake import ENTRIES, LISTING, PLAYLISTS, SUMMARY, Lake, TableName
+from playstrata.operators.joins import MAX_FILTERED_KEYS, split_by_keys, with_key_match
+from playstrata.scratch import materialize, materialize_if_any, materialize_measured, scratch_scope
+from playstrata.sources.lake import ENTRIES, FIGURES, LISTING, PLAYLISTS, SUMMARY, Lake, TableName
 from playstrata.sources.tables import Version, VersionedTable, lineage
 
 # The silver tables that each gold table is computed from, in the order its function takes them.
-GOLD_SOURCES = {SUMMARY: (ENTRIES, PLAYLISTS), LISTING: (ENTRIES, *gold.NAME_COLUMNS)}
+GOLD_SOURCES = {SUMMARY: (ENTRIES, PLAYLISTS), LISTING: (ENTRIES, *gold.NAME_COLUMNS), FIGURES: (ENTRIES,)}
+MAX_PATCHED_SHARE = 0.25
 
 
-def build_gold(lake: Lake) -> None:
-    """Replace each gold table with what silver now gives, unless its silver tables are unchanged."""
-    run_together(lake.spark, partial(build_listing, lake), partial(build_summary, lake))
+def build_gold(lake: Lake, only_existing: bool = False) -> None:
+    """Replace each gold table with what silver now gives, unless its silver tables are unchanged.
+
+    The summary and the listing are made if they are missing, unless ``only_existing`` is set.
+    """
+    wanted = [table for table in GOLD_SOURCES if lake.has(table) or not (only_existing or table == FIGURES)]
+    run_together(lake.spark, *(partial(_BUILDS[table], lake) for table in wanted))
 
 
 def build_summary(lake: Lake) -> DataFrame:
@@ -32,78 +39,117 @@ def build_listing(lake: Lake) -> DataFrame:
     return lake.derive(LISTING, GOLD_SOURCES[LISTING], gold.track_listing)
 
 
-def patch_gold(lake: Lake, batch: str, tracks: DataFrame) -> None:
-    """Give gold the rows of a rebuild after silver absorbed ``batch``, whose raw entries are ``tracks``.
+def build_figures(lake: Lake) -> DataFrame:
+    """Bring the figures of all playlists, described or not, up to date and return them as stored."""
+    return lake.derive(FIGURES, GOLD_SOURCES[FIGURES], gold.playlist_figures)
+
+
+_BUILDS = {SUMMARY: build_summary, LISTING: build_listing, FIGURES: build_figures}
+
 
-    Only the playlists that the batch edits or describes anew are recomputed, and the entries whose
-    song, album or artist it renames. The other rows are copied without a shuffle. Gold that is not
-    exactly this one upsert behind is rebuilt.
+def patch_gold(lake: Lake, batch: str, tracks: DataFrame, described: DataFrame) -> None:
+    """Give the lake's gold tables the rows of a rebuild after silver absorbed ``batch``.
+
+    ``tracks`` are the batch's raw entries, and ``described`` has the ``playlist_id`` of each playlist row that
+    it set or corrected. Only the playlists that it edits or describes anew are recomputed, and the entries
+    whose song, album or artist it renames. One scan finds them all. A table is rebuilt instead if it is
+    plain or more than this batch behind, and so is a listing of which a large share would change.
     """
-    before = _silver_before(lake, batch)
-    if before is None:
-        build_gold(lake)
-        return
-    edited = silver.entries(tracks).select("playlist_id")
-
-    def summary(entries: DataFrame, playlists: DataFrame) -> DataFrame:
-        redescribed = playlists.subtract(before[PLAYLISTS]).select("playlist_id")
-        patch = _Patch(edited.union(redescribed).distinct())
-        recomputed = gold.playlist_summary(patch.affected(entries), patch.affected(playlists))
-        return recomputed.unionByName(patch.unaffected(lake.read(SUMMARY)))
-
-    def listing(entries: DataFrame, *name_tables: DataFrame) -> DataFrame:
-        renamed = union_by_name(
-            split_by_keys(entries, gold.name_changes(before[table], rows, key, name), [key])[0]
-            for rows, (table, (key, name)) in zip(name_tables, gold.NAME_COLUMNS.items())
+    change = _Change(lake, batch)
+    patchable = [table for table in GOLD_SOURCES if change.is_all_that_lacks(table)]
+    if patchable:
+        with scratch_scope(lake.spark):
+            change.patch(patchable, tracks, described.select("playlist_id"))
+    build_gold(lake, only_existing=True)
+
+
+class _Change:
+    """The silver tables before and after one batch."""
+
+    def __init__(self, lake: Lake, batch: str):
+        self._lake = lake
+        self._tables = {} if lake.plain_layers else {table.name: lake.versioned(table.name) for table in silver.TABLES}
+        self._after = {name: table.latest() for name, table in self._tables.items()}
+        self._before = {name: _version_before(table, batch) for name, table in self._tables.items()}
+
+    def is_all_that_lacks(self, table: TableName) -> bool:
+        """Whether a gold table is out of date, and was made from silver as it was just before the batch."""
+        before = [self._before.get(source) for source in GOLD_SOURCES[table]]
+        return all(before) and self._lineage(table) != lineage(before) == self._lake.versioned(table).latest().sources
+
+    def patch(self, tables: list[TableName], tracks: DataFrame, described: DataFrame) -> None:
+        spark, edited = self._lake.spark, silver.entries(tracks).select("playlist_id")
+        summarised = edited.union(self._redescribed(described)) if SUMMARY in tables else edited
+        searches = {key: partial(self._renamed, table, tracks) for table, (key, _) in gold.NAME_COLUMNS.items()}
+        (playlists, size), *found = run_together(
+            spark,
+            partial(materialize_measured, summarised.distinct(), keys=F.count("*")),
+            *(searches.values() if LISTING in tables else ()),
         )
-        patch = _Patch(edited.distinct(), renamed.select(*silver.ENTRY_KEY))
-        recomputed = gold.track_listing(patch.affected(entries), *name_tables)
-        return recomputed.unionByName(patch.unaffected(lake.read(LISTING)))
+        if size["keys"] > MAX_FILTERED_KEYS:
+            return
+        renamed = {key: uris for key, uris in zip(searches, found) if uris is not None}
+        scanned = self._read(ENTRIES) if renamed else self._tables[ENTRIES].near(self._after[ENTRIES], playlists)[0]
+        affected = _matching_any(scanned, {"playlist_id": playlists, **renamed})
+        affected, size = materialize_measured(affected, entries=F.count("*"))
+        whole_playlists = _with_keys(affected, playlists, "semi")
 
-    patches = {SUMMARY: summary, LISTING: listing}
-    run_together(lake.spark, *(partial(lake.derive, table, GOLD_SOURCES[table], patches[table]) for table in patches))
+        def summary() -> None:
+            self._swap(SUMMARY, playlists, gold.playlist_summary(whole_playlists, self._read(PLAYLISTS, playlists)))
 
+        def figures() -> None:
+            self._swap(FIGURES, playlists, gold.playlist_figures(whole_playlists))
 
-class _Patch:
-    """Splits silver and gold rows alike by whether they match any of some frames of key columns.
+        def listing() -> None:
+            if size["entries"] <= MAX_PATCHED_SHARE * keyed_rows(self._after[ENTRIES]):
+                entries = materialize(_matching_any(affected, {"playlist_id": edited, **renamed}))
+                names = [self._read(table, entries.select(key)) for table, (key, _) in gold.NAME_COLUMNS.items()]
+                self._swap(LISTING, entries.select(*silver.ENTRY_KEY), gold.track_listing(entries, *names))
+
+        run_together(spark, *({SUMMARY: summary, FIGURES: figures, LISTING: listing}[table] for table in tables))
+
+    def _redescribed(self, described: DataFrame) -> DataFrame:
+        old, new = (rows.select("playlist_id", *gold.DESCRIPTIONS) for rows in self._states(PLAYLISTS, described))
+        return new.subtract(old).select("playlist_id")
+
+    def _renamed(self, table: TableName, tracks: DataFrame) -> DataFrame | None:
+        key, name = gold.NAME_COLUMNS[table]
+        return materialize_if_any(gold.name_changes(*self._states(table, tracks.select(key)), key, name).select(key))
+
+    def _states(self, table: TableName, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return self._read(table, keys, self._before[table]), self._read(table, keys)
+
+    def _read(self, table: TableName, keys: DataFrame | None = None, version: Version | None = None) -> DataFrame:
+        """A silver table's rows, or those that may have one of ``keys``."""
+        stored, version = self._tables[table], version or self._after[table]
+        if keys is None:
+            return stored.read(version)
+        return split_by_keys(stored.near(version, keys)[0], keys, keys.columns)[0]
+
+    def _swap(self, table: TableName, keys: DataFrame, recomputed: DataFrame) -> None:
+        stored = self._lake.versioned(table)
+        version = stored.rewrite(stored.latest(), keys, lambda rows: recomputed.union(_with_keys(rows, keys, "anti")))
+        stored.commit(dataclasses.replace(version, sources=self._lineage(table)))
+
+    def _lineage(self, table: TableName) -> list[str]:
+        return lineage(self._after[source] for source in GOLD_SOURCES[table])
+
+
+def _version_before(table: VersionedTable, batch: str) -> Version | None:
+    """The newest version that ``batch`` did not make, if it has one row per key and can still be read."""
+    version = next((version for version in table.history() if version.metrics.get("batch") != batch), Version())
+    return version if keyed_rows(version) and table.is_intact(version) else None
+
+
+def _matching_any(rows: DataFrame, keys_by_column: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, and a few others, in which some column has one of its keys. Nothing is shuffled."""
+    marked = rows
+    for column, keys in keys_by_column.items():
+        marked = with_key_match(marked, keys, [column], f"_in_{column}")
+    return marked.where(F.array_contains(F.array(marked.columns[len(rows.columns) :]), True)).select(rows.columns)
 
-    A few other keys may pass the filters too. Their rows are simply recomputed to what they were.
-    """
 
-    def __init__(self, *keys: DataFrame):
-        self._keys = [materialize(frame) for frame in keys]
-
-    def affected(self, rows: DataFrame) -> DataFrame:
-        return materialize(self._split(rows)[0])
-
-    def unaffected(self, rows: DataFrame) -> DataFrame:
-        return self._split(rows)[1]
-
-    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        matches = []
-        for keys in self._keys:
-            matched, rows = split_by_keys(rows, keys, keys.columns)
-            matches.append(matched)
-        return union_by_name(matches), rows
-
-
-def _silver_before(lake: Lake, batch: str) -> dict[TableName, DataFrame] | None:
-    """The silver rows that gold was made from, if ``batch`` alone came since and changed only its own keys."""
-    if lake.plain_layers:
-        return None
-    tables = {table.name: lake.versioned(table.name) for table in silver.TABLES}
-    versions = {name: _version_upserted(table, batch) for name, table in tables.items()}
-    if None in versions.values():
-        return None
-    for name, sources in GOLD_SOURCES.items():
-        if lake.versioned(name).latest().sources != lineage(versions[source] for source in sources):
-            return None
-    return {name: table.read(versions[name]) for name, table in tables.items()}
-
-
-def _version_upserted(table: VersionedTable, batch: str) -> Version | None:
-    """The version of one row per key into which the table's latest commit merged ``batch``."""
-    history = table.history()
-    latest, previous = next(history, Version()), next(history, Version())
-    is_usable = latest.metrics.get("batch") == batch and keyed_rows(previous) and table.is_intact(previous)
-    return previous if is_usable else None
+def _with_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all the columns of ``keys``, in which null equals null."""
+    wanted = keys.select(F.struct(*keys.columns).alias("_key"))
+    return rows.withColumn("_key", F.struct(*keys.columns)).join(wanted, "_key", how).drop("_key")

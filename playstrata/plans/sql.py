@@ -65,3 +65,47 @@ SELECT batch, table_name, coalesce(sum(n_rows), 0)::BIGINT AS rows_read,
        (sum(count(*) FILTER (is_new)) OVER (PARTITION BY table_name ORDER BY batch))::BIGINT AS rows_after
 FROM loads LEFT JOIN sent USING (batch, table_name) GROUP BY batch, table_name
 """
+
+GOLD_BEFORE_AND_AFTER = f"""
+SELECT playlist_id,
+       count(*) FILTER (origin = 'old listing') AS listing_rows_before,
+       count(*) FILTER (origin = 'new listing') AS listing_rows_after,
+       count(*) FILTER (origin = 'old summary') AS summary_rows_before,
+       count(*) FILTER (origin = 'new summary') AS summary_rows_after,
+       max(total_duration) FILTER (origin = 'old summary') AS duration_before,
+       max(total_duration) FILTER (origin = 'new summary') AS duration_after
+FROM (SELECT playlist_id, total_duration, 'old summary' AS origin FROM ({BUILT_SUMMARY})
+      UNION ALL SELECT playlist_id, total_duration, 'new summary' FROM ({REFRESHED_SUMMARY})
+      UNION ALL SELECT playlist_id, NULL, 'old listing' FROM ({BUILT_LISTING})
+      UNION ALL SELECT playlist_id, NULL, 'new listing' FROM ({REFRESHED_LISTING}))
+WHERE playlist_id IS NOT NULL GROUP BY playlist_id
+"""
+
+# The daily batch is merged by the same rules as the second, so it simply stands in for it.
+LISTING_AFTER_ONE_DAY = f"""
+WITH tracks_v2 AS (FROM tracks_daily), playlists_v2 AS (FROM playlists_daily)
+SELECT listing.*, playlist_name, total_duration
+FROM ({REFRESHED_LISTING}) listing
+LEFT JOIN (SELECT playlist_id, total_duration FROM ({REFRESHED_SUMMARY})) USING (playlist_id)
+LEFT JOIN (SELECT pid AS playlist_id, first(name ORDER BY {layers.descending("batch", "name")}) AS playlist_name
+           FROM {layers.numbered("playlists", 2)} GROUP BY pid) USING (playlist_id)
+"""
+
+
+def _beyond_end(batch: int) -> str:
+    return f"""coalesce(position > (SELECT max(pos) FROM tracks_v{batch} WHERE pid = playlist_id
+                                    AND pid IN (SELECT pid FROM tracks_v{batch} WHERE pos = 0)), false)"""
+
+
+def _trimmed(stored: str, batch: int) -> str:
+    incoming = f"(FROM {layers.entry_per_key(batch)} WHERE playlist_id IS NOT NULL AND position IS NOT NULL)"
+    return layers.overlaid_entries(f"(FROM {stored} WHERE NOT {_beyond_end(batch)})", incoming)
+
+
+SHORTENED_PLAYLISTS = f"""
+WITH after_1 AS {layers.entries_after(1)}, after_2 AS {_trimmed("after_1", 2)}, after_3 AS {_trimmed("after_2", 3)},
+deleted AS (FROM after_1 WHERE {_beyond_end(2)} UNION ALL FROM after_2 WHERE {_beyond_end(3)})
+SELECT * FROM (SELECT playlist_id, count(*) AS n_deleted FROM deleted GROUP BY playlist_id)
+JOIN (SELECT playlist_id, count(*) AS n_entries FROM after_3 GROUP BY playlist_id) USING (playlist_id)
+JOIN {layers.figures("after_3")} USING (playlist_id)
+"""

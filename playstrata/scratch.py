@@ -67,13 +67,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into shared Parquet files and return a frame that reads them.
 
     This cuts the lineage like ``checkpoint()``, but later steps can still prune columns and plan
-    their joins from the true size.
+    their joins from the true size. The frame belongs to ``spark``, by default the session of ``rows``.
     """
-    return _store(rows, rows.sparkSession, _scoped_folder(rows.sparkSession))
+    spark = spark or rows.sparkSession
+    return _store(rows, spark, _scoped_folder(spark))
 
 
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -90,13 +91,6 @@ def release(*frames: DataFrame) -> None:
             _remove(frame.sparkSession, folder)
 
 
-@contextmanager
-def stored_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like ``materialize``, but read through ``spark`` and only valid until the block ends."""
-    with temporary_folder(spark, "rows") as folder:
-        yield _store(rows, spark, folder)
-
-
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and take the named whole-table aggregates in the same pass."""
     observation = Observation()

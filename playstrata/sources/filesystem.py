@@ -32,6 +32,13 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, which must be free."""
+    file_system, path = resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(path, resolve(spark, target)[1]):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = resolve(spark, location)

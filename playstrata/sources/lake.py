@@ -6,7 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from playstrata.scratch import new_folder, scratch_scope
-from playstrata.sources.tables import FolderTable, VersionedTable, is_delta, is_plain, is_versioned, read_stored
+from playstrata.sources.tables import (
+    FolderTable,
+    PlainTable,
+    VersionedTable,
+    is_delta,
+    is_plain,
+    is_versioned,
+    read_stored,
+)
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -40,8 +48,7 @@ class Lake:
     """Tables stored as ``<root>/<layer>/<name>``.
 
     Tables are versioned, except in ``plain_layers``: those are plain Parquet folders for tools that
-    know nothing of commits. A plain silver layer can be rebuilt but not refreshed. A table keeps the
-    kind it was first written in.
+    know nothing of commits. A table keeps the kind it was first written in.
     """
 
     def __init__(self, spark: SparkSession, root: str, plain_layers: Collection[str] = ()):
@@ -62,21 +69,23 @@ class Lake:
         """A table's current rows."""
         return read_stored(self.spark, self.path(table))
 
+    def has(self, table: TableName) -> bool:
+        """Whether a table has been written, versioned or plain."""
+        path = self.path(table)
+        kinds = (VersionedTable, PlainTable)
+        return any(kind(self.spark, path).latest().segments for kind in kinds) or is_plain(self.spark, path)
+
     def versioned(self, table: TableName) -> VersionedTable:
         """A table that is to be changed in place."""
-        path = self.path(table)
-        if table.layer in self.plain_layers or is_plain(self.spark, path) or is_delta(self.spark, path):
-            raise ValueError(f"{path} is not a versioned table and cannot be changed atomically")
-        return VersionedTable(self.spark, path)
+        path = self._writable_path(table)
+        is_kept_plain = table.layer in self.plain_layers
+        return PlainTable(self.spark, path).opened() if is_kept_plain else VersionedTable(self.spark, path)
 
     def replace(self, table: TableName, rows: DataFrame, batches: Collection[str] = ()) -> DataFrame:
         """Store ``rows``, made from ``batches``, as the whole table and return them as stored."""
         if table.layer not in self.plain_layers:
-            return self.versioned(table).replace(rows, batches=list(batches))
-        path = self.path(table)
-        if is_versioned(self.spark, path) or is_delta(self.spark, path):
-            raise ValueError(f"{path} is not a plain folder and would lose its history")
-        return FolderTable(self.spark, path).replace(rows)
+            return self.versioned(table).replace(rows, batches=list(batches), corrections=[])
+        return FolderTable(self.spark, self._writable_path(table)).replace(rows)
 
     def derive(self, table: TableName, sources: Sequence[TableName], compute: Callable[..., DataFrame]) -> DataFrame:
         """Store what ``compute`` makes of the rows of ``sources`` as the whole table, and return it as stored.
@@ -88,3 +97,13 @@ class Lake:
             if are_versioned and table.layer not in self.plain_layers:
                 return self.versioned(table).derive([self.versioned(source) for source in sources], compute)
             return self.replace(table, compute(*map(self.read, sources)))
+
+    def _writable_path(self, table: TableName) -> str:
+        path = self.path(table)
+        if is_delta(self.spark, path):
+            raise ValueError(f"{path} is a Delta table, which is never written; import it into a new lake")
+        if table.layer in self.plain_layers and is_versioned(self.spark, path):
+            raise ValueError(f"{path} is not a plain folder and would lose its history")
+        if table.layer not in self.plain_layers and is_plain(self.spark, path):
+            raise ValueError(f"{path} is a plain folder; name {table.layer} among the plain layers")
+        return path

@@ -1,26 +1,38 @@
 """The raw layer: exports as they were delivered, and their Parquet archive."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from playstrata import schemas
 from playstrata.concurrency import run_together
-from playstrata.scratch import stored_briefly, temporary_folder
+from playstrata.functions.bits import content_name
+from playstrata.functions.values import to_integer, to_whole_number
+from playstrata.scratch import materialize, materialize_measured, scratch_scope, temporary_folder
+from playstrata.sources.lake import QUARANTINE, Lake, TableName
 from playstrata.sources.tables import FolderTable
 
+_log = logging.getLogger(__name__)
+
+# The lines of raw batches that did not fit their schema: ``feed``, ``batch`` and ``raw_line``.
+MISFITS = TableName(QUARANTINE, "misfits")
+
+_MISFIT = "_corrupt_record"
+_FROM_TEXT = {"pid": to_integer, "pos": to_integer, "duration_ms": to_whole_number}
+
 
 class RawFolder:
     """A folder of batches, each delivered as ``tracks_<batch>.json`` and ``playlists_<batch>.json``.
 
     Either may be one file or a folder of files, of JSON lines or of another ``file_format``. A line
     or value that does not fit the declared schema reads as null. With ``infer_schema``, an extra pass
-    finds the types really sent, so that values such as quoted numbers are converted instead.
-    Deliveries that need a quarantine go through ``playstrata.ingest``.
+    finds the fields whose types drifted. They are read as written and converted exactly, so that a
+    quoted number counts and a fractional key does not. For stricter loading, see ``playstrata.ingest``.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "json", infer_schema: bool = False):
@@ -35,8 +47,7 @@ class RawFolder:
 
     def read(self, feed: str, batch: str) -> DataFrame:
         """One feed of one batch, with the feed's declared schema."""
-        file, schema = self.file(f"{feed}_{batch}"), schemas.FEED_SCHEMAS[feed]
-        return _converted(file.read(), schema) if self.infer_schema else file.read(schema)
+        return self._read(feed, batch).select(schemas.FEED_SCHEMAS[feed].names)
 
     def tracks(self, batch: str) -> DataFrame:
         """A batch's playlist entries."""
@@ -47,17 +58,43 @@ class RawFolder:
         return self.read(schemas.PLAYLISTS, batch)
 
     @contextmanager
-    def parsed_batch(self, batch: str) -> Iterator[dict[str, DataFrame]]:
+    def parsed_batch(self, batch: str, lake: Lake) -> Iterator[dict[str, DataFrame]]:
         """Both feeds of a batch by name, valid until the block ends.
 
-        Four tables derive from the tracks, so text is parsed once into temporary columnar files.
+        Four tables derive from the tracks, so text is parsed once into temporary columnar files. Lines
+        that lose anything on the way are counted in a warning, and copied to the lake's ``MISFITS``.
         """
-        feeds = {feed: self.read(feed, batch) for feed in schemas.FEED_SCHEMAS}
-        if self.file_format == "parquet":
-            yield feeds
+        if self.file_format == "parquet" and not self.infer_schema:
+            yield {feed: self.read(feed, batch) for feed in schemas.FEED_SCHEMAS}
             return
-        with stored_briefly(feeds[schemas.TRACKS], self.spark) as tracks:
-            yield {**feeds, schemas.TRACKS: tracks}
+        with scratch_scope(self.spark):
+            parses = {feed: partial(self._parse, feed, batch, lake) for feed in schemas.FEED_SCHEMAS}
+            yield dict(zip(parses, run_together(self.spark, *parses.values())))
+
+    def _parse(self, feed: str, batch: str, lake: Lake) -> DataFrame:
+        rows, found = materialize_measured(self._read(feed, batch), misfits=F.count(_MISFIT))
+        if found["misfits"]:
+            _log.warning("%d lines of %s_%s do not fit the schema; see %s", found["misfits"], feed, batch, MISFITS.name)
+            lines = rows.select(F.lit(feed), F.lit(batch), _MISFIT).toDF("feed", "batch", "raw_line").dropna()
+            lake.versioned(MISFITS).append(*named_by_content(lines, self.spark))
+        return rows.drop(_MISFIT)
+
+    def _read(self, feed: str, batch: str) -> DataFrame:
+        """The declared columns, and the text of each line that does not fit them."""
+        file, declared = self.file(f"{feed}_{batch}"), schemas.FEED_SCHEMAS[feed]
+        sent = {field.name: field.dataType for field in file.read().schema} if self.infer_schema else {}
+        drifted = [field.name for field in declared if sent.get(field.name, field.dataType) != field.dataType]
+        types = {field.name: field.dataType for field in declared} | {_MISFIT: StringType()}
+        types |= {name: StringType() if self.file_format == "json" else sent[name] for name in drifted}
+        rows = file.read(StructType([StructField(*field) for field in types.items()]))
+
+        def converted(name: str) -> Column:
+            text = F.col(name).cast("string") if isinstance(types[name], AtomicType) else F.to_json(name)
+            return _FROM_TEXT[name](text) if name in _FROM_TEXT else text
+
+        line = F.to_json(F.struct(*declared.names))
+        losses = [F.when(F.col(name).isNotNull() & converted(name).isNull(), line) for name in drifted]
+        return rows.withColumns({_MISFIT: F.coalesce(_MISFIT, *losses), **{name: converted(name) for name in drifted}})
 
 
 class Archive(RawFolder):
@@ -103,8 +140,7 @@ class Archive(RawFolder):
             yield delivery
 
 
-def _converted(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the declared columns and types. A column that never came, or a value that does not fit, is null."""
-    sent = {field.name: F.col if isinstance(field.dataType, AtomicType) else F.to_json for field in rows.schema}
-    values = [sent[name](name) if name in sent else F.lit(None) for name in schema.names]
-    return rows.select(*(value.try_cast(field.dataType).alias(field.name) for value, field in zip(values, schema)))
+def named_by_content(delivery: DataFrame, spark: SparkSession) -> tuple[DataFrame, str]:
+    """A delivery materialized for ``spark``, and a name by which a table can tell that it has had these rows."""
+    stored = materialize(delivery, spark)
+    return stored, stored.agg(content_name(stored.columns)).first()[0]

@@ -8,7 +8,10 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playstrata.operators.joins import split_by_keys
+from playstrata.operators.merge import union_by_name, without_stamps
 from playstrata.sources import filesystem
+from playstrata.sources.ranges import RANGE, RANGE_KEY, with_range
 
 _SEGMENTS = "segments"
 
@@ -46,10 +49,11 @@ class FolderTable:
 class Version:
     """One commit of a versioned table. Number 0 stands for a table that was never written.
 
-    ``segments`` are the data folders that make up the version. ``batches`` names the batches applied
-    so far and ``epoch`` the last streaming micro-batch; both are committed with the data, which is
-    what lets a restarted job skip finished work. ``metrics`` describe this commit alone, and so do
-    ``sources``: the segments of the other tables that it was computed from.
+    ``segments`` are the data folders that make up the version; with ``cuts``, each holds one range of
+    playlists. ``batches`` and ``corrections`` name those applied so far and ``epoch`` the last streaming
+    micro-batch; they are committed with the data, which is what lets a restarted job skip finished
+    work. ``metrics`` describe this commit alone, and so do ``sources``: the segments of the other
+    tables that it was computed from.
     """
 
     number: int = 0
@@ -59,11 +63,13 @@ class Version:
     epoch: int = -1
     metrics: dict = dataclasses.field(default_factory=dict)
     sources: Sequence[str] = ()
+    corrections: Sequence[str] = ()
+    cuts: Sequence[float] = ()
 
     def successor(self, schema: StructType, segments: Sequence[str], **notes) -> "Version":
-        """The version after this one; ``notes`` set its batches, epoch, metrics or sources."""
+        """The version after this one; ``notes`` set its other fields."""
         following = Version(self.number + 1, schema.jsonValue(), segments, self.batches, self.epoch)
-        return dataclasses.replace(following, **notes)
+        return dataclasses.replace(following, **{"corrections": self.corrections, **notes})
 
 
 def lineage(versions: Iterable[Version]) -> list[str]:
@@ -108,8 +114,13 @@ class VersionedTable:
         Pass the version that the rows were computed from as ``base``, so that a commit made in the
         meantime is reported instead of lost.
         """
-        base = base or self.latest()
-        return self.read(self.commit(base.successor(rows.schema, [self.stage(rows)], **notes)))
+        return self.read(self.commit(self.rebuild(base or self.latest(), rows, **notes)))
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add ``rows`` to the table, unless it has had a batch of that name."""
+        base = self.latest()
+        if batch not in base.batches:
+            self.commit(base.successor(rows.schema, [*base.segments, self.stage(rows)], batches=[*base.batches, batch]))
 
     def derive(self, sources: Sequence["VersionedTable"], compute: Callable[..., DataFrame]) -> DataFrame:
         """Replace the table with what ``compute`` makes of ``sources``, unless it was last derived from their data."""
@@ -117,7 +128,36 @@ class VersionedTable:
         if base.sources == lineage(versions):
             return self.read(base)
         rows = compute(*(source.read(version) for source, version in zip(sources, versions)))
-        return self.replace(rows, base, sources=lineage(versions))
+        return self.replace(rows, base, sources=lineage(versions), cuts=versions[0].cuts)
+
+    def rebuild(self, base: Version, rows: DataFrame, cuts: Sequence[float] = (), **notes) -> Version:
+        """Stage, but do not commit, a successor of ``base`` that holds just ``rows``."""
+        segments = self._stage_ranges(cuts, rows) if cuts else []
+        return base.successor(rows.schema, segments or [self.stage(rows)], cuts=cuts if segments else (), **notes)
+
+    def rewrite(self, base: Version, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Version:
+        """Stage, but do not commit, a successor of ``base`` in which ``change`` replaces the rows of some ``keys``.
+
+        ``change`` gets those rows and a few others. Only they are shuffled: the rest of their ranges is
+        copied from file to file, and the other ranges are not even read.
+        """
+        rows, kept = self.near(base, keys)
+        touched, copied = split_by_keys(rows, keys, keys.columns)
+        changed = change(touched)
+        written = union_by_name([changed, copied])
+        if segments := base.cuts and [*kept, *self._stage_ranges(base.cuts, changed, copied)]:
+            return base.successor(written.schema, segments, cuts=base.cuts)
+        return self.rebuild(base, written)
+
+    def near(self, version: Version, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows of the ranges in which any of ``keys`` falls, and the segments of the other ranges."""
+        if not version.cuts:
+            return self.read(version), []
+        ranges = with_range(keys.select(RANGE_KEY), version.cuts).select(RANGE).distinct().collect()
+        folders = {f"{RANGE}={number}" for (number,) in ranges}
+        hit = [segment for segment in version.segments if segment.partition("/")[2] in folders]
+        rows = self.read(version, hit) if hit else self.read(version, version.segments[:1]).limit(0)
+        return rows, sorted(set(version.segments).difference(hit))
 
     def stage(self, rows: DataFrame) -> str:
         """Write a segment that stays invisible until a commit names it."""
@@ -144,6 +184,72 @@ class VersionedTable:
         """The folder that holds a segment's Parquet files."""
         return f"{self.path}/{_SEGMENTS}/{segment}"
 
+    def _stage_ranges(self, cuts: Sequence[float], rows: DataFrame, *copied: DataFrame) -> list[str]:
+        """Write one sorted segment per range. ``copied`` rows come from such segments, and need no shuffle."""
+        name = uuid.uuid4().hex
+        parts = [with_range(rows, cuts).hint("rebalance", RANGE), *(with_range(part, cuts) for part in copied)]
+        folder = self.segment_path(name)
+        union_by_name(parts).sortWithinPartitions(RANGE, RANGE_KEY).write.partitionBy(RANGE).parquet(folder)
+        return [f"{name}/{part}" for part in filesystem.names_descending(self.spark, f"{folder}/{RANGE}=*")]
+
+
+class PlainTable(VersionedTable):
+    """A plain Parquet folder that is changed like a versioned table, and stays readable by any tool.
+
+    Its commits and earlier versions lie beside it, under ``_history``. Each commit is followed by two
+    renames that exchange the folder for the new version. ``read_stored`` finds a whole version at any
+    moment. Other tools never see a mixture either, but miss the folder between the renames, or after a
+    crash there until the table is next opened. Reads under way fail, so this suits a lake that is at rest
+    during a refresh, on a store with atomic renames.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        parent, _, name = folder.rpartition("/")
+        super().__init__(spark, f"{parent}/_history/{name}")
+        self._folder = folder
+
+    def opened(self) -> "PlainTable":
+        """Get ready for a change: adopt files that another writer left, or finish an interrupted exchange."""
+        if is_plain(self.spark, self._folder) and not self._shown():
+            version = self.latest().successor(self.spark.read.parquet(self._folder).schema, [uuid.uuid4().hex])
+            super().commit(dataclasses.replace(version, batches=[], corrections=[]))
+            self._mark(self._folder, *version.segments)
+        self._show(self.latest())
+        return self
+
+    def rebuild(self, base: Version, rows: DataFrame, cuts: Sequence[float] = (), **notes) -> Version:
+        return super().rebuild(base, rows, **notes)
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        base = self.latest()
+        if batch not in base.batches:
+            self.replace(self.read(base).union(rows) if base.segments else rows, base, batches=[*base.batches, batch])
+
+    def stage(self, rows: DataFrame) -> str:
+        segment = super().stage(rows)
+        self._mark(self.segment_path(segment), segment)
+        return segment
+
+    def commit(self, version: Version) -> Version:
+        self._show(super().commit(version))
+        return version
+
+    def segment_path(self, segment: str) -> str:
+        return self._folder if segment == self._shown() else super().segment_path(segment)
+
+    def _mark(self, folder: str, segment: str) -> None:
+        filesystem.publish_text(self.spark, folder, f"_segment-{segment}", "")
+
+    def _shown(self) -> str:
+        return next(filesystem.names_descending(self.spark, f"{self._folder}/_segment-*"), "").partition("-")[2]
+
+    def _show(self, version: Version) -> None:
+        shown = self._shown()
+        if version.segments and shown not in version.segments:
+            if shown:
+                filesystem.rename(self.spark, self._folder, super().segment_path(shown))
+            filesystem.rename(self.spark, super().segment_path(*version.segments), self._folder)
+
 
 def is_versioned(spark: SparkSession, path: str) -> bool:
     """Whether a folder belongs to a versioned table, even one whose first write is unfinished."""
@@ -163,7 +269,10 @@ def is_delta(spark: SparkSession, path: str) -> bool:
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table in a folder: versioned, plain Parquet, or Delta if its connector is installed."""
     if is_versioned(spark, path):
-        return VersionedTable(spark, path).read()
-    if not filesystem.exists(spark, path):
+        return without_stamps(VersionedTable(spark, path).read())
+    if filesystem.exists(spark, path):
+        return without_stamps(FolderTable(spark, path, "delta" if is_delta(spark, path) else "parquet").read())
+    in_exchange = PlainTable(spark, path)
+    if not in_exchange.latest().segments:
         raise TableNotFoundError(f"{path} does not exist")
-    return FolderTable(spark, path, "delta" if is_delta(spark, path) else "parquet").read()
+    return without_stamps(in_exchange.read())

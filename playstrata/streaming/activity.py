@@ -8,7 +8,7 @@ from playstrata.functions.times import MICROS_PER_MINUTE, micros_between, slot_s
 from playstrata.functions.values import all_present
 from playstrata.layers import gold, silver
 from playstrata.operators.joins import lookup, lookup_all
-from playstrata.scratch import stored_briefly
+from playstrata.scratch import materialize
 from playstrata.sources.lake import Lake
 from playstrata.streaming.job import StreamJob
 
@@ -31,10 +31,10 @@ class ActivityFeed(StreamJob):
         return _once(edits, *silver.ENTRY_KEY, "track_uri", "modified_at", "track_name")
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        with stored_briefly(rows, self.spark) as edits:
-            named = lookup_all(edits, {"playlist_id": self.playlist_names.read(), "track_uri": self.song_names.read()})
-            song_name = F.coalesce("track_name", "song_name").alias("song_name")
-            self.feed.add(named.select(*rows.drop("track_name").columns, "playlist_name", song_name), epoch)
+        edits = materialize(rows, self.spark)
+        named = lookup_all(edits, {"playlist_id": self.playlist_names.read(), "track_uri": self.song_names.read()})
+        song_name = F.coalesce("track_name", "song_name").alias("song_name")
+        self.feed.add(named.select(*rows.drop("track_name").columns, "playlist_name", song_name), epoch)
 
     def result(self) -> DataFrame:
         return self.feed.read()

@@ -1,71 +1,79 @@
-"""Streaming jobs that apply edits to the entry table.
+"""Streaming jobs that apply edits to the lake's silver tables, and carry them on into gold.
 
 Every stored value carries the time and id of the edit that set it. A late or repeated edit then
 simply loses against a newer value, and no streaming state is needed.
 """
 
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playstrata import schemas
-from playstrata.layers import gold, silver
-from playstrata.layers.silver import ENTRY_KEY
-from playstrata.operators.joins import split_by_keys
-from playstrata.operators.merge import drop_stamps, newest_stamped, replace_rows, stamp_values
-from playstrata.sources.lake import Lake
+from playstrata.concurrency import run_together
+from playstrata.layers import silver
+from playstrata.layers.updates import upsert, upsert_edits
+from playstrata.plans import serving
+from playstrata.sources.lake import ENTRIES, FIGURES, LISTING, Lake, TableName
+from playstrata.sources.raw import named_by_content
 from playstrata.streaming.job import StreamJob
 
 _EDIT_ORDER = ["modified_at", "update_id"]
+_TRACK_TABLES = tuple(table for table in silver.TABLES if table.feed == schemas.TRACKS)
 
 
 class EntryUpserts(StreamJob):
-    """Keeps one row per playlist position, starting from the raw export ``tracks``."""
+    """Keeps the silver entries current, and with them whichever other silver and gold tables the lake has.
+
+    A table that the job needs and the lake lacks is made from the raw export ``tracks``. An edit without
+    a playlist or position makes no entry, but still supplies names.
+    """
 
     name = "playlist_tracks"
     schema = schemas.TRACK_UPDATES
+    needs: ClassVar[tuple[silver.SilverTable, ...]] = (silver.ENTRIES,)
+    shows: ClassVar[TableName] = ENTRIES
 
     def __init__(self, lake: Lake, tracks: DataFrame):
         super().__init__(lake)
-        self.entries = self.table("entries", partial(newest_stamped, key=ENTRY_KEY), ENTRY_KEY)
-        before_any_edit = {name: F.lit(None).cast(self.schema[name].dataType) for name in _EDIT_ORDER}
-        exported = silver.current_entries([tracks]).withColumns(before_any_edit)
-        self.entries.seed(stamp_values(exported, ENTRY_KEY, _EDIT_ORDER))
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stamp_values(silver.placed_entries(stream, *_EDIT_ORDER), ENTRY_KEY, _EDIT_ORDER)
+        missing = [table for table in self.needs if not lake.has(table.name)]
+        run_together(self.spark, *(partial(upsert, lake, one, _rows_for(one, tracks), "export") for one in missing))
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
-        self.entries.add(rows, epoch)
+        edits, batch = named_by_content(rows, self.spark)
+        tables = [table for table in _TRACK_TABLES if self.lake.has(table.name)]
+        run_together(
+            self.spark,
+            *(partial(upsert_edits, self.lake, table, _rows_for(table, edits), _EDIT_ORDER, batch) for table in tables),
+        )
+        serving.patch_gold(self.lake, batch, edits, described=silver.entries(edits).limit(0))
 
     def result(self) -> DataFrame:
-        return drop_stamps(self.entries.read(), ENTRY_KEY)
+        return self.lake.read(self.shows)
 
 
 class PlaylistFigures(EntryUpserts):
-    """Also keeps each playlist's gold figures, recomputing only the playlists that a micro-batch edits."""
+    """Also makes each playlist's gold figures. A micro-batch recomputes only the playlists that it edits."""
 
     name = "playlist_figures"
+    shows = FIGURES
 
     def __init__(self, lake: Lake, tracks: DataFrame):
         super().__init__(lake, tracks)
-        self.figures = self.table("figures", lambda rows: replace_rows([rows], silver.PLAYLIST_KEY))
-        if not self.figures.exists():
-            self.figures.seed(_figures_as_of(self.entries.read(), epoch=-1))
+        serving.build_figures(lake)
 
-    def apply(self, rows: DataFrame, epoch: int) -> None:
-        super().apply(rows, epoch)
-        unfolded = self.entries.table.read()
-        # The filter passes whole playlists, and to recompute a few that were not edited does no harm.
-        edited, _ = split_by_keys(unfolded, rows, silver.PLAYLIST_KEY)
-        self.figures.add(_figures_as_of(self.entries.fold(edited), epoch, like=unfolded), epoch)
 
-    def result(self) -> DataFrame:
-        return self.figures.read().drop("epoch")
+class ListingEdits(EntryUpserts):
+    """Also makes the song, album and artist tables and the gold listing, which renames then reach too."""
+
+    name = "listing"
+    needs = _TRACK_TABLES
+    shows = LISTING
+
+    def __init__(self, lake: Lake, tracks: DataFrame):
+        super().__init__(lake, tracks)
+        serving.build_listing(lake)
 
 
-def _figures_as_of(stamped_entries: DataFrame, epoch: int, like: DataFrame | None = None) -> DataFrame:
-    """The epoch comes before the figures, so that a playlist's greatest row is its newest."""
-    figures = gold.playlist_figures(drop_stamps(stamped_entries, ENTRY_KEY), like=like)
-    return figures.select("playlist_id", F.lit(epoch).cast("bigint").alias("epoch"), *gold.FIGURES)
+def _rows_for(table: silver.SilverTable, tracks: DataFrame) -> DataFrame:
+    return tracks.dropna(subset=["pid", "pos"]) if table.name == ENTRIES else tracks

@@ -3,7 +3,6 @@
 import abc
 import itertools
 import threading
-from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +30,7 @@ _starting = threading.Lock()
 
 
 class StreamJob(abc.ABC):
-    """Keeps tables current from a stream. They and its progress lie in the lake under ``live/<name>``.
+    """Keeps tables current from a stream. Its progress and any tables of its own lie under ``live/<name>``.
 
     A job can be stopped or fail at any point: when started again it loses and doubles nothing.
     """
@@ -40,12 +39,12 @@ class StreamJob(abc.ABC):
     schema: ClassVar[StructType]
 
     def __init__(self, lake: Lake):
-        self.spark = lake.spark
+        self.spark, self.lake = lake.spark, lake
         self.folder = lake.path(TableName(LIVE, self.name))
 
-    def table(self, name: str, fold: Fold = unchanged, key: Sequence[str] = ()) -> StreamTable:
+    def table(self, name: str, fold: Fold = unchanged) -> StreamTable:
         """One of the job's own tables."""
-        return StreamTable(VersionedTable(self.spark, f"{self.folder}/{name}"), fold, key)
+        return StreamTable(VersionedTable(self.spark, f"{self.folder}/{name}"), fold)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state across micro-batches."""
@@ -99,6 +98,6 @@ class StreamJob(abc.ABC):
 
 def _slices(log: DataFrame, order: str, count: int) -> list[Column]:
     """Conditions that cut a log into ranges of about equal size, which together hold every row."""
-    quantiles = log.approxQuantile(order, [index / count for index in range(1, count)], 0.01)
+    quantiles = log.approxQuantile(order, [index / count for index in range(1, count)], 0.01) if count > 1 else []
     reached = [F.col(order) >= quantile for quantile in quantiles]
     return [lower & ~upper for lower, upper in itertools.pairwise([F.lit(True), *reached, F.lit(False)])]

@@ -1,6 +1,8 @@
 """Streaming jobs on raw JSON lines."""
 
+import abc
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,32 +11,35 @@ from playstrata import schemas
 from playstrata.concurrency import run_together
 from playstrata.ingest import lines
 from playstrata.layers import silver
-from playstrata.operators.merge import drop_stamps, newest_stamped, stamp_values, union_by_name
-from playstrata.sources.lake import Lake
+from playstrata.layers.updates import upsert_edits
+from playstrata.operators.merge import union_by_name
+from playstrata.plans.serving import patch_gold
+from playstrata.sources.inline import inline_table
+from playstrata.sources.lake import PLAYLISTS, Lake
+from playstrata.sources.raw import named_by_content
 from playstrata.streaming.job import StreamJob
-from playstrata.streaming.tables import Fold, unchanged
 
 
 class _LineJob(StreamJob):
     """Parses each micro-batch once, and commits its usable rows and its quarantine."""
 
     schema = schemas.RAW_LINES
+    feed: ClassVar[str]
 
-    def __init__(self, lake: Lake, feed: str, fold: Fold = unchanged):
+    def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.feed = feed
-        self.target, self.quarantine = self.table(feed, fold), self.table("quarantine")
+        self.quarantine = self.table("quarantine")
 
-    def prepare(self, accepted: DataFrame) -> DataFrame:
-        """Accepted rows as the target stores them."""
-        return accepted
+    @abc.abstractmethod
+    def store(self, accepted: DataFrame, epoch: int) -> None:
+        """Commit the usable rows of a micro-batch."""
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         parsed = lines.parse_lines(rows, self.feed).persist()
         try:
             run_together(
                 self.spark,
-                partial(self.target.add, self.prepare(lines.accepted_rows(parsed)), epoch),
+                partial(self.store, lines.accepted_rows(parsed), epoch),
                 partial(self.quarantine.add, lines.rejected_lines(parsed, self.feed), epoch),
             )
         finally:
@@ -45,9 +50,14 @@ class TrackLineIngest(_LineJob):
     """Appends typed track rows as their files land. The result tells what each file gave."""
 
     name = "track_lines"
+    feed = schemas.TRACKS
 
     def __init__(self, lake: Lake):
-        super().__init__(lake, schemas.TRACKS)
+        super().__init__(lake)
+        self.target = self.table(self.feed)
+
+    def store(self, accepted: DataFrame, epoch: int) -> None:
+        self.target.add(accepted, epoch)
 
     def result(self) -> DataFrame:
         stored = union_by_name([self.target.read(), self.quarantine.read()])
@@ -59,16 +69,18 @@ class TrackLineIngest(_LineJob):
 
 
 class PlaylistUpserts(_LineJob):
-    """Keeps one row per playlist, each field holding its non-null value with the highest ``line_id``."""
+    """Keeps the silver playlists current, and the gold summary if there is one.
 
-    name = "playlist_info"
+    Each field holds its non-null value with the highest ``line_id``.
+    """
 
-    def __init__(self, lake: Lake):
-        super().__init__(lake, schemas.PLAYLISTS, partial(newest_stamped, key=silver.PLAYLIST_KEY))
+    name = "playlist_info"
+    feed = schemas.PLAYLISTS
 
-    def prepare(self, accepted: DataFrame) -> DataFrame:
-        conformed = accepted.drop("file_name").withColumnsRenamed(silver.PLAYLIST_COLUMN_NAMES)
-        return stamp_values(conformed, silver.PLAYLIST_KEY, ["line_id"])
+    def store(self, accepted: DataFrame, epoch: int) -> None:
+        edits, batch = named_by_content(accepted, self.spark)
+        upsert_edits(self.lake, silver.PLAYLISTS, edits, ["line_id"], batch)
+        patch_gold(self.lake, batch, inline_table(self.spark, [], schemas.RAW_TRACKS), silver.playlists(edits))
 
     def result(self) -> DataFrame:
-        return drop_stamps(self.target.read(), silver.PLAYLIST_KEY)
+        return self.lake.read(PLAYLISTS)

@@ -6,7 +6,7 @@ from playstrata.schemas import PLAYLISTS, TRACKS
 from playstrata.sources.lake import Lake
 from playstrata.sources.raw import Archive
 from playstrata.streaming.activity import ActivityFeed, ArtistActivity, EditSessions, NewSongs
-from playstrata.streaming.entries import EntryUpserts, PlaylistFigures
+from playstrata.streaming.entries import EntryUpserts, ListingEdits, PlaylistFigures
 from playstrata.streaming.lines import PlaylistUpserts, TrackLineIngest
 
 
@@ -32,6 +32,12 @@ def stream_playlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return PlaylistFigures(Lake.temporary(spark), archive.tracks("v1")).replay(archive.track_updates(), "update_id")
 
 
+def stream_edits_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold listing kept current while edits pass through the silver entries, songs, albums and artists."""
+    archive = Archive(spark, data_dir)
+    return ListingEdits(Lake.temporary(spark), archive.tracks("v1")).replay(archive.track_updates(), "update_id")
+
+
 def stream_enrich_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits as a readable feed, once each, with playlist and song names from v1."""
     archive = Archive(spark, data_dir)

@@ -30,6 +30,21 @@ GROUP BY playlist_id, position
 
 EDITED_FIGURES = f"SELECT * FROM {figures(f'({EDITED_ENTRIES})')}"
 
+
+def _latest_names(kind: str) -> str:
+    return f"""(
+    SELECT {kind}_uri, {newest(f"{kind}_name", f"{_EDIT_ORDER}, {kind}_name")}
+    FROM (SELECT *, false AS is_edit FROM tracks_v1 UNION ALL BY NAME SELECT *, true AS is_edit FROM track_updates)
+    GROUP BY {kind}_uri)"""
+
+
+EDITED_LISTING = f"""
+SELECT playlist_id, position, track_name AS song_name, album_name, artist_name FROM ({EDITED_ENTRIES})
+JOIN {_latest_names("track")} USING (track_uri)
+JOIN {_latest_names("album")} USING (album_uri)
+JOIN {_latest_names("artist")} USING (artist_uri)
+"""
+
 ACTIVITY_FEED = f"""
 SELECT update_id, pid AS playlist_id, pos AS position, track_uri, modified_at,
        (SELECT max(name) FROM playlists_v1 p WHERE p.pid = e.pid) AS playlist_name,

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from playstrata.operators.joins import split_by_keys
 from playstrata.sources.filesystem import total_bytes
 from playstrata.sources.tables import Version, VersionedTable
 
@@ -27,14 +26,12 @@ class StreamTable:
 
     A micro-batch is committed as one more segment instead of rewriting the table. For an upsert,
     ``fold`` reduces rows to one per key, and must give the same result however the rows are split
-    and refolded. It runs on each micro-batch, on reading, and when segments are compacted. For a
-    table seeded with many rows, name the ``key``: reading then shuffles only the keys that changed.
+    and refolded. It runs on each micro-batch, on reading, and when segments are compacted.
     """
 
-    def __init__(self, table: VersionedTable, fold: Fold = unchanged, key: Sequence[str] = ()):
+    def __init__(self, table: VersionedTable, fold: Fold = unchanged):
         self.table = table
         self.fold = fold
-        self.key = key
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -66,13 +63,8 @@ class StreamTable:
         return self._folded(version, version.segments)
 
     def _folded(self, version: Version, segments: Sequence[str]) -> DataFrame:
-        if len(segments) <= 1:
-            return self.table.read(version, segments)
-        if not self.key:
-            return self.fold(self.table.read(version, segments))
-        changes = self.table.read(version, segments[1:])
-        touched, untouched = split_by_keys(self.table.read(version, segments[:1]), changes, self.key)
-        return self.fold(touched.unionByName(changes)).unionByName(untouched)
+        rows = self.table.read(version, segments)
+        return self.fold(rows) if len(segments) > 1 else rows
 
     def _compact(self) -> None:
         base = self.table.latest()

@@ -12,6 +12,7 @@ from playstrata import schemas
 
 TABLE_SCHEMAS = {
     **{f"{feed}_v{batch}": schema for feed, schema in schemas.FEED_SCHEMAS.items() for batch in (1, 2, 3)},
+    **{f"{feed}_daily": schema for feed, schema in schemas.FEED_SCHEMAS.items()},
     "playlist_corrections": schemas.CORRECTIONS,
     "track_updates": schemas.TRACK_UPDATES,
     "track_lines": schemas.RAW_LINES,
@@ -113,4 +114,6 @@ def odd_tables(seed=1):
         "track_updates": with_repeats([random_edit(number) for number in range(-3, 200)]),
         "track_lines": random_lines(random_entry),
         "playlist_lines": random_lines(random_playlist),
+        "tracks_daily": with_repeats([random_entry() for _ in range(12)]),
+        "playlists_daily": with_repeats([random_playlist() for _ in range(5)]),
     }

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from playstrata import schemas
-from playstrata.functions.json_objects import explode_field_kinds, with_field_texts
+from playstrata.functions.json_objects import explode_field_kinds, with_fields
 from playstrata.ingest import drift, lines
 from playstrata.session import temporary_settings
 from playstrata.sources.inline import inline_table
@@ -53,7 +53,7 @@ def damaged_lines():
 
 def test_exactly_the_well_formed_objects_are_read(as_lines):
     texts = damaged_lines()
-    read = with_field_texts(as_lines(texts), "raw_line", ["pid", "name"], "fields").where("fields is not null")
+    read = with_fields(as_lines(texts), "raw_line", ["pid", "name"], "fields").where("fields is not null")
     assert {row.raw_line for row in read.collect()} == {text for text in texts if strict_object(text) is not None}
 
 
@@ -109,6 +109,26 @@ def test_other_values_in_a_text_field_keep_their_json_text(parsed):
     assert parsed(names, "name", '{"pid":1,"name":{}}', schemas.PLAYLISTS) == names
 
 
+def test_nested_values_keep_their_numbers_and_strings_as_written(parsed):
+    texts = ['{"name":1.5}', "[0.12345678901234567890]", "[1e999]", '[-0,"n1","s",{"n":"\\"n2\\"","1":[2E+3,null]}]']
+    assert parsed(texts, "name", '{"pid":1,"name":{}}', schemas.PLAYLISTS) == {text: text for text in texts}
+
+
+def test_new_fields_take_only_values_of_their_own_kind(as_lines):
+    followers = {"12": 12, "-3": -3, '"12"': None, "1.0": None, "9223372036854775808": None}
+    tags = {"[ ]": [], '["a", "\\"", "1"]': ["a", '"', "1"], '["a",1]': None, '["a",null]': None, '"[\\"a\\"]"': None}
+    texts = [f'{{"pid":1,"num_followers":{count},"tags":{some}}}' for count, some in zip(followers, tags)]
+    rows = sorted(lines.parse_lines(as_lines(texts), schemas.PLAYLISTS, lines.NEW_PLAYLIST_FIELDS).collect())
+    assert [(row.num_followers, row.tags) for row in rows] == list(zip(followers.values(), tags.values()))
+
+
+def test_the_quarantine_keeps_every_delivery_once(as_lines, lake):
+    for text in ("monday", "tuesday", "monday"):
+        lines.load_lines(as_lines([text, '{"pid":1}']), schemas.PLAYLISTS, lake)
+    quarantine = lake.read(lines.rejected_table(schemas.PLAYLISTS))
+    assert bag(quarantine.select("raw_line")) == {("monday",): 1, ("tuesday",): 1}
+
+
 def test_flags_come_as_text_numbers_or_booleans(parsed):
     flags = {"true": True, '" Yes\\t"': True, "1": True, '"F"': False, "0": False, '"maybe"': None, "1.0": None}
     assert parsed(flags, "collaborative", '{"pid":1,"collaborative":{}}', schemas.PLAYLISTS) == flags

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from playstrata.layers import gold, silver, updates
 from playstrata.layers import sql as layers_sql
-from playstrata.layers.corrections import REFRESH_CORRECTION, change_table
-from playstrata.plans import build, inspection, queries, refresh, sql
+from playstrata.layers.corrections import REFRESH_CORRECTION, Correction, change_table
+from playstrata.plans import build, inspection, queries, refresh, sql, trimming
 from playstrata.sources import lake as tables
 from playstrata.sources.lake import BUILT_TABLES, GOLD, SILVER, Lake, TableName
 from playstrata.sources.raw import Archive
@@ -65,7 +65,58 @@ def test_a_refresh_that_dies_before_a_commit_ends_well_when_run_again(spark, arc
     refresh.refresh(archive, lake, "v2", corrections)
     for table, expected in REFRESHED.items():
         assert_matches_sql(lake.read(table), archive.path, expected)
-    assert {lake.versioned(table.name).latest().number for table in silver.TABLES} == {2}
+    commits = {table.name: lake.versioned(table.name).latest().number for table in silver.TABLES}
+    assert commits == {**dict.fromkeys(commits, 2), tables.PLAYLISTS: 3}
+
+
+@pytest.mark.parametrize("plain_layers", [[GOLD], [SILVER, GOLD]])
+def test_plain_layers_are_refreshed_in_place_and_stay_plain(spark, archive, tmp_path, plain_layers):
+    lake = Lake(spark, str(tmp_path), plain_layers)
+    build.full_build(archive, lake, "v1")
+    for _ in range(2):
+        refresh.refresh(archive, lake, "v2", change_table(spark, [REFRESH_CORRECTION]))
+    for table, expected in REFRESHED.items():
+        rows = spark.read.parquet(lake.path(table)) if table.layer in plain_layers else lake.read(table)
+        assert_matches_sql(rows, archive.path, expected)
+    assert lake.versioned(tables.ENTRIES).latest().number == 2
+
+
+def test_a_refresh_after_a_versioned_build_corrects_once_and_keeps_the_wide_columns(spark, archive, lake):
+    def names():
+        return {row.playlist_name for row in lake.read(tables.PLAYLISTS).where("playlist_id = 11992").collect()}
+
+    corrections = change_table(spark, [REFRESH_CORRECTION])
+    build.versioned_build(archive, lake, "v2", ["v3"])
+    refresh.refresh(archive, lake, "v3", corrections)
+    assert names() == {REFRESH_CORRECTION.playlist_name}
+    wide = [silver.wide_entries(archive.tracks(batch)) for batch in ("v2", "v3")]
+    assert bag(lake.read(tables.ENTRIES)) == bag(silver.ENTRIES.merge(wide, silver.ENTRY_KEY))
+
+    updates.correct_playlists(lake, change_table(spark, [Correction(11992, "Later")]))
+    refresh.refresh(archive, lake, "v3", corrections)
+    assert names() == {"Later"}
+
+
+@pytest.mark.parametrize("table", [silver.PLAYLISTS, silver.PLAYLIST_FIELDS])
+def test_an_upsert_keeps_the_columns_that_either_side_lacks(spark, lake, table):
+    def playlists(pids, name, extra):
+        rows = spark.range(1).select(F.explode(F.lit(pids).cast("array<bigint>")).alias("pid"))
+        return rows.selectExpr("pid", f"'{name}' name", "'' description", "'true' collaborative", f"7 {extra}")
+
+    updates.upsert(lake, table, playlists([1, 2, None], "old", "own"), "first")
+    stored = updates.upsert(lake, table, playlists([2, 3, None], "new", "added"), "second", is_small=True)
+    expected = {(1, "old", 7, None), (2, "new", 7, 7), (3, "new", None, 7), (None, "new", 7, 7)}
+    assert bag(stored.drop("description", "collaborative")) == dict.fromkeys(expected, 1)
+
+
+def test_trimming_logs_each_deletion_once_despite_a_failure(archive, lake, monkeypatch):
+    trimming.load_and_trim(archive, lake, ["v1", "v2"])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(trimming, "upsert", None)
+        trimming.load_and_trim(archive, lake, Archive.BATCHES)
+    trimming.load_and_trim(archive, lake, [*Archive.BATCHES, "v3"])
+    expected = {row[:2]: 1 for row in sql_rows(archive.path, sql.SHORTENED_PLAYLISTS)}
+    assert expected and bag(lake.read(trimming.DELETED_ENTRIES).groupBy("playlist_id").count()) == expected
 
 
 def test_a_backfill_applies_no_batch_twice(archive, lake):

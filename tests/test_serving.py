@@ -10,7 +10,8 @@ from playstrata.layers.corrections import Correction, change_table
 from playstrata.layers.updates import correct_playlists, upsert
 from playstrata.plans import refresh, serving
 from playstrata.plans.rollback import roll_back
-from playstrata.sources.lake import BUILT_TABLES, LISTING, PLAYLISTS, SUMMARY, Lake
+from playstrata.sources import ranges
+from playstrata.sources.lake import BUILT_TABLES, ENTRIES, LISTING, PLAYLISTS, SUMMARY, Lake
 from playstrata.sources.raw import Archive
 from playstrata.sources.tables import VersionedTable
 from tests.archives import entry, write_archive
@@ -76,6 +77,20 @@ def test_a_small_batch_recomputes_only_the_playlists_it_affects(archive, lake, m
     assert_gold_equals_a_rebuild(lake)
 
 
+def test_ranges_that_a_small_batch_does_not_touch_are_not_rewritten(archive, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranges, "RANGE_BYTES", 1)
+    monkeypatch.setattr(ranges, "MAX_RANGES", 3)
+    lake = Lake(archive.spark, str(tmp_path / "ranged"))
+    refresh.refresh(archive, lake, "v1")
+    before = current_segments(lake)
+    refresh.refresh(archive, lake, "v3")
+    after = current_segments(lake)
+    for table in (ENTRIES, SUMMARY, LISTING):
+        assert (len(after[table]), len(set(after[table]) - set(before[table]))) == (3, 1)
+    assert lake.read(ENTRIES).where("track_uri = 'song8'").count() == 4
+    assert_gold_equals_a_rebuild(lake)
+
+
 def test_gold_that_missed_a_batch_is_rebuilt_instead_of_patched(archive, lake):
     refresh.upsert_batch(archive, lake, "v2")
     refresh.refresh(archive, lake, "v3")

@@ -4,11 +4,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from playstrata.layers import gold
+from playstrata.plans import build, refresh
 from playstrata.schemas import PLAYLISTS, TRACKS
+from playstrata.sources.lake import ENTRIES, LISTING, SUMMARY
 from playstrata.sources.raw import Archive
 from playstrata.sources.tables import VersionedTable
 from playstrata.streaming import activity, entries, lines, queries, sql, tables
-from tests.archives import edit, write_archive
+from tests.archives import edit, entry, write_archive
 from tests.comparison import assert_matches_sql, bag
 
 JOBS = [
@@ -16,6 +19,7 @@ JOBS = [
     (lines.PlaylistUpserts, [], sql.NEWEST_PLAYLISTS),
     (entries.EntryUpserts, [TRACKS], sql.EDITED_ENTRIES),
     (entries.PlaylistFigures, [TRACKS], sql.EDITED_FIGURES),
+    (entries.ListingEdits, [TRACKS], sql.EDITED_LISTING),
     (activity.ActivityFeed, [PLAYLISTS, TRACKS], sql.ACTIVITY_FEED),
     (activity.NewSongs, [TRACKS], sql.NEW_SONGS),
     (activity.ArtistActivity, [], sql.ARTIST_ACTIVITY),
@@ -57,11 +61,42 @@ def test_order_repeats_and_failures_do_not_matter(odd_dir, lake, tmp_path, monke
     assert_matches_sql(new_job().result(), odd_dir, expected)
 
 
+def test_streams_and_batches_share_the_silver_and_gold_tables(spark, lake, tmp_path):
+    tables = {
+        "tracks_v1": [entry(pid, 0, "old") for pid in (1, 1, 2, 3)],
+        "playlists_v1": [{"pid": pid, "name": "Mix", "collaborative": "no"} for pid in (1, 2, 3)],
+        "track_updates": [edit(1, 9, 1, 0, "new", duration=5), edit(2, 3, 1, 0, "old", track_name="Retitled")],
+        "playlist_lines": [{"line_id": at, "file_name": "a", "raw_line": f'{{"pid":2,"name":{at}}}'} for at in (1, 2)],
+        "tracks_v2": [entry(3, 1, "new")],
+    }
+    archive = Archive(spark, write_archive(tmp_path, **tables))
+    build.full_build(archive, lake, "v1")
+    entries.EntryUpserts(lake, archive.tracks("v1")).replay(archive.track_updates(), "update_id")
+    lines.PlaylistUpserts(lake).replay(archive.lines(PLAYLISTS), "line_id")
+    songs = lake.read(ENTRIES).join(lake.read(LISTING), "playlist_id").select("playlist_id", "track_uri", "song_name")
+    assert sorted(songs.collect()) == [(1, "new", "New"), (2, "old", "Retitled"), (3, "old", "Retitled")]
+    summary = lake.read(SUMMARY).select("playlist_id", "playlist_name", "total_duration")
+    assert sorted(summary.collect()) == [(1, "Mix", 5), (2, "2", 1000), (3, "Mix", 1000)]
+
+    refresh.refresh(archive, lake, "v2")
+    assert dict(lake.read(SUMMARY).select("playlist_id", "total_duration").collect()) == {1: 5, 2: 1000, 3: 2000}
+
+
+def test_a_micro_batch_aggregates_only_the_playlists_it_edits(spark, lake, tmp_path, monkeypatch):
+    tracks = [entry(pid, pos, "song") for pid in range(20) for pos in range(2)]
+    archive = Archive(spark, write_archive(tmp_path, tracks_v1=tracks, track_updates=[edit(1, 0, 7, 0, "new")]))
+    job, figures, aggregated = entries.PlaylistFigures(lake, archive.tracks("v1")), gold.playlist_figures, []
+    monkeypatch.setattr(gold, "playlist_figures", lambda rows: aggregated.extend(rows.collect()) or figures(rows))
+    result = job.replay(archive.track_updates(), "update_id", deliveries=1)
+    assert [row.playlist_id for row in aggregated] == [7, 7]
+    assert bag(result.select("number_of_tracks")) == {(1,): 19, (2,): 1}
+
+
 def test_a_backlog_is_cut_into_micro_batches_on_request(odd_dir, lake, tmp_path):
     inbox, job = str(tmp_path / "inbox"), lines.PlaylistUpserts(lake)
     Archive(lake.spark, odd_dir).lines(PLAYLISTS).repartition(2).write.parquet(inbox)
     job.start(inbox, max_bytes=1).awaitTermination()
-    assert job.target.table.latest().epoch == 1
+    assert job.quarantine.table.latest().epoch == 1
     assert_matches_sql(job.result(), odd_dir, sql.NEWEST_PLAYLISTS)
 
 
@@ -90,7 +125,7 @@ def totals(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    return tables.StreamTable(VersionedTable(spark, str(tmp_path)), add_up, key=["id"])
+    return tables.StreamTable(VersionedTable(spark, str(tmp_path)), add_up)
 
 
 def ones(spark, keys):

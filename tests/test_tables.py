@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from playstrata import scratch
 from playstrata.concurrency import run_together
+from playstrata.sources import filesystem
 from playstrata.sources.inline import inline_table
 from playstrata.sources.lake import SILVER, SONGS, Lake
-from playstrata.sources.raw import Archive, RawFolder
+from playstrata.sources.raw import MISFITS, Archive, RawFolder
 from playstrata.sources.tables import (
     ConcurrentCommitError,
     FolderTable,
@@ -125,7 +126,47 @@ def test_inferring_the_schema_converts_drifted_types_that_would_read_as_null(spa
     assert inferred.dtypes == declared.dtypes
     assert bag(declared.select("pid")) == {(None,): 1, (2,): 1}
     converted = inferred.select("pid", "pos", "duration_ms", "track_name", "track_uri")
-    assert bag(converted) == {(1, 0, 7, '{"en":"A"}', None): 1, (2, None, None, None, None): 1}
+    assert bag(converted) == {(1, 0, 7, '{"en": "A"}', None): 1, (2, None, None, None, None): 1}
+
+
+def test_inferring_the_schema_alters_no_key(spark, tmp_path):
+    (tmp_path / "tracks_v1.json").write_text('{"pid": 2.5, "pos": 0}\n{"pid": 9007199254740993, "pos": 1}')
+    tracks = RawFolder(spark, str(tmp_path), infer_schema=True).tracks("v1")
+    assert bag(tracks.select("pid", "pos")) == {(None, 0): 1, (9007199254740993, 1): 1}
+
+
+@pytest.mark.parametrize("infer_schema", [False, True])
+def test_lines_that_do_not_fit_are_counted_and_kept_once(spark, tmp_path, lake, caplog, infer_schema):
+    # Made-up lines, the last one cut off on purpose.
+    misfits = ['{"pid":"x","pos":0}', '{"pid": 2, "po']
+    (tmp_path / "tracks_v1.json").write_text("\n".join(['{"pid": 1, "pos": 0}', *misfits]))
+    (tmp_path / "playlists_v1.json").write_text('{"pid": 1}')
+    for _ in range(2):
+        with RawFolder(spark, str(tmp_path), infer_schema=infer_schema).parsed_batch("v1", lake) as feeds:
+            assert feeds["tracks"].count() == 3
+    assert bag(lake.read(MISFITS)) == {("tracks", "v1", line): 1 for line in misfits}
+    assert "2 lines of tracks_v1" in caplog.text
+
+
+@pytest.mark.parametrize("renames_done", [0, 1])
+def test_a_plain_table_stays_whole_through_a_crash_and_can_be_restored(spark, tmp_path, monkeypatch, renames_done):
+    lake, rename, done = Lake(spark, str(tmp_path), [SILVER]), filesystem.rename, []
+    lake.replace(SONGS, spark.range(2))
+
+    def rename_until_the_crash(*arguments):
+        if len(done) == renames_done:
+            raise OSError("made-up outage")
+        done.append(rename(*arguments))
+
+    table = lake.versioned(SONGS)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(filesystem, "rename", rename_until_the_crash)
+        table.replace(table.read().withColumn("id", F.col("id") + 10))
+    assert ids(lake.read(SONGS)) in ([0, 1], [10, 11])
+    table = lake.versioned(SONGS)
+    assert ids(spark.read.parquet(lake.path(SONGS))) == [10, 11]
+    table.restore(list(table.history())[-1])
+    assert ids(spark.read.parquet(lake.path(SONGS))) == [0, 1]
 
 
 def test_redelivery_is_an_exact_round_trip(spark, odd_dir):
@@ -144,9 +185,10 @@ def test_inline_rows_keep_their_declared_types(spark, rows):
 def test_scratch_data_lies_in_the_checkpoint_folder_and_only_its_own_folder_is_removed(spark):
     root = Path(urlparse(scratch.shared_root(spark)).path)
     kept = scratch.materialize(spark.range(3))
-    with scratch.stored_briefly(spark.range(2), spark) as brief:
-        files = [Path(urlparse(name).path) for name in brief.inputFiles()]
-        assert all(root in file.parents and file.exists() for file in files)
+    brief = scratch.materialize(spark.range(2))
+    files = [Path(urlparse(name).path) for name in brief.inputFiles()]
+    assert all(root in file.parents and file.exists() for file in files)
+    scratch.release(brief, spark.read.parquet(*kept.inputFiles()))
     assert not any(file.exists() for file in files)
     assert ids(kept) == [0, 1, 2]
 
