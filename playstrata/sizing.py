@@ -26,14 +26,15 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def spread(rows: DataFrame, key: str, row_group_bytes: int = ROW_GROUP_BYTES) -> DataFrame:
+def spread(rows: DataFrame, key: str, row_group_bytes: int | None = None) -> DataFrame:
     """Deal rows out by a unique ``key`` before costly per-row work, if their scan would leave cores idle.
 
     One task reads a whole Parquet row group. An input with a row group for every core is not
     shuffled, and neither is a tiny one or a stream, whose size is unknown.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not MIN_SPREAD_BYTES < estimated_bytes(rows) < cores * row_group_bytes:
+    enough = cores * (row_group_bytes or ROW_GROUP_BYTES)
+    if rows.isStreaming or not MIN_SPREAD_BYTES < estimated_bytes(rows) < enough:
         return rows
     return rows.repartition(cores, key)
 
