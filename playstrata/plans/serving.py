@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playstrata.concurrency import run_together
 from playstrata.layers import gold, silver
 from playstrata.layers.updates import keyed_rows
-from playstrata.operators.joins import MAX_FILTERED_KEYS, split_by_keys, with_key_match
+from playstrata.operators.joins import MAX_FILTERED_KEYS, lookup_all, split_by_keys, with_key_match
 from playstrata.scratch import materialize, materialize_if_any, materialize_measured, scratch_scope
 from playstrata.sources.lake import ENTRIES, FIGURES, LISTING, PLAYLISTS, SUMMARY, Lake, TableName
 from playstrata.sources.tables import Version, VersionedTable, lineage
@@ -102,7 +102,7 @@ class _Change:
 
         def listing() -> None:
             if size["entries"] <= MAX_PATCHED_SHARE * keyed_rows(self._after[ENTRIES]):
-                entries = materialize(_matching_any(affected, {"playlist_id": edited, **renamed}))
+                entries = materialize(_having_any(affected, {"playlist_id": edited.distinct(), **renamed}))
                 names = [self._read(table, entries.select(key)) for table, (key, _) in gold.NAME_COLUMNS.items()]
                 self._swap(LISTING, entries.select(*silver.ENTRY_KEY), gold.track_listing(entries, *names))
 
@@ -149,6 +149,13 @@ def _matching_any(rows: DataFrame, keys_by_column: Mapping[str, DataFrame]) -> D
     return marked.where(F.array_contains(F.array(marked.columns[len(rows.columns) :]), True)).select(rows.columns)
 
 
+def _having_any(rows: DataFrame, keys_by_column: Mapping[str, DataFrame]) -> DataFrame:
+    """The same without the few others, which would each have their range rewritten. Rows of no playlist stay."""
+    marks = {column: keys.withColumn(f"_in_{column}", F.lit(True)) for column, keys in keys_by_column.items()}
+    is_wanted = F.coalesce(*(f"_in_{column}" for column in marks), F.col("playlist_id").isNull())
+    return lookup_all(rows, marks).where(is_wanted).select(rows.columns)
+
+
 def _with_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all the columns of ``keys``, in which null equals null."""
     wanted = keys.select(F.struct(*keys.columns).alias("_key"))
