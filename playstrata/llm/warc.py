@@ -43,7 +43,9 @@ def parse_records(raw: DataFrame) -> DataFrame:
     warc = raw.select("record", _head("record").alias("head"))
     warc = warc.select(_unfolded("head").alias("warc"), _after_head("record").alias("block"))
     http = warc.withColumn("head", _head("block"))
-    http = http.select("warc", _unfolded("head").alias("http"), _after_head("block").alias("payload"))
+    # Exploding a one-item array keeps the optimizer from copying the splitting into each later filter.
+    heads = F.inline(F.array(F.struct("warc", _unfolded("head").alias("http"))))
+    http = http.withColumn("payload", _after_head("block")).select(heads, "payload")
     return http.select(
         header_field("warc", "WARC-Record-ID").alias("record_id"),
         F.lower(header_field("warc", "WARC-Type")).alias("warc_type"),
