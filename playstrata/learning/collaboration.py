@@ -12,7 +12,9 @@ from playstrata.learning.fitting import MAX_ITERATIONS, report_convergence, with
 from playstrata.learning.trials import Trial, is_held_out
 from playstrata.scratch import materialize, materialize_measured
 
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
+# Damps a playlist's many songs and artists beside its few words. Damping them more slows the fit down greatly.
+CONTENT_NORM = 4.0
 PROBABILITY_DIGITS = 4
 
 
@@ -79,10 +81,9 @@ def playlist_features(raw_playlists: DataFrame, tracks: DataFrame) -> DataFrame:
     joined = playlists.join(figures, "playlist_id", "left").join(content, "playlist_id", "left")
     no_content = {name: F.coalesce(name, F.array()) for name in content.columns[1:]}
     examples = materialize(joined.withColumns({**measures, **no_content}))
-    # A few words can tell much, whereas the many songs and artists of a playlist weigh as one each.
     terms = ["title_words", "description_words", *no_content]
     for name in terms:
-        examples = with_term_vector(examples, name, f"{name}_vector", unit_length=name in no_content)
+        examples = with_term_vector(examples, name, f"{name}_vector", CONTENT_NORM if name in no_content else None)
     inputs = [*measures, *(f"{name}_vector" for name in terms)]
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
     # The assembler names every slot in the column's metadata, which would be copied into each file.
