@@ -15,7 +15,7 @@ from playstrata.concurrency import run_together
 from playstrata.operators.merge import union_by_name
 from playstrata.sources.inline import inline_table
 from playstrata.sources.lake import BUILT_TABLES, LISTING, SUMMARY, Lake, TableName
-from playstrata.sources.tables import FolderTable, TableNotFoundError, VersionedTable
+from playstrata.sources.tables import FolderTable, TableNotFoundError
 
 BYTES_PER_MB = 1024 * 1024
 
@@ -79,7 +79,7 @@ def history(lake: Lake, tables: Sequence[TableName] = BUILT_TABLES, limit: int =
     commits = [
         (*table, version.number, next(reversed(version.batches), None), json.dumps(version.metrics))
         for table in tables
-        for version in itertools.islice(VersionedTable(lake.spark, lake.path(table)).history(), limit)
+        for version in itertools.islice(lake.commits(table).history(), limit)
     ]
     schema = "layer string, table_name string, version int, last_batch string, metrics string"
     return inline_table(lake.spark, commits, schema)

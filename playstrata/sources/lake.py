@@ -71,9 +71,12 @@ class Lake:
 
     def has(self, table: TableName) -> bool:
         """Whether a table has been written, versioned or plain."""
+        return bool(self.commits(table).latest().segments) or is_plain(self.spark, self.path(table))
+
+    def commits(self, table: TableName) -> VersionedTable:
+        """A table of whichever kind, only to look at its history. Unlike ``versioned``, this writes nothing."""
         path = self.path(table)
-        kinds = (VersionedTable, PlainTable)
-        return any(kind(self.spark, path).latest().segments for kind in kinds) or is_plain(self.spark, path)
+        return (VersionedTable if is_versioned(self.spark, path) else PlainTable)(self.spark, path)
 
     def versioned(self, table: TableName) -> VersionedTable:
         """A table that is to be changed in place."""

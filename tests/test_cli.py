@@ -47,6 +47,16 @@ def test_build_refresh_and_inspect(run, lake, delivery, odd_dir, tmp_path):
     assert_matches_sql(lake.read(SUMMARY), odd_dir, sql.BUILT_SUMMARY)
 
 
+def test_a_plain_lake_is_refreshed_inspected_and_rolled_back(spark, run, lake, delivery, odd_dir):
+    plain = ("--plain", "silver", "gold")
+    run("build", "--input", delivery, "--batch", "v1", *plain)
+    run("refresh", "--input", delivery, "--batch", "v2", *plain)
+    assert "keys_inserted" in run("history", *plain)
+    assert run("stale", *plain).count("/_history/") == len(silver.TABLES)
+    run("roll-back", "--batch", "v2", *plain)
+    assert_matches_sql(spark.read.parquet(lake.path(SUMMARY)), odd_dir, sql.BUILT_SUMMARY)
+
+
 def test_versioned_build(run, lake, delivery, odd_dir):
     correction = '{"playlist_id": 11992, "playlist_name": "Updated Playlist Name"}'
     run("versioned-build", "--input", delivery, "--batch", "v2", "--later-playlists", "v3", "--correction", correction)

@@ -91,6 +91,16 @@ def test_ranges_that_a_small_batch_does_not_touch_are_not_rewritten(archive, tmp
     assert_gold_equals_a_rebuild(lake)
 
 
+def test_an_empty_batch_changes_no_row_of_a_ranged_lake_and_is_reported(archive, tmp_path, as_if_large):
+    lake = Lake(archive.spark, str(tmp_path / "ranged"))
+    refresh.refresh(archive, lake, "v1")
+    before = {table: bag(lake.read(table)) for table in BUILT_TABLES}
+    refresh.refresh(archive, lake, "daily")
+    assert {table: bag(lake.read(table)) for table in BUILT_TABLES} == before
+    report = refresh.backfill(archive, lake, ["daily"])
+    assert bag(report.select("rows_read", "keys_inserted", "keys_matched")) == {(0, 0, 0): len(silver.TABLES)}
+
+
 def test_gold_that_missed_a_batch_is_rebuilt_instead_of_patched(archive, lake):
     refresh.upsert_batch(archive, lake, "v2")
     refresh.refresh(archive, lake, "v3")
