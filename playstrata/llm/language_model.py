@@ -7,7 +7,7 @@ known words and one unknown. A *cell* is a context with a following word, its di
 Given one gamma variable per restaurant and the parent's word probabilities, all cells are independent.
 So a Gibbs sweep has two parallel halves: blocks of cells draw their tables, and buckets of words add
 them up and draw the parent's. No task holds a whole restaurant, however common its context, and only
-four totals reach the driver. A cell with one customer has one table, and stays out of the sweeps.
+four totals are collected. A cell with one customer has one table, and stays out of the sweeps.
 """
 
 from dataclasses import dataclass

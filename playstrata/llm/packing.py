@@ -1,6 +1,6 @@
 """Packing pieces of documents into training sequences, without cutting any further.
 
-Only the histogram of the lengths reaches the driver, where ``BinPlan`` packs it. Spark then numbers
+Only the histogram of the lengths is collected, and ``BinPlan`` packs that. Spark then numbers
 the pieces of each length, and looks up the place that the plan gives to each number.
 """
 
