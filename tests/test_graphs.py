@@ -1,5 +1,6 @@
 """Graph jobs against direct computations."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -105,9 +106,14 @@ def test_crowds_that_share_an_artist_stay_apart_whatever_their_size(spark, tmp_p
     assert modularity(sql_rows(data_dir, ARTIST_STEPS), labels) > 0.75
 
 
-def test_scenes_are_as_good_when_every_position_is_a_bundle(spark, sample_dir, monkeypatch):
+def test_planted_scenes_are_found_when_every_position_is_a_bundle(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(successions, "MAX_CONTENDERS", 0)
-    assert assert_are_scenes(queries.artist_communities(spark, sample_dir), sample_dir) > 0.4
+    rng = random.Random(1)
+    places = [(pid, pos) for pid in range(3) for pos in range(40) for _ in range(3)]
+    artists = [f"{pid if rng.random() < 0.95 else rng.randrange(3)}-{rng.randrange(5)}" for pid, _ in places]
+    data_dir = write_archive(tmp_path, tracks_v1=[entry(*place, "song", name) for place, name in zip(places, artists)])
+    planted = modularity(sql_rows(data_dir, ARTIST_STEPS), {artist: artist[0] for artist in artists})
+    assert assert_are_scenes(queries.artist_communities(spark, data_dir), data_dir) > planted - MIN_GAIN > 0.5
 
 
 @pytest.mark.parametrize(
