@@ -5,9 +5,9 @@ by itself. One of the two frequent classes is too unselective alone, so combinat
 are indexed instead, within small hash groups of the class. A set's prefix is extended until every
 similar set must share a signature with it. Candidates are then verified on their whole sets.
 
-The join reports groups, so it never needs all the pairs of a crowd. Equal sets are merged first.
-The sets under a signature are compared with one pivot among them, and afterwards only sets that are
-still in different groups are compared with each other.
+Equal sets are merged first. ``similar_pairs`` then lists every link between different sets.
+``similar_groups`` never needs all the pairs of a crowd: the sets under a signature are compared with one
+pivot among them, and afterwards only sets that are still in different groups are compared with each other.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,7 +24,7 @@ from playstrata.llm.corpus import documents, stepwise
 from playstrata.llm.parcels import BLOCK, COUNTS, Mail, count_everywhere, deliver, store_blocks
 from playstrata.llm.words import Words, gram_hashes, spaced_words
 from playstrata.operators.components import connected_components
-from playstrata.operators.joins import lookup, tiled_join
+from playstrata.operators.joins import lookup, sharing_a_key, tiled_join
 from playstrata.scratch import materialize, materialize_if_any, materialize_measured, materialize_result, release
 
 # The most documents that hold a shingle of the class indexed singly, and of the class indexed in pairs.
@@ -46,18 +46,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     by 64-bit hashes. Odd rows are treated as ``playstrata.llm.corpus`` describes.
     """
     least = Fraction(threshold).limit_denominator(10_000)
-    if not 0 < least <= 1 or shingle_words < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
-    sets = materialize_result(docs.sparkSession, lambda: _shingle_sets(documents(docs), shingle_words, least))
+    sets, originals, postings = _index(docs, shingle_words, least)
     linkable = sets.where(F.col("high").isNotNull())
-    same_in_copies = [F.first(name).alias(name) for name in ("size", "shared", "class_sizes")]
-    originals = materialize(
-        linkable.groupBy("high", "low").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *same_in_copies
-        )
-    )
-    postings = materialize(originals.mapInArrow(partial(_postings, least), _POSTINGS))
-
     grouped = materialize(_link(originals, postings, least).join(originals.drop("shared", "class_sizes"), "doc_id"))
     figures = grouped.groupBy("component").agg(F.min("doc_id").alias("least_id"), F.sum("copies").alias("members"))
     by_set = lookup(grouped, figures, "component").select("high", "low", "least_id", "members")
@@ -67,6 +57,41 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     return result.toDF("doc_id", "n_shingles", "component_id", "component_size")
 
 
+@stepwise
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The links behind ``similar_groups``: ``doc_id``, a greater ``other_id``, ``n_shared`` and ``similarity``.
+
+    Of documents with equal sets, the least id stands for all. Each of the others is paired with it alone,
+    at a similarity of 1. Every link between different sets is listed, so a crowd of near copies gives a
+    result that grows with its square; ``similar_groups`` does not. Texts and odd rows are treated as there.
+    """
+    least = Fraction(threshold).limit_denominator(10_000)
+    sets, originals, postings = _index(docs, shingle_words, least)
+    postings = materialize(sharing_a_key(postings, "signature").drop("count"))
+    others = postings.select("signature", F.struct("doc_id", "size", "most_overlap").alias("other"))
+    met = tiled_join(postings, others, "signature").where((F.col("doc_id") < F.col("other.doc_id")) & _may_link(least))
+    candidates = materialize(met.select("doc_id", F.col("other.doc_id").alias("other_id")).distinct())
+    links = _verified(candidates, originals, least).select("doc_id", "other_id", "n_shared", "size", "other_size")
+
+    members = sets.where(F.col("high").isNotNull()).select("high", "low", F.col("doc_id").alias("other_id"))
+    copied = originals.where(F.col("copies") > 1).select("high", "low", "doc_id", "size")
+    copies = lookup(members, copied, ["high", "low"], "inner").where(F.col("doc_id") != F.col("other_id"))
+    similarity = F.col("n_shared") / (F.col("size") + F.col("other_size") - F.col("n_shared"))
+    pairs = links.union(copies.select("doc_id", "other_id", "size", "size", "size"))
+    return pairs.select("doc_id", "other_id", "n_shared", similarity.alias("similarity"))
+
+
+def _index(docs: DataFrame, width: int, least: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every document's set, the different sets that may link under their least id, and the latter's signatures."""
+    if not 0 < least <= 1 or width < 1:
+        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
+    sets = materialize_result(docs.sparkSession, lambda: _shingle_sets(documents(docs), width, least))
+    same_in_copies = [F.first(name).alias(name) for name in ("size", "shared", "class_sizes")]
+    equal = sets.where(F.col("high").isNotNull()).groupBy("high", "low")
+    originals = materialize(equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *same_in_copies))
+    return sets, originals, materialize(originals.mapInArrow(partial(_postings, least), _POSTINGS))
+
+
 def _shingle_sets(docs: DataFrame, width: int, least: Fraction) -> DataFrame:
     """Each document's set ``size``, and more if enough of its shingles occur elsewhere to allow a link.
 
@@ -206,26 +231,33 @@ def _undecided(members: DataFrame, least: Fraction) -> tuple[DataFrame, dict]:
 
 def _merged(components: DataFrame, paired: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The components after verifying each member against its ``other`` set."""
-    at_best = F.least("most_overlap", "other.most_overlap")
-    apart = paired.where(F.col("component") != F.col("other.component"))
-    possible = apart.where(_is_similar(at_best, F.col("size"), F.col("other.size"), least))
+    possible = paired.where((F.col("component") != F.col("other.component")) & _may_link(least))
     ends = possible.select("doc_id", "other.doc_id", "component", "other.component")
     pairs = materialize_if_any(ends.toDF("doc_id", "other_id", "src", "dst").distinct())
     if pairs is None:
         return components
 
-    tokens = sets.select("doc_id", "size", "shared")
-    both = lookup(pairs, tokens, "doc_id", "inner")
-    both = lookup(both, tokens.toDF("other_id", "other_size", "other_shared"), "other_id", "inner", like=pairs)
-    overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    similar = both.where(_is_similar(overlap, F.col("size"), F.col("other_size"), least))
-    links = materialize_if_any(similar.select("src", "dst"))
+    links = materialize_if_any(_verified(pairs, sets, least).select("src", "dst"))
     if links is None:
         return components
     moved = lookup(components, connected_components(links).toDF("component", "merged"), "component")
     return materialize(moved.select("doc_id", F.coalesce("merged", "component").alias("component")))
 
 
+def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The stored pairs (``doc_id``, ``other_id``) whose whole sets are similar, with their sizes and ``n_shared``."""
+    tokens = sets.select("doc_id", "size", "shared")
+    both = lookup(pairs, tokens, "doc_id", "inner")
+    both = lookup(both, tokens.toDF("other_id", "other_size", "other_shared"), "other_id", "inner", like=pairs)
+    counted = both.withColumn("n_shared", F.size(F.array_intersect("shared", "other_shared")).cast("long"))
+    return counted.where(_is_similar(F.col("n_shared"), F.col("size"), F.col("other_size"), least))
+
+
+def _may_link(least: Fraction) -> Column:
+    """Whether a set could be similar to the ``other`` one, if this signature is the first that they share."""
+    return _is_similar(F.least("most_overlap", "other.most_overlap"), F.col("size"), F.col("other.size"), least)
+
+
 def _side(name: str) -> Column:
     return F.struct("doc_id", "size", "most_overlap", "component").alias(name)
 

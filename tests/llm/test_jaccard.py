@@ -7,17 +7,22 @@ import pytest
 
 from playstrata.llm import jaccard, queries
 from playstrata.llm.arrays import mix
-from playstrata.llm.jaccard import similar_groups
+from playstrata.llm.jaccard import similar_groups, similar_pairs
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, edited, prose, spaced_words, texts_of
 
 COLUMNS = ("n_shingles", "component_id", "component_size")
 
 
-def brute_force(texts, width=5, percent=80):
+def shingle_sets(texts, width):
     sets = {}
     for doc_id, text in texts.items():
         words = spaced_words(text)
         sets[doc_id] = {" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+    return sets
+
+
+def brute_force(texts, width=5, percent=80):
+    sets = shingle_sets(texts, width)
     groups = {doc_id: {doc_id} for doc_id in sets}
     for one, other in itertools.combinations(sets, 2):
         common = len(sets[one] & sets[other])
@@ -26,6 +31,17 @@ def brute_force(texts, width=5, percent=80):
     return {doc_id: (len(sets[doc_id]), min(group), len(group)) for doc_id, group in groups.items()}
 
 
+def brute_force_pairs(texts):
+    first, pairs = {}, []
+    for doc_id, shingles in sorted(shingle_sets(texts, 5).items()):
+        if shingles and (original := first.setdefault(frozenset(shingles), doc_id)) != doc_id:
+            pairs.append((original, doc_id, len(shingles), 1.0))
+    for one, other in itertools.combinations(first, 2):
+        if 100 * len(one & other) >= 80 * len(one | other):
+            pairs.append((first[one], first[other], len(one & other), len(one & other) / len(one | other)))
+    return sorted(pairs)
+
+
 def tangled_rows():
     rng = random.Random(5)
     page, boilerplate, stream = prose(rng, 135), prose(rng, 90), prose(rng, 200).split()
@@ -44,6 +60,20 @@ def test_groups_equal_brute_force_with_all_three_classes(spark, small_blocks, as
     assert by_id(similar_groups(corpus(spark, rows)), *COLUMNS) == brute_force(texts_of(rows))
 
 
+def test_pairs_equal_brute_force_with_all_three_classes(spark, small_blocks, as_if_large, monkeypatch):
+    monkeypatch.setattr(jaccard, "CLASS_LIMITS", (3, 30))
+    rows = tangled_rows()
+    expected = brute_force_pairs(texts_of(rows))
+    assert {similarity == 1 for *_, similarity in expected} == {True, False}
+    assert sorted(map(tuple, similar_pairs(corpus(spark, rows)).collect())) == expected
+
+
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
+def test_unrelated_texts_give_no_pairs(spark, rows):
+    pairs = similar_pairs(corpus(spark, rows))
+    assert (pairs.columns, pairs.count()) == (["doc_id", "other_id", "n_shared", "similarity"], 0)
+
+
 def test_links_that_no_pivot_shows_are_found(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "PAIRS_PER_MEMBER", 0)
     rng = random.Random(6)
