@@ -56,6 +56,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges - edges[0]
 
 
+def as_binary(data: np.ndarray | bytes, sizes: np.ndarray) -> pa.BinaryArray:
+    """Byte strings laid end to end, as an Arrow column that shares their memory."""
+    buffers = [None, pa.array(bounds(sizes), pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """Sequences laid end to end, as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds(sizes), pa.int32()), values)

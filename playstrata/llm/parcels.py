@@ -2,7 +2,7 @@
 
 A corpus has a record for every word, far too many to make each a Spark row. So a task packs its
 records for one destination into a *parcel*: a row with a ``topic``, an ``address``, a ``sender`` and
-a compressed NumPy array. ``deliver`` is a ``groupBy`` on the address. A reply lists its answers in the
+a NumPy array's bytes. ``deliver`` is a ``groupBy`` on the address. A reply lists its answers in the
 order of the questions, and so needs no keys.
 
 Documents are stored once in *blocks* of a few megabytes. A block sends each of its keys once, so even
@@ -10,6 +10,7 @@ a key that every document holds weighs on its bucket with only one record per bl
 
 Blocks and buckets are sized for the memory that ``TASK_MEMORY_SETTING`` gives a Python worker. Parcels
 shrink as the corpus grows, and grow with the square of that setting, so raise it beyond a terabyte.
+Small ones are not compressed and never handled one by one, so at worst a record is an ordinary Spark row.
 """
 
 import io
@@ -24,11 +25,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstrata.llm.arrays import bounds, records, runs
+from playstrata.llm.arrays import as_binary, bounds, flat_bytes, records, runs
 from playstrata.llm.words import slices
 from playstrata.scratch import materialize, materialize_measured
 
-PARCELS = "topic string, address long, sender long, payload binary"
+# A payload is compressed if it is shorter than ``raw_bytes``.
+PARCELS = "topic string, address long, sender long, raw_bytes long, payload binary"
+MIN_COMPRESSED_BYTES = 256
 TASK_MEMORY_SETTING = "spark.playstrata.corpus.taskMegabytes"
 DEFAULT_TASK_MEGABYTES = 350
 BLOCK_BYTES = 12 << 20
@@ -49,23 +52,27 @@ class Topic(NamedTuple):
     def send(self, content: np.ndarray, addresses: np.ndarray, sender: int) -> pa.Table:
         """One parcel for each address, from records that are sorted by address."""
         starts, sizes = runs(addresses)
-        compress = zstandard.ZstdCompressor(level=1).compress
-        payloads = [compress(content[start : start + size].tobytes()) for start, size in zip(starts, sizes)]
-        return self._parcels(addresses[starts], sender, payloads)
+        raw_bytes = sizes * self.dtype.itemsize
+        if content.nbytes < MIN_COMPRESSED_BYTES * len(starts):
+            payloads = as_binary(content.tobytes(), raw_bytes)
+        else:
+            payloads = _compressed(content[start : start + size].tobytes() for start, size in zip(starts, sizes))
+        return self._parcels(addresses[starts], sender, raw_bytes, payloads)
 
     def keep(self, address: int, *arrays: np.ndarray) -> pa.Table:
         """One parcel with arrays that their own address will need again."""
         archive = io.BytesIO()
         np.savez(archive, *arrays)
-        return self._parcels([address], address, [zstandard.compress(archive.getbuffer(), 1)])
+        return self._parcels([address], address, [len(archive.getbuffer())], _compressed([archive.getbuffer()]))
 
-    def _parcels(self, addresses: Sequence[int], sender: int, payloads: list[bytes]) -> pa.Table:
+    def _parcels(self, addresses: Sequence[int], sender: int, raw_bytes: Sequence[int], payloads: pa.Array) -> pa.Table:
         return pa.table(
             {
                 "topic": pa.repeat(self.name, len(payloads)),
                 "address": pa.array(addresses, pa.int64()),
                 "sender": np.full(len(payloads), sender, np.int64),
-                "payload": pa.array(payloads, pa.binary()),
+                "raw_bytes": pa.array(raw_bytes, pa.int64()),
+                "payload": payloads,
             }
         )
 
@@ -84,27 +91,37 @@ class Mail:
 
     def read(self, topic: Topic) -> np.ndarray:
         """The records of a topic."""
-        decompress = zstandard.ZstdDecompressor().decompress
-        return np.frombuffer(b"".join(map(decompress, self._column(topic, "payload"))), topic.dtype)
+        return np.frombuffer(self._content(topic), topic.dtype)
 
     def kept(self, topic: Topic) -> list[np.ndarray]:
         """The arrays that this address kept under a topic."""
-        (payload,) = self._column(topic, "payload")
-        return list(np.load(io.BytesIO(zstandard.decompress(payload))).values())
+        return list(np.load(io.BytesIO(self._content(topic))).values())
 
     def reply(self, asked: Topic, topic: Topic, answers: np.ndarray) -> pa.Table:
         """Send one answer for each record of ``asked`` back to where it came from."""
-        sizes = [zstandard.frame_content_size(one) // asked.dtype.itemsize for one in self._column(asked, "payload")]
-        senders = np.repeat(np.array(self._column(asked, "sender"), np.int64), np.array(sizes, np.int64))
-        return topic.send(answers.astype(topic.dtype.base, copy=False), senders, self.address)
+        senders, raw_bytes = (self._column(asked, name).to_numpy() for name in ("sender", "raw_bytes"))
+        addresses = np.repeat(senders, raw_bytes // asked.dtype.itemsize)
+        return topic.send(answers.astype(topic.dtype.base, copy=False), addresses, self.address)
 
-    def _column(self, topic: Topic, name: str) -> list:
-        return self._parcels[name].filter(pc.equal(self._parcels["topic"], topic.name)).to_pylist()
+    def _content(self, topic: Topic) -> bytes:
+        payloads, decompress, pieces = self._column(topic, "payload"), zstandard.ZstdDecompressor().decompress, []
+        is_compressed = pc.binary_length(payloads).to_numpy() < self._column(topic, "raw_bytes").to_numpy()
+        for start, size in zip(*runs(is_compressed)):
+            run = payloads.slice(start, size)
+            if is_compressed[start]:
+                pieces += map(decompress, run.to_pylist())
+            else:
+                pieces.append(flat_bytes(run.combine_chunks())[0])
+        return b"".join(pieces)
+
+    def _column(self, topic: Topic, name: str) -> pa.ChunkedArray:
+        return self._parcels[name].filter(pc.equal(self._parcels["topic"], topic.name))
 
 
 def deliver(handle: Callable[[Mail], pa.Table], *frames: DataFrame, schema: str = PARCELS) -> DataFrame:
     """Shuffle the parcels of all the frames to their addresses, and ``handle`` each address's mail."""
-    parcels = reduce(DataFrame.union, (frame.select("topic", "address", "sender", "payload") for frame in frames))
+    columns = ["topic", "address", "sender", "raw_bytes", "payload"]
+    parcels = reduce(DataFrame.union, (frame.select(columns) for frame in frames))
     return parcels.groupBy("address").applyInArrow(lambda table: handle(Mail(table)), schema)
 
 
@@ -179,6 +196,12 @@ def count_everywhere(
     return materialize(deliver(answer, open_each(ask, blocks)))
 
 
+def _compressed(payloads: Iterable[bytes | memoryview]) -> pa.Array:
+    """Each payload compressed, or as it is if that would not shorten it."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([min(payload, compress(payload), key=len) for payload in payloads], pa.binary())
+
+
 def _for_session(spark: SparkSession, default_size: int) -> int:
     megabytes = int(spark.conf.get(TASK_MEMORY_SETTING, str(DEFAULT_TASK_MEGABYTES)))
     return max(default_size * megabytes // DEFAULT_TASK_MEGABYTES, 1)

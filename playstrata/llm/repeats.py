@@ -20,7 +20,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from playstrata.llm.arrays import GOLDEN, as_lists, bounds, distinct, expand, flat_bytes, mix, records, runs
+from playstrata.llm.arrays import GOLDEN, as_binary, as_lists, bounds, distinct, expand, flat_bytes, mix, records, runs
 from playstrata.llm.corpus import documents, stepwise
 from playstrata.llm.parcels import (
     BLOCK,
@@ -241,15 +241,14 @@ def _without_ranges(parse: _Parse, doc: np.ndarray, starts: np.ndarray, ends: np
     lengths = np.diff(np.stack([starts, ends], axis=1).ravel(), prepend=0, append=len(parse.data))
     kept = parse.data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
     ranges_before = np.searchsorted(doc, np.arange(len(parse.edges)))
-    kept_edges = (parse.edges - bounds(ends - starts)[ranges_before]).astype(np.int32)
+    kept_sizes = np.diff(parse.edges - bounds(ends - starts)[ranges_before])
     ranges = pa.StructArray.from_arrays([starts - parse.edges[doc], ends - parse.edges[doc]], ["start", "end"])
-    buffers = [None, pa.py_buffer(kept_edges), pa.py_buffer(kept)]
     return pa.table(
         {
             "doc_id": parse.doc_ids,
             "n_bytes": np.diff(parse.edges),
             "removed": as_lists(ranges, np.diff(ranges_before)),
-            "kept": pa.Array.from_buffers(pa.binary(), len(parse.doc_ids), buffers),
+            "kept": as_binary(kept, kept_sizes),
         }
     )
 

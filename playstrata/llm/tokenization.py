@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from playstrata.llm.arrays import bounds, expand
+from playstrata.llm.arrays import as_binary, bounds, expand
 from playstrata.llm.corpus import documents
 from playstrata.llm.words import slices
 
@@ -59,14 +59,13 @@ def _pieces(
             ended = np.insert(ids, bounds(counts)[1:], end_id).astype("<u4")
             doc, piece = expand(counts // max_tokens + 1)
             lengths = np.minimum(counts[doc] + 1 - piece * max_tokens, max_tokens)
-            buffers = [None, pa.py_buffer(bounds(4 * lengths).astype(np.int32)), pa.py_buffer(ended)]
             yield pa.record_batch(
                 {
                     "doc_id": part["doc_id"].take(doc),
                     "piece": piece.astype(np.int32),
                     "start": piece * max_tokens,
                     "length": lengths,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+                    "ids": as_binary(ended, 4 * lengths),
                 }
             )
 
