@@ -5,11 +5,14 @@ a harmless phrase not to share the weight of a slur, and too wide to hold whole.
 that several toxic examples have are admitted to training. Each learns at its own rate, and the L1 term
 holds nearly all at zero, which leaves a model small enough to broadcast.
 
+A feature's value is the logarithm of how much commoner it is in one class than in the other (Wang and
+Manning, ACL 2012). So a long toxic text teaches the model its few insults, not its many ordinary words.
+
 In every epoch each shard of examples continues from the same state, and Spark averages the outcomes.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,6 +37,7 @@ SCREEN_BITS = 22
 
 _SHARD = Topic("shard")
 # For each coordinate, and last for the bias: the adjusted sum of its gradients, and the sum of their squares.
+# Before the first epoch, the same two places count the harmless and the toxic examples that have the coordinate.
 _STATE = Topic("state", np.dtype(("<f8", 2)))
 
 
@@ -43,17 +47,30 @@ class Ftrl:
 
     At most ``max_examples`` labels are used, chosen by a hash of their id. Of the coordinates that occur in
     ``min_examples`` toxic texts per shard, the ``max_coordinates`` commonest are admitted. Since shards are
-    averaged, a rarer one would hardly ever get past the L1 threshold.
+    averaged, a rarer one would hardly ever get past the L1 threshold. Feature values are smoothed as if
+    ``prior_examples`` more texts, mixed like the whole sample, had every coordinate.
     """
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 1.0
     l2: float = 0.01
     epochs: int = 6
     max_examples: int = 1_000_000
     min_examples: int = 3
     max_coordinates: int = 1 << 20
+    prior_examples: float = 16.0
+
+    def values(self, holders: np.ndarray) -> np.ndarray:
+        """The feature values, from how many harmless and toxic examples have each coordinate and, last, the bias.
+
+        The bias has the value 1, and so has every feature if all the examples are of one class.
+        """
+        class_sizes = holders[-1]
+        if not class_sizes.all():
+            return np.ones(len(holders))
+        harmless, toxic = (holders[:-1] / class_sizes + self.prior_examples / class_sizes.sum()).T
+        return np.append(np.abs(np.log10(toxic / harmless)), 1)
 
     def weights(self, state: np.ndarray) -> np.ndarray:
         """The weights that a state implies."""
@@ -64,7 +81,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted ``coordinates`` whose ``weights`` are not zero, and the ``bias``."""
+    """The sorted ``coordinates`` that count, their ``weights`` times their feature values, and the ``bias``."""
 
     coordinates: np.ndarray
     weights: np.ndarray
@@ -103,13 +120,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> Tox
         shards = materialize(dealt.applyInArrow(lambda shard: _encode(shared.value, shard), PARCELS))
         release(examples)
 
-        state = np.zeros((len(admitted) + 1, 2))
+        def mean_over_shards(work: Callable[[Mail], np.ndarray]) -> np.ndarray:
+            outcomes = open_each(partial(_report, work), shards)
+            return Mail(deliver(partial(_average, shard_count), outcomes).toArrow()).read(_STATE)
+
+        values = ftrl.values(shard_count * mean_over_shards(partial(_count_holders, len(admitted))))
+        state = np.zeros((len(values), 2))
         for _ in range(ftrl.epochs):
-            start = spark.sparkContext.broadcast(state)
-            outcomes = open_each(partial(_train_shard, ftrl, start), shards)
-            state = Mail(deliver(partial(_average, shard_count), outcomes).toArrow()).read(_STATE)
+            start = spark.sparkContext.broadcast((state, values))
+            state = mean_over_shards(partial(_train_shard, ftrl, start))
             start.destroy()
-    weights = ftrl.weights(state)
+    weights = ftrl.weights(state) * values
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(admitted[used], weights[used], float(weights[-1]))
 
@@ -175,19 +196,30 @@ def _encode(admitted: np.ndarray, examples: pa.Table) -> pa.Table:
     return _SHARD.keep(address, labels, bounds(np.concatenate(sizes)), np.concatenate(indexes))
 
 
-def _train_shard(ftrl: Ftrl, start: Broadcast, shard: Mail) -> pa.Table:
+def _count_holders(coordinates: int, shard: Mail) -> np.ndarray:
     labels, edges, indexes = shard.kept(_SHARD)
-    state = start.value.copy()
+    holders = np.bincount(2 * indexes + np.repeat(labels, np.diff(edges)), minlength=2 * coordinates)
+    return np.append(holders, np.bincount(labels, minlength=2)).reshape(-1, 2).astype(float)
+
+
+def _train_shard(ftrl: Ftrl, start: Broadcast, shard: Mail) -> np.ndarray:
+    labels, edges, indexes = shard.kept(_SHARD)
+    state, all_values = start.value[0].copy(), start.value[1]
     for label, features in zip(labels.tolist(), np.split(indexes, edges[1:-1])):
         active = np.append(features, -1)
-        own = state.take(active, axis=0)
+        own, values = state.take(active, axis=0), all_values[active]
         weights = ftrl.weights(own)
-        gradient = _logistic(weights.sum()) - label
+        gradient = (_logistic((weights * values).sum()) - label) * values
         slowdown = (np.sqrt(own[:, 1] + gradient**2) - np.sqrt(own[:, 1])) / ftrl.alpha
         own[:, 0] += gradient - slowdown * weights
         own[:, 1] += gradient**2
         state[active] = own
-    return _STATE.send(state, np.arange(len(state)) // COORDINATES_PER_RANGE, shard.address)
+    return state
+
+
+def _report(work: Callable[[Mail], np.ndarray], shard: Mail) -> pa.Table:
+    outcome = work(shard)
+    return _STATE.send(outcome, np.arange(len(outcome)) // COORDINATES_PER_RANGE, shard.address)
 
 
 def _average(shard_count: int, outcomes: Mail) -> pa.Table:

@@ -47,6 +47,14 @@ def test_updates_follow_the_published_rule(spark):
     assert [*model.weights, model.bias] == pytest.approx([weight, weight])
 
 
+def test_a_feature_counts_by_how_much_commoner_it_is_in_one_class():
+    insult, ordinary, reassuring, seen_once, bias = Ftrl().values(
+        np.array([[0, 50], [450, 50], [450, 0], [0, 1], [900, 100]], float)
+    )
+    assert insult == reassuring == pytest.approx(math.log10(0.516 / 0.016))
+    assert ordinary == 0 < seen_once < insult / 5 and bias == 1
+
+
 def test_without_toxic_examples_nothing_is_flagged(spark):
     docs = corpus(spark, ODD_ROWS)
     assert max(by_id(fit_toxicity(docs, labels(spark, [])).score(docs), "score").values()) < 0.5
