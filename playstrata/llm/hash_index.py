@@ -62,21 +62,22 @@ class HashIndex:
 
     def __init__(self, spark: SparkSession, path: str, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS):
         self._spark, self._path, self._bucket_bytes = spark, path.rstrip("/"), bucket_bytes
-        self._version, self._key_bits, self.buckets = 0, key_bits, [Bucket(0, 0)]
+        self._version, self._key_bits, self.batches, self.buckets = 0, key_bits, [], [Bucket(0, 0)]
         if latest := next(names_descending(spark, f"{self._path}/directory-*.json"), None):
             stored = json.loads(read_text(spark, f"{self._path}/{latest}"))
-            self._version, self._key_bits = stored["version"], stored["key_bits"]
+            self._version, self._key_bits, self.batches = stored["version"], stored["key_bits"], stored["batches"]
             self.buckets = [Bucket(*fields) for fields in stored["buckets"]]
 
-    def insert(self, docs: DataFrame) -> DataFrame:
+    def insert(self, docs: DataFrame, batch: str | None = None) -> DataFrame:
         """Add a batch of new documents, and report on each as ``exact_duplicates`` does.
 
-        Groups include the documents of earlier batches, so a batch that is added twice counts twice.
+        Groups include the documents of earlier batches. Name the ``batch`` to make a rerun safe: the same
+        documents are then reported on again, but not counted again.
         """
         with bulk_settings(self._spark):
-            return materialize_result(self._spark, lambda: self._insert(documents(docs)))
+            return materialize_result(self._spark, lambda: self._insert(documents(docs), batch or uuid.uuid4().hex))
 
-    def _insert(self, docs: DataFrame) -> DataFrame:
+    def _insert(self, docs: DataFrame, batch: str) -> DataFrame:
         merged = docs.mapInArrow(_merge_copies, "text string, members array<long>")
         keyed = merged.select(
             "*",
@@ -89,11 +90,13 @@ class HashIndex:
             return inline_table(self._spark, [], _RESULT)
 
         untouched, replaced, fresh = self._split(self._sizes_by_prefix(claims, total["size"]))
-        arriving = claims.select("key", "text", "claim", F.size("members").cast("long"), F.array("claim"))
+        uncounted = F.lit(0) if batch in self.batches else F.size("members")
+        arriving = claims.select("key", "text", "claim", uncounted.cast("long"), F.array("claim"))
+        arriving = arriving.toDF("key", "text", "keep_id", "group_size", "claims")
         if folders := [f"{self._path}/{bucket.folder}" for bucket in replaced if bucket.folder]:
             held = self._spark.read.parquet(*folders)
             arriving = arriving.union(held.select("key", "text", "keep_id", "group_size", F.array()))
-        entries = self._write(arriving.toDF("key", "text", "keep_id", "group_size", "claims"), fresh, untouched)
+        entries = self._write(arriving, fresh, untouched, batch)
 
         outcomes = entries.select(F.explode("claims").alias("claim"), "keep_id", "group_size", "text_sha256")
         members = claims.select("claim", "members").join(outcomes, "claim").withColumn("doc_id", F.explode("members"))
@@ -126,7 +129,7 @@ class HashIndex:
                 pending += [Bucket(bucket.depth + 1, 2 * bucket.prefix + bit, bucket.size // 2) for bit in (0, 1)]
         return [bucket for bucket in self.buckets if not growth(bucket)], replaced, fresh
 
-    def _write(self, arriving: DataFrame, fresh: list[Bucket], untouched: list[Bucket]) -> DataFrame:
+    def _write(self, arriving: DataFrame, fresh: list[Bucket], untouched: list[Bucket], batch: str) -> DataFrame:
         """Have the owners write the ``fresh`` buckets, publish the directory, and return the entries written."""
         depth, slots = directory(fresh)
         routes = self._spark.createDataFrame(pa.table({"slot": np.arange(len(slots)), "bucket": slots}))
@@ -147,10 +150,11 @@ class HashIndex:
             else bucket
             for bucket in fresh
         ]
-        state = {"version": self._version + 1, "key_bits": self._key_bits, "buckets": buckets}
+        batches = sorted({*self.batches, batch})
+        state = {"version": self._version + 1, "key_bits": self._key_bits, "batches": batches, "buckets": buckets}
         if not publish_text(self._spark, self._path, f"directory-{state['version']:010d}.json", json.dumps(state)):
             raise RuntimeError(f"Another writer has changed the index at {self._path}.")
-        self._version, self.buckets = state["version"], buckets
+        self._version, self.batches, self.buckets = state["version"], batches, buckets
         return written
 
 

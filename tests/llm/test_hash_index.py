@@ -52,6 +52,14 @@ def test_later_batches_split_full_buckets_and_leave_untouched_ones_alone(spark,
     assert len(layouts[1] - layouts[2]) == 1
 
 
+def test_a_named_batch_that_is_run_again_counts_once(spark, tmp_path):
+    rows = rows_with_copies()
+    for name, batch in [("first", rows[:90]), ("second", rows[90:]), ("first", rows[:90])]:
+        found = by_id(HashIndex(spark, str(tmp_path)).insert(corpus(spark, batch), name), *COLUMNS)
+    assert found == {doc_id: group for doc_id, group in brute_force(dict(rows)).items() if doc_id < 90}
+    assert HashIndex(spark, str(tmp_path)).batches == ["first", "second"]
+
+
 def test_a_shallow_bucket_fills_several_slots_of_the_doubled_directory():
     shallow, middle, low, high = Bucket(1, 0), Bucket(2, 3), Bucket(3, 4), Bucket(3, 5)
     depth, slots = directory([high, shallow, low, middle])
