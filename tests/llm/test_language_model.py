@@ -104,6 +104,17 @@ def test_the_query_has_the_right_baseline_and_beats_it_on_held_out_documents(spa
     assert baseline < model < 0
 
 
+def test_a_longer_burn_in_no_longer_changes_the_perplexity(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+
+    def held_out_perplexity(model):
+        held_out = score_documents(docs, F.col("doc_id") % 7 != 0, model).where(~F.col("learned"))
+        return 10 ** held_out.agg(-F.sum("score") / F.sum("n_tokens")).first()[0]
+
+    usual, patient = map(held_out_perplexity, [PitmanYor(), PitmanYor(burn_in=20, seed=1)])
+    assert usual == pytest.approx(patient, rel=0.01)
+
+
 def test_impossible_parameters_are_refused():
     with pytest.raises(ValueError, match="Discounts"):
         PitmanYor(discount=1)
