@@ -183,8 +183,22 @@ def test_every_placed_song_gets_a_unit_vector(spark, odd_dir):
     assert np.allclose(np.linalg.norm([row.vector for row in rows], axis=1), 1, atol=1e-5)
 
 
-@pytest.mark.parametrize("times", [1, 17])
-def test_song_vectors_tell_neighbours_in_unseen_playlists_from_strangers(spark, sample_dir, times):
+def test_a_popular_song_is_dealt_into_even_parts_that_lose_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "NEIGHBOURS_PER_PART", 100)
+    ratings = spark.range(1500).selectExpr("int(id) AS user", "int(if(id < 1000, 7, id)) AS item", "1.0D AS rating")
+    dealt, parts = embeddings._split_popular(ratings, "item")
+    song_of = {row.id: row.item for row in parts.collect()}
+    assert song_of == dict.fromkeys(range(1500, 1510), 7)
+    assert max(row["count"] for row in dealt.groupBy("item").count().collect()) < 140
+    restored = [(user, song_of.get(item, item), rating) for user, item, rating in dealt.collect()]
+    assert sorted(restored) == sorted(map(tuple, ratings.collect()))
+
+
+@pytest.mark.parametrize(("times", "per_part"), [(1, 1_000_000), (17, 1_000_000), (1, 100)])
+def test_song_vectors_tell_neighbours_in_unseen_playlists_from_strangers(
+    spark, sample_dir, monkeypatch, times, per_part
+):
+    monkeypatch.setattr(embeddings, "NEIGHBOURS_PER_PART", per_part)
     training = repeated(Archive(spark, sample_dir).tracks("v1").where("pid % 5 != 0"), times)
     vectors = {row.track_uri: np.array(row.vector) for row in embeddings.learn_song_vectors(training, 32).collect()}
     neighbours = """SELECT a.track_uri, b.track_uri FROM tracks_v1 a JOIN tracks_v1 b ON a.pid = b.pid
