@@ -19,7 +19,8 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstrata.scratch import materialize_result
+from playstrata.operators.joins import split_by_keys
+from playstrata.scratch import materialize, materialize_result
 from playstrata.session import temporary_settings
 from playstrata.sizing import spread
 
@@ -40,14 +41,16 @@ BULK_SETTINGS = {
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id``. Of several with the same one, that with the greatest text stays.
 
-    Only the ids are read to learn whether any repeats, and the texts are shuffled only if one does.
+    Only the ids are read to learn which of them repeat, and only texts that may have such an id are shuffled.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
-    if not docs.groupBy("doc_id").count().where(F.col("count") > 1).count():
+    repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    if not repeated.count():
         return docs
-    row = F.struct(*(docs[place] for place in range(len(docs.columns))))
-    ranked = docs.select("doc_id", row.alias("row"), F.struct("text", F.to_json(row)).alias("rank"))
-    return ranked.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+    rows = docs.select("doc_id", F.struct(*(docs[place] for place in range(len(docs.columns)))).alias("row"))
+    suspect, unique = split_by_keys(rows, materialize(repeated), ["doc_id"])
+    best = F.max_by("row", F.struct("row.text", F.md5(F.to_json("row")))).alias("row")
+    return suspect.groupBy("doc_id").agg(best).union(unique).select("row.*")
 
 
 def documents(docs: DataFrame, *extra: Column) -> DataFrame:
