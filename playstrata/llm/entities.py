@@ -10,6 +10,9 @@ SECRET_PREFIX = "AKIA|AIza|gh[opsu]_|xox[abp]-|[sp]k[-_](?:live_|test_)?"
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r":[\da-f]{1,4}+"
+# The first group of a global, a unique local and a link-local IPv6 address.
+_IPV6_START = r"(?:[23][\da-f]{3}|f[cd][\da-f]{2}|fe80)"
 _SECRET_FIELD = r"""(?i:token|secret|password|passwd|api_key|apikey)["']? ?[=:] ?["']?"""
 _SECRETS = (
     r"(?=[a-fA-F]{0,31}+\d)[\da-fA-F]{32,256}+",
@@ -22,12 +25,14 @@ _CAPITALISED = r"\p{Lu}(?:\p{Ll}{0,2}+'?\p{Lu})?\p{Ll}{1,30}+"
 _PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": rf"(?i:{_IPV6_START}(?:(?:{_HEXTET}){{7}}|(?:{_HEXTET}){{0,5}}:(?:{_HEXTET}){{1,6}}))",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
     "secret": "|".join(_SECRETS),
 }
+_CASELESS = ["email", "ipv6"]
 _FULL_NAME = (
     rf"(?=\p{{Lu}}){_START}(?:(?:{'|'.join(HONORIFICS)})\.?|{'|'.join(GIVEN_NAMES)})"
     rf"(?: (?:\p{{Lu}}\. )?{_CAPITALISED}(?:-{_CAPITALISED})?){{1,2}}{_END}"
@@ -47,7 +52,7 @@ def entity_pattern(text: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    """``given``, ``surname``, ``email``, ``ip``, ``iban``, ``ssn``, ``card``, ``phone`` or ``secret``."""
+    """``given``, ``surname``, ``email``, ``ip``, ``ipv6``, ``iban``, ``ssn``, ``card``, ``phone`` or ``secret``."""
     kind = F.when(mention.isin(GIVEN_NAMES), "given").when(mention.rlike(f"^{_CAPITALISED}$"), "surname")
     for name, pattern in _PATTERNS.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
@@ -59,7 +64,7 @@ def value_of(mention: Column, kind: Column) -> Column:
     bare = _bare(mention)
     national = F.right(bare, F.when(mention.rlike(r"^\+[^1]"), F.length(bare) - 2).otherwise(NATIONAL_DIGITS))
     numbers = F.when(kind == "phone", national).when(kind.isin("iban", "ssn", "card"), bare)
-    return numbers.when(kind == "email", F.lower(mention)).otherwise(mention)
+    return numbers.when(kind.isin(_CASELESS), F.lower(mention)).otherwise(mention)
 
 
 def written_like(mention: Column, kind: Column, value: Column, surrogate: Column) -> Column:
@@ -73,7 +78,7 @@ def written_like(mention: Column, kind: Column, value: Column, surrogate: Column
     poured = F.array_join(F.transform(F.sequence(F.lit(1), F.length(mention)), character), "")
     surplus = F.substr(surrogate, F.length(value) + 1)
     number = F.when(kind.isin("phone", "iban", "ssn", "card"), F.concat(poured, surplus))
-    return number.when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate)).otherwise(surrogate)
+    return number.when(kind.isin(_CASELESS) & (mention == F.upper(mention)), F.upper(surrogate)).otherwise(surrogate)
 
 
 def _bare(text: Column) -> Column:

@@ -87,15 +87,15 @@ def _proposal(key: str, growth: int) -> Column:
     longer = F.concat(value, F.lit("0" * growth))
     mailbox = F.concat(F.lit("x" * growth), F.regexp_replace(value, r"[^.]+$", ""))
     octets = [_random(F.lit(place), limit << growth) + 1 for place, limit in enumerate((223, 254, 254, 254))]
-    hexadecimal = _each_character(longer, lambda _, place: _one_of(F.lit("0123456789abcdef"), place))
     return (
         F.when(kind == "given", _given_names(key)[value])
         .when(kind == "surname", _by_script(value, lambda script: _surname(value, script, 3 + growth)))
         .when(kind == "email", F.concat(_scrambled(mailbox), F.substring_index(value, ".", -1)))
         .when(kind == "ip", F.concat_ws(".", *octets))
+        .when(kind == "ipv6", _hexadecimal(longer, keep=4))
         .when(kind == "card", _with_luhn_sum(_scrambled(longer, keep=1), _luhn_sum(value)))
         .when(kind == "iban", _with_iban_check(_scrambled(longer, keep=2)))
-        .when((kind == "secret") & value.rlike("^[0-9a-f]+$"), hexadecimal)
+        .when((kind == "secret") & value.rlike("^[0-9a-f]+$"), _hexadecimal(longer))
         .otherwise(_scrambled(longer, keep=F.length(F.regexp_extract(value, f"^(?:{SECRET_PREFIX})", 0))))
     )
 
@@ -131,6 +131,16 @@ def _scrambled(text: Column, keep: Column | int = 0) -> Column:
     return _each_character(text, draw)
 
 
+def _hexadecimal(text: Column, keep: int = 0) -> Column:
+    """All but the first ``keep`` hexadecimal digits drawn anew. Colons stay."""
+
+    def draw(character: Column, place: Column) -> Column:
+        digit = _one_of(F.lit("0123456789abcdef"), place)
+        return F.when((place < keep) | (character == ":"), character).otherwise(digit)
+
+    return _each_character(text, draw)
+
+
 def _luhn_sum(digits: Column) -> Column:
     def term(digit: Column, place: Column) -> Column:
         weighted = digit.cast("int") * (place % 2 + 1)

@@ -16,6 +16,8 @@ FORMATS = {
     "+1 (202) 555-0143": ("phone", r"\+1 \(\d{3}\) \d{3}-\d{4}"),
     "+44 20 7946 0958": ("phone", r"\+44 \d\d \d{4} \d{4}"),
     "192.0.2.17": ("ip", r"\d{1,3}(\.\d{1,3}){3}"),
+    "2001:db8:0:1:a2:b3:c4:d5e6": ("ipv6", r"2001:[0-9a-f]{3}(:[0-9a-f]){2}(:[0-9a-f]{2}){3}:[0-9a-f]{4}"),
+    "FE80::1C2D:3E4F": ("ipv6", r"FE80::[0-9A-F]{4}:[0-9A-F]{4}"),
     "900-12-3456": ("ssn", r"\d{3}-\d\d-\d{4}"),
     "4111 1111 1111 1111": ("card", r"4\d{3}( \d{4}){3}"),
     "DE02 1203 0000 0000 2020 51": ("iban", r"DE\d\d( \d{4}){4} \d\d"),
@@ -45,7 +47,7 @@ def test_each_kind_keeps_its_format_and_other_text_stays(spark):
 
 def test_names_keep_gender_script_and_coreference(spark):
     texts = ["Maria Quillfeather met John Quillfeather . Ms. Quillfeather , or Maria", "Ольга Зубрилова и Иван Хвостов"]
-    harmless = f"The Rose Garden, version 1.2.3, {'a' * 40}"
+    harmless = f"The Rose Garden, version 1.2.3, face::add, 2024:10:05:59, {'a' * 40}"
     latin, cyrillic, greek, plain = rewritten(spark, [*texts, "Ελένη Ψαροπούλου", harmless])
     maria, surname, _, john, *rest = latin.split()
     assert maria in set(LATIN.female) - {"Maria"} and john in set(LATIN.male) - {"John"}
