@@ -3,12 +3,10 @@ import pytest
 
 from playstrata.llm import queries, sql
 
+CASES = [(queries.exact_copies, sql.EXACT_COPIES), (queries.near_copies, sql.NEAR_COPIES)]
 
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [(queries.exact_copies, sql.EXACT_COPIES), (queries.near_copies, sql.NEAR_COPIES)],
-    ids=["exact_copies", "near_copies"],
-)
+
+@pytest.mark.parametrize(("query", "statement"), CASES, ids=[query.__name__ for query, _ in CASES])
 def test_the_query_agrees_with_its_sql(spark, sample_dir, query, statement):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
