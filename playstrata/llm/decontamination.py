@@ -3,6 +3,9 @@
 A seed hashes the words under the ``#`` places of a mask and ignores the others, so it survives
 substitutions there. The seeds of both sides are joined, and the words around each hit are compared.
 The masks are lossless: wherever the substitutions fall in a window, one of its seeds avoids them all.
+
+Items written from one template share seeds, and pairing those with every hit would be quadratic.
+``find_leaks`` masks the whole windows around such seeds instead, which leaves one item per masked window.
 """
 
 import itertools
@@ -14,18 +17,20 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.functions.bits import WORD_SIZE, bit_of, word_of
 from playstrata.llm.arrays import as_lists, expand
 from playstrata.llm.corpus import documents, stepwise
 from playstrata.llm.words import gram_hashes, plain_words, slices
-from playstrata.operators.joins import lookup
-from playstrata.scratch import materialize, materialize_measured
+from playstrata.operators.joins import lookup, split_by_keys
+from playstrata.scratch import materialize, materialize_if_any, materialize_measured
 
 FILTER_BITS_PER_SEED = 2048
 MAX_FILTER_BITS = 1 << 29
+# A seed with more places in the benchmark is crowded. That changes how it is matched, not what is found.
+MAX_PAIRED_PLACES = 64
 
 _SEEDS = "seed long, id long, place long, n_words long, around array<long>"
 _WINDOWS = "doc_id long, item_id long, doc_word long, item_word long, n_words long, substitutions long"
@@ -65,26 +70,41 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
     the window's first ``doc_word`` and ``item_word`` from 0, ``n_words`` and ``substitutions``. An item
     without text matches nothing, one without an id counts as item -1, and a repeated one adds nothing. Odd
     documents are treated as ``playstrata.llm.corpus`` describes.
+
+    A passage of many items and many documents gives a row for each pair of them; ``find_leaks`` does not.
     """
-    items = benchmark.where(F.col("text").isNotNull()).select(
-        F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("id"), "text"
-    )
-    seeded = items.distinct().mapInArrow(partial(_item_seeds, seeds), _SEEDS)
-    item_seeds, size = materialize_measured(seeded, seeds=F.count("*"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds, size["seeds"]))
-    hits = materialize(documents(docs).toDF("id", "text").mapInArrow(partial(_document_seeds, seeds, bitmap), _SEEDS))
-    renamed = item_seeds.toDF("seed", "item_id", "item_place", "item_words", "item_around")
-    return lookup(hits, renamed, "seed", "inner").mapInArrow(partial(_verify, seeds), _WINDOWS).distinct()
+    return _verified(*_seed_both(docs, benchmark, seeds), seeds).distinct()
+
+
+@stepwise
+def find_leaks(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
+    """Every window of a document that overlaps the ``benchmark``, once, with the least item that it matches.
+
+    If it matches several places of that item, the first is named. The work grows with the two inputs and
+    not with their product, however many items share a passage. Columns and odd rows are as in ``find_overlaps``.
+    """
+    hits, item_seeds = _seed_both(docs, benchmark, seeds)
+    crowded = materialize_if_any(item_seeds.groupBy("seed").count().where(F.col("count") > MAX_PAIRED_PLACES))
+    if crowded is None:
+        matches = _verified(hits, item_seeds, seeds)
+    else:
+        paired = _verified(hits, lookup(item_seeds, crowded, "seed", "anti"), seeds)
+        crowds = (lookup(side, crowded, "seed", "semi") for side in (hits, item_seeds))
+        matches = paired.unionByName(_least_in_crowds(*crowds, seeds))
+    least = F.min(F.struct("item_id", "item_word", "substitutions")).alias("least")
+    leaks = matches.groupBy("doc_id", "doc_word", "n_words").agg(least)
+    return leaks.select("*", "least.*").select(matches.columns)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
-    """Each ``doc_id``, whether it is ``contaminated``, and its overlaps' ``n_items`` and ``n_windows``.
+    """Each ``doc_id``, whether it is ``contaminated``, and its ``n_windows`` from ``find_leaks``.
 
-    Where there are any, also the least ``item_id`` and the ``first_word`` and ``last_word`` that they cover.
+    ``n_items`` counts the items that those name. Where there are any, the least ``item_id`` and the
+    ``first_word`` and ``last_word`` that they cover are given too.
     """
-    overlaps = find_overlaps(docs, benchmark, seeds)
+    leaks = find_leaks(docs, benchmark, seeds)
     ids = docs.select(F.col("doc_id").cast("long")).dropna()
-    per_document = overlaps.unionByName(ids, allowMissingColumns=True).groupBy("doc_id")
+    per_document = leaks.unionByName(ids, allowMissingColumns=True).groupBy("doc_id")
     return per_document.agg(
         (F.count("item_id") > 0).alias("contaminated"),
         F.count_distinct("item_id").alias("n_items"),
@@ -95,6 +115,73 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seed
     )
 
 
+def _seed_both(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> tuple[DataFrame, DataFrame]:
+    """The documents' seeds that may have a partner, and all the benchmark's seeds. Both are stored."""
+    items = benchmark.where(F.col("text").isNotNull()).select(
+        F.coalesce(F.col("item_id").cast("long"), F.lit(-1)).alias("id"), "text"
+    )
+    seeded = items.distinct().mapInArrow(partial(_item_seeds, seeds), _SEEDS)
+    item_seeds, size = materialize_measured(seeded, seeds=F.count("*"))
+    bitmap = docs.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds, size["seeds"]))
+    hits = documents(docs).toDF("id", "text").mapInArrow(partial(_document_seeds, seeds, bitmap), _SEEDS)
+    return materialize(hits), item_seeds
+
+
+def _verified(hits: DataFrame, item_seeds: DataFrame, seeds: Seeds) -> DataFrame:
+    """The overlaps around every pair of equal seeds. One that holds several seeds comes as often."""
+    renamed = item_seeds.toDF("seed", "item_id", "item_place", "item_words", "item_around")
+    return lookup(hits, renamed, "seed", "inner").mapInArrow(partial(_verify, seeds), _WINDOWS)
+
+
+def _least_in_crowds(hits: DataFrame, item_seeds: DataFrame, seeds: Seeds) -> DataFrame:
+    """For each window around the hits, the least matching one around the items' seeds, without pairing seeds.
+
+    Two windows match exactly if they are equal under some mask, so each masked form needs only its least
+    item. A window that many documents have is masked once.
+    """
+    whole = F.size("words") == F.least("n_words", F.lit(seeds.window))
+    source = F.struct(F.col("id").alias("item_id"), F.col("place").alias("item_word"), "words")
+    theirs = _windows(item_seeds, seeds).where(whole).groupBy("words").agg(F.min(source).alias("source"))
+    sources = materialize(_masked(theirs, seeds).groupBy("masked").agg(F.min("source").alias("source")))
+
+    ours = materialize(_windows(hits, seeds).drop("n_words").distinct())
+    hopeful, _ = split_by_keys(_masked(ours.select("words").distinct(), seeds), sources, ["masked"])
+    met = lookup(materialize(hopeful), sources, "masked", "inner")
+    replaced = F.size(F.array_remove(F.zip_with("words", "source.words", lambda our, their: our == their), True))
+    allowed = F.when(F.size("words") == seeds.window, seeds.substitutions).otherwise(0)
+    matched = met.where((F.size("words") == F.size("source.words")) & (replaced <= allowed))
+    least = F.min(F.struct("source.item_id", "source.item_word", replaced.alias("substitutions"))).alias("least")
+    found = lookup(ours, materialize(matched.groupBy("words").agg(least)), "words", "inner")
+    return found.select(
+        F.col("id").alias("doc_id"), F.col("place").alias("doc_word"), F.size("words").alias("n_words"), "least.*"
+    )
+
+
+def _windows(seed_rows: DataFrame, seeds: Seeds) -> DataFrame:
+    """The ``place`` and ``words`` of each window over a seed's start, and of each shorter one that begins there."""
+    spans = [(back, seeds.window) for back in range(seeds.window)]
+    spans += [(0, length) for length in range(seeds.min_words, seeds.window)]
+    listed = F.array(*(F.struct(F.lit(back).alias("back"), F.lit(length).alias("length")) for back, length in spans))
+    words = F.slice("around", seeds.window - F.col("back"), F.col("length")).alias("words")
+    place = (F.col("place") - F.col("back")).alias("place")
+    windows = seed_rows.select("*", F.inline(listed)).select("id", "n_words", place, words)
+    return windows.where(~F.array_contains("words", 0))
+
+
+def _masked(windows: DataFrame, seeds: Seeds) -> DataFrame:
+    """Each full window's hash for every choice of places that may be replaced. A shorter one has a single hash."""
+    choices = F.lit([list(places) for places in itertools.combinations(range(seeds.window), seeds.substitutions)])
+    ignored = F.when(F.size("words") == seeds.window, choices).otherwise(F.lit([[]])).cast("array<array<int>>")
+    terms = F.transform("words", lambda word, place: F.xxhash64(word, place))
+    hashed = windows.withColumn("terms", terms).withColumn("hash", _xor(F.lit(0).cast("long"), F.col("terms")))
+    masked = _xor(F.col("hash"), F.transform("ignored", lambda place: F.get("terms", place))).alias("masked")
+    return hashed.withColumn("ignored", F.explode(ignored)).select(*windows.columns, masked)
+
+
+def _xor(start: Column, terms: Column) -> Column:
+    return F.aggregate(terms, start, lambda total, term: total.bitwiseXOR(term))
+
+
 def _seed_filter(item_seeds: DataFrame, count: int) -> np.ndarray:
     """A bitmap of the benchmark's seeds, of 64 MB at most. It spares the join nearly all seeds without a partner."""
     bits = min(1 << (count * FILTER_BITS_PER_SEED + WORD_SIZE).bit_length(), MAX_FILTER_BITS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstrata.llm.corpus import one_row_per_id
-from playstrata.llm.decontamination import find_overlaps
+from playstrata.llm.decontamination import find_leaks
 from playstrata.llm.hash_index import exact_duplicates
 from playstrata.llm.jaccard import similar_groups
 from playstrata.llm.packing import assign_sequences
@@ -45,7 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that overlap the benchmark."""
-    return _without(docs, lambda: find_overlaps(docs, read_table(spark, data_dir, "benchmark")))
+    return _without(docs, lambda: find_leaks(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from playstrata.llm import queries
-from playstrata.llm.decontamination import Seeds, find_overlaps, flag_contaminated
+from playstrata.llm import decontamination, queries
+from playstrata.llm.decontamination import Seeds, find_leaks, find_overlaps, flag_contaminated
 from playstrata.sources.inline import inline_table
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, edited, prose, texts_of
 
@@ -41,6 +41,36 @@ def test_overlaps_equal_brute_force(spark, as_if_large):
     assert sorted(map(tuple, found)) == sorted(brute_force(texts_of(rows), items))
 
 
+@pytest.mark.parametrize(
+    ("paired_places", "seeds"),
+    [(0, Seeds()), (3, Seeds()), (1000, Seeds()), (0, Seeds(8, 0, ("#####",), 8))],
+    ids=["all crowded", "some crowded", "none crowded", "no substitutions"],
+)
+def test_leaks_name_the_least_item_however_seeds_are_matched(spark, as_if_large, monkeypatch, paired_places, seeds):
+    monkeypatch.setattr(decontamination, "MAX_PAIRED_PLACES", paired_places)
+    rng = random.Random(12)
+    template, stem = prose(rng, 15), prose(rng, 6)
+    items = [(item, f"{prose(rng, item % 3)} {edited(rng, template, item % 2)} {prose(rng, 4)}") for item in range(9)]
+    items += [(10 + extra, f"{stem} {prose(rng, extra)}") for extra in range(7)]
+    items += [(20, "la " * 20), (21, prose(rng, 16)), (22, None), (None, items[5][1]), items[2]]
+    quoted = [text.strip() for _, text in items if text]
+    texts = [f"{prose(rng, changes)} {edited(rng, text, changes)} end" for text in quoted for changes in (0, 1, 3)]
+    rows = [*enumerate(texts), *ODD_ROWS[:-1]]
+    overlaps = sorted(brute_force(texts_of(rows), items, seeds), reverse=True)
+    least = {(overlap[0], overlap[2], overlap[4]): overlap for overlap in overlaps}
+    assert len(least) < len(overlaps)
+    found = find_leaks(corpus(spark, rows), benchmark(spark, items), seeds).collect()
+    assert sorted(map(tuple, found)) == sorted(least.values())
+
+
+def test_a_template_of_thousands_of_items_and_documents_is_not_paired_up(spark):
+    template = prose(random.Random(13), 14).split()
+    items = [(item, " ".join([*template, *(f"q{item}x{place}" for place in range(6))])) for item in range(5, 3005)]
+    rows = [(doc, " ".join([*template[: 10 + 4 * (doc % 2)], *[f"d{doc}"] * 5])) for doc in range(4000)]
+    flags = flag_contaminated(corpus(spark, rows), benchmark(spark, items))
+    assert by_id(flags, "contaminated", "item_id") == {doc: (True, 5) if doc % 2 else (False, None) for doc, _ in rows}
+
+
 def test_two_substitutions_are_caught_wherever_they_fall_and_three_are_not(spark):
     words = [f"word{place}" for place in range(13)]
     changes = [*itertools.combinations(range(13), 2), *itertools.combinations(range(13), 3)]
