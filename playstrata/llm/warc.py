@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 RECORDS_PER_BATCH = 64
 
-_BLANK_LINE = "\r\n\r\n"
 _URL = r"^(?i:https?)://(?:[^/?#@]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 _TRACKING_PARAMETER = r"(?<![^&])(?:utm_\w+|fbclid|gclid)=[^&]*"
+_ESCAPE = r"%\p{XDigit}{2}"
+# The escapes of letters, digits and "-._~", which mean the same as the characters themselves.
+_NEEDLESS_ESCAPE = r"(?i:%(?:2[de]|3\d|[46][1-9a-f]|[57][\da]|5f|7e))"
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +40,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
 
     They are ``record_id``, ``warc_type``, ``target_uri``, ``warc_date``, ``profile``, ``refers_to``,
     ``payload_digest`` and ``truncated`` from the WARC header, and the HTTP ``status``, ``headers`` (the field
-    lines as one string) and ``payload``.
+    lines as one string) and ``payload``. Lines that a server ended with a bare line feed are read like any other.
     """
     warc = raw.select("record", _head("record").alias("head"))
     warc = warc.select(_unfolded("head").alias("warc"), _after_head("record").alias("block"))
@@ -46,6 +48,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
     # Exploding a one-item array keeps the optimizer from copying the splitting into each later filter.
     heads = F.inline(F.array(F.struct("warc", _unfolded("head").alias("http"))))
     http = http.withColumn("payload", _after_head("block")).select(heads, "payload")
+    fields = F.regexp_replace(F.regexp_extract("http", r"(?s)^HTTP/[^\n]*\n(.*[^\r\n])", 1), r"\r?\n", "\r\n")
     return http.select(
         header_field("warc", "WARC-Record-ID").alias("record_id"),
         F.lower(header_field("warc", "WARC-Type")).alias("warc_type"),
@@ -56,7 +59,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
         header_field("warc", "WARC-Payload-Digest").alias("payload_digest"),
         header_field("warc", "WARC-Truncated").alias("truncated"),
         F.regexp_extract("http", r"^HTTP/[\d.]+ (\d{3})", 1).try_cast("int").alias("status"),
-        F.nullif(F.regexp_extract("http", r"(?s)^HTTP/[^\n]*\n(.*)", 1), F.lit("")).alias("headers"),
+        F.nullif(fields, F.lit("")).alias("headers"),
         "payload",
     )
 
@@ -71,13 +74,40 @@ def canonical_url(url: Column | str) -> Column:
     """One spelling for the HTTP addresses that crawlers take for the same page, and null for any other text.
 
     The scheme, user, ``www.``, default port, fragment and tracking parameters go. The host is put in lower
-    case and the other parameters in order. The path stays as it is, except that an empty one becomes a slash.
+    case and the other parameters in order. Escapes and dot segments are normalised as in RFC 3986, section
+    6.2.2, and an empty path becomes a slash.
     """
     host, path, query = (F.regexp_extract(F.trim(url), _URL, part) for part in (1, 2, 3))
     host = F.nullif(F.regexp_replace(F.lower(host), r"^www\.|\.?(?::(?:80|443)?)?$", ""), F.lit(""))
-    parameters = F.array_remove(F.split(F.regexp_replace(query, _TRACKING_PARAMETER, ""), "&"), "")
+    parameters = F.array_remove(F.split(F.regexp_replace(_normal_escapes(query), _TRACKING_PARAMETER, ""), "&"), "")
     ordered = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    return F.concat(host, F.concat_ws("?", F.regexp_replace(path, "^$", "/"), ordered))
+    return F.concat(host, F.concat_ws("?", _without_dot_segments(_normal_escapes(path)), ordered))
+
+
+def _normal_escapes(text: Column) -> Column:
+    """Needless escapes decoded, and the others in upper case."""
+
+    def normal(piece: Column) -> Column:
+        code, rest = F.substring(piece, 2, 2), F.substr(piece, F.lit(4))
+        return (
+            F.when(piece.rlike(f"^{_NEEDLESS_ESCAPE}"), F.concat(F.unhex(code).cast("string"), rest))
+            .when(piece.rlike(f"^{_ESCAPE}"), F.concat(F.lit("%"), F.upper(code), rest))
+            .otherwise(piece)
+        )
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), normal), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(reached: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == "..", F.regexp_replace(reached, "/[^/]*$", ""))
+            .when(segment == ".", reached)
+            .otherwise(F.concat(reached, F.lit("/"), segment))
+        )
+
+    closed = F.regexp_replace(path, r"/\.\.?$", "$0/")
+    return F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), follow)
 
 
 def _split_file(name: str, content: pa.Buffer) -> Iterator[bytes]:
@@ -97,12 +127,14 @@ def _split_file(name: str, content: pa.Buffer) -> Iterator[bytes]:
 
 
 def _head(message: str) -> Column:
-    return F.substring_index(F.col(message).cast("string"), _BLANK_LINE, 1)
+    """The lines before the first blank one. However they end, two more bytes stand between them and the rest."""
+    before_crlf = F.substring_index(F.col(message).cast("string"), "\n\r\n", 1)
+    return F.substring_index(F.concat(before_crlf, F.lit("\n")), "\n\n", 1)
 
 
 def _after_head(message: str) -> Column:
-    return F.substr(message, F.octet_length("head") + len(_BLANK_LINE) + 1)
+    return F.substr(message, F.octet_length("head") + 3)
 
 
 def _unfolded(head: str) -> Column:
-    return F.regexp_replace(F.make_valid_utf8(head), r"\r\n[ \t]+", " ")
+    return F.regexp_replace(F.make_valid_utf8(head), r"\r?\n[ \t]+", " ")

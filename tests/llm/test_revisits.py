@@ -1,6 +1,7 @@
 """The archives here are made up for the tests."""
 
 import gzip
+import itertools
 import random
 from collections import Counter
 
@@ -30,6 +31,9 @@ def test_spellings_of_one_address_agree(spark):
         "HTTPS://user@WWW.Example.org:443?b=2&utm_source=x&a=1#top": "example.org/?a=1&b=2",
         "http://example.org./Path/?gclid=1": "example.org/Path/",
         "http://example.org:8080/a?xutm_a=1": "example.org:8080/a?xutm_a=1",
+        "http://example.org/%7euser/%41%2fb%c3%a9%zz%?q=%31%26%2541": "example.org/~user/A%2Fb%C3%A9%zz%?q=1%26%2541",
+        "http://example.org/../a/./b/%2E%2E/c//..d/.e": "example.org/a/c//..d/.e",
+        "http://example.org/a/b/..": "example.org/a/",
         "dns:example.org": None,
         None: None,
     }
@@ -96,6 +100,16 @@ def test_a_file_gives_back_the_payload_with_merged_headers(spark, tmp_path, comp
     assert (found.original_id, found.headers.split("\r\n"), found.payload == body) == ("1", merged, True)
 
 
+def test_a_head_ends_at_its_first_blank_line_however_the_server_ends_lines(spark):
+    ends, bodies = [b"\r\n", b"\n"], [b"", b"\r\none", b"\n\xff\n\ntwo\r\n\r\n"]
+    lines, stored, expected = [b"HTTP/1.0 200 OK", b"Server: \xe9,", b" two", b"ETag: 1"], [], {}
+    for number, (end, blank, body) in enumerate(itertools.product(ends, ends, bodies)):
+        stored.append((b"WARC/1.1\r\nWARC-Record-ID: %d\r\n\r\n" % number + end.join(lines) + end + blank + body,))
+        expected[str(number)] = (200, "Server: \N{REPLACEMENT CHARACTER}, two\r\nETag: 1", body)
+    parsed = parse_records(inline_table(spark, stored, "record binary")).collect()
+    assert {row.record_id: (row.status, row.headers, row.payload) for row in parsed} == expected
+
+
 def test_a_file_that_is_cut_short_is_reported(spark, tmp_path):
     (tmp_path / "short.warc").write_bytes(record(1, "http://a.example", "01T00", 200, body=b"body")[:-2])
     with pytest.raises(PythonException, match="short.warc holds a broken record"):
