@@ -25,6 +25,7 @@ from playstrata.session import temporary_settings
 from playstrata.sizing import spread
 
 MIN_BYTES_PER_CORE = 4 << 20
+SPARE_SAMPLE_ROWS = 100
 
 BULK_SETTINGS = {
     # Each step stores its result, so its shuffle files can go at once, not at some later garbage collection.
@@ -59,6 +60,16 @@ def documents(docs: DataFrame, *extra: Column) -> DataFrame:
     return spread(one_row_per_id(texts), "doc_id", MIN_BYTES_PER_CORE)
 
 
+def sample_by_id(rows: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows whose unique ``doc_id`` has the least hash, or all if they are no more.
+
+    Spark would send each partition's first ``limit`` rows to one task. So the hashes are first cut off where
+    about twice the sample is left, which bounds that task however many partitions there are.
+    """
+    draw, share = F.xxhash64("doc_id"), (2 * limit + SPARE_SAMPLE_ROWS) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(limit)
+
+
 def lower_ascii(text: Column | str) -> Column:
     """The text with A to Z in lower case, and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -19,11 +19,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstrata.llm.arrays import bounds, distinct, mix
-from playstrata.llm.corpus import bulk_settings, documents
+from playstrata.llm.corpus import bulk_settings, documents, sample_by_id
 from playstrata.llm.parcels import PARCELS, Mail, Topic, deliver, open_each
 from playstrata.llm.words import gram_hashes, plain_words, slices
 from playstrata.scratch import materialize, materialize_measured, release, scratch_scope
@@ -34,6 +34,7 @@ SHARD_BYTES = 32 << 20
 COUNTING_BYTES = 2 << 20
 COORDINATES_PER_RANGE = 1 << 14
 SCREEN_BITS = 22
+BIAS_COORDINATE = -1
 
 _SHARD = Topic("shard")
 # For each coordinate, and last for the bias: the adjusted sum of its gradients, and the sum of their squares.
@@ -96,6 +97,18 @@ class ToxicityModel:
         model = docs.sparkSession.sparkContext.broadcast((self.coordinates, self.weights, self.bias))
         return documents(docs).mapInArrow(partial(_score, model), "doc_id long, score double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder: a ``coordinate`` and ``weight`` per row, and one for the bias."""
+        coordinates, weights = np.append(BIAS_COORDINATE, self.coordinates), np.append(self.bias, self.weights)
+        spark.createDataFrame(pa.table({"coordinate": coordinates, "weight": weights})).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """A model that ``save`` wrote, to score later corpora without their labels."""
+        rows = spark.read.parquet(path).toArrow().sort_by("coordinate")
+        coordinates, weights = rows["coordinate"].to_numpy(), rows["weight"].to_numpy()
+        return cls(coordinates[1:], weights[1:], float(weights[0]))
+
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
     """Fit a model on the texts that have a label (``doc_id``, ``toxic``).
@@ -137,7 +150,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> Tox
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     given = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
-    sample = given.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(limit)
+    sample = sample_by_id(given.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), limit)
     return documents(docs).join(F.broadcast(sample), "doc_id")
 
 

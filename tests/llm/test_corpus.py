@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from playstrata.llm.corpus import documents, one_row_per_id
+from playstrata.llm.corpus import documents, one_row_per_id, sample_by_id
 from playstrata.sources.inline import inline_table
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, texts_of
 
@@ -21,3 +22,10 @@ def test_one_repeated_id_leaves_the_other_rows_in_their_partitions(spark):
     others = one_row_per_id(docs).withColumn("partition", F.spark_partition_id()).where("doc_id > 1")
     spans = others.groupBy("partition").agg(F.min("doc_id"), F.max("doc_id")).drop("partition")
     assert sorted(map(tuple, spans.collect())) == [(2, 249), (250, 499), (500, 749), (750, 999)]
+
+
+@pytest.mark.parametrize("size, limit", [(50_000, 1), (50_000, 300), (20, 300), (0, 300)])
+def test_a_sample_is_the_rows_of_least_hash(spark, size, limit):
+    rows = spark.range(size, numPartitions=7).toDF("doc_id")
+    draws = by_id(rows, F.xxhash64("doc_id"))
+    assert [row.doc_id for row in sample_by_id(rows, limit).collect()] == sorted(draws, key=draws.get)[:limit]

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playstrata.llm import queries, toxicity
-from playstrata.llm.toxicity import Ftrl, fit_toxicity
+from playstrata.llm.toxicity import Ftrl, ToxicityModel, fit_toxicity
 from playstrata.sources.inline import inline_table
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, prose, texts_of
 
@@ -60,6 +60,17 @@ def test_without_toxic_examples_nothing_is_flagged(spark):
     assert max(by_id(fit_toxicity(docs, labels(spark, [])).score(docs), "score").values()) < 0.5
 
 
+@pytest.mark.parametrize("given", [[(1, 1), (2, 0)], []], ids=["weights", "bias alone"])
+def test_a_saved_model_scores_like_the_fitted_one(spark, tmp_path, given):
+    # "grelk" is a made-up insult.
+    docs = corpus(spark, [(1, "you grelk"), (2, "you there"), *ODD_ROWS])
+    model = fit_toxicity(docs, labels(spark, given), Ftrl(l1=0, epochs=1, min_examples=1))
+    model.save(spark, f"{tmp_path}/model")
+    loaded = ToxicityModel.load(spark, f"{tmp_path}/model")
+    assert bool(len(loaded.weights)) == bool(given)
+    assert by_id(loaded.score(docs), "score") == by_id(model.score(docs), "score")
+
+
 def test_the_query_ranks_held_out_sample_documents_well(spark, sample_dir):
     result = by_id(queries.toxicity_scores(spark, sample_dir), "held_out", "score", "predicted")
     given = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
