@@ -1,5 +1,7 @@
 """Each corpus operator applied to all of an archive's documents, with the settings meant for production."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from playstrata.llm.surrogates import replace_entities
 from playstrata.llm.tables import TOXIC_FROM, has_held_out_label, in_fold, read_table
 
 SURROGATE_KEY_SETTING = "spark.playstrata.surrogates.secret"
+TRIAL_KEY = "trial"
+
+_log = logging.getLogger(__name__)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +91,10 @@ def anonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The key is the session's ``SURROGATE_KEY_SETTING``. Without one a fixed key is used, which is fit only for trials.
     """
-    rewritten = replace_entities(_documents(spark, data_dir), spark.conf.get(SURROGATE_KEY_SETTING, "trial"))
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        _log.warning("The trial key is public, so it protects nothing. Set %s for real data.", SURROGATE_KEY_SETTING)
+    rewritten = replace_entities(_documents(spark, data_dir), key)
     kinds = F.array_join(F.sort_array(F.array_distinct("kinds")), ",")
     return rewritten.select("doc_id", "text", F.size("kinds").cast("long").alias("n_replaced"), kinds.alias("kinds"))
 

@@ -81,9 +81,10 @@ def test_an_empty_key_is_refused(spark):
         replace_entities(corpus(spark, []), "")
 
 
-def test_the_query_replaces_the_samples_personal_data_and_nothing_else(spark, sample_dir, sample_texts):
+def test_the_query_replaces_the_samples_personal_data_and_nothing_else(spark, sample_dir, sample_texts, caplog):
     personal = re.compile(r"[\w.]+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\b[0-9a-f]{40}\b|\d{16}|\d+(?:\.\d+){3}", re.I)
     found = by_id(queries.anonymised_texts(spark, sample_dir), "text", "n_replaced")
+    assert queries.SURROGATE_KEY_SETTING in caplog.text
     for doc_id, text in sample_texts.items():
         mentions = personal.findall(text)
         assert found[doc_id][1] == len(mentions) and not any(mention in found[doc_id][0] for mention in mentions)
