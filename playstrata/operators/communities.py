@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.operators.components import follow_merges
-from playstrata.operators.joins import RepeatedLookup, lookup, lookup_all
+from playstrata.operators.joins import RepeatedLookup, lookup, lookup_all, with_key_totals
 from playstrata.operators.merge import union_by_name
 from playstrata.scratch import materialize, materialize_measured, materialize_result, release
 
@@ -66,8 +66,7 @@ def _best_split(links: DataFrame, bundles: DataFrame | None, level: int) -> tupl
         return state.select("node", "community"), True
 
     def weigh_options() -> DataFrame:
-        volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-        told = lookup(state, volumes, "community", "inner")
+        told = with_key_totals(state, "community", F.sum("degree").alias("volume")).drop("count")
         heard = neighbours.join(told.select(F.col("node").alias("src"), "community", "volume")).select(_HEARD)
         return _options(heard if bundles is None else heard.union(_heard_in_bundles(bundles, told, total)), total)
 

@@ -49,9 +49,22 @@ def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "lef
     return joined
 
 
+def with_key_totals(rows: DataFrame, on: str, *aggregates: Column, min_count: int = 1) -> DataFrame:
+    """The rows of a stored table with their key's ``count`` of rows and its ``aggregates``.
+
+    Rows go if their key is null or has under ``min_count`` of them. The counts also show which keys are hot,
+    so unlike ``lookup`` this needs no pass over the rows to find out.
+    """
+    counted = rows.groupBy(on).agg(F.count("*").alias("count"), *aggregates)
+    totals = with_known_size(counted.where(F.col("count") >= min_count))
+    if fits_broadcast(totals):
+        return rows.join(F.broadcast(totals), on)
+    return salted_join(rows, totals, [on], "inner", hot_keys(totals, [on], weight="count"))
+
+
 def sharing_a_key(rows: DataFrame, on: str) -> DataFrame:
     """The rows of a stored table whose key occurs in another row too, with the key's ``count`` of rows."""
-    return lookup(rows, with_known_size(rows.groupBy(on).count().where(F.col("count") > 1)), on, "inner")
+    return with_key_totals(rows, on, min_count=2)
 
 
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -46,6 +46,15 @@ def test_a_lookup_spreads_a_hot_key(spark, columns):
     assert largest_partition_share(joins.lookup(hot, table, "key", "inner")) < 0.35
 
 
+@pytest.mark.parametrize("min_count", [1, 6])
+def test_key_totals_equal_a_window_and_spread_a_hot_key(rows, min_count):
+    found = joins.with_key_totals(rows, "key", F.sum("id").alias("total"), min_count=min_count)
+    key = Window.partitionBy("key")
+    plain = rows.dropna().withColumns({"count": F.count("*").over(key), "total": F.sum("id").over(key)})
+    assert bag(found) == bag(plain.where(F.col("count") >= min_count))
+    assert largest_partition_share(found) < 0.35
+
+
 def test_a_repeated_lookup_equals_a_plain_join_and_spreads_a_hot_key(spark, rows):
     with joins.RepeatedLookup(rows, "key") as repeated:
         for size in (3, 100):
