@@ -47,8 +47,18 @@ def entity_pattern(text: Column) -> Column:
     """
     full_names = F.array_join(F.array_distinct(F.regexp_extract_all(text, F.lit(_FULL_NAME), 0)), " ")
     names = F.array_except(F.regexp_extract_all(full_names, F.lit(_CAPITALISED), 0), F.lit(HONORIFICS))
-    alternatives = F.concat_ws("|", F.lit("|".join(_PATTERNS.values())), names)
-    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
+    return F.concat(F.lit(f"{_START}(?:{'|'.join(_PATTERNS.values())}"), _or_any_of(names), F.lit(f"){_END}"))
+
+
+def _or_any_of(names: Column) -> Column:
+    """A further alternative that matches these names, or nothing if there are none.
+
+    A register can hold many thousands, too many to try in turn at every word. So only a capitalised word
+    tries any, and only the group with its first two letters.
+    """
+    listed = F.concat_ws("|", F.lit(""), F.sort_array(names))
+    grouped = F.regexp_replace(listed, r"\|((..)[^|]*+(?:\|\2[^|]*+)*+)", "|(?=$2)(?:$1)")
+    return F.regexp_replace(grouped, r"^\|(.+)", r"|(?=\\p{Lu})(?:$1)")
 
 
 def kind_of(mention: Column) -> Column:

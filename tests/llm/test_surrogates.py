@@ -1,5 +1,6 @@
 """All names, numbers, addresses and secrets here are made up for the tests."""
 
+import itertools
 import re
 
 import pytest
@@ -59,6 +60,14 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert plain == harmless
 
 
+def test_a_register_of_thousands_of_names_is_rewritten_whole(spark):
+    surnames = ["".join(letters) for letters in itertools.product("BKÖZ", "aeiou", *["dlmrs"] * 3)]
+    (register,) = rewritten(spark, [" ".join(f"Dr {name} , or {name} , Signed" for name in surnames)])
+    pairs = re.findall(r"Dr (\w+) , or (\w+) , Signed", register)
+    assert all(first == again for first, again in pairs)
+    assert len({first for first, _ in pairs} - set(surnames)) == len(surnames)
+
+
 def test_one_entity_gets_one_surrogate_in_every_format_and_document(spark, as_if_large):
     texts = ["+1 (202) 555-0143", "202.555.0143", "jo@example.org", "JO@EXAMPLE.ORG", "jo@example.org " * 2000]
     long, dotted, lower, upper, many = first = rewritten(spark, texts)
