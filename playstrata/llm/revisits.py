@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playstrata.llm.corpus import stepwise
 from playstrata.llm.warc import canonical_url, header_field
 from playstrata.operators.joins import lookup
+from playstrata.operators.ranking import BLOCK, range_blocks
 from playstrata.scratch import materialize
 
 # Fields that a 304 must not update: those of one connection, and those that describe the stored bytes.
@@ -80,22 +81,23 @@ def _match(records: DataFrame) -> DataFrame:
 def _latest_before(records: DataFrame) -> DataFrame:
     """The as-of join: for each ``url`` and ``warc_date``, the latest earlier full response as ``original``.
 
-    A page can hold much of a crawl, so it is never sorted in one task. Its records are merged per instant,
-    searched within each day, and what a day lacks comes from a second window with one row per day.
+    A page can hold much of a crawl, so it is never sorted in one task. Its records are merged per instant
+    and cut into blocks of similar size, however close in time they are. Each block is searched alone, and
+    what it lacks comes from a second window with one row per block.
     """
     described = F.struct("warc_date", "record_id", "source", "payload_digest", "headers")
     response = F.when(F.col("source").isNotNull(), described)
     instants = records.groupBy("url", "warc_date").agg(F.max(response).alias("response"))
-    instants = materialize(instants.withColumn("day", F.to_date("warc_date")))
+    instants = range_blocks(instants, ["url", "warc_date"])
 
     def latest_earlier(group: list[str], order: str) -> Column:
         earlier = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.max("response").over(earlier)
 
-    days = instants.groupBy("url", "day").agg(F.max("response").alias("response"))
-    carried = days.select("url", "day", latest_earlier(["url"], "day").alias("carried"))
-    original = F.coalesce(latest_earlier(["url", "day"], "warc_date"), "carried")
-    return instants.join(carried, ["url", "day"]).select("url", "warc_date", original.alias("original"))
+    blocks = instants.groupBy("url", BLOCK).agg(F.max("response").alias("response"))
+    carried = blocks.select("url", BLOCK, latest_earlier(["url"], BLOCK).alias("carried")).dropna(subset="carried")
+    original = F.coalesce(latest_earlier(["url", BLOCK], "warc_date"), "carried")
+    return instants.join(carried, ["url", BLOCK], "left").select("url", "warc_date", original.alias("original"))
 
 
 def _validators_agree() -> Column:

@@ -57,6 +57,15 @@ def test_the_as_of_join_equals_brute_force_with_a_hot_page_and_ties(spark, as_if
     assert Counter((row.record_id, row.payload) for row in resolve(spark, records)) == expected
 
 
+def test_a_burst_of_visits_within_one_second_is_resolved_across_blocks(spark, as_if_large):
+    records = [
+        record(visit, "http://a.example", "01T00", 304 if visit % 700 else 200).replace(b":00Z", b":00.%06dZ" % visit)
+        for visit in range(2000)
+    ]
+    expected = {str(visit): str(visit - visit % 700) for visit in range(2000) if visit % 700}
+    assert {row.record_id: row.original_id for row in resolve(spark, records)} == expected
+
+
 def test_validators_decide_the_outcome(spark):
     monday, tuesday = "Last-Modified: Mon, 01 Jan 2024 00:00:00 GMT", "Last-Modified: Tue, 02 Jan 2024 00:00:00 GMT"
     cases = [
