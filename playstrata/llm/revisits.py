@@ -13,6 +13,7 @@ from playstrata.llm.warc import canonical_url, header_field
 from playstrata.operators.joins import lookup
 from playstrata.operators.ranking import BLOCK, range_blocks
 from playstrata.scratch import materialize
+from playstrata.session import temporary_settings
 
 # Fields that a 304 must not update: those of one connection, and those that describe the stored bytes.
 PROTECTED_FIELDS = """connection keep-alive proxy-authenticate proxy-authentication-info proxy-authorization
@@ -20,6 +21,8 @@ PROTECTED_FIELDS = """connection keep-alive proxy-authenticate proxy-authenticat
     content-digest content-encoding content-length content-md5 content-range content-type""".split()
 
 _IDENTITY = ("record_id", "target_uri", "warc_date", "payload_digest", "headers")
+# Blocks need be only roughly equal, so the sample that Spark collects to cut them can be a few hashed keys.
+_ROUGH_CUTS = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "10"}
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -88,7 +91,8 @@ def _latest_before(records: DataFrame) -> DataFrame:
     described = F.struct("warc_date", "record_id", "source", "payload_digest", "headers")
     response = F.when(F.col("source").isNotNull(), described)
     instants = records.groupBy("url", "warc_date").agg(F.max(response).alias("response"))
-    instants = range_blocks(instants, ["url", "warc_date"])
+    with temporary_settings(records.sparkSession, _ROUGH_CUTS):
+        instants = range_blocks(instants, [F.xxhash64("url"), "warc_date"])
 
     def latest_earlier(group: list[str], order: str) -> Column:
         earlier = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
