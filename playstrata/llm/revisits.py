@@ -101,7 +101,9 @@ def _latest_before(records: DataFrame) -> DataFrame:
     blocks = instants.groupBy("url", BLOCK).agg(F.max("response").alias("response"))
     carried = blocks.select("url", BLOCK, latest_earlier(["url"], BLOCK).alias("carried")).dropna(subset="carried")
     original = F.coalesce(latest_earlier(["url", BLOCK], "warc_date"), "carried")
-    return instants.join(carried, ["url", BLOCK], "left").select("url", "warc_date", original.alias("original"))
+    # The window needs this join's shuffle anyway, so a broadcast would save nothing.
+    joined = instants.join(carried.hint("merge"), ["url", BLOCK], "left")
+    return joined.select("url", "warc_date", original.alias("original"))
 
 
 def _validators_agree() -> Column:
