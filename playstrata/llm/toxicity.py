@@ -8,7 +8,9 @@ holds nearly all at zero, which leaves a model small enough to broadcast.
 A feature's value is the logarithm of how much commoner it is in one class than in the other (Wang and
 Manning, ACL 2012). So a long toxic text teaches the model its few insults, not its many ordinary words.
 
-In every epoch each shard of examples continues from the same state, and Spark averages the outcomes.
+In every epoch each shard of examples continues from the same state, and Spark adds up what they changed.
+A common coordinate moves by the mean over the shards, each of which could have learned it alone. A rare one
+moves by the sum, as if its examples had shared a shard, so that further shards do not dilute it.
 """
 
 import math
@@ -22,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstrata.llm.arrays import bounds, distinct, mix
+from playstrata.llm.arrays import bounds, distinct, mix, records
 from playstrata.llm.corpus import bulk_settings, documents, sample_by_id
 from playstrata.llm.parcels import PARCELS, Mail, Topic, deliver, open_each
 from playstrata.llm.words import gram_hashes, plain_words, slices
@@ -33,22 +35,23 @@ GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
 SHARD_BYTES = 32 << 20
 COUNTING_BYTES = 2 << 20
 COORDINATES_PER_RANGE = 1 << 14
+# In an epoch a coordinate moves by the steps of at least so many examples, or of all that have it if they are fewer.
+UNDILUTED_EXAMPLES = 16
 SCREEN_BITS = 22
 BIAS_COORDINATE = -1
 
 _SHARD = Topic("shard")
-# For each coordinate, and last for the bias: the adjusted sum of its gradients, and the sum of their squares.
-# Before the first epoch, the same two places count the harmless and the toxic examples that have the coordinate.
-_STATE = Topic("state", np.dtype(("<f8", 2)))
+# What to add to a row of the state. Each coordinate has one, and last the bias: the adjusted sum of its gradients,
+# and the sum of their squares. Before the first epoch, the same two places count its harmless and its toxic examples.
+_CHANGES = Topic("changes", np.dtype([("row", "<u4"), ("change", "<f8", 2)]))
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """The learning rate ``alpha / (beta + root of squared gradients)``, the penalties, and the bounds of a fit.
 
-    At most ``max_examples`` labels are used, chosen by a hash of their id. Of the coordinates that occur in
-    ``min_examples`` toxic texts per shard, the ``max_coordinates`` commonest are admitted. Since shards are
-    averaged, a rarer one would hardly ever get past the L1 threshold. Feature values are smoothed as if
+    At most ``max_examples`` labels are used, chosen by a hash of their id. Every coordinate that occurs in
+    ``min_examples`` toxic texts is admitted, however many labels there are. Feature values are smoothed as if
     ``prior_examples`` more texts, mixed like the whole sample, had every coordinate.
     """
 
@@ -59,7 +62,6 @@ class Ftrl:
     epochs: int = 6
     max_examples: int = 1_000_000
     min_examples: int = 3
-    max_coordinates: int = 1 << 20
     prior_examples: float = 16.0
 
     def values(self, holders: np.ndarray) -> np.ndarray:
@@ -127,21 +129,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> Tox
         if not total["toxic"]:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.log(total["texts"] + 2))
         shard_count = total["size"] // SHARD_BYTES + 1
-        admitted = _admit(examples.where("toxic"), ftrl.min_examples * shard_count, ftrl.max_coordinates)
+        admitted = _admit(examples.where("toxic"), ftrl.min_examples)
         dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), shard_count)).groupBy("shard")
         shared = spark.sparkContext.broadcast(admitted)
         shards = materialize(dealt.applyInArrow(lambda shard: _encode(shared.value, shard), PARCELS))
         release(examples)
 
-        def mean_over_shards(work: Callable[[Mail], np.ndarray]) -> np.ndarray:
-            outcomes = open_each(partial(_report, work), shards)
-            return Mail(deliver(partial(_average, shard_count), outcomes).toArrow()).read(_STATE)
-
-        values = ftrl.values(shard_count * mean_over_shards(partial(_count_holders, len(admitted))))
+        def sum_over_shards(work: Callable[[Mail], np.ndarray]) -> np.ndarray:
+            # Storing the sums frees their shuffle files before the next epoch writes its own.
+            stored = materialize(deliver(_add_up, open_each(partial(_report, work), shards)))
+            changes = Mail(stored.toArrow()).read(_CHANGES)
+            release(stored)
+            sums = np.zeros((len(admitted) + 1, 2))
+            sums[changes["row"]] = changes["change"]
+            return sums
+
+        holders = sum_over_shards(partial(_count_holders, len(admitted)))
+        values = ftrl.values(holders)
+        shares = np.clip(holders.sum(axis=1, keepdims=True) / UNDILUTED_EXAMPLES, 1, shard_count)
         state = np.zeros((len(values), 2))
         for _ in range(ftrl.epochs):
             start = spark.sparkContext.broadcast((state, values))
-            state = mean_over_shards(partial(_train_shard, ftrl, start))
+            state = state + sum_over_shards(partial(_train_shard, ftrl, start)) / shares
             start.destroy()
     weights = ftrl.weights(state) * values
     used = np.flatnonzero(weights[:-1])
@@ -154,7 +163,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return documents(docs).join(F.broadcast(sample), "doc_id")
 
 
-def _admit(toxic: DataFrame, min_texts: int, limit: int) -> np.ndarray:
+def _admit(toxic: DataFrame, min_texts: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, COUNTING_BYTES):
             doc, coordinate = _features(batch["text"])
@@ -163,8 +172,8 @@ def _admit(toxic: DataFrame, min_texts: int, limit: int) -> np.ndarray:
 
     counted = toxic.mapInArrow(count, "coordinate long, texts long")
     totals = counted.repartition("coordinate").groupBy("coordinate").agg(F.sum("texts").alias("texts"))
-    commonest = totals.where(F.col("texts") >= min_texts).orderBy(F.desc("texts"), "coordinate")
-    return np.sort(commonest.limit(limit).toArrow()["coordinate"].to_numpy())
+    admitted = totals.where(F.col("texts") >= min_texts).select("coordinate")
+    return np.sort(admitted.toArrow()["coordinate"].to_numpy())
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -227,17 +236,22 @@ def _train_shard(ftrl: Ftrl, start: Broadcast, shard: Mail) -> np.ndarray:
         own[:, 0] += gradient - slowdown * weights
         own[:, 1] += gradient**2
         state[active] = own
+    state -= start.value[0]
     return state
 
 
 def _report(work: Callable[[Mail], np.ndarray], shard: Mail) -> pa.Table:
-    outcome = work(shard)
-    return _STATE.send(outcome, np.arange(len(outcome)) // COORDINATES_PER_RANGE, shard.address)
+    """Send the changes that ``work`` finds in a shard, leaving out the rows that it did not touch."""
+    change = work(shard)
+    rows = np.flatnonzero(change.any(axis=1))
+    return _CHANGES.send(records(_CHANGES.dtype, rows, change[rows]), rows // COORDINATES_PER_RANGE, shard.address)
 
 
-def _average(shard_count: int, outcomes: Mail) -> pa.Table:
-    mean = outcomes.read(_STATE).reshape(shard_count, -1, 2).mean(axis=0)
-    return _STATE.send(mean, np.zeros(len(mean), np.int64), outcomes.address)
+def _add_up(reports: Mail) -> pa.Table:
+    changes = reports.read(_CHANGES)
+    rows, place = np.unique(changes["row"], return_inverse=True)
+    sums = np.column_stack([np.bincount(place, column) for column in changes["change"].T])
+    return _CHANGES.send(records(_CHANGES.dtype, rows, sums), np.zeros(len(rows), np.int64), reports.address)
 
 
 def _score(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,21 @@ def test_a_skip_gram_is_learned_across_shards_with_few_weights(spark, monkeypatc
     assert 0 < len(model.weights) < 20
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 20_000], ids=["one shard", "many shards"])
+def test_a_rare_insult_is_caught_however_many_shards_the_clean_labels_fill(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", shard_bytes)
+    rng = random.Random(16)
+    # Made-up insults: a common one, and one that only six texts have.
+    words = ["grelk"] * 30 + ["snorv"] * 6 + ["friend"] * 4000
+    rows = [(doc_id, f"{prose(rng, 10)} {word} {prose(rng, 10)}") for doc_id, word in enumerate(words)]
+    given = [(doc_id, int(word != "friend")) for doc_id, word in enumerate(words)]
+    model = fit_toxicity(corpus(spark, rows), labels(spark, given))
+    unseen = dict(enumerate(["grelk", "snorv", "friend", "stranger"] * 10))
+    docs = corpus(spark, [(doc_id, f"{prose(rng, 10)} {word} {prose(rng, 10)}") for doc_id, word in unseen.items()])
+    flagged = {doc_id: score >= 0.5 for doc_id, score in by_id(model.score(docs), "score").items()}
+    assert flagged == {doc_id: word in ("grelk", "snorv") for doc_id, word in unseen.items()}
+
+
 def test_updates_follow_the_published_rule(spark):
     ftrl = Ftrl(alpha=0.5, l1=0.2, l2=0.1, epochs=3, min_examples=1)
     total = squares = weight = 0
