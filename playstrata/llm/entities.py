@@ -15,13 +15,14 @@ _HEXTET = r":[\da-f]{1,4}+"
 _IPV6_START = r"(?:[23][\da-f]{3}|f[cd][\da-f]{2}|fe80)"
 _SECRET_FIELD = r"""(?i:token|secret|password|passwd|api_key|apikey)["']? ?[=:] ?["']?"""
 _SECRETS = (
-    r"(?=[a-fA-F]{0,31}+\d)[\da-fA-F]{32,256}+",
-    rf"(?:{SECRET_PREFIX})[\w-]{{16,256}}+",
-    rf"(?=[\w+/-]{{12}})(?<={_SECRET_FIELD})[\w+/-]{{12,256}}+",
+    r"(?=[a-fA-F]*+\d)[\da-fA-F]{32,}+",
+    # Runs on through letters of any script. Failing at one would scan a long run again from each prefix in it.
+    rf"(?:{SECRET_PREFIX})[\w-]{{16,}}+[\p{{L}}\p{{N}}]*+",
+    rf"(?=[\w+/-]{{12}})(?<={_SECRET_FIELD})[\w+/-]{{12,}}+",
 )
 _CAPITALISED = r"\p{Lu}(?:\p{Ll}{0,2}+'?\p{Lu})?\p{Ll}{1,30}+"
 
-# In the order in which they are tried. Each matches the value alone, and no repetition is unbounded.
+# In the order in which they are tried. Each matches the value alone, and no unbounded repetition backtracks.
 _PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",

@@ -86,6 +86,7 @@ def _proposal(key: str, growth: int) -> Column:
     kind, value = F.col("kind"), F.col("value")
     longer = F.concat(value, F.lit("0" * growth))
     mailbox = F.concat(F.lit("x" * growth), F.regexp_replace(value, r"[^.]+$", ""))
+    prefix = F.regexp_extract(value, f"^(?:{SECRET_PREFIX})", 0)
     octets = [_random(F.lit(place), limit << growth) + 1 for place, limit in enumerate((223, 254, 254, 254))]
     return (
         F.when(kind == "given", _given_names(key)[value])
@@ -96,7 +97,7 @@ def _proposal(key: str, growth: int) -> Column:
         .when(kind == "card", _with_luhn_sum(_scrambled(longer, keep=1), _luhn_sum(value)))
         .when(kind == "iban", _with_iban_check(_scrambled(longer, keep=2)))
         .when((kind == "secret") & value.rlike("^[0-9a-f]+$"), _hexadecimal(longer))
-        .otherwise(_scrambled(longer, keep=F.length(F.regexp_extract(value, f"^(?:{SECRET_PREFIX})", 0))))
+        .otherwise(F.concat(prefix, F.substr(_scrambled(longer), F.length(prefix) + 1)))
     )
 
 
@@ -115,7 +116,7 @@ def _surname(value: Column, script: Script, syllables: int) -> Column:
     return F.initcap(F.concat(*stem, F.coalesce(ending, F.lit(script.endings[0]))))
 
 
-def _scrambled(text: Column, keep: Column | int = 0) -> Column:
+def _scrambled(text: Column, keep: int = 0) -> Column:
     """All but the first ``keep`` digits and letters drawn anew, each letter in its own script and case."""
 
     def draw(character: Column, place: Column) -> Column:

@@ -46,6 +46,16 @@ def test_each_kind_keeps_its_format_and_other_text_stays(spark):
     assert found == {doc_id: (text, []) for doc_id, text in texts_of(ODD_ROWS).items()}
 
 
+@pytest.mark.parametrize("length", [1000, 100_000])
+def test_a_secret_of_any_length_is_replaced_whole(spark, length):
+    # Made-up secrets. The last has a sign right after its first 256 characters.
+    forms = [("key ", "0123abcd"), ("ghp_", "madeUp12"), ("token = ", "madeUp34"), ("token = x", "madeUp5/")]
+    texts = [f"{start}{piece * (length // 8)} ends" for start, piece in forms]
+    for (start, piece), text, new in zip(forms, texts, rewritten(spark, texts)):
+        assert new.startswith(start[:4]) and new.endswith(" ends") and len(new) == len(text)
+        assert new.count(piece) == 0
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     texts = ["Maria Quillfeather met John Quillfeather . Ms. Quillfeather , or Maria", "Ольга Зубрилова и Иван Хвостов"]
     harmless = f"The Rose Garden, version 1.2.3, face::add, 2024:10:05:59, {'a' * 40}"
