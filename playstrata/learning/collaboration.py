@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 
 from playstrata.functions.text import distinct_words
 from playstrata.layers import gold, silver
-from playstrata.learning.fitting import MAX_ITERATIONS, report_convergence, with_term_vector
+from playstrata.learning.fitting import (
+    MAX_ITERATIONS,
+    held_slots,
+    report_convergence,
+    with_slot_vector,
+    with_term_vector,
+)
 from playstrata.learning.trials import Trial, is_held_out
+from playstrata.operators.joins import lookup
 from playstrata.scratch import materialize, materialize_measured
 
 TOLERANCE = 1e-3
@@ -76,15 +83,16 @@ def playlist_features(raw_playlists: DataFrame, tracks: DataFrame) -> DataFrame:
         "artist_variety": artists - entries,
         "album_variety": albums - entries,
     }
-    uris = [F.collect_set(f"{kind}_uri").alias(f"{kind}s") for kind in ("track", "artist")]
-    content = silver.entries(tracks).groupBy("playlist_id").agg(*uris)
-    joined = playlists.join(figures, "playlist_id", "left").join(content, "playlist_id", "left")
-    no_content = {name: F.coalesce(name, F.array()) for name in content.columns[1:]}
-    examples = materialize(joined.withColumns({**measures, **no_content}))
-    terms = ["title_words", "description_words", *no_content]
-    for name in terms:
-        examples = with_term_vector(examples, name, f"{name}_vector", CONTENT_NORM if name in no_content else None)
-    inputs = [*measures, *(f"{name}_vector" for name in terms)]
+    texts, uris = ["title_words", "description_words"], ["track_uri", "artist_uri"]
+    examples = materialize(playlists.join(figures, "playlist_id", "left").withColumns(measures))
+    content = silver.entries(tracks).select("playlist_id", *uris)
+    content = materialize(lookup(content, examples.select("playlist_id"), "playlist_id", "inner"))
+    for name in texts:
+        examples = with_term_vector(examples, name, f"{name}_vector")
+    for name in uris:
+        slots, size = held_slots(content, "playlist_id", name)
+        examples = with_slot_vector(examples.join(slots, "playlist_id", "left"), size, f"{name}_vector", CONTENT_NORM)
+    inputs = [*measures, *(f"{name}_vector" for name in texts + uris)]
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
     # The assembler names every slot in the column's metadata, which would be copied into each file.
     return assembled.select("playlist_id", "label", "features").withMetadata("features", {})

@@ -5,18 +5,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.layers import silver
-from playstrata.learning.fitting import MAX_ITERATIONS, report_convergence, with_term_vector
-from playstrata.scratch import materialize, materialize_measured
+from playstrata.learning.fitting import MAX_ITERATIONS, held_slots, report_convergence, with_slot_vector
+from playstrata.scratch import materialize_measured
 
 SEED = 7
 
 
 def taste_groups(tracks: DataFrame, n_groups: int) -> DataFrame:
     """Each playlist's ``cluster`` by k-means on its set of artists, compared by cosine."""
-    held = silver.distinct_facts(tracks, "artist_uri").groupBy("playlist_id")
-    playlists = held.agg(F.count("*").alias("n_artists"), F.collect_list("artist_uri").alias("artists"))
+    held = silver.distinct_facts(tracks, "artist_uri")
+    slots, size = held_slots(silver.facts(tracks, "artist_uri"), "playlist_id", "artist_uri")
+    playlists = held.groupBy("playlist_id").agg(F.count("*").alias("n_artists")).join(slots, "playlist_id")
     vectors, measured = materialize_measured(
-        with_term_vector(materialize(playlists), "artists", "features").drop("artists"),
+        with_slot_vector(playlists, size, "features"),
         varied=F.min(F.xxhash64("features")) < F.max(F.xxhash64("features")),
     )
     # Spark's k-means fails unless there are two different points.

@@ -2,14 +2,17 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import functions as F
 
+from playstrata import scratch
 from playstrata.layers.sql import flag
-from playstrata.learning import collaboration, continuation, embeddings, queries, titles
+from playstrata.learning import collaboration, continuation, embeddings, fitting, queries, titles
 from playstrata.operators import successions
 from playstrata.sources.raw import Archive
 from tests.archives import entry, write_archive
@@ -159,6 +162,31 @@ def test_any_one_kind_of_content_can_reveal_collaboration(spark, tmp_path, clue)
     assert trial.report.first().auc == 1
 
 
+@pytest.mark.parametrize("query", [queries.predict_collaborative, queries.cluster_playlists])
+def test_the_uris_of_a_playlist_are_never_gathered_in_one_row(spark, tiny_dir, monkeypatch, capsys, query):
+    store = scratch._store
+
+    def explain_and_store(rows, *arguments):
+        rows.explain("formatted")
+        return store(rows, *arguments)
+
+    monkeypatch.setattr(scratch, "_store", explain_and_store)
+    assert query(spark, tiny_dir).count() == 3
+    gathered = set(re.findall(r"collect_(?:set|list)\((\w+)", capsys.readouterr().out))
+    assert "slot" in gathered and not gathered & {"track_uri", "artist_uri"}
+
+
+@pytest.mark.parametrize("max_slots", [16, fitting.MAX_SLOTS])
+def test_hashing_row_by_row_gives_the_vector_of_the_whole_set(spark, monkeypatch, max_slots):
+    monkeypatch.setattr(fitting, "MAX_SLOTS", max_slots)
+    rows = spark.range(900).selectExpr("if(id < 800, 0, id % 7) AS key", "if(id % 9 > 0, hex(id % 500), NULL) AS term")
+    slots, size = fitting.held_slots(rows, "key", "term")
+    assert max(len(row.slots) for row in slots.collect()) <= size <= max_slots
+    whole = fitting.with_term_vector(rows.groupBy("key").agg(F.collect_set("term").alias("terms")), "terms", "ones")
+    expected = Normalizer(inputCol="ones", outputCol="vector").transform(whole).select("key", "vector")
+    assert dict(fitting.with_slot_vector(slots, size, "vector").collect()) == dict(expected.collect())
+
+
 def test_taste_groups_hold_playlists_that_overlap(spark, archive):
     artists = sets_by_playlist(archive.path, "artist_uri")
     rows = queries.cluster_playlists(spark, archive.path).collect()
