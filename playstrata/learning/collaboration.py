@@ -1,7 +1,6 @@
 """Predict whether several people edit a playlist, to fill in flags that are missing or unreadable."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,22 +12,26 @@ from playstrata.learning.fitting import (
     held_slots,
     report_convergence,
     with_slot_vector,
+    with_sparse_vector,
     with_term_vector,
 )
 from playstrata.learning.trials import Trial, is_held_out
 from playstrata.operators.joins import lookup
+from playstrata.operators.ranking import top_overall
 from playstrata.scratch import materialize, materialize_measured
 
 TOLERANCE = 1e-3
 # Damps a playlist's many songs and artists beside its few words. Damping them more slows the fit down greatly.
 CONTENT_NORM = 4.0
 PROBABILITY_DIGITS = 4
+# Spark's optimiser keeps dozens of dense weight vectors on the driver: 256 KB for each of this size.
+JOINT_WEIGHTS = 1 << 15
 
 
 def collaboration_trial(raw_playlists: DataFrame, tracks: DataFrame, model_path: str) -> Trial:
     """Fit a logistic regression on the train split, score every playlist, and measure the test split.
 
-    The model is saved to the new folder ``model_path``. Without examples of both kinds there is no
+    The jointly fitted weights are saved to the new folder ``model_path``. Without examples of both kinds there is no
     model, and every playlist gets the same probability.
     """
     split = F.when(F.col("label").isNull(), "unlabelled").when(is_held_out(), "test").otherwise("train")
@@ -39,6 +42,7 @@ def collaboration_trial(raw_playlists: DataFrame, tracks: DataFrame, model_path:
         positives=F.count_if(is_train & F.col("label")),
     )
     if 0 < train["positives"] < train["size"]:
+        examples = _condensed(examples, is_train, train["positives"] / train["size"])
         # Unscaled features make the penalty bear hardest on rare words, which are mostly noise.
         learner = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=1 / train["size"], standardization=False)
         training = examples.where(is_train).select(F.col("label").cast("double"), "features")
@@ -55,7 +59,10 @@ def collaboration_trial(raw_playlists: DataFrame, tracks: DataFrame, model_path:
 
 
 def playlist_features(raw_playlists: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Each playlist's ``label`` and ``features``: the words of its names and descriptions, its content and variety."""
+    """Each playlist's ``label`` and ``features``: the words of its names and descriptions, its content and variety.
+
+    The features are an array of (``slot``, ``value``).
+    """
 
     def words(column: str) -> Column:
         return distinct_words(F.array_join(F.collect_set(column), " "))
@@ -92,10 +99,43 @@ def playlist_features(raw_playlists: DataFrame, tracks: DataFrame) -> DataFrame:
     for name in uris:
         slots, size = held_slots(content, "playlist_id", name)
         examples = with_slot_vector(examples.join(slots, "playlist_id", "left"), size, f"{name}_vector", CONTENT_NORM)
-    inputs = [*measures, *(f"{name}_vector" for name in texts + uris)]
-    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
-    # The assembler names every slot in the column's metadata, which would be copied into each file.
-    return assembled.select("playlist_id", "label", "features").withMetadata("features", {})
+    examples = examples.withColumns({name: F.unwrap_udt(f"{name}_vector") for name in texts + uris})
+
+    # Spark's VectorAssembler would make an object on the driver for every slot, occupied or not.
+    slots, values = F.lit(list(range(len(measures)))), F.array([F.col(name).cast("double") for name in measures])
+    start = F.lit(len(measures))
+    for vector in map(F.col, texts + uris):
+        shifted = F.zip_with(vector["indices"], F.array_repeat(start, F.size(vector["indices"])), lambda a, b: a + b)
+        slots, values, start = F.concat(slots, shifted), F.concat(values, vector["values"]), start + vector["size"]
+    features = F.arrays_zip(slots, values).cast("array<struct<slot: int, value: double>>")
+    return examples.select("playlist_id", "label", features.alias("features"))
+
+
+def _condensed(examples: DataFrame, is_train: Column, base_rate: float) -> DataFrame:
+    """The examples, stored, with their ``features`` as vectors whose size is bounded however many slots there are.
+
+    Each of the ``JOINT_WEIGHTS`` commonest slots of the train split has a place of its own. Every other one gets
+    its weight on Spark, by a Newton step from the base rate under the regression's penalty, and place 0 has a
+    playlist's sum over those. Its own label is left out of that sum, so the regression learns how far to trust it.
+    """
+    residual = F.when(is_train, F.col("label").cast("double") - base_rate).alias("residual")
+    held = examples.select("playlist_id", residual, F.inline("features"))
+    pull = F.col("value") * F.col("residual")
+    curvature = F.when(F.col("residual").isNotNull(), F.pow("value", 2) * base_rate * (1 - base_rate))
+    sums = F.count("*").alias("holders"), F.sum(pull).alias("pull"), F.sum(curvature).alias("curvature")
+    slots = materialize(held.dropna().groupBy("slot").agg(*sums))
+    commonest = top_overall(slots, [F.desc("holders"), "slot"], JOINT_WEIGHTS).select("slot", "rank")
+    places, found = materialize_measured(commonest.toDF("slot", "place"), size=F.count("*"))
+
+    placed = held.join(F.broadcast(places), "slot", "left")
+    weight = (F.col("pull") - F.zeroifnull(pull)) / (F.col("curvature") - F.zeroifnull(curvature) + 1)
+    rare = lookup(placed.where(F.col("place").isNull()), slots, "slot", "inner")
+    pooled = rare.groupBy("playlist_id").agg(F.lit(0), F.sum(F.col("value") * weight))
+    cells = placed.select("playlist_id", "place", "value").dropna().union(pooled)
+    gathered = cells.groupBy("playlist_id").agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("cells"))
+    rows = examples.drop("features").join(gathered, "playlist_id")
+    vectors = with_sparse_vector(rows, "features", found["size"] + 1, F.col("cells.place"), F.col("cells.value"))
+    return materialize(vectors.drop("cells"))
 
 
 def ranking_quality(predictions: DataFrame) -> DataFrame:
