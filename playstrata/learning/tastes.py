@@ -1,23 +1,39 @@
 """Group playlists by the artists they hold."""
 
+from itertools import count
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstrata.layers import silver
 from playstrata.learning.fitting import MAX_ITERATIONS, held_slots, report_convergence, with_slot_vector
-from playstrata.scratch import materialize_measured
+from playstrata.operators.joins import RepeatedLookup
+from playstrata.scratch import materialize, materialize_measured, release
 
 SEED = 7
+# Spark's k-means sends dense centres through the driver in every iteration: 128 KB for each of this size.
+DENSE_SLOTS = 1 << 14
+MIN_RELATIVE_GAIN = 0.005
 
 
 def taste_groups(tracks: DataFrame, n_groups: int) -> DataFrame:
-    """Each playlist's ``cluster`` by k-means on its set of artists, compared by cosine."""
+    """Each playlist's ``cluster`` by k-means on its set of artists, compared by cosine.
+
+    If the artists need more than ``DENSE_SLOTS``, they share that many only to find the first groups. K-means
+    then goes on over all slots, with its centres in a table.
+    """
     held = silver.distinct_facts(tracks, "artist_uri")
     slots, size = held_slots(silver.facts(tracks, "artist_uri"), "playlist_id", "artist_uri")
-    playlists = held.groupBy("playlist_id").agg(F.count("*").alias("n_artists")).join(slots, "playlist_id")
+    playlists = materialize(held.groupBy("playlist_id").agg(F.count("*").alias("n_artists")).join(slots, "playlist_id"))
+    groups = _dense_groups(playlists, min(size, DENSE_SLOTS), n_groups)
+    return groups if size <= DENSE_SLOTS else _refined(playlists, materialize(groups), n_groups)
+
+
+def _dense_groups(playlists: DataFrame, size: int, n_groups: int) -> DataFrame:
+    folded = F.sort_array(F.array_distinct(F.transform("slots", lambda slot: slot % size)))
     vectors, measured = materialize_measured(
-        with_slot_vector(playlists, size, "features"),
+        with_slot_vector(playlists.withColumn("slots", folded), size, "features"),
         varied=F.min(F.xxhash64("features")) < F.max(F.xxhash64("features")),
     )
     # Spark's k-means fails unless there are two different points.
@@ -28,3 +44,33 @@ def taste_groups(tracks: DataFrame, n_groups: int) -> DataFrame:
     model = learner.fit(vectors)
     report_convergence("k-means", model.summary.numIter)
     return model.transform(vectors).drop("features")
+
+
+def _refined(playlists: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
+    """Continue k-means from stored ``groups`` until the playlists' mean cosine to their centres gains little.
+
+    A row of the centres has one slot's weight in each group. The driver learns only their lengths, which add
+    up to the sum of the cosines.
+    """
+    names = [f"group{number}" for number in range(n_groups)]
+    weights = [F.sum(F.when(F.col("cluster") == n, F.col("value")).otherwise(0)).alias(g) for n, g in enumerate(names)]
+    norms = {name: F.sqrt(F.sum(F.pow(name, 2))) for name in names}
+    slot, value = F.explode("slots").alias("slot"), F.pow(F.size("slots"), -0.5).alias("value")
+    nearest = (F.array_position("cosines", F.array_max("cosines")) - 1).cast("int").alias("cluster")
+    fit_before = 0.0
+    with RepeatedLookup(playlists.select("playlist_id", slot), "slot") as holdings:
+        for iteration in count(1):
+            members = playlists.join(groups, "playlist_id").select("cluster", value, slot)
+            centres, lengths = materialize_measured(members.groupBy("slot").agg(*weights), **norms)
+            release(groups)
+            # Whole numbers add up alike in any order, so equal sets of artists cannot part over a rounding error.
+            units = {name: F.ceil(F.col(name) * (2.0**30 / (lengths[name] or 1))) for name in names}
+            matches = holdings.join(centres.withColumns(units)).groupBy("playlist_id")
+            cosines = matches.agg(F.array(*map(F.sum, names)).alias("cosines"))
+            groups = materialize(cosines.select("playlist_id", nearest))
+            release(centres)
+            fit = sum(lengths.values())
+            if fit - fit_before < MIN_RELATIVE_GAIN * fit or iteration >= MAX_ITERATIONS:
+                report_convergence("k-means over all artists", iteration)
+                return playlists.drop("slots").join(groups, "playlist_id")
+            fit_before = fit
