@@ -7,19 +7,18 @@ long as one could still be among the playlist's best.
 """
 
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstrata.concurrency import run_together
 from playstrata.layers import silver
 from playstrata.learning.trials import Trial, hit_report
-from playstrata.operators.joins import lookup, lookup_all
+from playstrata.operators.joins import lookup, lookup_all, split_by_keys
 from playstrata.operators.merge import union_by_name
 from playstrata.operators.ranking import top_per_group, with_row_number
 from playstrata.operators.successions import Successions, commonest_successors, successions
 from playstrata.scratch import materialize, materialize_if_any, materialize_measured, release
+from playstrata.sizing import with_known_size
 
 MIN_SONGS_TO_HIDE_ONE = 5
 RECENCY_POWER = 1.5
@@ -27,6 +26,8 @@ ARTIST_WEIGHT = 0.25
 POPULARITY_WEIGHT = 0.05
 PRIOR_COUNT = 5
 DEEPENING = 16
+# Cues with this share of their playlist's strength are tried first, to set the bar that the others must reach.
+LEADING_SHARE = 0.25
 
 # Within the model, a ``song`` is the song's place in the chart by playlists, from 1.
 _PLAYLIST_SONG = ["playlist_id", "song"]
@@ -67,13 +68,12 @@ def recommend(plays: DataFrame, holdings: DataFrame, playlists: DataFrame, limit
     held = materialize(lookup(holdings, chart, "track_uri", "inner").drop("track_uri"))
 
     popular = materialize(lookup(_popular_new_songs(held, playlists, limit).drop("score"), fame, "song", "inner"))
-    search = partial(_search, best=popular, held=held, playlists=playlists, limit=limit)
-    guesses = run_together(
-        plays.sparkSession,
-        lambda: search(*_sequels(held, lookup(plays, chart, "track_uri", "inner"))),
-        lambda: search(*_favourites(held)),
-    )
-    best = _best_new_songs(union_by_name(guesses), held.limit(0), playlists, limit)
+    played = materialize(lookup(plays, chart, "track_uri", "inner").select(*_PLAYLIST_SONG, "position"))
+    best = popular
+    sequels, followers = _sequels(held, played)
+    stages = (sequels.where("is_leading"), followers), _favourites(held), (sequels.where("not is_leading"), followers)
+    for cues, likeliest in stages:
+        best = _search(cues.drop("is_leading"), likeliest, best, held, playlists, limit)
 
     def named(songs: DataFrame) -> DataFrame:
         return lookup(songs, chart, "song", "inner").select("playlist_id", "rank", "track_uri", "score")
@@ -91,6 +91,8 @@ def _sequels(held: DataFrame, plays: DataFrame) -> tuple[DataFrame, _Likeliest]:
     ends = held.groupBy("playlist_id").agg(F.max("position").cast("double").alias("end"))
     recency = F.pow(F.col("end") - F.col("position") + 1, -RECENCY_POWER).cast("decimal(20,18)")
     cues = _weighted(lookup(held, ends, "playlist_id", "inner").select(*_PLAYLIST_SONG, recency), outcomes, 1.0)
+    if steps.bundles is None:
+        return cues, _commonest(materialize(steps.pairs.distinct().groupBy("src", "dst").count()))
     return cues, lambda wanted, depth: commonest_successors(steps.leaving(wanted), depth)
 
 
@@ -98,12 +100,18 @@ def _favourites(held: DataFrame) -> tuple[DataFrame, _Likeliest]:
     """Each playlist's artists as cues for their songs."""
     credited = held.where(F.col("artist").isNotNull())
     counts = materialize(credited.groupBy("artist", "song").count())
+    cues = _weighted(credited.groupBy("playlist_id", "artist").count(), counts.drop("song"), ARTIST_WEIGHT)
+    return cues, _commonest(counts)
+
+
+def _commonest(counts: DataFrame) -> _Likeliest:
+    """Rank the songs of cues by a stored table of (cue, song, count)."""
 
     def likeliest(wanted: DataFrame, depth: int) -> DataFrame:
-        songs = lookup(counts, wanted.toDF("artist"), "artist", "semi")
-        return top_per_group(songs, ["artist"], [F.desc("count"), "song"], depth)
+        songs = lookup(counts.toDF("cue", "song", "count"), wanted, "cue", "semi")
+        return top_per_group(songs, ["cue"], [F.desc("count"), "song"], depth)
 
-    return _weighted(credited.groupBy("playlist_id", "artist").count(), counts.drop("song"), ARTIST_WEIGHT), likeliest
+    return likeliest
 
 
 def _weighted(cues: DataFrame, outcomes: DataFrame, scale: float) -> DataFrame:
@@ -114,7 +122,9 @@ def _weighted(cues: DataFrame, outcomes: DataFrame, scale: float) -> DataFrame:
         "cue": outcomes.toDF("cue", "count").groupBy("cue").agg(F.sum("count").alias("observations")),
     }
     weight = scale * F.col("strength") / F.col("strengths") / (F.col("observations") + PRIOR_COUNT)
-    return materialize(lookup_all(cues, totals, "inner").select("playlist_id", "cue", weight.alias("weight")))
+    is_leading = F.col("strength") >= LEADING_SHARE * F.col("strengths")
+    weighted = lookup_all(cues, totals, "inner").withColumns({"weight": weight, "is_leading": is_leading})
+    return materialize(weighted.select("playlist_id", "cue", "weight", "is_leading"))
 
 
 def _search(
@@ -122,23 +132,34 @@ def _search(
 ) -> DataFrame:
     """Improve each playlist's ``best`` songs by its cues, with the same result as trying all songs of all cues.
 
-    A cue is followed deeper only while the last song tried scored as much as the playlist's last place.
+    A song that scores less than the playlist's last place is dropped before it is shuffled, and a cue is
+    followed deeper only while the last song tried scored as much.
     """
     depth = limit + 1
+    cues = _with_last_place(cues, best, limit)
     while cues is not None:
         songs = likeliest(materialize(cues.select("cue").distinct()), depth).toDF("cue", "song", "count", "rank")
         tried = lookup(cues, materialize(songs), "cue", "inner").withColumn("score", F.col("weight") * F.col("count"))
-        candidates = union_by_name(rows.select(*_PLAYLIST_SONG, "score") for rows in (best, tried))
-        best = _best_new_songs(candidates, held, playlists, limit)
-        last_place = F.when(F.count("*") == limit, F.min("score")).otherwise(0).alias("last_place")
-        last_places = best.groupBy("playlist_id").agg(last_place)
-        deepest = lookup(tried.where(F.col("rank") == depth), last_places, "playlist_id")
-        followed, cues = cues, materialize_if_any(deepest.where("score >= last_place").select(cues.columns))
-        release(followed)
+        onward = F.when(F.col("rank") == depth, F.struct("cue", "weight")).alias("onward")
+        tried = materialize(tried.where("score >= last_place").select(*_PLAYLIST_SONG, "score", onward))
+        contested, settled = split_by_keys(best, tried, ["playlist_id"])
+        candidates = union_by_name(rows.select(*_PLAYLIST_SONG, "score") for rows in (contested, tried))
+        improved = _best_new_songs(candidates, split_by_keys(held, tried, ["playlist_id"])[0], playlists, limit)
+        best = materialize(improved.unionByName(settled))
+        deepest = tried.where(F.col("onward").isNotNull()).select("playlist_id", "onward.*", "score")
+        followed, cues = cues, _with_last_place(deepest, improved, limit, F.expr("score >= last_place"))
+        release(followed, tried, improved)
         depth *= DEEPENING
     return best
 
 
+def _with_last_place(cues: DataFrame, best: DataFrame, limit: int, is_kept: Column | bool = True) -> DataFrame | None:
+    """The cues, stored, with the score of their playlist's ``last_place`` among its ``best``; None if none is kept."""
+    last_place = F.when(F.count("*") == limit, F.min("score")).otherwise(0).alias("last_place")
+    barred = lookup(cues, with_known_size(best.groupBy("playlist_id").agg(last_place)), "playlist_id", "inner")
+    return materialize_if_any(barred.where(F.lit(is_kept)).select("playlist_id", "cue", "weight", "last_place"))
+
+
 def _popular_new_songs(held: DataFrame, playlists: DataFrame, limit: int) -> DataFrame:
     """For each playlist, exactly the ``limit`` highest places of the chart that it lacks, scored 0.
 
