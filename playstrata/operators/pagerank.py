@@ -7,11 +7,14 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstrata.operators.joins import RepeatedLookup
+from playstrata.operators.joins import RepeatedLookup, lookup_all
 from playstrata.operators.merge import union_by_name
-from playstrata.scratch import materialize_measured, release
+from playstrata.operators.ranking import with_ordered_id
+from playstrata.scratch import materialize, materialize_measured, release
 
 STEPS_PER_CHECK = 4
+# In every step a partition of edges sends one sum to each node that it reaches, so small ones multiply the shuffle.
+EDGE_PARTITION_BYTES = 16 * 1024 * 1024
 
 
 def pagerank(
@@ -26,8 +29,26 @@ def pagerank(
     from its limit than the greatest change of a check, measured in jumps, and normalising doubles that.
 
     The mass that jumps only scales the solution. It is therefore measured once per check, and the
-    steps between two checks run as a single plan that shuffles scores but no edges.
+    steps between two checks run as a single plan that shuffles scores but no edges. Scores travel
+    under numbers, however long the names of the nodes are.
     """
+    named = nodes.select("node").union(edges.select(F.explode(F.array("src", "dst"))))
+    if bundles is not None:
+        named = named.union(bundles.select("node"))
+    numbers = with_ordered_id(named.distinct(), ["node"], "number")
+
+    def numbered(rows: DataFrame, *ends: str) -> DataFrame:
+        found = lookup_all(rows, {end: numbers.toDF(end, f"_{end}") for end in ends}, "inner")
+        return materialize(found.withColumns({end: F.col(f"_{end}") for end in ends}).select(rows.columns))
+
+    edges, bundles = numbered(edges, "src", "dst"), None if bundles is None else numbered(bundles, "node")
+    scores = _iterate(numbers.select("number").toDF("node"), edges, bundles, damping, tolerance)
+    return numbers.join(scores.toDF("number", "score"), "number").drop("number")
+
+
+def _iterate(
+    nodes: DataFrame, edges: DataFrame, bundles: DataFrame | None, damping: float, tolerance: float
+) -> DataFrame:
     jump_chance = F.when(F.col("rate") > 0, 1 - damping).otherwise(1.0)
     masses = {"jump": F.avg(F.col("score") * jump_chance), "total": F.sum("score")}
     state, measured = materialize_measured(_start(nodes, edges, bundles, damping), **masses)
@@ -37,7 +58,8 @@ def pagerank(
     decay = damping**STEPS_PER_CHECK
     error_bound, extrapolated, superseded = math.inf, False, state
     with ExitStack() as cached:
-        legs = [cached.enter_context(RepeatedLookup(leg, "src")) for leg in _legs(edges, bundles)]
+        lookups = (RepeatedLookup(leg, "src", min_bytes=EDGE_PARTITION_BYTES) for leg in _legs(edges, bundles))
+        legs = [cached.enter_context(leg) for leg in lookups]
         while True:
             jumps = state.withColumns({"checked": F.col("score"), "score": F.lit(measured["jump"])})
             for _ in range(STEPS_PER_CHECK):
