@@ -13,7 +13,7 @@ from playstrata.layers import silver
 from playstrata.layers.updates import upsert
 from playstrata.operators.joins import lookup
 from playstrata.plans.serving import build_figures, build_gold
-from playstrata.scratch import materialize, scratch_scope
+from playstrata.scratch import materialize, materialize_if_any, scratch_scope
 from playstrata.sources.lake import ENTRIES, SILVER, Lake, TableName
 from playstrata.sources.raw import RawFolder
 
@@ -42,11 +42,15 @@ def _apply(tracks: DataFrame, lake: Lake, batch: str) -> None:
     is_stale = F.coalesce(F.col("position") > F.col("_end"), F.lit(False))
 
     # The log goes first: it takes a batch once, and afterwards the stale rows can no longer be seen.
-    stale = lookup(stored, ends, "playlist_id", "inner").where(is_stale)
+    stale = materialize(lookup(stored.select(*silver.ENTRY_KEY), ends, "playlist_id", "inner").where(is_stale))
     lake.versioned(DELETED_ENTRIES).append(stale.select(*silver.ENTRY_KEY, F.lit(batch).alias("batch")), batch)
+    # Few of the playlists that are sent whole get shorter, so that their ends can mostly be broadcast.
+    shortened = materialize_if_any(stale.select("playlist_id", "_end").distinct())
 
     def trim(merged: DataFrame) -> DataFrame:
+        if shortened is None:
+            return merged
         keys = stored.select("playlist_id").union(sent.select("playlist_id"))
-        return lookup(merged, ends, "playlist_id", like=keys).where(~is_stale).drop("_end")
+        return lookup(merged, shortened, "playlist_id", like=keys).where(~is_stale).drop("_end")
 
     upsert(lake, silver.ENTRIES, tracks, batch, amend=trim)
