@@ -6,6 +6,7 @@ from playstrata.ingest import drift, lines
 from playstrata.layers import silver, updates
 from playstrata.operators.merge import union_by_name
 from playstrata.schemas import FEED_SCHEMAS, PLAYLISTS, TRACKS
+from playstrata.scratch import materialize
 from playstrata.sources.lake import QUARANTINE, Lake, TableName
 from playstrata.sources.raw import Archive
 
@@ -26,7 +27,7 @@ def upsert_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, lake = Archive(spark, data_dir), Lake.temporary(spark)
     updates.refold_entries(archive, lake, Archive.BATCHES)
     accepted = lines.load_lines(archive.lines(TRACKS), TRACKS, lake)
-    return updates.upsert(lake, silver.ENTRIES, lines.newest_per_key(accepted, TRACKS), "lines")
+    return updates.upsert(lake, silver.ENTRIES, materialize(lines.newest_per_key(accepted, TRACKS)), "lines")
 
 
 def upsert_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
