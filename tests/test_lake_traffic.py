@@ -49,3 +49,10 @@ def test_an_upsert_shuffles_each_song_once(repetitive, lake, as_if_large, monkey
     assert list(map(set, shuffled)) == [{SONG_COUNT}, set()]
     assert bag(lake.read(SONGS)) == bag(silver.songs(repetitive.tracks("v1")).distinct())
     assert (1, SONGS.name, 2000, SONG_COUNT, 0, SONG_COUNT) in map(tuple, report.collect())
+
+
+def test_repeats_in_a_built_song_table_are_dropped_unshuffled(repetitive, lake, as_if_large, monkeypatch):
+    built = lake.replace(SONGS, silver.songs(repetitive.tracks("v1")))
+    shuffled = rows_given_to(monkeypatch, merge, "without_repeats")
+    assert bag(merge.with_few_repeats(built)) == bag(silver.SONGS.merge([built], silver.SONGS.key))
+    assert not shuffled
