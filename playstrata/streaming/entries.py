@@ -14,6 +14,7 @@ from playstrata.concurrency import run_together
 from playstrata.layers import silver
 from playstrata.layers.updates import upsert, upsert_edits
 from playstrata.plans import serving
+from playstrata.scratch import scratch_scope
 from playstrata.sources.lake import ENTRIES, FIGURES, LISTING, Lake, TableName
 from playstrata.sources.raw import named_by_content
 from playstrata.streaming.job import StreamJob
@@ -37,7 +38,10 @@ class EntryUpserts(StreamJob):
     def __init__(self, lake: Lake, tracks: DataFrame):
         super().__init__(lake)
         missing = [table for table in self.needs if not lake.has(table.name)]
-        run_together(self.spark, *(partial(upsert, lake, one, _rows_for(one, tracks), "export") for one in missing))
+        with scratch_scope(self.spark):
+            mentions = silver.catalogue_mentions(tracks) if any(one in silver.CATALOGUE for one in missing) else None
+            load = partial(upsert, lake, batch="export", mentions=mentions)
+            run_together(self.spark, *(partial(load, one, _rows_for(one, tracks)) for one in missing))
 
     def apply(self, rows: DataFrame, epoch: int) -> None:
         edits, batch = named_by_content(rows, self.spark)

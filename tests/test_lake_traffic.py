@@ -2,10 +2,11 @@
 
 import pytest
 
-from playstrata.layers import silver
+from playstrata.layers import gold, silver
+from playstrata.layers.updates import upsert
 from playstrata.operators import joins, merge
-from playstrata.plans import refresh
-from playstrata.sources.lake import SONGS
+from playstrata.plans import refresh, serving
+from playstrata.sources.lake import ENTRIES, LISTING, SONGS
 from playstrata.sources.raw import Archive
 from tests.comparison import bag
 
@@ -56,3 +57,14 @@ def test_repeats_in_a_built_song_table_are_dropped_unshuffled(repetitive, lake,
     shuffled = rows_given_to(monkeypatch, merge, "without_repeats")
     assert bag(merge.with_few_repeats(built)) == bag(silver.SONGS.merge([built], silver.SONGS.key))
     assert not shuffled
+
+
+def test_one_edit_in_every_playlist_lists_only_those_entries_again(repetitive, lake, monkeypatch):
+    refresh.refresh(repetitive, lake, "v1")
+    edits = repetitive.tracks("v1").where("pos = 0").replace(0, 9, "pos")
+    upsert(lake, silver.ENTRIES, edits, "edits")
+    expected = gold.track_listing(lake.read(ENTRIES), *map(lake.read, gold.NAME_COLUMNS))
+    listed = rows_given_to(monkeypatch, gold, "track_listing")
+    serving.patch_gold(lake, "edits", edits, described=silver.entries(edits).limit(0))
+    assert listed == [edits.count()]
+    assert bag(lake.read(LISTING)) == bag(expected)
