@@ -5,8 +5,8 @@ import pytest
 from playstrata.layers import gold, silver
 from playstrata.layers.updates import upsert
 from playstrata.operators import joins, merge
-from playstrata.plans import refresh, serving
-from playstrata.sources.lake import ENTRIES, LISTING, SONGS
+from playstrata.plans import build, refresh, serving
+from playstrata.sources.lake import ALBUMS, ENTRIES, LISTING, SONGS
 from playstrata.sources.raw import Archive
 from tests.comparison import bag
 
@@ -68,3 +68,10 @@ def test_one_edit_in_every_playlist_lists_only_those_entries_again(repetitive, l
     serving.patch_gold(lake, "edits", edits, described=silver.entries(edits).limit(0))
     assert listed == [edits.count()]
     assert bag(lake.read(LISTING)) == bag(expected)
+
+
+def test_a_build_shuffles_each_album_row_once(repetitive, lake, as_if_large, monkeypatch):
+    shuffled = rows_given_to(monkeypatch, silver, "without_repeats")
+    build.build_silver(repetitive, lake, "v1", [silver.ALBUMS])
+    assert shuffled == [SONG_COUNT]
+    assert bag(lake.read(ALBUMS)) == bag(silver.albums(repetitive.tracks("v1")))
