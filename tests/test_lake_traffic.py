@@ -6,8 +6,9 @@ from playstrata.layers import gold, silver
 from playstrata.layers.updates import upsert
 from playstrata.operators import joins, merge
 from playstrata.plans import build, refresh, serving
+from playstrata.sources.filesystem import total_bytes
 from playstrata.sources.lake import ALBUMS, ENTRIES, LISTING, SONGS
-from playstrata.sources.raw import Archive
+from playstrata.sources.raw import Archive, RawFolder
 from tests.comparison import bag
 
 SONG_COUNT = 50
@@ -75,3 +76,13 @@ def test_a_build_shuffles_each_album_row_once(repetitive, lake, as_if_large, mon
     build.build_silver(repetitive, lake, "v1", [silver.ALBUMS])
     assert shuffled == [SONG_COUNT]
     assert bag(lake.read(ALBUMS)) == bag(silver.albums(repetitive.tracks("v1")))
+
+
+def test_parsed_lines_spell_out_a_recurring_uri_once_per_file(spark, lake, tmp_path):
+    raw = RawFolder(spark, str(tmp_path / "raw"))
+    rows = spark.range(0, 600_000, 1, 1).selectExpr("md5(string(pmod(hash(id), 1000 + id div 12))) AS track_uri")
+    raw.file("tracks_v1").replace(rows, compression="gzip")
+    raw.file("playlists_v1").replace(spark.range(3).toDF("pid"))
+    with raw.parsed_batch("v1", lake) as feeds:
+        assert feeds["tracks"].count() == 600_000
+        assert sum(total_bytes(spark, file) for file in feeds["tracks"].inputFiles()) < 5 * 600_000
