@@ -86,3 +86,11 @@ def test_parsed_lines_spell_out_a_recurring_uri_once_per_file(spark, lake, tmp_p
     with raw.parsed_batch("v1", lake) as feeds:
         assert feeds["tracks"].count() == 600_000
         assert sum(total_bytes(spark, file) for file in feeds["tracks"].inputFiles()) < 5 * 600_000
+
+
+def test_names_of_a_table_with_one_row_per_key_are_shuffled_once(repetitive, lake, as_if_large, capsys):
+    songs = lake.replace(SONGS, silver.songs(repetitive.tracks("v1")).distinct())
+    names = gold.names(songs, "track_uri", "song_name")
+    names.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert bag(names) == bag(songs.select("track_uri", "song_name"))
