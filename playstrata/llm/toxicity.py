@@ -11,10 +11,14 @@ Manning, ACL 2012). So a long toxic text teaches the model its few insults, not
 In every epoch each shard of examples continues from the same state, and Spark adds up what they changed.
 A common coordinate moves by the mean over the shards, each of which could have learned it alone. A rare one
 moves by the sum, as if its examples had shared a shard, so that further shards do not dilute it.
+
+A gradient is an example's error times the feature's value. So a shard reports one error per example, and the
+proximal terms of its few non-zero weights, instead of a change for every coordinate that it has. The gradients
+are then summed over an index from coordinates to their examples, which is shuffled once for all epochs.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstrata.llm.arrays import bounds, distinct, mix, records
+from playstrata.llm.arrays import bounds, distinct, mix, records, runs
 from playstrata.llm.corpus import bulk_settings, documents, sample_by_id
 from playstrata.llm.parcels import PARCELS, Mail, Topic, deliver, open_each
 from playstrata.llm.words import gram_hashes, plain_words, slices
@@ -41,9 +45,14 @@ SCREEN_BITS = 22
 BIAS_COORDINATE = -1
 
 _SHARD = Topic("shard")
-# What to add to a row of the state. Each coordinate has one, and last the bias: the adjusted sum of its gradients,
-# and the sum of their squares. Before the first epoch, the same two places count its harmless and its toxic examples.
-_CHANGES = Topic("changes", np.dtype([("row", "<u4"), ("change", "<f8", 2)]))
+_INDEX = Topic("index")
+_LABELS = Topic("labels", np.dtype(bool))
+_ERRORS = Topic("errors", np.dtype("<f8"))
+# Each coordinate has a row of the state, and last the bias: the sum of its gradients less their proximal terms,
+# and the sum of their squares. Examples are numbered shard by shard.
+_POSTINGS = Topic("postings", np.dtype([("example", "<u4"), ("row", "<u4")]))
+_SUMS = Topic("sums", np.dtype([("row", "<u4"), ("amount", "<f8", 2)]))
+_PROXIMAL = Topic("proximal", np.dtype([("row", "<u4"), ("amount", "<f8")]))
 
 
 @dataclass(frozen=True)
@@ -133,25 +142,39 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> Tox
         dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), shard_count)).groupBy("shard")
         shared = spark.sparkContext.broadcast(admitted)
         shards = materialize(dealt.applyInArrow(lambda shard: _encode(shared.value, shard), PARCELS))
+        addresses, sizes = zip(*sorted(dealt.count().collect()))
         release(examples)
-
-        def sum_over_shards(work: Callable[[Mail], np.ndarray]) -> np.ndarray:
-            # Storing the sums frees their shuffle files before the next epoch writes its own.
-            stored = materialize(deliver(_add_up, open_each(partial(_report, work), shards)))
-            changes = Mail(stored.toArrow()).read(_CHANGES)
-            release(stored)
-            sums = np.zeros((len(admitted) + 1, 2))
-            sums[changes["row"]] = changes["change"]
+        first_examples = dict(zip(addresses, bounds(np.array(sizes))))
+        post = partial(_post, first_examples, len(admitted), shard_count)
+        index = materialize(deliver(_index, open_each(post, shards)))
+
+        def by_row(topic: Topic, parcels: DataFrame) -> np.ndarray:
+            amounts, gathered = np.zeros(len(admitted) + 1, topic.dtype["amount"]), parcels.toArrow()
+            if len(gathered):
+                found = Mail(gathered).read(topic)
+                amounts[found["row"]] = found["amount"]
+            return amounts
+
+        def sum_over_holders(*terms: np.ndarray) -> np.ndarray:
+            of_examples = spark.sparkContext.broadcast(terms)
+            sums = by_row(_SUMS, open_each(partial(_sum_terms, of_examples), index))
+            of_examples.destroy()
             return sums
 
-        holders = sum_over_shards(partial(_count_holders, len(admitted)))
+        toxic = Mail(open_each(_report_labels, shards).toArrow()).read(_LABELS).astype(float)
+        holders = sum_over_holders(1 - toxic, toxic)
         values = ftrl.values(holders)
         shares = np.clip(holders.sum(axis=1, keepdims=True) / UNDILUTED_EXAMPLES, 1, shard_count)
         state = np.zeros((len(values), 2))
         for _ in range(ftrl.epochs):
             start = spark.sparkContext.broadcast((state, values))
-            state = state + sum_over_shards(partial(_train_shard, ftrl, start)) / shares
+            reports = materialize(open_each(partial(_train_shard, ftrl, start), shards))
             start.destroy()
+            errors = Mail(_ERRORS.of(reports).toArrow()).read(_ERRORS)
+            change = sum_over_holders(errors, errors**2) * np.column_stack([values, values**2])
+            change[:, 0] -= by_row(_PROXIMAL, deliver(_add_up, _PROXIMAL.of(reports)))
+            state = state + change / shares
+            release(reports)
     weights = ftrl.weights(state) * values
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(admitted[used], weights[used], float(weights[-1]))
@@ -218,40 +241,66 @@ def _encode(admitted: np.ndarray, examples: pa.Table) -> pa.Table:
     return _SHARD.keep(address, labels, bounds(np.concatenate(sizes)), np.concatenate(indexes))
 
 
-def _count_holders(coordinates: int, shard: Mail) -> np.ndarray:
+def _post(first_examples: Mapping[int, int], bias_row: int, buckets: int, shard: Mail) -> pa.Table:
+    """Tell the bucket of each row of the state which of the shard's examples have it."""
     labels, edges, indexes = shard.kept(_SHARD)
-    holders = np.bincount(2 * indexes + np.repeat(labels, np.diff(edges)), minlength=2 * coordinates)
-    return np.append(holders, np.bincount(labels, minlength=2)).reshape(-1, 2).astype(float)
+    numbers = np.arange(len(labels), dtype=np.uint32) + np.uint32(first_examples[shard.address])
+    rows = np.append(indexes, np.full(len(labels), bias_row, indexes.dtype))
+    examples = np.append(np.repeat(numbers, np.diff(edges)), numbers)
+    shares = np.split(np.argsort(rows % buckets, kind="stable"), bounds(np.bincount(rows % buckets))[1:-1])
+    return pa.concat_tables(
+        _POSTINGS.send(records(_POSTINGS.dtype, examples[own], rows[own]), np.full(len(own), bucket), shard.address)
+        for bucket, own in enumerate(shares)
+    )
+
+
+def _index(bucket: Mail) -> pa.Table:
+    """A bucket's rows of the state, where the examples of each start, and those examples."""
+    # Read as one number, a posting sorts by row and then by example.
+    postings = np.sort(bucket.read(_POSTINGS).view("<u8")).view(_POSTINGS.dtype)
+    starts, _ = runs(postings["row"])
+    return _INDEX.keep(bucket.address, postings["row"][starts], starts, postings["example"])
+
 
+def _sum_terms(terms: Broadcast, bucket: Mail) -> pa.Table:
+    rows, starts, examples = bucket.kept(_INDEX)
+    sums = np.column_stack([np.add.reduceat(term[examples], starts) for term in terms.value])
+    return _report(_SUMS, records(_SUMS.dtype, rows, sums), bucket)
 
-def _train_shard(ftrl: Ftrl, start: Broadcast, shard: Mail) -> np.ndarray:
+
+def _report_labels(shard: Mail) -> pa.Table:
+    return _report(_LABELS, shard.kept(_SHARD)[0], shard)
+
+
+def _train_shard(ftrl: Ftrl, start: Broadcast, shard: Mail) -> pa.Table:
+    """Take a step for each example, and report its error and the proximal terms that are not zero."""
     labels, edges, indexes = shard.kept(_SHARD)
     state, all_values = start.value[0].copy(), start.value[1]
+    errors, proximal = [], np.zeros(len(state))
     for label, features in zip(labels.tolist(), np.split(indexes, edges[1:-1])):
         active = np.append(features, -1)
         own, values = state.take(active, axis=0), all_values[active]
         weights = ftrl.weights(own)
-        gradient = (_logistic((weights * values).sum()) - label) * values
+        errors.append(_logistic((weights * values).sum()) - label)
+        gradient = errors[-1] * values
         slowdown = (np.sqrt(own[:, 1] + gradient**2) - np.sqrt(own[:, 1])) / ftrl.alpha
         own[:, 0] += gradient - slowdown * weights
         own[:, 1] += gradient**2
         state[active] = own
-    state -= start.value[0]
-    return state
+        proximal[active] += slowdown * weights
+    rows = np.flatnonzero(proximal)
+    terms = _PROXIMAL.send(records(_PROXIMAL.dtype, rows, proximal[rows]), rows // COORDINATES_PER_RANGE, shard.address)
+    return pa.concat_tables([_report(_ERRORS, np.array(errors), shard), terms])
 
 
-def _report(work: Callable[[Mail], np.ndarray], shard: Mail) -> pa.Table:
-    """Send the changes that ``work`` finds in a shard, leaving out the rows that it did not touch."""
-    change = work(shard)
-    rows = np.flatnonzero(change.any(axis=1))
-    return _CHANGES.send(records(_CHANGES.dtype, rows, change[rows]), rows // COORDINATES_PER_RANGE, shard.address)
+def _add_up(reports: Mail) -> pa.Table:
+    terms = reports.read(_PROXIMAL)
+    rows, place = np.unique(terms["row"], return_inverse=True)
+    return _report(_PROXIMAL, records(_PROXIMAL.dtype, rows, np.bincount(place, terms["amount"])), reports)
 
 
-def _add_up(reports: Mail) -> pa.Table:
-    changes = reports.read(_CHANGES)
-    rows, place = np.unique(changes["row"], return_inverse=True)
-    sums = np.column_stack([np.bincount(place, column) for column in changes["change"].T])
-    return _CHANGES.send(records(_CHANGES.dtype, rows, sums), np.zeros(len(rows), np.int64), reports.address)
+def _report(topic: Topic, content: np.ndarray, sender: Mail) -> pa.Table:
+    return topic.send(content, np.zeros(len(content), np.int64), sender.address)
 
 
 def _score(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

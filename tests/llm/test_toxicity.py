@@ -50,6 +50,25 @@ def test_a_rare_insult_is_caught_however_many_shards_the_clean_labels_fill(spark
     assert flagged == {doc_id: word in ("grelk", "snorv") for doc_id, word in unseen.items()}
 
 
+def test_an_epoch_shuffles_only_the_coordinates_that_have_a_weight(spark, monkeypatch):
+    deliver, shuffled = toxicity.deliver, []
+
+    def measured(handle, parcels):
+        shuffled.append(sum(size for (size,) in parcels.select("raw_bytes").collect()))
+        return deliver(handle, parcels)
+
+    monkeypatch.setattr(toxicity, "deliver", measured)
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", 100_000)
+    rng = random.Random(17)
+    # "grelk" is a made-up insult, among words that tell nothing.
+    words = ["grelk", "friend"] * 500
+    texts = [" ".join([word, *(f"w{rng.randrange(150)}" for _ in range(100))]) for word in words]
+    given = [(doc_id, int(word == "grelk")) for doc_id, word in enumerate(words)]
+    fit_toxicity(corpus(spark, list(enumerate(texts))), labels(spark, given), Ftrl(epochs=2))
+    once, *epochs = shuffled
+    assert len(epochs) == 2 and 0 < max(epochs) < once / 20
+
+
 def test_updates_follow_the_published_rule(spark):
     ftrl = Ftrl(alpha=0.5, l1=0.2, l2=0.1, epochs=3, min_examples=1)
     total = squares = weight = 0
