@@ -3,7 +3,7 @@
 import pytest
 
 from playstrata.layers import gold, silver
-from playstrata.layers.updates import upsert
+from playstrata.layers.updates import upsert, upsert_edits
 from playstrata.operators import joins, merge
 from playstrata.plans import build, refresh, serving
 from playstrata.sources.filesystem import total_bytes
@@ -94,3 +94,28 @@ def test_names_of_a_table_with_one_row_per_key_are_shuffled_once(repetitive, lak
     names.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert bag(names) == bag(songs.select("track_uri", "song_name"))
+
+
+@pytest.mark.parametrize("table", [silver.ALBUMS, silver.ARTISTS], ids=["albums", "artists"])
+def test_edits_are_not_shuffled_to_drop_their_repeats(repetitive, lake, monkeypatch, table):
+    tracks = repetitive.tracks("v1")
+    key, name = gold.NAME_COLUMNS[table.name]
+    upsert(lake, table, tracks, "v1")
+    edits = tracks.drop(name).selectExpr("*", "pid * 9 + pos AS update_id", f"string(update_id) AS {name}")
+    shuffled = rows_given_to(monkeypatch, silver, "without_repeats")
+    upsert_edits(lake, table, edits.union(edits), ["update_id"], "edits")
+    assert not shuffled
+    newest = edits.groupBy(key).max("update_id").toDF(key, "id").selectExpr(key, f"string(id) AS {name}")
+    assert bag(lake.read(table.name).select(key, name)) == bag(newest)
+
+
+def test_entries_to_list_again_are_copied_once_with_only_their_uris(repetitive, lake, monkeypatch):
+    refresh.upsert_batch(repetitive, lake, "v1")
+    serving.build_listing(lake)
+    edits = repetitive.tracks("v1").where("pos = 0").replace(0, 9, "pos")
+    upsert(lake, silver.ENTRIES, edits, "edits")
+    store, copies = serving.materialize, []
+    monkeypatch.setattr(serving, "materialize", lambda rows: copies.append(set(rows.columns)) or store(rows))
+    serving.patch_gold(lake, "edits", edits, described=silver.entries(edits).limit(0))
+    assert copies == [{*silver.ENTRY_KEY, "track_uri", "album_uri", "artist_uri"}]
+    assert lake.read(LISTING).count() == 2000 + edits.count()
